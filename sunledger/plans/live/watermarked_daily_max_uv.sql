@@ -1,0 +1,5 @@
+-- Holds when no message falls behind the watermark, as in a first micro-batch.
+SELECT city, observed_at::DATE AS day, max(uv_max) AS reported_max_uv,
+       max(uv_index) AS observed_max_uv
+FROM timed
+GROUP BY ALL

@@ -1,0 +1,4 @@
+-- Holds when no message falls behind the watermark, as in a first micro-batch.
+SELECT window_start, avg_uv, coalesce(advice, 'Unknown') AS advice
+FROM (SELECT window_start, avg(uv_index) AS avg_uv FROM timed GROUP BY ALL)
+LEFT JOIN band_ranges ON round(avg_uv, 9) BETWEEN lowest AND highest

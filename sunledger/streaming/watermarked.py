@@ -1,0 +1,40 @@
+"""Streaming aggregates whose state a watermark bounds, for use with any of Spark's sinks.
+
+They are the lighter choice where messages arrive nearly in order. A message that falls behind
+the watermark is dropped, and one clock that runs ahead moves the watermark for all cities.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sunledger.functions.advice import ADVICE_INTERVAL_S
+from sunledger.functions.clock import utc_day
+from sunledger.operators.feed import with_advice
+from sunledger.streaming.advice import GRACE_S
+
+
+def window_advice(
+    observations: DataFrame,
+    size: str = f"{ADVICE_INTERVAL_S} seconds",
+    by: Sequence[str] = (),
+    delay: str = f"{GRACE_S} seconds",
+) -> DataFrame:
+    """The mean UV and its advice per tumbling window of observation time."""
+    means = (
+        observations.withWatermark("observed_at", delay)
+        .groupBy(F.window("observed_at", size), *by)
+        .agg(F.avg("uv_index").alias("avg_uv"))
+    )
+    return with_advice(means.selectExpr("window.start AS window_start", *by, "avg_uv"))
+
+
+def daily_max(observations: DataFrame, delay: str = f"{GRACE_S} seconds") -> DataFrame:
+    """Each city's maximum per UTC day, both as the service reported it and as observed."""
+    return (
+        observations.withWatermark("observed_at", delay)
+        .groupBy("city", F.window("observed_at", "1 day"))
+        .agg(F.max("uv_max").alias("reported_max_uv"), F.max("uv_index").alias("observed_max_uv"))
+        .select("city", utc_day("window.start").alias("day"), "reported_max_uv", "observed_max_uv")
+    )

@@ -28,9 +28,12 @@ def finite(expression: str) -> str:
 
 def number(column: str) -> Column:
     """Text in decimal or exponent form as a finite double. ``NaN`` and ``3,20`` give null."""
-    # The cast alone would also accept Java's literals, such as 1.5d, 2f and 0x1p3.
+    # Words sort after the digits. The cast would reject them too, but only by a slow exception.
+    word = f"{column} >= ':'"
+    # The cast would accept Java's literals, such as 1.5d, 2f and 0x1p3.
     java_literal = " OR ".join(f"contains({column}, '{letter}')" for letter in "dDfFxX")
-    return F.expr(f"if({java_literal}, NULL, {finite(f'try_cast({column} AS double)')})")
+    value = finite(f"try_cast({column} AS double)")
+    return F.expr(f"if({word} OR {java_literal}, NULL, {value})")
 
 
 def whole_number(column: str) -> Column:
@@ -43,14 +46,17 @@ def _unpadded(column: str) -> str:
     return rf"if({column} >= '!', {column}, regexp_replace({column}, r'^\s+', ''))"
 
 
-def leading_text(column: str, length: int) -> Column:
-    """The first characters of a field after any padding."""
-    return F.expr(f"substring({_unpadded(column)}, 1, {length})")
-
-
 def date_text(column: str) -> Column:
     """All that :func:`reading_date` looks at: ten characters and the one after them."""
-    return leading_text(column, 11)
+    return F.expr(f"substring({_unpadded(column)}, 1, 11)")
+
+
+def may_be_of_years(column: str, first: int, last: int) -> Column:
+    """True for every time stamp of these years, and for padded ones of any year.
+
+    It only compares text, so a Parquet scan can use it to skip row groups.
+    """
+    return F.expr(f"({column} >= '{first:04d}' AND {column} < '{last:04d}.') OR {column} < '!'")
 
 
 def reading_date(column: str) -> Column:

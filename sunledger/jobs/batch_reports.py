@@ -3,9 +3,11 @@
 The readings are read once, into totals per territory and month. All reports come from those.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,12 +114,24 @@ def run_batch_reports(
     built = build_reports(
         read_readings(spark, readings_path), read_statistics(spark, statistics_path), sites
     )
-    for report in built:
-        table = report.laid_out()
-        if report.saved:
-            write_report(table, f"{output}/{report.name}", report.order)
-        print(report.title)
-        table.orderBy(*report.order).show(reports.PREVIEW_ROWS, truncate=False)
+    tables = [(report, report.laid_out()) for report in built]
+    # Each report is a small job, so the files are written side by side with the printing.
+    with ThreadPoolExecutor() as pool:
+        saving = [
+            pool.submit(
+                inheritable_thread_target(spark)(write_report),
+                table,
+                f"{output}/{report.name}",
+                report.order,
+            )
+            for report, table in tables
+            if report.saved
+        ]
+        for report, table in tables:
+            print(report.title)
+            table.orderBy(*report.order).show(reports.PREVIEW_ROWS, truncate=False)
+        for saved in saving:
+            saved.result()
     return built
 
 

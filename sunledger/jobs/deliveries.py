@@ -10,7 +10,6 @@ from sunledger.operators.outcomes import typed_statistics
 from sunledger.sources.line_tables import records, split_fields, without_headers
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.stored_table import StoredTable
-from sunledger.workspace import cached
 
 
 def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
@@ -22,54 +21,60 @@ def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) ->
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each line below a header its typed fields and a ``status``.
+    """Give each delivered line its typed fields and a ``status``.
 
     That is ``blank``, ``malformed``, ``undated`` or ``accepted``, whichever fits first.
     """
-    fields = split_fields(without_headers(spread(lines, "line_no")), READING_FIELDS)
     status = r"""CASE WHEN well_formed AND day IS NOT NULL THEN 'accepted'
                       WHEN well_formed THEN 'undated'
                       WHEN raw_line RLIKE r'^\s*\z' THEN 'blank'
                       ELSE 'malformed' END"""
-    return readings.typed(fields).withColumn("status", F.expr(status)).drop("well_formed", "read_at")
-
-
-def account_per_file(classified: DataFrame, lines: DataFrame) -> DataFrame:
-    """Count each file's lines by status. A file that has only its header counts zeros."""
-    accepted = "status = 'accepted'"
-    counts = {
-        "n_lines": "status IS NOT NULL",
-        **{f"n_{s}": f"status = '{s}'" for s in ("blank", "malformed", "undated", "accepted")},
-        "n_no_uv": f"{accepted} AND uv_index IS NULL",
-        "n_no_position": f"{accepted} AND (lat IS NULL OR lon IS NULL)",
-    }
-    every_file = lines.select("file_id").distinct()
-    return (
-        classified.unionByName(every_file, allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
-            F.expr(f"min(if({accepted}, day, NULL)) AS first_day"),
-            F.expr(f"max(if({accepted}, day, NULL)) AS last_day"),
-        )
-    )
+    return readings.typed(split_fields(lines, READING_FIELDS)).withColumn("status", F.expr(status))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def validate_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """Account for every delivered line, so that no loss goes unnoticed.
 
-    Writes ``accepted``, ``quarantine`` and ``files`` under the new folder ``output``, and gives
-    the last of these: the counts per file.
+    Writes the tables ``accepted`` and ``quarantine`` under the new folder ``output``, and gives
+    each file's counts. These come from the written tables, so they vouch for what was stored.
     """
-    with cached(classify_lines(lines)) as classified:
-        accepted = classified.where("status = 'accepted'").drop("status", "raw_line")
-        accepted.write.parquet(f"{output}/accepted")
-        lost = classified.where("status IN ('malformed', 'undated')")
-        lost = lost.selectExpr("file_id", "line_no", "status AS reason", "raw_line")
-        lost.write.parquet(f"{output}/quarantine")
-        files = account_per_file(classified, lines)
-        files.write.parquet(f"{output}/files")
-    return lines.sparkSession.read.schema(files.schema).parquet(f"{output}/files")
+    classified = classify_lines(without_headers(lines))
+    accepted = _stored(
+        classified.where("status = 'accepted'").select("file_id", "line_no", *READING_FIELDS, "day"),
+        f"{output}/accepted",
+    )
+    quarantined = _stored(
+        classified.where("status IN ('malformed', 'undated')").selectExpr(
+            "file_id", "line_no", "status AS reason", "raw_line"
+        ),
+        f"{output}/quarantine",
+    )
+    accepted_counts = accepted.groupBy("file_id").agg(
+        F.expr("count(*) AS n_accepted"),
+        F.expr("count_if(uv_index IS NULL) AS n_no_uv"),
+        F.expr("count_if(lat IS NULL OR lon IS NULL) AS n_no_position"),
+        F.expr("min(day) AS first_day"),
+        F.expr("max(day) AS last_day"),
+    )
+    quarantined_counts = quarantined.groupBy("file_id").agg(
+        F.expr("count_if(reason = 'malformed') AS n_malformed"),
+        F.expr("count_if(reason = 'undated') AS n_undated"),
+    )
+    counts = ("n_malformed", "n_undated", "n_accepted", "n_no_uv", "n_no_position")
+    return (
+        lines.groupBy("file_id")
+        .agg(F.expr("count(*) - 1 AS n_lines"))
+        .join(accepted_counts, "file_id", "left")
+        .join(quarantined_counts, "file_id", "left")
+        .fillna(0, counts)
+        .withColumn("n_blank", F.expr("n_lines - n_malformed - n_undated - n_accepted"))
+        .select("file_id", "n_lines", "n_blank", *counts, "first_day", "last_day")
+    )
 
 
 class ReadingStore:
@@ -93,7 +98,7 @@ class ReadingStore:
 
     def merge_deliveries(self, lines: DataFrame) -> None:
         """Merge delivered lines. A key's latest line wins, even if it has no value."""
-        delivered = readings.typed(records(spread(lines, "line_no"), READING_FIELDS))
+        delivered = readings.typed(records(lines, READING_FIELDS))
         last = F.expr("max(struct(struct(delivered_at, file_id, line_no) AS line, uv_index)) AS last")
         latest = delivered.dropna(subset=self._KEY).groupBy(*self._KEY).agg(last)
         self._merge(latest.selectExpr(*self._KEY, "last.uv_index", "last.line", "false AS archived"))

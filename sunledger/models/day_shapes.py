@@ -54,9 +54,10 @@ def _starting_centres(profiles: DataFrame, k: int) -> np.ndarray:
     """The means of ``k`` equal groups from dull to bright days. No seed is involved."""
     total = " + ".join(SLOTS)
     fractions = _vector(i / k for i in range(1, k))
-    cuts = profiles.selectExpr(f"percentile_approx({total}, {fractions})").first()[0] or []
-    group = F.expr(f"size(filter({_vector(cuts)}, cut -> {total} > cut))") if cuts else F.lit(0)
-    means = _group_means(profiles, group) or {0: [0.0] * len(SLOTS)}
+    cuts = profiles.selectExpr(f"percentile_approx({total}, {fractions})").first()[0]
+    if cuts is None:
+        return np.zeros((1, len(SLOTS)))
+    means = _group_means(profiles, F.expr(f"size(filter({_vector(cuts)}, cut -> {total} > cut))"))
     return np.array([mean for _, mean in sorted(means.items())])
 
 

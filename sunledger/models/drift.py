@@ -15,7 +15,6 @@ from sunledger.functions.solar import clear_sky_uv
 from sunledger.operators.networks import LINK_KM
 from sunledger.operators.readings import STATION
 from sunledger.operators.register import TRUSTED_RATIOS, beside_neighbours, listed_peaks
-from sunledger.workspace import materialize
 
 # Days needed on each side of a step. Spells of cloud last for weeks, so the clear sky needs more.
 MIN_DAYS = {"neighbours": 4, "clear_sky": 60}
@@ -28,18 +27,15 @@ _NOISE_FLOOR = 0.02
 _MIN_PEAK = 0.5
 
 
-def _log_ratios(peaks: DataFrame, radius_km: float) -> DataFrame:
+def _log_ratios(listed: DataFrame, radius_km: float) -> DataFrame:
     """Each station's series of ``ratio`` to its ``yardstick``, and of ``to_sky`` in any case."""
-    neighbours = beside_neighbours(peaks, "peak", radius_km)
-    neighbours = neighbours.select("station_id", "day", "n_neighbours", "neighbour_median")
-    days_beside = F.count("neighbour_median").over(Window.partitionBy("station_id"))
+    days_beside = F.count("neighbour_median").over(Window.partitionBy(*STATION))
     has_neighbours = days_beside >= 2 * MIN_DAYS["neighbours"]
     return (
-        peaks.join(neighbours, ["station_id", "day"], "left")
+        beside_neighbours(listed, radius_km)
         .withColumn("clear", F.greatest(clear_sky_uv("lat", "dayofyear(day)"), F.lit(_MIN_PEAK)))
         .withColumn("yardstick", F.when(has_neighbours, "neighbours").otherwise("clear_sky"))
         .selectExpr(
-            "station_id",
             *STATION,
             "day",
             "yardstick",
@@ -53,7 +49,7 @@ def _log_ratios(peaks: DataFrame, radius_km: float) -> DataFrame:
 
 def _mark_best_step(series: DataFrame) -> DataFrame:
     """Add ``later``: whether a day lies after the step that explains its station's series best."""
-    station = Window.partitionBy("station_id")
+    station = Window.partitionBy(*STATION)
     days = station.orderBy("day")
     min_days = " ".join(f"WHEN '{name}' THEN {days}" for name, days in MIN_DAYS.items())
     trio = F.array(F.lag("ratio").over(days), "ratio", F.lead("ratio").over(days))
@@ -90,14 +86,14 @@ def detect_drift(peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_
     Where ``drifted`` is true, readings from ``shifted_on`` on are to be multiplied by
     ``correction_factor``; the shift came after ``last_sound_day``. Elsewhere the factor is 1.
     """
-    usable = materialize(listed_peaks(peaks.where(F.col("peak") >= _MIN_PEAK), stations))
+    usable = listed_peaks(peaks.where(F.col("peak") >= _MIN_PEAK), stations)
 
     def step_in(value: str) -> str:
         return f"median({value}) FILTER (WHERE later) - median({value}) FILTER (WHERE NOT later)"
 
     steps = (
         _mark_best_step(_log_ratios(usable, radius_km))
-        .groupBy("station_id", *STATION, "yardstick")
+        .groupBy(*STATION, "yardstick")
         .agg(
             F.expr("count_if(NOT later) AS n_before"),
             F.expr("count_if(later) AS n_after"),
@@ -110,7 +106,7 @@ def detect_drift(peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_
                 " - median(ratio) FILTER (WHERE NOT later) AS final_step"
             ),
             F.expr(f"greatest(median(jitter), {_NOISE_FLOOR}D) AS noise"),
-            F.expr(f"nvl(median(n_neighbours) >= {_SAFE_NEIGHBOURS}, false) AS outvoted"),
+            F.expr(f"median(n_neighbours) >= {_SAFE_NEIGHBOURS} AS outvoted"),
         )
         .withColumn("score", F.expr("abs(step) / (noise * sqrt(1 / n_before + 1 / n_after))"))
     )
@@ -118,7 +114,8 @@ def detect_drift(peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_
     lasting = "abs(final_step - step) < abs(final_step)"
     # A step against one or two neighbours may be theirs. The clear sky tells whose it is.
     own = "(outvoted OR abs(own_step - step) < abs(own_step))"
-    return steps.withColumn("drifted", F.expr(f"{large} AND {lasting} AND {own}")).selectExpr(
+    judged = steps.withColumn("drifted", F.expr(f"{large} AND {lasting} AND {own}"))
+    return judged.join(stations, list(STATION)).selectExpr(
         "station_id",
         *STATION,
         "yardstick",

@@ -42,17 +42,17 @@ def decode(messages: DataFrame) -> DataFrame:
     read gives null, and tokens after the fourth are ignored.
     """
     fields = {
-        "observed_at": once(feed_time("string(msg_key)")),
-        "uv_index": once(number("tokens[0]")),
+        "observed_at": feed_time("string(msg_key)"),
+        "uv_index": number("tokens[0]"),
         "uv_max_at": feed_time("tokens[1]"),
-        "uv_max": once(number("tokens[2]")),
+        "uv_max": number("tokens[2]"),
         "city": F.expr("tokens[3]"),
     }
     passed = [name for name in messages.columns if name not in {"msg_key", "msg_value", *fields}]
     return (
         _tokenised(messages)
         .where(f"array_size(tokens) >= {len(VALUE_FIELDS)}")
-        .select(*passed, *(value.alias(name) for name, value in fields.items()))
+        .select(*passed, *(once(value).alias(name) for name, value in fields.items()))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.proximity import SITES_PER_BOX, clique, count_in_reach, in_space
+from sunledger.operators.proximity import SITES_PER_BOX, clique, in_space, neighbours_by_label
 from sunledger.operators.readings import STATION
 from sunledger.workspace import materialize
 
@@ -54,29 +54,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def station_networks(
-    stations: DataFrame, link_km: float = LINK_KM, sites_per_box: int = SITES_PER_BOX
+    stations: DataFrame, link_km: float = LINK_KM, per_box: int = SITES_PER_BOX
 ) -> DataFrame:
     """Each station's network (named by its smallest id), that network's size and its own links.
 
-    The graph's nodes are cells within which all stations are linked anyway. So its size depends
-    on the area covered, not on how densely the stations stand.
+    The graph's nodes are small boxes within which all stations are linked anyway. So its size
+    depends on the area covered, not on how densely the stations stand.
     """
-    sites = stations.groupBy(*STATION).agg(F.count("*").alias("weight"))
-    reach = materialize(count_in_reach(sites, link_km, sites_per_box))
-    components = connected_components(in_space(reach).select(clique(link_km).alias("own"), "reached"))
-    links = reach.groupBy(*STATION).agg((F.sum("weight") - 1).alias("n_links"))
+    positions = stations.groupBy(*STATION).agg(F.count("*").alias("n_stations"))
+    sites = in_space(positions).withColumn("node", clique(link_km))
+    reach = materialize(neighbours_by_label(sites, "node", link_km, per_box=per_box))
+    components = connected_components(reach.select("node", "other_label"))
 
+    links = reach.groupBy(*STATION, "node").agg(F.sum("n_others").alias("n_links"))
     members = (
-        in_space(stations)
-        .select("station_id", *STATION, clique(link_km).alias("node"))
+        stations.join(links, list(STATION))
         .join(components, "node", "left")
-        .selectExpr("station_id", *STATION, "coalesce(component, node) AS component")
+        .selectExpr("station_id", "n_links", "coalesce(component, node) AS component")
     )
     networks = members.groupBy("component").agg(
         F.min("station_id").alias("network_id"), F.count("*").alias("n_members")
     )
-    return (
-        members.join(links, list(STATION))
-        .join(networks, "component")
-        .select("station_id", "network_id", "n_members", "n_links")
+    return members.join(networks, "component").select(
+        "station_id", "network_id", "n_members", "n_links"
     )

@@ -5,7 +5,8 @@ of them at most. Where many sites crowd one cube, the search descends through ev
 and judges whole boxes by their bounds. Only the last few sites are compared one by one.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,27 +14,30 @@ from pyspark.sql import functions as F
 from sunledger.functions.geo import cartesian, chord_km, distance_km
 from sunledger.operators.readings import STATION
 
+SITES_PER_BOX = 64
+
 _AXES = ("x", "y", "z")
-# A cell's number packs 21 bits per axis, which spans the Earth with cells of this size.
-_SMALLEST_SIDE_KM = 0.01
+# A box is cut into this many parts along each axis.
 _SPLIT = 4
+# A box's number packs 21 bits per axis, which spans the Earth with boxes of this size.
+_SMALLEST_SIDE_KM = 0.01
 # Boxes are judged with this margin, so that rounding can never decide a borderline case.
 _MARGIN_KM = 1e-5
 
-SITES_PER_BOX = 64
+
+def in_space(positions: DataFrame) -> DataFrame:
+    return positions.withColumns(cartesian(*STATION))
 
 
-def _cell_number(x: str, y: str, z: str) -> str:
+def _box_number(x: str, y: str, z: str) -> str:
     return f"{x} * {2**42}L + {y} * {2**21}L + {z}"
 
 
-def cell(side_km: float) -> Column:
-    """The number of the cube that holds a row's ``x, y, z``."""
-    return F.expr(_cell_number(*(f"floor({axis} / {side_km!r}D)" for axis in _AXES)))
+def _box(side_km: float) -> Column:
+    return F.expr(_box_number(*(f"floor({axis} / {side_km!r}D)" for axis in _AXES)))
 
 
-def search_side_km(radius_km: float) -> float:
-    """The width of the cubes in which a search starts."""
+def _widest_side_km(radius_km: float) -> float:
     side = 2 * (chord_km(radius_km) + _MARGIN_KM)
     if side / _SPLIT < _SMALLEST_SIDE_KM:
         raise ValueError(f"The radius must be at least {2 * _SMALLEST_SIDE_KM} km")
@@ -41,121 +45,123 @@ def search_side_km(radius_km: float) -> float:
 
 
 def clique(radius_km: float) -> Column:
-    """A cell so small that all positions in it are within the radius of one another."""
-    return cell(search_side_km(radius_km) / _SPLIT)
-
-
-def cells_in_reach(radius_km: float) -> Column:
-    """One row for each of the eight starting cubes that a row's circle can reach into."""
-    side = search_side_km(radius_km)
-    lowest = _cell_number(*(f"floor({axis} / {side!r}D - 0.5D)" for axis in _AXES))
-    corners = ", ".join(_cell_number(x, y, z) for x in "01" for y in "01" for z in "01")
-    return F.expr(f"explode(transform(array({corners}), corner -> corner + {lowest}))")
-
-
-def in_space(positions: DataFrame) -> DataFrame:
-    return positions.withColumns(cartesian(*STATION))
-
-
-def _sides_km(sites: DataFrame, radius_km: float, sites_per_box: int) -> list[float]:
-    """The box widths to descend through, down to the first at which no box is crowded."""
-    sides = [search_side_km(radius_km)]
-    while sides[-1] / _SPLIT >= _SMALLEST_SIDE_KM:
-        crowded = sites.groupBy(cell(sides[-1])).count().where(F.col("count") > sites_per_box)
-        if crowded.isEmpty():
-            break
-        sides.append(sides[-1] / _SPLIT)
-    return sides
+    """The number of a box around ``x, y, z`` in which all positions are in reach of each other."""
+    return _box(_widest_side_km(radius_km) / _SPLIT)
 
 
-def _look_inside(
-    searches: DataFrame, sites: DataFrame, side_km: float, radius_km: float, *summary: Column
-) -> DataFrame:
-    """Replace each search's ``box`` by those of its parts that may hold a site in reach.
+class _Grid:
+    """Sites in nested boxes, down to the first size at which no box is crowded.
 
-    ``near`` and ``far`` bound the straight-line distances to the sites of a part.
+    A *search* is a row with a position and the ``box`` that it is looking into. It only meets
+    sites that agree with it in the columns ``within``.
     """
-    parts = sites.groupBy(cell(side_km).alias("box"), cell(side_km / _SPLIT).alias("part")).agg(
-        *summary,
-        *(F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in _AXES for bound in ("min", "max")),
-    )
-    near = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
-    far = " + ".join(f"pow(greatest(max_{a} - {a}, {a} - min_{a}), 2)" for a in _AXES)
-    return (
-        searches.select(*STATION, *_AXES, "box")
-        .join(parts, "box")
-        .withColumns(
-            {"box": F.col("part"), "near": F.expr(f"sqrt({near})"), "far": F.expr(f"sqrt({far})")}
-        )
-        .where(F.col("near") <= chord_km(radius_km) + _MARGIN_KM)
-    )
 
+    def __init__(self, sites: DataFrame, radius_km: float, within: Sequence[str], per_box: int):
+        self.sites = in_space(sites)
+        self.radius_km = radius_km
+        self.within = list(within)
+        self.crowded_sides: list[float] = []
+        self.finest_side = _widest_side_km(radius_km)
+        while self.finest_side / _SPLIT >= _SMALLEST_SIDE_KM:
+            sizes = self.sites.groupBy(*within, _box(self.finest_side)).count()
+            if sizes.where(F.col("count") > per_box).isEmpty():
+                break
+            self.crowded_sides.append(self.finest_side)
+            self.finest_side /= _SPLIT
+
+    def start(self, positions: DataFrame) -> DataFrame:
+        """A search for each of the eight widest boxes that a position's circle can reach into."""
+        side = _widest_side_km(self.radius_km)
+        lowest = _box_number(*(f"floor({axis} / {side!r}D - 0.5D)" for axis in _AXES))
+        corners = ", ".join(_box_number(x, y, z) for x in "01" for y in "01" for z in "01")
+        searches = in_space(positions).withColumn("box", F.expr(f"explode(array({corners}))"))
+        return searches.withColumn("box", F.expr(f"box + {lowest}"))
+
+    def look_inside(self, searches: DataFrame, side_km: float) -> DataFrame:
+        """Move each search on to those parts of its box that may hold a site in reach.
+
+        ``near`` and ``far`` bound the straight-line distances to the sites of a part.
+        """
+        parts = self.sites.groupBy(
+            *self.within, _box(side_km).alias("box"), _box(side_km / _SPLIT).alias("part")
+        ).agg(*(F.expr(f"{end}({a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")))
+        near = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
+        far = " + ".join(f"pow(greatest(max_{a} - {a}, {a} - min_{a}), 2)" for a in _AXES)
+        carried = [name for name in searches.columns if name not in ("box", "near", "far")]
+        return (
+            searches.join(parts, [*self.within, "box"])
+            .selectExpr(*carried, "part AS box", f"sqrt({near}) AS near", f"sqrt({far}) AS far")
+            .where(F.col("near") <= chord_km(self.radius_km) + _MARGIN_KM)
+        )
 
-def _compare(
-    searches: DataFrame, sites: DataFrame, side_km: float, radius_km: float, *carried: Column | str
-) -> DataFrame:
-    """Measure from each search to the sites of its ``box``, and keep those in reach."""
-    members = sites.select(
-        cell(side_km).alias("box"),
-        F.col("lat").alias("site_lat"),
-        F.col("lon").alias("site_lon"),
-        *carried,
-    )
-    return (
-        searches.select(*STATION, "box")
-        .join(members, "box")
-        .withColumn("distance_km", distance_km("lat", "lon", "site_lat", "site_lon"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    def contents(self, side_km: float, *columns: str) -> DataFrame:
+        """The sites by their box of a given size, with some of their columns as SQL."""
+        return self.sites.select(*self.within, _box(side_km).alias("box"), *map(F.expr, columns))
+
+    def compare(self, searches: DataFrame, *columns: str) -> DataFrame:
+        """Measure from each search to the sites of its finest box, and keep those in reach."""
+        members = self.contents(self.finest_side, "lat AS site_lat", "lon AS site_lon", *columns)
+        return (
+            searches.join(members, [*self.within, "box"])
+            .withColumn("distance_km", distance_km("lat", "lon", "site_lat", "site_lon"))
+            .where(F.col("distance_km") <= self.radius_km)
+        )
 
 
 def nearest_site(
-    positions: DataFrame, sites: DataFrame, radius_km: float, sites_per_box: int = SITES_PER_BOX
+    positions: DataFrame, sites: DataFrame, radius_km: float, per_box: int = SITES_PER_BOX
 ) -> DataFrame:
     """For each distinct position with a site in reach, the nearest one's id and distance.
 
     ``sites`` has ``lat``, ``lon`` and ``station_id``. Distances that are equal to six decimals go
     to the smallest id.
     """
-    sites = in_space(sites)
-    sides = _sides_km(sites, radius_km, sites_per_box)
-    searches = in_space(positions.select(*STATION)).withColumn("box", cells_in_reach(radius_km))
-    for side, _ in pairwise(sides):
+    grid = _Grid(sites, radius_km, (), per_box)
+    searches = grid.start(positions.select(*STATION))
+    for side in grid.crowded_sides:
         surely_reached = F.min("far").over(Window.partitionBy(*STATION)) + _MARGIN_KM
-        searches = (
-            _look_inside(searches, sites, side, radius_km)
-            .withColumn("promising", F.col("near") <= surely_reached)
-            .where("promising")
-        )
+        parts = grid.look_inside(searches, side)
+        searches = parts.withColumn("best", surely_reached).where("near <= best").drop("best")
     return (
-        _compare(searches, sites, sides[-1], radius_km, "station_id")
+        grid.compare(searches, "station_id")
         .groupBy(*STATION)
         .agg(F.expr("min(struct(round(distance_km, 6), station_id, distance_km)) AS best"))
         .select(*STATION, "best.station_id", "best.distance_km")
     )
 
 
-def count_in_reach(
-    sites: DataFrame, radius_km: float, sites_per_box: int = SITES_PER_BOX
+def neighbours_by_label(
+    sites: DataFrame,
+    label: str,
+    radius_km: float,
+    within: Sequence[str] = (),
+    per_box: int = SITES_PER_BOX,
 ) -> DataFrame:
-    """For each site, the ``weight`` that lies in reach, its own included, per ``reached`` clique.
+    """For each site, how many other stations in reach (``n_others``) bear each ``other_label``.
 
-    ``sites`` has distinct ``lat`` and ``lon`` and a ``weight``. A box that is wholly in reach
-    counts at once, so a crowd of sites never turns into pairs.
+    ``sites`` has one row per position and value of ``within``, with a ``label`` and the number
+    of stations there, ``n_stations``. A box that is wholly in reach is counted by its labels at
+    once, so a crowd never turns into pairs. A site's own label always has a row, perhaps of 0.
     """
-    sites = in_space(sites).withColumn("reached", clique(radius_km))
-    sides = _sides_km(sites, radius_km, sites_per_box)
-    summary = (F.min("reached").alias("reached"), F.sum("weight").alias("weight"))
+    grid = _Grid(sites, radius_km, within, per_box)
+    own = (*within, *STATION, label)
+    labelled = (f"{label} AS other_label", "n_stations")
     wholly_in_reach = F.col("far") <= chord_km(radius_km) - _MARGIN_KM
-    columns = (*STATION, "reached", "weight")
 
-    searches = sites.withColumn("box", cells_in_reach(radius_km))
-    whole_boxes = []
-    for side, _ in pairwise(sides):
-        parts = _look_inside(searches, sites, side, radius_km, *summary)
-        whole_boxes.append(parts.where(wholly_in_reach).select(*columns))
+    searches, found = grid.start(sites.select(*own)), []
+    for side in grid.crowded_sides:
+        parts = grid.look_inside(searches, side)
+        tallies = (
+            grid.contents(side / _SPLIT, *labelled)
+            .groupBy(*within, "box", "other_label")
+            .agg(F.sum("n_stations").alias("n_stations"))
+        )
+        found.append(parts.where(wholly_in_reach).join(tallies, [*within, "box"]))
         searches = parts.where(~wholly_in_reach)
-    found = _compare(searches, sites, sides[-1], radius_km, "reached", "weight").select(*columns)
-    for boxes in whole_boxes:
-        found = found.union(boxes)
-    return found.groupBy(*STATION, "reached").agg(F.sum("weight").alias("weight"))
+    found.append(grid.compare(searches, *labelled))
+
+    return (
+        reduce(DataFrame.union, (rows.select(*own, "other_label", "n_stations") for rows in found))
+        .groupBy(*own, "other_label")
+        .agg(F.expr(f"sum(n_stations) - int(other_label = {label}) AS n_others"))
+    )

@@ -14,7 +14,7 @@ from sunledger.functions.clock import calendar_parts, utc_day
 from sunledger.functions.parsing import (
     clock_time,
     date_text,
-    leading_text,
+    may_be_of_years,
     number,
     once,
     reading_date,
@@ -47,11 +47,6 @@ def dated(readings: DataFrame) -> DataFrame:
     return readings.where("day IS NOT NULL").withColumns(calendar_parts("day"))
 
 
-def of_years(raw: DataFrame, first: int, last: int) -> DataFrame:
-    """Set aside the raw readings of other years before anything is parsed."""
-    return raw.where(leading_text("ts", 4).between(f"{first:04d}", f"{last:04d}"))
-
-
 def with_territory(
     rows: DataFrame, sites: DataFrame | None = None, default: str | None = DEFAULT_TERRITORY
 ) -> DataFrame:
@@ -119,6 +114,12 @@ def daily_totals(raw: DataFrame, by_station: bool = True, by: Sequence[Column] =
     return dated(by_text.withColumns({name: once(value) for name, value in parsed.items()}))
 
 
+def daily_totals_of_years(raw: DataFrame, first: int, last: int) -> DataFrame:
+    """The same for some years only. Readings of others are set aside by the scan, unparsed."""
+    candidates = raw.where(may_be_of_years("ts", first, last))
+    return daily_totals(candidates).where(F.col("year").between(first, last))
+
+
 def daily_peaks(raw: DataFrame) -> DataFrame:
     """One row per station and ``day`` with its ``peak``."""
     return (

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from sunledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from sunledger.functions.parsing import number, once
 from sunledger.operators.networks import LINK_KM
-from sunledger.operators.proximity import (
-    cell,
-    cells_in_reach,
-    in_space,
-    nearest_site,
-    search_side_km,
+from sunledger.operators.proximity import SITES_PER_BOX, nearest_site, neighbours_by_label
+from sunledger.operators.readings import (
+    STATION,
+    STATION_DAY,
+    merged_totals,
+    summarise,
+    with_territory,
 )
-from sunledger.operators.readings import STATION, merged_totals, summarise, with_territory
 from sunledger.workspace import materialize
 
 # A sensor is suspect if it typically reads outside this range, relative to its neighbours.
@@ -97,46 +97,39 @@ def match_stray_positions(raw: DataFrame, stations: DataFrame, radius_km: float
     )
 
 
-def beside_neighbours(values: DataFrame, value: str, radius_km: float = LINK_KM) -> DataFrame:
-    """Add the number and the median of the neighbours' values on the same day.
+def listed_peaks(peaks: DataFrame, stations: DataFrame) -> DataFrame:
+    """The daily peaks at the register's positions, with the number of stations listed there."""
+    positions = stations.groupBy(*STATION).agg(F.count("*").alias("n_stations"))
+    return materialize(peaks.join(positions, list(STATION)))
 
-    ``values`` has a row per ``station_id`` and ``day``, with coordinates; rows without neighbours
-    drop out. Stations meet only if they share a date and a grid cell, and each one's neighbours
-    are reduced in the task that finds them.
-    """
-    placed = in_space(values)
-    own = placed.select(*values.columns, cell(search_side_km(radius_km)).alias("cell"))
-    others = placed.select(
-        "day",
-        *(F.col(name).alias(f"other_{name}") for name in ("station_id", *STATION, value)),
-        cells_in_reach(radius_km).alias("cell"),
-    )
+
+def beside_neighbours(
+    listed: DataFrame, radius_km: float = LINK_KM, per_box: int = SITES_PER_BOX
+) -> DataFrame:
+    """Each listed peak, with the number and the median of the same day's peaks in reach."""
     return (
-        own.join(others.hint("shuffle_hash"), ["cell", "day"])
-        .where("station_id != other_station_id")
-        .where(distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km)
-        .groupBy(*own.columns)
-        .agg(F.count("*").alias("n_neighbours"), F.median(f"other_{value}").alias("neighbour_median"))
-        .drop("cell")
+        neighbours_by_label(listed, "peak", radius_km, ["day"], per_box)
+        .groupBy(*STATION_DAY, "peak")
+        .agg(
+            F.expr("sum(n_others) AS n_neighbours"),
+            F.expr("percentile(other_label, 0.5, n_others) AS neighbour_median"),
+        )
     )
 
 
-def listed_peaks(peaks: DataFrame, stations: DataFrame) -> DataFrame:
-    """The daily peaks of the stations in the register, with their ``station_id``."""
-    return peaks.join(stations.select("station_id", *STATION), list(STATION))
-
-
 def neighbour_disagreement(
     peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_KM, min_neighbours: int = 2
 ) -> DataFrame:
     """How each station's peaks typically compare with its neighbours', to find bad calibration."""
-    low, high = TRUSTED_RATIOS
-    return (
-        beside_neighbours(materialize(listed_peaks(peaks, stations)), "peak", radius_km)
+    ratios = (
+        beside_neighbours(listed_peaks(peaks, stations), radius_km)
         .where(f"n_neighbours >= {min_neighbours} AND neighbour_median > 0")
-        .groupBy("station_id")
-        .agg(F.expr("count(*) AS n_days"), F.expr("median(peak / neighbour_median) AS median_ratio"))
-        .withColumn("suspect", ~F.round("median_ratio", 6).between(low, high))
+        .groupBy(*STATION)
+        .agg(F.count("*").alias("n_days"), F.expr("median(peak / neighbour_median) AS median_ratio"))
+    )
+    suspect = ~F.round("median_ratio", 6).between(*TRUSTED_RATIOS)
+    return ratios.join(stations, list(STATION)).select(
+        "station_id", "n_days", "median_ratio", suspect.alias("suspect")
     )
 
 

@@ -14,7 +14,7 @@ from sunledger.operators.readings import STATION, STATION_DAY
 
 def through_the_day() -> WindowSpec:
     """A station's points of one date, in time order."""
-    return Window.partitionBy(*STATION_DAY).orderBy("read_at")
+    return Window.partitionBy("day", *STATION).orderBy("read_at")
 
 
 def with_previous(points: DataFrame) -> DataFrame:

@@ -31,4 +31,4 @@ def reported_max_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many polls of the UV service failed per city and hour, and how."""
-    return responses.poll_health(Inputs(spark, data_dir).table("api_responses"))
+    return responses.poll_health(Inputs(spark, data_dir).responses())

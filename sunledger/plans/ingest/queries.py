@@ -5,16 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.jobs import deliveries, publishing
 from sunledger.operators import quality, responses
 from sunledger.plans.inputs import Inputs
-from sunledger.sources import csv_files, topics
+from sunledger.plans.outputs import published
+from sunledger.sources import csv_files
 from sunledger.workspace import fresh_folder
 
 
-def published(spark: SparkSession, address: str) -> DataFrame:
-    """What a topic folder holds, with key and value as text."""
-    records = spark.read.parquet(topics.topic_folder(address)).drop("arrived_at")
-    return records.withColumns({name: records[name].cast("string") for name in ("msg_key", "msg_value")})
-
-
 def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered readings as text, without the lines that have not exactly four fields."""
     return csv_files.read_readings(spark, Inputs(spark, data_dir).reading_files())
@@ -62,7 +57,7 @@ def merge_cancer_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_api_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored response's current UV, daily maximum and its time, or why it has none."""
-    fields = responses.extract_fields(Inputs(spark, data_dir).table("api_responses"))
+    fields = responses.extract_fields(Inputs(spark, data_dir).responses())
     return fields.select(
         "response_id", "city", "requested_at", "outcome", "uv_index", "uv_max_at", "uv_max"
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.operators import messages, outcomes, readings
+from sunledger.distribution import spread
+from sunledger.operators import messages, outcomes, readings, reports
 from sunledger.sources.line_tables import export_csv
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.tables import read_table
@@ -42,8 +43,8 @@ class Inputs:
 
     def cohort_year_totals(self) -> DataFrame:
         """The same for the years of the melanoma cohort only."""
-        raw = readings.of_years(self.raw(), outcomes.FIRST_YEAR, outcomes.LAST_YEAR)
-        return readings.with_territory(readings.daily_totals(raw), self.sites())
+        totals = readings.daily_totals_of_years(self.raw(), outcomes.FIRST_YEAR, outcomes.LAST_YEAR)
+        return readings.with_territory(totals, self.sites())
 
     def points(self) -> DataFrame:
         return readings.points(self.raw())
@@ -63,11 +64,19 @@ class Inputs:
     def cohort(self) -> DataFrame:
         return outcomes.cohort(self.territory_stats())
 
+    def beside_max_uv(self, data_type: str) -> DataFrame:
+        """The cohort's counts of one kind, beside the maximum UV of their territory and year."""
+        exposure = reports.territory_years(self.cohort_year_totals(), "max_uv")
+        return outcomes.beside_exposure(exposure, outcomes.of_type(self.cohort(), data_type))
+
+    def responses(self) -> DataFrame:
+        return spread(self.table("api_responses"), "response_id")
+
     def observations(self) -> DataFrame:
         return messages.decode(self.table("uv_messages"))
 
     def timed_observations(self) -> DataFrame:
-        return messages.timed_observations(self.table("uv_messages"))
+        return self.observations().where("observed_at IS NOT NULL")
 
     def topic(self) -> DataFrame:
         """The stored messages as a stream."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs import live_advice, publishing
 from sunledger.operators import messages
-from sunledger.plans.ingest.queries import published
 from sunledger.plans.inputs import STORED_TOPIC, Inputs
+from sunledger.plans.outputs import published
 from sunledger.sources.csv_files import watch_readings
 from sunledger.sources.tables import table_path
 from sunledger.streaming import advice, cities, intake, sinks, watermarked

@@ -1,27 +1,14 @@
 """The eight UV and melanoma reports, one by one and as a whole job."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs.batch_reports import run_batch_reports, stacked
 from sunledger.operators import outcomes, readings, reports
 from sunledger.plans.inputs import Inputs
-from sunledger.sources.csv_files import read_report, write_report
+from sunledger.plans.outputs import delivered
 from sunledger.workspace import fresh_folder
 
 
-def delivered(report: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Write a report as one pipe-separated file in a new folder, and give what the file holds."""
-    path = fresh_folder(report.sparkSession, "report")
-    write_report(report, path, order_by)
-    return read_report(report.sparkSession, path, report.schema)
-
-
-def max_uv_beside(tables: Inputs, data_type: str) -> DataFrame:
-    """The cohort's counts of one kind, beside the maximum UV of their territory and year."""
-    exposure = reports.territory_years(tables.cohort_year_totals(), "max_uv")
-    return outcomes.beside_exposure(exposure, outcomes.of_type(tables.cohort(), data_type))
-
-
 def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job on the delivered CSV files, and give its reports in one table."""
     tables = Inputs(spark, data_dir)
@@ -61,16 +48,16 @@ def peak_month_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uv_vs_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's maximum UV beside its new melanoma cases in 2014 and 2015."""
-    report = max_uv_beside(Inputs(spark, data_dir), outcomes.INCIDENCE)
+    report = Inputs(spark, data_dir).beside_max_uv(outcomes.INCIDENCE)
     return delivered(outcomes.with_count_rank(report), "count_rank", "territory", "year")
 
 
 def uv_vs_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each territory's maximum UV beside its melanoma deaths in 2014 and 2015."""
-    report = max_uv_beside(Inputs(spark, data_dir), outcomes.MORTALITY)
+    report = Inputs(spark, data_dir).beside_max_uv(outcomes.MORTALITY)
     return delivered(outcomes.with_count_rank(report), "count_rank", "territory", "year")
 
 
 def top_mortality_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five territories with the most melanoma deaths in 2014, with their maximum UV."""
-    return outcomes.top_territories(max_uv_beside(Inputs(spark, data_dir), outcomes.MORTALITY))
+    return outcomes.top_territories(Inputs(spark, data_dir).beside_max_uv(outcomes.MORTALITY))

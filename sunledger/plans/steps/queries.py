@@ -14,9 +14,8 @@ from sunledger.functions.clock import calendar_parts as parts_of
 from sunledger.functions.clock import iso_millis
 from sunledger.functions.parsing import number
 from sunledger.operators import feed, messages, outcomes, readings, reports, responses
-from sunledger.plans.ingest.queries import published
 from sunledger.plans.inputs import Inputs
-from sunledger.plans.reports.queries import delivered, max_uv_beside
+from sunledger.plans.outputs import delivered, published
 from sunledger.sources import csv_files, topics
 from sunledger.streaming import sinks
 from sunledger.streaming.advice import batch_advice, show_batch_advice
@@ -132,7 +131,7 @@ def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_report_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows for 2014 of the report on maximum UV and melanoma deaths."""
-    return outcomes.in_year(max_uv_beside(Inputs(spark, data_dir), outcomes.MORTALITY))
+    return outcomes.in_year(Inputs(spark, data_dir).beside_max_uv(outcomes.MORTALITY))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def uv_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored responses in one go, as a table, and give the published keys."""
     address = fresh_folder(spark, "topics")
-    topics.publish(responses.to_messages(Inputs(spark, data_dir).table("api_responses")), address)
+    topics.publish(responses.to_messages(Inputs(spark, data_dir).responses()), address)
     return published(spark, address).select("response_id", "msg_key", "msg_value")
 
 

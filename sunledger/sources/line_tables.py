@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.distribution import broadcast_if_small
+from sunledger.functions.parsing import once
 from sunledger.sources.csv_files import DIALECT
 from sunledger.sources.schemas import all_text
 
@@ -38,15 +39,19 @@ def split_fields(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
         f"{all_text(fields)}, _malformed string",
         {**DIALECT, "columnNameOfCorruptRecord": "_malformed"},
     )
-    quoted = F.expr(f"if(_quoted._malformed IS NULL, array(_quoted.{', _quoted.'.join(fields)}), NULL)")
-    has_quotes = F.col("raw_line").contains('"')
+    parts = ", ".join(f"_parsed.{name}" for name in fields)
+    split = f"""CASE WHEN _parsed IS NULL THEN split(raw_line, ',')
+                     WHEN _parsed._malformed IS NULL THEN array({parts}) END"""
     return (
-        lines.withColumn("_quoted", F.when(has_quotes, parsed))
-        .withColumn("_fields", F.when(has_quotes, quoted).otherwise(F.split("raw_line", ",")))
+        lines.withColumn("_parsed", once(F.when(F.col("raw_line").contains('"'), parsed)))
+        .withColumn("_fields", once(F.expr(split)))
         .selectExpr(
             *lines.columns,
             f"array_size(_fields) <=> {len(fields)} AS well_formed",
-            *(f"nullif(get(_fields, {i}), '') AS {name}" for i, name in enumerate(fields)),
+            *(
+                f"if(get(_fields, {i}) != '', get(_fields, {i}), NULL) AS {name}"
+                for i, name in enumerate(fields)
+            ),
         )
     )
 

@@ -142,7 +142,8 @@ class StoredTable:
             return
         with cached(changes):
             touched = self.slices_of(changes)
-            self.write(combine(self.read(touched), changes), touched, batch_id)
+            if touched:
+                self.write(combine(self.read(touched), changes), touched, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
         """Insert rows, in place of any stored rows with the same keys."""

@@ -10,9 +10,11 @@ from pathlib import Path
 _PREPARED_INPUTS = Path(__file__).with_name("prepared_inputs.sql")
 
 
+def with_prepared_inputs(statement: str) -> str:
+    return f"{_PREPARED_INPUTS.read_text()}\nFROM (\n{statement}\n)"
+
+
 def expected_sql(query: Callable) -> str | None:
     """The whole statement for a query, or ``None`` if SQL cannot state its result."""
-    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    return f"{_PREPARED_INPUTS.read_text()}\nFROM (\n{statement.read_text()})"
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return with_prepared_inputs(path.read_text()) if path.exists() else None

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunledger.plans.expected_sql import with_prepared_inputs
 from sunledger.sources.schemas import READINGS, TABLES
 from sunledger.workspace import small_table
 
@@ -90,6 +91,25 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=1e-9)
 
 
+def assert_quantiles(values: Sequence[float], estimates: dict[float, float]) -> None:
+    """Assert that each estimate is a value whose rank is within 0.005 of its fraction."""
+    values = np.array(values)
+    for fraction, estimate in estimates.items():
+        assert values.min() <= estimate <= values.max()
+        assert (values < estimate).mean() <= fraction + 0.005
+        assert (values <= estimate).mean() >= fraction - 0.005
+
+
+def prepared(folder: str, statement: str) -> pd.DataFrame:
+    """The result of a DuckDB statement over the prepared inputs of a data folder."""
+    return duckdb_over(folder).sql(with_prepared_inputs(statement)).df()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with dates and UTC times as plain ``datetime64``."""
+    return _plain_types(frame.toArrow()).to_pandas(date_as_object=False)
+
+
 def great_circle_km(lat, lon, other_lat, other_lon):
     """Distances between positions in degrees, for numbers or NumPy arrays."""
     lat, lon, other_lat, other_lon = map(np.radians, (lat, lon, other_lat, other_lon))

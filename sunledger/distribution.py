@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sunledger.workspace import materialize
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _COPIES_PER_TASK = 100_000
 
 
@@ -20,14 +22,19 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Count a table of fixed-width rows, and mark it for broadcast only if it is small.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of numbers and texts, and mark it for broadcast only if it is small.
 
     Spark cannot tell the size of an aggregate in advance, and would shuffle the large side of a
-    join before finding out. Beyond ``max_rows`` that shuffle join is what runs.
+    join before finding out. Beyond ``max_bytes`` that shuffle join is what runs.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    texts = [name for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = " + ".join(
+        [f"{8 * len(lookup.columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
+    )
+    lookup = materialize(lookup)
+    size = lookup.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:

@@ -44,6 +44,17 @@ ADVICE_INTERVAL_S = 21
 
 LEVELS_WITHOUT_ADVICE = ("boundary", "8+", "negative", "missing")
 
+# The typical smallest dose that reddens the skin, in J/m², by Fitzpatrick skin type.
+BURNING_JOULES = {1: 200, 2: 250, 3: 350, 4: 450, 5: 600, 6: 1000}
+FAIR_SKIN = 2
+# A UV index of 1 is 25 mW/m², so one hour of it gives this many J/m².
+_JOULES_PER_UV_HOUR = 90
+
+
+def burning_dose(skin_type: int = FAIR_SKIN) -> float:
+    """The dose in UV-index hours that burns unprotected skin of a type from 1 to 6."""
+    return BURNING_JOULES[skin_type] / _JOULES_PER_UV_HOUR
+
 
 def advice_band(mean_uv: str, bands: Sequence[Band] = BANDS) -> Column:
     """The position of the first band that holds a mean, or -1.

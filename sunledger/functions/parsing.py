@@ -6,8 +6,8 @@ Each takes a column name, or any SQL expression that gives text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's casts check the calendar and the clock, but accept many more forms than these.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def once(value: Column) -> Column:
@@ -41,14 +41,11 @@ def whole_number(column: str) -> Column:
     return F.expr(rf"if({column} RLIKE r'^\s*\d+\s*\z', try_cast({column} AS int), NULL)")
 
 
-def _unpadded(column: str) -> str:
-    # White space sorts before '!', so ordinary values skip the regular expression.
-    return rf"if({column} >= '!', {column}, regexp_replace({column}, r'^\s+', ''))"
-
-
 def date_text(column: str) -> Column:
     """All that :func:`reading_date` looks at: ten characters and the one after them."""
-    return F.expr(f"substring({_unpadded(column)}, 1, 11)")
+    # White space sorts before '!', so ordinary values skip the regular expression.
+    unpadded = rf"if({column} >= '!', {column}, regexp_replace({column}, r'^\s+', ''))"
+    return F.expr(f"substring({unpadded}, 1, 11)")
 
 
 def may_be_of_years(column: str, first: int, last: int) -> Column:
@@ -69,35 +66,20 @@ def reading_date(column: str) -> Column:
     )
 
 
-def _seconds_to_minute(text: str) -> str:
-    """SQL for the seconds from the epoch to the minute that checked ISO text starts with."""
-    return (
-        f"unix_date(try_cast({text} AS date)) * 86400L"
-        f" + int(substring({text}, 12, 2)) * 3600 + int(substring({text}, 15, 2)) * 60"
-    )
-
-
 def clock_time(column: str) -> Column:
     """A sensor's local clock time to the second, given as if it were UTC.
 
     Fractions and zone offsets are ignored. A time stamp without seconds gives null.
     """
-    text = _unpadded(column)
-    return F.expr(
-        rf"""if({column} RLIKE r'^\s*{_DATE}[ T]{_HOUR_MINUTE}:[0-5]\d',
-                timestamp_seconds({_seconds_to_minute(text)} + int(substring({text}, 18, 2))),
-                NULL)"""
-    )
+    text = rf"regexp_extract({column}, r'^\s*({_DATE}[ T]\d\d:\d\d:\d\d)')"
+    return F.expr(f"try_cast({text} || 'Z' AS timestamp_ltz)")
 
 
 def feed_time(column: str) -> Column:
     """A time of the live feed: ``yyyy-mm-ddThh:mm``, perhaps ``:ss`` or ``:ss.SSS``, then Z."""
-    millis = f"""CASE octet_length({column})
-        WHEN 24 THEN int(substring({column}, 18, 2)) * 1000 + int(substring({column}, 21, 3))
-        WHEN 20 THEN int(substring({column}, 18, 2)) * 1000
-        ELSE 0 END"""
+    with_seconds = f"if(octet_length({column}) = 17, replace({column}, 'Z', ':00Z'), {column})"
     return F.expr(
-        rf"""if({column} RLIKE r'^{_DATE}T{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{3}})?)?Z\z',
-                timestamp_millis(({_seconds_to_minute(column)}) * 1000 + {millis}),
+        rf"""if({column} RLIKE r'^{_DATE}T\d\d:\d\d(?::\d\d(?:\.\d{{3}})?)?Z\z',
+                try_cast({with_seconds} AS timestamp_ltz),
                 NULL)"""
     )

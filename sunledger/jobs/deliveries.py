@@ -12,12 +12,16 @@ from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.stored_table import StoredTable
 
 
+def enriched_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table of :func:`store_enriched`. Its ``read([2014])`` opens that year's files only."""
+    return StoredTable(spark, path, F.col("year"))
+
+
 def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
-    """Write the typed readings as a table partitioned by year, in place of any earlier one."""
-    enriched = readings.enrich(spread(raw, "ts"), sites)
-    writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("year").parquet(path)
-    return raw.sparkSession.read.schema(enriched.schema).parquet(path).select(enriched.columns)
+    """Store the typed readings by year. An earlier table stays readable until they replace it."""
+    table = enriched_table(raw.sparkSession, path)
+    table.replace(readings.enrich(spread(raw, "ts"), sites))
+    return table.read()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

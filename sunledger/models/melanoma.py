@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.solar import clear_sky_uv
 from sunledger.models.forecasts import MAX_CLEARNESS
-from sunledger.models.regression import fit_poisson
+from sunledger.models.regression import Z_95, fit_poisson
+from sunledger.operators.health import PER_PERSONS, implied_populations, published_counts
 from sunledger.operators.outcomes import FEMALES, FIRST_YEAR, MALES, of_group, of_sex, of_type
 from sunledger.operators.readings import STATION
 from sunledger.operators.register import by_position
@@ -24,8 +25,6 @@ _RATE_TERMS = {
     "male": "male",
 }
 
-_PER_PERSONS = 100_000
-_Z_95 = 1.96
 # A station's clearness is drawn towards the network's as if by this much more clear-sky UV,
 # about a week's worth.
 _PRIOR_CLEAR_SKY = 50.0
@@ -95,30 +94,19 @@ def long_term_exposure(peaks: DataFrame, stations: DataFrame) -> DataFrame:
 def _burden(exposure: DataFrame, district_stats: DataFrame, territory_stats: DataFrame) -> DataFrame:
     """Each district's melanoma counts over all its years, with the suppressed ones filled in.
 
-    Counts and rates of all cancers imply a district's population. A suppressed year is taken at
-    the rate of its territory.
+    A suppressed year is taken at the rate of the district's territory.
     """
-    persons = of_sex(district_stats).where("year IS NOT NULL")
-    population = (
-        persons.where("case_count > 0 AND rate > 0")
-        .groupBy("district")
-        .agg(F.expr(f"{_PER_PERSONS} * sum(case_count) / sum(rate) AS population"))
-    )
-    yearly = (
-        of_type(of_group(persons))
-        .groupBy("district", "data_type", "year")
-        .agg(F.expr("max(case_count) FILTER (WHERE case_count >= 0) AS published"))
-    )
     territory_rates = (
         of_type(of_sex(of_group(territory_stats)))
         .groupBy("territory", "data_type", "year")
         .agg(F.expr("max(rate) FILTER (WHERE rate >= 0) AS territory_rate"))
     )
     return (
-        yearly.join(exposure, "district")
-        .join(population, "district", "left")
+        published_counts(district_stats, "district")
+        .join(exposure, "district")
+        .join(implied_populations(district_stats), "district", "left")
         .join(territory_rates, ["territory", "data_type", "year"], "left")
-        .withColumn("count", F.expr(f"nvl(published, territory_rate * population / {_PER_PERSONS})"))
+        .withColumn("count", F.expr(f"nvl(published, territory_rate * population / {PER_PERSONS})"))
         .groupBy("district", "territory", "data_type", "exposure", "population")
         .agg(
             F.expr("int(count(count)) AS n_years"),
@@ -144,7 +132,7 @@ def attributable(
     the interval reflects its uncertainty. Without a fit, the estimates are null.
     """
     burden = materialize(_burden(exposure, district_stats, territory_stats))
-    person_years = f"population * (n_years - n_years_filled) / {_PER_PERSONS}"
+    person_years = f"population * (n_years - n_years_filled) / {PER_PERSONS}"
     examples = burden.selectExpr("*", f"{person_years} AS weight").where("weight > 0")
     fits = fit_poisson(
         examples.withColumn("rate", F.expr("published / weight")), "data_type", ("1", "exposure")
@@ -175,7 +163,7 @@ def attributable(
             "exp(slope) AS rate_ratio",
             f"{fraction('slope')} AS attributable_fraction",
             f"total_count * {fraction('slope')} AS attributable",
-            f"total_count * {fraction(f'slope - {_Z_95}D * error')} AS attributable_low",
-            f"total_count * {fraction(f'slope + {_Z_95}D * error')} AS attributable_high",
+            f"total_count * {fraction(f'slope - {Z_95}D * error')} AS attributable_low",
+            f"total_count * {fraction(f'slope + {Z_95}D * error')} AS attributable_high",
         )
     )

@@ -8,6 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# A 95% interval reaches this many standard errors to each side.
+Z_95 = 1.96
+
 _NEWTON_STEPS = 30
 _CONVERGED = 1e-7
 _SINGULAR = 1e-12

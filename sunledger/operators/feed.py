@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.advice import ADVICE_INTERVAL_S, advice, advice_band
-from sunledger.functions.clock import interval_start, local_day, utc_day
+from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_number, interval_start, local_day, utc_day
 from sunledger.operators.messages import OBSERVATION_FIELDS
 
 DEFAULT_VIEW = "observations"
@@ -96,3 +96,40 @@ def reported_max_accuracy(observations: DataFrame) -> DataFrame:
             F.expr("count_if(uv_index > uv_max) AS n_above"),
         )
     )
+
+
+def fast_clock_spells(
+    observations: DataFrame, tolerance_s: int = MINUTE_S, max_silence_s: int = HOUR_S
+) -> DataFrame:
+    """Each city's spells of messages that arrived before they claim to have been sent.
+
+    Delay only makes a clock seem slower, so a spell's largest lead is the best estimate of its
+    error, ``ahead_s``. A silence of more than ``max_silence_s`` ends a spell.
+    """
+    lead_s = F.expr("(unix_micros(observed_at) - unix_micros(arrived_at)) / 1e6")
+    # Messages within one such interval are surely of one spell, so they are folded first.
+    pieces = (
+        observations.withColumn("lead_s", lead_s)
+        .where(F.col("lead_s") > tolerance_s)
+        .groupBy("city", interval_number("arrived_at", max_silence_s))
+        .agg(
+            F.expr("min(arrived_at) AS started_at"),
+            F.expr("max(arrived_at) AS ended_at"),
+            F.expr("count(*) AS n_messages"),
+            F.expr("max(lead_s) AS ahead_s"),
+        )
+    )
+    order = Window.partitionBy("city").orderBy("started_at")
+    silence_us = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(order))
+    return (
+        pieces.withColumn("opens", silence_us > max_silence_s * 1_000_000)
+        .withColumn("spell", F.count_if("opens").over(order))
+        .groupBy("city", "spell")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(n_messages) AS n_messages"),
+            F.expr("max(ahead_s) AS ahead_s"),
+        )
+        .drop("spell")
+    )

@@ -14,6 +14,9 @@ from sunledger.operators.outcomes import (
     of_type,
 )
 
+# Rates are given per this many persons.
+PER_PERSONS = 100_000
+
 
 def _largest_count(column: str, value: str) -> Column:
     return F.max(F.when(F.col(column) == value, F.col("case_count")))
@@ -66,6 +69,26 @@ def melanoma_counts(district_stats: DataFrame) -> DataFrame:
     )
 
 
+def published_counts(stats: DataFrame, *place: str) -> DataFrame:
+    """The melanoma count of all persons per place, kind and year; null where it is suppressed."""
+    return (
+        of_type(of_sex(of_group(stats)))
+        .dropna(subset=[*place, "year"])
+        .groupBy(*place, "data_type", "year")
+        .agg(F.expr("max(case_count) FILTER (WHERE case_count >= 0) AS published"))
+    )
+
+
+def implied_populations(district_stats: DataFrame) -> DataFrame:
+    """Each district's ``population``, as the counts and rates of all its cancers imply it."""
+    return (
+        of_sex(district_stats)
+        .where("year IS NOT NULL AND case_count > 0 AND rate > 0")
+        .groupBy("district")
+        .agg(F.expr(f"{PER_PERSONS} * sum(case_count) / sum(rate) AS population"))
+    )
+
+
 def exposure_beside_melanoma(exposure: DataFrame, district_stats: DataFrame) -> DataFrame:
     """Add the melanoma counts to every district and year of an exposure table."""
     return exposure.join(melanoma_counts(district_stats), ["district", "year"], "left")

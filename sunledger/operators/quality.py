@@ -1,6 +1,6 @@
 """Finding the archive's faults: copies, unreadable fields, outages, spikes and stuck sensors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.distribution import spread
@@ -10,6 +10,10 @@ from sunledger.operators.readings import LOCATED, STATION, STATION_DAY, timed
 from sunledger.operators.series import through_the_day, with_neighbours, with_previous
 from sunledger.sources.schemas import READING_FIELDS
 
+SPIKE_JUMP = 3.0
+STUCK_POINTS = 4
+STUCK_S = 2 * HOUR_S
+
 
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One row per station and clock time with its largest value, and how its copies differed."""
@@ -79,35 +83,58 @@ def gaps(points: DataFrame, factor: float = 3) -> DataFrame:
     )
 
 
-def spikes(points: DataFrame, jump: float = 3, max_gap_s: int = HOUR_S) -> DataFrame:
-    """Single points that exceed both of their neighbours by more than ``jump``."""
+def _is_spike(jump: float) -> Column:
     # The plain comparison comes first to spare most rows the slow rounding.
     exceeds = " AND ".join(
         f"uv_index - {side} > {jump}D AND round(uv_index - {side}, 6) > {jump}D"
         for side in ("before_uv", "after_uv")
     )
+    return F.expr(exceeds)
+
+
+def spikes(points: DataFrame, jump: float = SPIKE_JUMP, max_gap_s: int = HOUR_S) -> DataFrame:
+    """Single points that exceed both of their neighbours by more than ``jump``."""
     return (
         with_neighbours(points, max_gap_s)
-        .where(exceeds)
+        .where(_is_spike(jump))
         .select(*STATION, "read_at", "uv_index", "before_uv", "after_uv")
     )
 
 
-def stuck_runs(points: DataFrame, min_points: int = 4, min_length_s: int = 2 * HOUR_S) -> DataFrame:
-    """Periods within a day in which a sensor kept giving the same value above 0."""
-    changed = F.expr("NOT uv_index <=> before_uv")
+def _with_runs(points: DataFrame) -> DataFrame:
+    """Add the extent of each point's run of equal values within its day, with no new shuffle."""
+    order = through_the_day()
+    run = Window.partitionBy(*STATION_DAY, "run")
     return (
-        with_previous(points)
-        .where("uv_index > 0")
-        .withColumn("run", F.count_if(changed).over(through_the_day()))
-        .groupBy(*STATION_DAY, "run")
-        .agg(
-            F.expr("min(read_at) AS started_at"),
-            F.expr("max(read_at) AS ended_at"),
-            F.expr("count(*) AS n_points"),
-            F.expr("max(uv_index) AS uv_index"),
+        points.withColumn("changed", ~F.col("uv_index").eqNullSafe(F.lag("uv_index").over(order)))
+        .withColumn("run", F.count_if("changed").over(order))
+        .select(
+            *points.columns,
+            F.min("read_at").over(run).alias("started_at"),
+            F.max("read_at").over(run).alias("ended_at"),
+            F.count("*").over(run).alias("n_points"),
         )
-        .where(F.col("n_points") >= min_points)
-        .where(seconds_between("started_at", "ended_at") >= min_length_s)
-        .drop("day", "run")
     )
+
+
+def _is_stuck(min_points: int, min_length_s: int) -> Column:
+    lasts = seconds_between("started_at", "ended_at") >= min_length_s
+    return lasts & (F.col("n_points") >= min_points) & (F.col("uv_index") > 0)
+
+
+def stuck_runs(
+    points: DataFrame, min_points: int = STUCK_POINTS, min_length_s: int = STUCK_S
+) -> DataFrame:
+    """Periods within a day in which a sensor kept giving the same value above 0."""
+    return (
+        _with_runs(points)
+        .where(_is_stuck(min_points, min_length_s) & (F.col("read_at") == F.col("started_at")))
+        .select(*STATION, "started_at", "ended_at", "n_points", "uv_index")
+    )
+
+
+def with_faults(points: DataFrame) -> DataFrame:
+    """Add each point's neighbours, and its ``fault``: ``spike``, ``stuck`` or null."""
+    beside = with_neighbours(points, HOUR_S)
+    fault = F.when(_is_spike(SPIKE_JUMP), "spike").when(_is_stuck(STUCK_POINTS, STUCK_S), "stuck")
+    return _with_runs(beside).select(*beside.columns, fault.alias("fault"))

@@ -12,6 +12,7 @@ from sunledger.functions.parsing import number, once
 from sunledger.operators.networks import LINK_KM
 from sunledger.operators.proximity import SITES_PER_BOX, nearest_site, neighbours_by_label
 from sunledger.operators.readings import (
+    LOCATED,
     STATION,
     STATION_DAY,
     merged_totals,
@@ -22,6 +23,8 @@ from sunledger.workspace import materialize
 
 # A sensor is suspect if it typically reads outside this range, relative to its neighbours.
 TRUSTED_RATIOS = (0.8, 1.25)
+# How far off a station's coordinates may be written.
+STRAY_KM = 2.0
 
 
 def by_position(stations: DataFrame) -> DataFrame:
@@ -77,18 +80,24 @@ def true_territory_years(
     )
 
 
-def match_stray_positions(raw: DataFrame, stations: DataFrame, radius_km: float = 2.0) -> DataFrame:
-    """Each valid position that the register lacks, with the nearest station in reach, if any."""
-    strays = (
+def readings_per_position(raw: DataFrame) -> DataFrame:
+    """How many readings name each pair of numbers as their position, possible or not."""
+    return (
         raw.groupBy(*STATION)
         .count()
         .withColumns({axis: once(number(axis)) for axis in STATION})
-        .where("abs(lat) <= 90 AND abs(lon) <= 180")
+        .where(LOCATED)
         .groupBy(*STATION)
         .agg(F.sum("count").alias("n_readings"))
-        .join(stations, list(STATION), "left_anti")
     )
-    strays = materialize(strays)
+
+
+def match_stray_positions(
+    positions: DataFrame, stations: DataFrame, radius_km: float = STRAY_KM
+) -> DataFrame:
+    """Each valid position that the register lacks, with the nearest station in reach, if any."""
+    valid = positions.where("abs(lat) <= 90 AND abs(lon) <= 180")
+    strays = materialize(valid.join(stations, list(STATION), "left_anti"))
     matches = nearest_site(strays, by_position(stations), radius_km).join(
         stations.select("station_id", "territory"), "station_id"
     )

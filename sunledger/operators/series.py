@@ -7,8 +7,8 @@ holds a large share of the archive is still worked on by many tasks.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sunledger.functions.advice import EXTREME_FROM, SUNSCREEN_ABOVE
-from sunledger.functions.clock import DAY_S, HOUR_S, seconds_between
+from sunledger.functions.advice import EXTREME_FROM, FAIR_SKIN, SUNSCREEN_ABOVE, burning_dose
+from sunledger.functions.clock import DAY_S, HOUR_S, MINUTE_S, seconds_between
 from sunledger.operators.readings import STATION, STATION_DAY
 
 
@@ -68,17 +68,58 @@ def daily_summary(points: DataFrame, sunscreen_above: float = SUNSCREEN_ABOVE) -
     )
 
 
+def _with_spans(points: DataFrame, max_gap_s: int) -> DataFrame:
+    """Add the ``span_s`` since the point before, and its ``area`` in UV-index seconds.
+
+    Both are 0 for the first point of a date, and after a gap of more than ``max_gap_s``.
+    """
+    return (
+        with_previous(points)
+        .withColumn("span_s", F.expr(f"if(step_s <= {max_gap_s}, step_s, 0)"))
+        .withColumn("area", F.expr("if(span_s > 0, (before_uv + uv_index) / 2 * span_s, 0)"))
+    )
+
+
 def daily_dose(points: DataFrame, max_gap_s: int = HOUR_S) -> DataFrame:
     """The area under each station-day's curve in UV-index hours. Longer gaps add nothing."""
-    bridged = f"step_s <= {max_gap_s}"
-    area = f"(before_uv + uv_index) / 2 * step_s / {HOUR_S}"
     return (
-        with_previous(points)
+        _with_spans(points, max_gap_s)
         .groupBy(*STATION_DAY)
-        .agg(
-            F.expr(f"sum(if({bridged}, step_s, 0)) AS covered_s"),
-            F.expr(f"sum(if({bridged}, {area}, 0)) AS dose"),
+        .agg(F.expr("sum(span_s) AS covered_s"), F.expr(f"sum(area) / {HOUR_S} AS dose"))
+    )
+
+
+def fastest_burn(points: DataFrame, skin_type: int = FAIR_SKIN, max_gap_s: int = HOUR_S) -> DataFrame:
+    """The shortest stay outdoors that burns unprotected skin, for each station-day that has one.
+
+    Every point is a possible start, whose goal is the dose so far plus a burning dose. Sorting
+    goals and points together by dose shows in which span each goal is reached, without a join.
+    """
+    # In whole thousandths the sums are exact, so rounding never decides whether a goal is reached.
+    burning = round(burning_dose(skin_type) * HOUR_S * 1_000)
+    marks = (
+        _with_spans(points, max_gap_s)
+        .withColumn("gain", F.expr("rint(area * 1000)"))
+        .withColumn("level", F.sum("gain").over(through_the_day()))
+        .selectExpr(
+            *STATION_DAY,
+            "read_at",
+            f"""stack(2, level + {burning}, NULL,
+                         level, struct(level, gain, span_s, read_at)) AS (level, span)""",
         )
+        .where("span IS NULL OR span.gain > 0")
+    )
+    # Among equal levels a goal comes first, so that the span which just reaches it follows.
+    by_dose = Window.partitionBy(*STATION_DAY).orderBy("level", F.col("span").isNotNull())
+    to_spare = "try_divide(span.level - level, span.gain) * span.span_s"
+    return (
+        marks.withColumn("is_goal", F.col("span").isNull())
+        .withColumn("span", F.expr("lead(span) IGNORE NULLS").over(by_dose))
+        .where("is_goal AND span IS NOT NULL")
+        .withColumn("stay_s", seconds_between("read_at", "span.read_at") - F.expr(to_spare))
+        .groupBy(*STATION_DAY)
+        .agg(F.expr("min(struct(rint(stay_s), read_at, stay_s)) AS best"))
+        .selectExpr(*STATION_DAY, "best.read_at AS starts_at", f"best.stay_s / {MINUTE_S} AS minutes")
     )
 
 

@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("reports", "live", "ingest", "exposure", "stations", "health", "feed", "models", "steps")
+AREAS = (
+    "reports",
+    "live",
+    "ingest",
+    "cleaning",
+    "exposure",
+    "stations",
+    "health",
+    "feed",
+    "models",
+    "steps",
+)
 
 
 def queries_of(area: str) -> dict[str, Query]:

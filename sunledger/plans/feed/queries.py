@@ -24,6 +24,11 @@ def late_message_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.arrival_against_event_time(Inputs(spark, data_dir).observations())
 
 
+def poller_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a city's poller had a clock that ran ahead, and by how much."""
+    return feed.fast_clock_spells(Inputs(spark, data_dir).timed_observations())
+
+
 def reported_max_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's figure for each city's daily maximum, against what was observed."""
     return feed.reported_max_accuracy(Inputs(spark, data_dir).timed_observations())

@@ -104,6 +104,13 @@ def stream_daily_max_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(cities.DailyMaxUv, spark, data_dir)
 
 
+def stream_daily_dose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's dose per local day, and by when a whole day outdoors has burnt fair skin."""
+    tables = Inputs(spark, data_dir)
+    dose = cities.DailyDose(spark, fresh_folder(spark, "dose"), tables.table("cities"))
+    return dose.catch_up(tables.topic())
+
+
 def stream_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five cities with the highest UV."""
     return _caught_up(cities.TopCities, spark, data_dir)

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.models import day_shapes, drift, forecasts, imputation, melanoma, seasons
+from sunledger.models import (
+    day_shapes,
+    drift,
+    forecasts,
+    imputation,
+    melanoma,
+    seasons,
+    small_areas,
+)
 from sunledger.operators import readings, register
 from sunledger.plans.inputs import Inputs
 
@@ -56,3 +64,13 @@ def uv_attributable_melanoma(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     exposure = melanoma.long_term_exposure(tables.peaks(), tables.stations())
     return melanoma.attributable(exposure, tables.district_stats(), tables.territory_stats())
+
+
+def melanoma_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's melanoma against the common level, marking those surely above it."""
+    return small_areas.hotspots(Inputs(spark, data_dir).district_stats())
+
+
+def melanoma_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each territory's and district's melanoma cases and deaths of the next three years."""
+    return small_areas.project(Inputs(spark, data_dir).area_stats())

@@ -16,6 +16,11 @@ def daily_uv_dose(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_dose(Inputs(spark, data_dir).points())
 
 
+def time_to_sunburn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's shortest stay outdoors that burns fair skin, and when it starts."""
+    return series.fastest_burn(Inputs(spark, data_dir).points())
+
+
 def high_uv_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods of UV 8 or more, which lie beyond the highest advice band."""
     return series.high_episodes(Inputs(spark, data_dir).points())
@@ -59,7 +64,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_station_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered station within 2 km of each position that the register lacks."""
     tables = Inputs(spark, data_dir)
-    return register.match_stray_positions(tables.raw(), tables.stations())
+    positions = register.readings_per_position(tables.raw())
+    return register.match_stray_positions(positions, tables.stations())
 
 
 def neighbour_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """What the stream of messages says about each city: now, today, this hour and in spells."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_number, interval_start, utc_day
+from sunledger.functions.advice import FAIR_SKIN, burning_dose
+from sunledger.functions.clock import (
+    DAY_S,
+    HOUR_S,
+    MINUTE_S,
+    interval_number,
+    interval_start,
+    local_day,
+    utc_day,
+)
 from sunledger.operators.messages import timed_observations
+from sunledger.operators.readings import summarise, totals
 from sunledger.streaming.summary import LiveSummary
 
 
@@ -42,6 +52,53 @@ class DailyMaxUv(LiveSummary):
         )
 
 
+class DailyDose(LiveSummary):
+    """Each city's UV dose of its own calendar day so far, and when that first sufficed to burn.
+
+    Every ten minutes with a value add their mean, so the dose does not depend on how often, or
+    how many, pollers report. A city that ``cities`` lacks is taken to keep UTC.
+    """
+
+    time_column = "slot_start"
+    slot_s = 10 * MINUTE_S
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        cities: DataFrame,
+        skin_type: int = FAIR_SKIN,
+        slice_s: int = DAY_S,
+    ):
+        super().__init__(spark, folder, slice_s)
+        self.offsets = cities.select("city", "utc_offset_min")
+        self.burning_dose = burning_dose(skin_type)
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        slot_start = interval_start("observed_at", self.slot_s).alias("slot_start")
+        values = timed_observations(batch).where("uv_index >= 0")
+        return values.groupBy("city", slot_start).agg(*totals())
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return summarise(rows, "city", "slot_start")
+
+    def present(self, stored: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("city", "local_day").orderBy("slot_start")
+        slot_end = F.expr(f"timestamp_seconds(unix_seconds(slot_start) + {self.slot_s})")
+        burnt = F.round("dose", 9) >= round(self.burning_dose, 9)
+        return (
+            stored.join(self.offsets, "city", "left")
+            .withColumn("local_day", local_day("slot_start", "coalesce(utc_offset_min, 0)"))
+            .withColumn("dose", F.sum("avg_uv").over(so_far) * self.slot_s / HOUR_S)
+            .groupBy("city", "local_day")
+            .agg(
+                (F.count("*") * self.slot_s).alias("covered_s"),
+                F.max("dose").alias("dose"),
+                F.min(F.when(burnt, slot_end)).alias("burnt_by"),
+            )
+        )
+
+
 class TopCities(LiveSummary):
     """Each hour's five cities with the highest UV.
 

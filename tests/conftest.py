@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sunledger.workspace import SETTING
+from tests.odd_tables import write_odd_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +24,15 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """A data folder of very dirty tables."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["typical", "odd"])
+def folder(request, odd) -> str:
+    """A data folder of typical tables, and then the dirty one."""
+    return odd if request.param == "odd" else data_dir("sf0.01")

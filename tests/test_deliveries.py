@@ -17,7 +17,8 @@ def test_the_enriched_table_is_split_by_year_and_a_rerun_replaces_it(spark, tmp_
     path = tmp_path / "enriched"
     first = raw_readings(spark, [("2013-01-01", 1, 2, 3), ("2014-01-01", 1, 2, 3)])
     deliveries.store_enriched(first, str(path))
-    assert {folder.name for folder in path.glob("year=*")} == {"year=2013", "year=2014"}
+    one_year = deliveries.enriched_table(spark, str(path)).read([2013])
+    assert rows_of(one_year, "year") == [(2013,)] and len(one_year.inputFiles()) == 1
     again = deliveries.store_enriched(first.where("ts > '2014'"), str(path))
     assert rows_of(again) == [("2014-01-01", 1.0, 2.0, 3.0, 2014, 1, 1, "Northern Territory")]
 

@@ -3,15 +3,13 @@
 import pytest
 
 from sunledger.plans.exposure import queries
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_quantiles, data_dir, prepared, rows_of
 
 
-@pytest.fixture(scope="module", params=["typical", "odd"])
-def folder(request, tmp_path_factory) -> str:
-    if request.param == "odd":
-        return write_odd_tables(tmp_path_factory.mktemp("odd"))
-    return data_dir("sf0.1")
+@pytest.fixture(params=["typical", "odd"])
+def folder(request, odd) -> str:
+    """Here the typical tables are the large ones, on which the sketches have to compress."""
+    return odd if request.param == "odd" else data_dir("sf0.1")
 
 
 def test_daylight_quantiles(spark, folder):

@@ -82,6 +82,7 @@ def test_feed_time_takes_three_forms(spark):
         "2024-06-01T10:00Z": utc("2024-06-01T10:00"),
         **dict.fromkeys(["2024-06-01T10:00:05.1Z", "2024-06-01T10:00:05", "2024-06-31T10:00Z"]),
         **dict.fromkeys(["2024-06-01 10:00Z", "2024-06-01T10:00Z\n", "2024-06-01T24:00Z", None]),
+        **dict.fromkeys(["2024-06-01T10:60Z", "2024-06-30T23:59:60Z", "0000-06-01T10:00Z"]),
     }
     assert applied(spark, parsing.feed_time, cases) == cases
 

@@ -13,23 +13,12 @@ from sunledger.operators import readings
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.models import queries
 from sunledger.workspace import small_table
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, data_dir, prepared, rows_of, to_pandas, utc
 
 PEAKS = "lat double, lon double, day date, peak double"
 STATION = ["lat", "lon"]
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(params=["typical", "odd"])
-def folder(request, odd) -> str:
-    return odd if request.param == "odd" else data_dir("sf0.01")
-
-
 def rmse(errors: pd.Series) -> float:
     return math.sqrt((errors**2).mean())
 

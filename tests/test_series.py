@@ -82,3 +82,17 @@ def test_streaks_and_rolling_means_count_calendar_days(spark):
         (date(2015, 1, 3), 9.25, False),
         (date(2015, 1, 8), 6.0, False),
     ]
+
+
+def test_the_fastest_burn_is_found_and_depends_on_the_skin(spark):
+    # UV 10 gives fair skin its 10,000 UV-index seconds in 1,000 seconds.
+    values = {"10:00": 0, "11:00": 10, "11:10": 10, "11:20": 10, "15:00": 2}
+    rows = [(f"2014-01-01 {time}:00", 1, 2, uv) for time, uv in values.items()]
+    dull = [("2014-01-02 11:00:00", 1, 2, 2), ("2014-01-02 12:00:00", 1, 2, 2)]
+    points = readings.points(raw_readings(spark, rows + dull))
+    assert rows_of(series.fastest_burn(points), "starts_at", "minutes") == [
+        (utc("2014-01-01T11:00"), pytest.approx(1_000 / 60))
+    ]
+    assert rows_of(series.fastest_burn(points, skin_type=4), "starts_at", "minutes") == [
+        (utc("2014-01-01T10:00"), 60)
+    ]

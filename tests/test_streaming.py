@@ -13,21 +13,16 @@ from sunledger.plans.expected_sql import expected_sql
 from sunledger.plans.live import queries
 from sunledger.plans.outputs import published
 from sunledger.sources.csv_files import watch_readings
+from sunledger.sources.tables import read_table
 from sunledger.sources.topics import subscribe
 from sunledger.streaming import advice, cities, intake, sinks, watermarked
 from sunledger.streaming.archive import MonthlySummary
-from tests import odd_tables
 from tests.feeds import forget_last_commits, in_three_deliveries, message, send
 from tests.support import assert_quantiles, assert_same_rows, duckdb_over, rows_of, sorted_rows, utc
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": 1}
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory) -> str:
-    return odd_tables.write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
 def expected(odd):
     database = duckdb_over(odd)
@@ -82,6 +77,14 @@ def test_live_tables(spark, feed, work, expected, table, query):
     assert_same_rows(table(spark, work, slice_s=4 * 3600).read(), expected(query))
 
 
+def test_daily_dose(spark, odd, feed, work, expected):
+    def table():
+        return cities.DailyDose(spark, work, read_table(spark, odd, "cities"), slice_s=4 * 3600)
+
+    feed(lambda stream: [table().start(stream)])
+    assert_same_rows(table().read(), expected(queries.stream_daily_dose))
+
+
 def test_accepted_and_rejected_messages_are_written_once(spark, odd, feed, work, expected):
     feed(
         lambda stream: [

@@ -10,18 +10,6 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _COPIES_PER_TASK = 100_000
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input out over all cores, ahead of costly work on each row.
-
-    A file of a few megabytes is read by one task, though it may hold a million rows. An input
-    that already keeps half of the cores busy is left as it is, so large ones are never shuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores, *keys)
-
-
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a table of numbers and texts, and mark it for broadcast only if it is small.
 

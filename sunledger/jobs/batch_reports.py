@@ -35,7 +35,9 @@ class Report:
     saved: bool = True
 
     def laid_out(self) -> DataFrame:
-        return reports.crosstab(self.rows, self.crosstab_columns) if self.crosstab_columns else self.rows
+        if not self.crosstab_columns:
+            return self.rows
+        return reports.crosstab(self.rows, self.crosstab_columns)
 
 
 def build_reports(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.distribution import spread
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
@@ -20,7 +19,7 @@ def enriched_table(spark: SparkSession, path: str) -> StoredTable:
 def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
     """Store the typed readings by year. An earlier table stays readable until they replace it."""
     table = enriched_table(raw.sparkSession, path)
-    table.replace(readings.enrich(spread(raw, "ts"), sites))
+    table.replace(readings.enrich(raw, sites))
     return table.read()
 
 
@@ -49,7 +48,9 @@ def validate_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """
     classified = classify_lines(without_headers(lines))
     accepted = _stored(
-        classified.where("status = 'accepted'").select("file_id", "line_no", *READING_FIELDS, "day"),
+        classified.where("status = 'accepted'").select(
+            "file_id", "line_no", *READING_FIELDS, "day"
+        ),
         f"{output}/accepted",
     )
     quarantined = _stored(
@@ -103,9 +104,13 @@ class ReadingStore:
     def merge_deliveries(self, lines: DataFrame) -> None:
         """Merge delivered lines. A key's latest line wins, even if it has no value."""
         delivered = readings.typed(records(lines, READING_FIELDS))
-        last = F.expr("max(struct(struct(delivered_at, file_id, line_no) AS line, uv_index)) AS last")
+        last = F.expr(
+            "max(struct(struct(delivered_at, file_id, line_no) AS line, uv_index)) AS last"
+        )
         latest = delivered.dropna(subset=self._KEY).groupBy(*self._KEY).agg(last)
-        self._merge(latest.selectExpr(*self._KEY, "last.uv_index", "last.line", "false AS archived"))
+        self._merge(
+            latest.selectExpr(*self._KEY, "last.uv_index", "last.line", "false AS archived")
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -147,7 +152,9 @@ class StatisticsStore:
             .groupBy(*self._KEY)
             .agg(F.max("case_count").alias("case_count"))
         )
-        self.table.replace(figures.selectExpr("*", "case_count AS previous_count", "'kept' AS change"))
+        self.table.replace(
+            figures.selectExpr("*", "case_count AS previous_count", "'kept' AS change")
+        )
 
     def merge_release(self, lines: DataFrame) -> None:
         """Merge the lines of a release. A key's last line wins, even if it has no count."""
@@ -155,9 +162,13 @@ class StatisticsStore:
             typed_statistics(records(lines, STATISTIC_FIELDS))
             .dropna(subset=self._KEY)
             .groupBy(*self._KEY)
-            .agg(F.max_by("case_count", "line_no").alias("released"), F.lit(True).alias("in_release"))
+            .agg(
+                F.max_by("case_count", "line_no").alias("released"), F.lit(True).alias("in_release")
+            )
+        )
+        stored = self.read().selectExpr(
+            *self._KEY, "case_count AS previous_count", "true AS in_store"
         )
-        stored = self.read().selectExpr(*self._KEY, "case_count AS previous_count", "true AS in_store")
         self.table.replace(
             stored.join(release, self._KEY, "full").selectExpr(
                 *self._KEY,

@@ -91,7 +91,9 @@ def long_term_exposure(peaks: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _burden(exposure: DataFrame, district_stats: DataFrame, territory_stats: DataFrame) -> DataFrame:
+def _burden(
+    exposure: DataFrame, district_stats: DataFrame, territory_stats: DataFrame
+) -> DataFrame:
     """Each district's melanoma counts over all its years, with the suppressed ones filled in.
 
     A suppressed year is taken at the rate of the district's territory.
@@ -142,7 +144,9 @@ def attributable(
         for data_type, fit in fits.items()
         if fit.weights is not None and fit.n_examples > 2 and math.isfinite(fit.standard_errors[1])
     ]
-    slopes = small_table(burden.sparkSession, slopes, "data_type string, slope double, error double")
+    slopes = small_table(
+        burden.sparkSession, slopes, "data_type string, slope double, error double"
+    )
     baseline = burden.selectExpr(f"percentile_approx(exposure, {baseline_quantile})").first()[0]
 
     def fraction(slope: str) -> str:

@@ -98,7 +98,11 @@ def station_and_month_effects(peaks: DataFrame) -> DataFrame:
         .withColumn("kind", F.lit("station"))
     )
     month_rows = months.selectExpr(
-        "'month' AS kind", "int(period DIV 100) AS year", "period % 100 AS month", "n_peaks", "effect"
+        "'month' AS kind",
+        "int(period DIV 100) AS year",
+        "period % 100 AS month",
+        "n_peaks",
+        "effect",
     )
     return station_rows.unionByName(month_rows, allowMissingColumns=True).select(
         "kind", *STATION, "year", "month", "n_peaks", "effect"

@@ -21,7 +21,8 @@ def clean(points: DataFrame, drifts: DataFrame) -> DataFrame:
     shifts = drifts.where("drifted").select(*STATION, "shifted_on", "correction_factor").distinct()
     progress = seconds_between("before_at", "read_at") / seconds_between("before_at", "after_at")
     on_line = F.col("before_uv") + (F.col("after_uv") - F.col("before_uv")) * progress
-    sound = F.when(F.col("fault").isNull(), F.col("uv_index")).when(F.col("fault") == "spike", on_line)
+    fault = F.col("fault")
+    sound = F.when(fault.isNull(), F.col("uv_index")).when(fault == "spike", on_line)
     shifted = F.col("day") >= F.col("shifted_on")
     return (
         with_faults(points)
@@ -31,7 +32,7 @@ def clean(points: DataFrame, drifts: DataFrame) -> DataFrame:
             "read_at",
             F.col("uv_index").alias("logged_uv"),
             (sound * F.when(shifted, F.col("correction_factor")).otherwise(1)).alias("uv_index"),
-            F.coalesce("fault", F.when(shifted, "drift")).alias("fault"),
+            F.coalesce(fault, F.when(shifted, "drift")).alias("fault"),
         )
     )
 

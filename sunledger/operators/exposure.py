@@ -54,7 +54,9 @@ def top_days(daily: DataFrame, k: int = 10) -> DataFrame:
     return (
         summarise(daily, "territory", "year", "day")
         .where("max_uv IS NOT NULL")
-        .select("territory", "year", F.row_number().over(ranking).alias("position"), "day", "max_uv")
+        .select(
+            "territory", "year", F.row_number().over(ranking).alias("position"), "day", "max_uv"
+        )
         .where(F.col("position") <= k)
     )
 

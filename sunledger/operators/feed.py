@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.advice import ADVICE_INTERVAL_S, advice, advice_band
-from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_number, interval_start, local_day, utc_day
+from sunledger.functions.clock import (
+    HOUR_S,
+    MINUTE_S,
+    interval_number,
+    interval_start,
+    local_day,
+    utc_day,
+)
 from sunledger.operators.messages import OBSERVATION_FIELDS
 
 DEFAULT_VIEW = "observations"

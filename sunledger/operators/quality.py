@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.distribution import spread
 from sunledger.functions.clock import HOUR_S, seconds_between
 from sunledger.functions.parsing import date_text, number, reading_date
 from sunledger.operators.readings import LOCATED, STATION, STATION_DAY, timed
@@ -30,7 +29,7 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 
 def station_profile(raw: DataFrame) -> DataFrame:
     """Faults and coverage per station. Readings without a position share one row of nulls."""
-    distinct_rows = spread(raw, *READING_FIELDS).groupBy(*READING_FIELDS).count()
+    distinct_rows = raw.groupBy(*READING_FIELDS).count()
     by_text = (
         distinct_rows.withColumn("uv_index", number("uv_index"))
         .groupBy(*STATION, date_text("ts").alias("day"))
@@ -42,7 +41,9 @@ def station_profile(raw: DataFrame) -> DataFrame:
         )
     )
     return (
-        by_text.withColumns({"lat": number("lat"), "lon": number("lon"), "day": reading_date("day")})
+        by_text.withColumns(
+            {"lat": number("lat"), "lon": number("lon"), "day": reading_date("day")}
+        )
         .groupBy(*(F.expr(f"if({LOCATED}, {axis}, NULL) AS {axis}") for axis in STATION))
         .agg(
             F.expr("sum(n_readings) AS n_readings"),
@@ -78,7 +79,11 @@ def gaps(points: DataFrame, factor: float = 3) -> DataFrame:
         steps.join(_usual_steps(steps), list(STATION))
         .where(F.col("step_s") > factor * F.col("usual_step_s"))
         .selectExpr(
-            *STATION, "before_at AS gap_start", "read_at AS gap_end", "step_s AS gap_s", "usual_step_s"
+            *STATION,
+            "before_at AS gap_start",
+            "read_at AS gap_end",
+            "step_s AS gap_s",
+            "usual_step_s",
         )
     )
 

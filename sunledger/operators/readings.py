@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.distribution import spread
 from sunledger.functions.clock import calendar_parts, utc_day
 from sunledger.functions.parsing import (
     clock_time,
@@ -133,7 +132,7 @@ def daily_peaks(raw: DataFrame) -> DataFrame:
 def timed(raw: DataFrame) -> DataFrame:
     """The readings that have a station and a clock time, as ``lat, lon, read_at, uv_index``."""
     return (
-        typed(spread(raw, "ts"))
+        typed(raw)
         .where(f"{LOCATED} AND read_at IS NOT NULL")
         .select(*STATION, "read_at", "uv_index")
     )

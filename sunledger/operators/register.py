@@ -134,7 +134,9 @@ def neighbour_disagreement(
         beside_neighbours(listed_peaks(peaks, stations), radius_km)
         .where(f"n_neighbours >= {min_neighbours} AND neighbour_median > 0")
         .groupBy(*STATION)
-        .agg(F.count("*").alias("n_days"), F.expr("median(peak / neighbour_median) AS median_ratio"))
+        .agg(
+            F.count("*").alias("n_days"), F.expr("median(peak / neighbour_median) AS median_ratio")
+        )
     )
     suspect = ~F.round("median_ratio", 6).between(*TRUSTED_RATIOS)
     return ratios.join(stations, list(STATION)).select(
@@ -149,11 +151,14 @@ def _with_grid_points(rows: DataFrame, step_deg: float, radius_km: float) -> Dat
     # A circle spans more longitudes away from the equator, and all of them around a pole.
     sine = f"try_divide(sin({arc}), abs(cos(radians(lat))))"
     lon_reach = f"if({sine} < 1, degrees(asin({sine})), 180)"
-    south, north = f"floor((lat - degrees({arc})) / {step})", f"ceil((lat + degrees({arc})) / {step})"
+    lat_reach = f"degrees({arc})"
+    south, north = f"floor((lat - {lat_reach}) / {step})", f"ceil((lat + {lat_reach}) / {step})"
     west, east = f"floor((lon - {lon_reach}) / {step})", f"ceil((lon + {lon_reach}) / {step})"
     return (
         rows.withColumn("row", F.expr(f"explode(sequence({south}, {north}))"))
-        .withColumn("col", F.expr(f"explode(sequence({west}, least({east}, {west} + {around - 1})))"))
+        .withColumn(
+            "col", F.expr(f"explode(sequence({west}, least({east}, {west} + {around - 1})))")
+        )
         .selectExpr(
             *rows.columns,
             f"row * {step} AS grid_lat",
@@ -180,5 +185,8 @@ def grid_map(
         _with_grid_points(levels, step_deg, radius_km)
         .withColumn("weight", F.expr("pow(greatest(distance_km, 1), -2)"))
         .groupBy("grid_lat", "grid_lon", "year", "month")
-        .agg(F.expr("count(*) AS n_stations"), F.expr("sum(level * weight) / sum(weight) AS uv_level"))
+        .agg(
+            F.expr("count(*) AS n_stations"),
+            F.expr("sum(level * weight) / sum(weight) AS uv_level"),
+        )
     )

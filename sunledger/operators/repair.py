@@ -6,7 +6,7 @@ Repaired rows keep the layout of the raw ones, so every report and analysis can
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.distribution import broadcast_if_small, spread
+from sunledger.distribution import broadcast_if_small
 from sunledger.functions.parsing import number
 from sunledger.operators.readings import STATION
 from sunledger.operators.register import STRAY_KM, match_stray_positions, readings_per_position
@@ -84,7 +84,7 @@ def repair_readings(raw: DataFrame, stations: DataFrame) -> DataFrame:
         # Three digits after a comma may be thousands, so they are left alone.
         "uv_index": _rewritten("uv_index", ",", r"(-?\d+),(\d\d?)", "$1.$2"),
     }
-    joined = spread(raw, "ts").join(broadcast_if_small(fixes), is_wrong, "left")
+    joined = raw.join(broadcast_if_small(fixes), is_wrong, "left")
     return _apply(joined, repairs).select(*raw.columns, "repaired")
 
 
@@ -106,7 +106,9 @@ def misspellings(area_stats: DataFrame) -> DataFrame:
         .withColumn("tidy", F.coalesce(full_name, "tidy"))
         .withColumn("label", F.lower("tidy"))
     )
-    usual = labels.groupBy("field", "label").agg(F.expr("min(struct(-count, tidy)).tidy AS spelling"))
+    usual = labels.groupBy("field", "label").agg(
+        F.expr("min(struct(-count, tidy)).tidy AS spelling")
+    )
     return (
         labels.join(usual, ["field", "label"])
         .where("written != spelling")

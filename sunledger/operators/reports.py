@@ -48,13 +48,14 @@ def year_months(parts: DataFrame) -> DataFrame:
 def crosstab(cells: DataFrame, columns: Iterable[int]) -> DataFrame:
     """Lay out ``(row, column, value)`` cells as a wide table. Absent cells are null."""
     row, column, value = cells.columns
-    wide = [F.expr(f"max(if({column} = {name}, {value}, NULL)) AS `{name}`") for name in columns]
-    return cells.groupBy(row).agg(*wide)
+    return cells.groupBy(row).pivot(column, list(columns)).max(value)
 
 
 def years_to_show(cells: DataFrame) -> list[int]:
     """The archive's years and any other that occurs. Four-digit years bound the list."""
-    return sorted({*ARCHIVE_YEARS, *(row.year for row in cells.select("year").distinct().collect())})
+    return sorted(
+        {*ARCHIVE_YEARS, *(row.year for row in cells.select("year").distinct().collect())}
+    )
 
 
 def territory_crosstab(

@@ -56,7 +56,9 @@ def extract_fields(responses: DataFrame, body: str = "body") -> DataFrame:
 def to_messages(responses: DataFrame) -> DataFrame:
     """A message for each response that has a result, keyed by the time of its request."""
     usable = extract_fields(responses).where("outcome = 'ok'")
-    return encode(usable, "requested_at").select("response_id", "msg_key", "msg_value", *VALUE_FIELDS)
+    return encode(usable, "requested_at").select(
+        "response_id", "msg_key", "msg_value", *VALUE_FIELDS
+    )
 
 
 def unusable(responses: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def daily_dose(points: DataFrame, max_gap_s: int = HOUR_S) -> DataFrame:
     )
 
 
-def fastest_burn(points: DataFrame, skin_type: int = FAIR_SKIN, max_gap_s: int = HOUR_S) -> DataFrame:
+def fastest_burn(
+    points: DataFrame, skin_type: int = FAIR_SKIN, max_gap_s: int = HOUR_S
+) -> DataFrame:
     """The shortest stay outdoors that burns unprotected skin, for each station-day that has one.
 
     Every point is a possible start, whose goal is the dose so far plus a burning dose. Sorting
@@ -119,7 +121,9 @@ def fastest_burn(points: DataFrame, skin_type: int = FAIR_SKIN, max_gap_s: int =
         .withColumn("stay_s", seconds_between("read_at", "span.read_at") - F.expr(to_spare))
         .groupBy(*STATION_DAY)
         .agg(F.expr("min(struct(rint(stay_s), read_at, stay_s)) AS best"))
-        .selectExpr(*STATION_DAY, "best.read_at AS starts_at", f"best.stay_s / {MINUTE_S} AS minutes")
+        .selectExpr(
+            *STATION_DAY, "best.read_at AS starts_at", f"best.stay_s / {MINUTE_S} AS minutes"
+        )
     )
 
 

@@ -12,7 +12,7 @@ from sunledger.plans.inputs import Inputs
 def repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, typed after putting right day-first times, commas and wrong positions."""
     tables = Inputs(spark, data_dir)
-    repaired = readings.typed(repair.repair_readings(tables.raw(), tables.stations()))
+    repaired = readings.typed(repair.repair_readings(tables.raw(spread=True), tables.stations()))
     return repaired.select(*readings.STATION_DAY, "read_at", "uv_index", "repaired")
 
 
@@ -20,9 +20,9 @@ def repair_cancer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancer figure, typed after putting right its labels, year and thousands."""
     tables = Inputs(spark, data_dir)
     raw = outcomes.by_area(tables.table("cancer_stats"), tables.table("district_stats"))
-    return outcomes.typed_statistics(repair.repair_statistics(raw)).select(
-        "level", "area", "data_type", "cancer_group", "year", "sex", "case_count", "rate", "repaired"
-    )
+    repaired = outcomes.typed_statistics(repair.repair_statistics(raw))
+    labels = ("level", "area", "data_type", "cancer_group", "year", "sex")
+    return repaired.select(*labels, "case_count", "rate", "repaired")
 
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:

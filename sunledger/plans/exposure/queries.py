@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.distribution import spread
 from sunledger.operators import exposure, readings, register
 from sunledger.plans.inputs import Inputs
 
@@ -36,14 +35,14 @@ def advice_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """UV by hour of the day for each territory and month, to tell when protection is needed."""
     tables = Inputs(spark, data_dir)
-    typed = readings.typed(spread(tables.raw(), "ts"))
+    typed = readings.typed(tables.raw(spread=True))
     return exposure.diurnal_profile(readings.with_territory(typed, tables.sites()))
 
 
 def approx_uv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of daylight UV per territory and year."""
     tables = Inputs(spark, data_dir)
-    return exposure.daylight_quantiles(readings.enrich(spread(tables.raw(), "ts"), tables.sites()))
+    return exposure.daylight_quantiles(readings.enrich(tables.raw(spread=True), tables.sites()))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:

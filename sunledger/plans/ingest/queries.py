@@ -23,7 +23,8 @@ def scan_cancer_stats_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated readings, typed and with their territory, as a table by year."""
     tables = Inputs(spark, data_dir)
-    return deliveries.store_enriched(tables.raw(), fresh_folder(spark, "enriched"), tables.sites())
+    path = fresh_folder(spark, "enriched")
+    return deliveries.store_enriched(tables.raw(spread=True), path, tables.sites())
 
 
 def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +35,15 @@ def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per station and moment, with the number of copies and of differing values."""
-    return quality.deduplicate(Inputs(spark, data_dir).raw())
+    return quality.deduplicate(Inputs(spark, data_dir).raw(spread=True))
 
 
 def merge_reading_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive, merge the deliveries into it, and say where each reading came from."""
     tables = Inputs(spark, data_dir)
     store = deliveries.ReadingStore(spark, fresh_folder(spark, "readings"))
-    store.load_archive(tables.raw())
-    store.merge_deliveries(tables.table("reading_lines"))
+    store.load_archive(tables.raw(spread=True))
+    store.merge_deliveries(tables.table("reading_lines", spread=True))
     return store.read()
 
 
@@ -67,5 +68,5 @@ def replay_readings_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as live messages, and give what was published."""
     tables = Inputs(spark, data_dir)
     address = fresh_folder(spark, "topics")
-    publishing.replay_archive(tables.raw(), address, sites=tables.sites())
+    publishing.replay_archive(tables.raw(spread=True), address, sites=tables.sites())
     return published(spark, address)

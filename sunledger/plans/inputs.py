@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.distribution import spread
 from sunledger.operators import messages, outcomes, readings, reports
 from sunledger.sources.line_tables import export_csv
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
@@ -21,11 +20,11 @@ class Inputs:
         self.spark = spark
         self.data_dir = str(data_dir)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, spread)
 
-    def raw(self) -> DataFrame:
-        return self.table("uv_readings")
+    def raw(self, spread: bool = False) -> DataFrame:
+        return self.table("uv_readings", spread)
 
     def sites(self) -> DataFrame:
         return self.table("territory_sites")
@@ -47,7 +46,7 @@ class Inputs:
         return readings.with_territory(totals, self.sites())
 
     def points(self) -> DataFrame:
-        return readings.points(self.raw())
+        return readings.points(self.raw(spread=True))
 
     def peaks(self) -> DataFrame:
         return readings.daily_peaks(self.raw())
@@ -70,7 +69,7 @@ class Inputs:
         return outcomes.beside_exposure(exposure, outcomes.of_type(self.cohort(), data_type))
 
     def responses(self) -> DataFrame:
-        return spread(self.table("api_responses"), "response_id")
+        return self.table("api_responses", spread=True)
 
     def observations(self) -> DataFrame:
         return messages.decode(self.table("uv_messages"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.functions.clock import DAY_S
 from sunledger.jobs import live_advice, publishing
 from sunledger.operators import messages
 from sunledger.plans.inputs import STORED_TOPIC, Inputs
@@ -15,8 +16,9 @@ from sunledger.workspace import fresh_folder
 
 
 def _caught_up(table: type[LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a live table from the stored topic, which whole days serve best."""
     folder = fresh_folder(spark, table.__name__)
-    return table(spark, folder).catch_up(Inputs(spark, data_dir).topic())
+    return table(spark, folder, slice_s=DAY_S).catch_up(Inputs(spark, data_dir).topic())
 
 
 def _upserted(aggregate: DataFrame, *keys: str) -> DataFrame:

@@ -43,7 +43,7 @@ def nowcast_city_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for readings without a usable value, and for known ones hidden as a check."""
-    return imputation.impute(readings.moments(Inputs(spark, data_dir).raw()))
+    return imputation.impute(readings.moments(Inputs(spark, data_dir).raw(spread=True)))
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     output = fresh_folder(spark, "reports")
     return stacked(
-        run_batch_reports(spark, tables.reading_files(), tables.release_files(), output, tables.sites())
+        run_batch_reports(
+            spark, tables.reading_files(), tables.release_files(), output, tables.sites()
+        )
     )
 
 

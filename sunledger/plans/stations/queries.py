@@ -43,7 +43,7 @@ def rolling_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's faults and coverage, to show which readings can be trusted."""
-    return quality.station_profile(Inputs(spark, data_dir).raw())
+    return quality.station_profile(Inputs(spark, data_dir).raw(spread=True))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.distribution import spread
 from sunledger.functions.advice import advice
 from sunledger.functions.clock import calendar_parts as parts_of
 from sunledger.functions.clock import iso_millis
@@ -25,7 +24,7 @@ _FIGURE = ("level", "area", "data_type", "cancer_group", "year", "sex", "case_co
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.typed(spread(Inputs(spark, data_dir).raw(), "ts"))
+    return readings.typed(Inputs(spark, data_dir).raw(spread=True))
 
 
 def _area_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def filter_valid_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the typed readings: the twenty with the highest values."""
     tables = Inputs(spark, data_dir)
-    enriched = readings.enrich(spread(tables.raw(), "ts"), tables.sites())
+    enriched = readings.enrich(tables.raw(spread=True), tables.sites())
     return reports.first_rows(enriched, order_by=(F.desc("uv_index"), "ts", "lat", "lon"))
 
 

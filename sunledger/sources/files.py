@@ -10,7 +10,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop = self._path(root).getFileSystem(
+            spark._jsparkSession.sessionState().newHadoopConf()
+        )
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))

@@ -1,17 +1,32 @@
 """The input tables, as Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.sources.files import FileSystem
 from sunledger.sources.schemas import TABLES
 
+_ROWS_PER_BLOCK = 256
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table. Set ``spread`` ahead of costly work on each row.
+
+    A file of a few megabytes is read by one task, though it may hold a million rows. ``spread``
+    deals such a table out to all cores, by the rows' places in their files: no crowd of equal
+    rows can skew that, and a retried task repeats it exactly. A table that already keeps half of
+    the cores busy is never shuffled.
+    """
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if not spread or 2 * table.rdd.getNumPartitions() >= cores:
+        return table
+    block = F.expr(f"_metadata.row_index DIV {_ROWS_PER_BLOCK}")
+    return table.withColumn("_block", block).repartition(cores, "_block").drop("_block")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:

@@ -34,7 +34,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC, **options) -> DataFrame:
+def subscribe(
+    spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC, **options
+) -> DataFrame:
     """Stream a topic from its first record. ``options`` go to the source, to limit its rate."""
     if address.startswith(KAFKA_SCHEME):
         settings = {**_brokers(address), "subscribe": topic, "startingOffsets": "earliest"}

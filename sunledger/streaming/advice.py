@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.advice import ADVICE_INTERVAL_S, advice_band
-from sunledger.functions.clock import DAY_S, MINUTE_S, interval_start
+from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_start
 from sunledger.operators.feed import overall_average, with_advice
 from sunledger.operators.messages import decode, timed_observations
 from sunledger.operators.readings import summarise, totals
@@ -52,7 +52,7 @@ class IntervalAdvice(LiveSummary):
         self,
         spark: SparkSession,
         folder: str,
-        slice_s: int = DAY_S,
+        slice_s: int | None = None,
         clock: str = "arrived_at",
         show: bool = False,
     ):
@@ -96,6 +96,7 @@ class CityAdvice(LiveSummary):
     """
 
     time_column = "window_start"
+    usual_slice_s = HOUR_S
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         deadline = f"timestamp_seconds(unix_seconds(window_start) + {ADVICE_INTERVAL_S + GRACE_S})"
@@ -155,9 +156,9 @@ class AdviceChanges(LiveTable):
 
     time_column = "window_start"
 
-    def __init__(self, spark: SparkSession, folder: str, slice_s: int = DAY_S):
+    def __init__(self, spark: SparkSession, folder: str, slice_s: int | None = None):
         super().__init__(spark, folder, slice_s)
-        self._windows = _CityBands(spark, f"{folder}/windows", slice_s)
+        self._windows = _CityBands(spark, f"{folder}/windows", self.slice_s)
         self._endings = StoredTable(spark, f"{folder}/endings", F.col("period"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:

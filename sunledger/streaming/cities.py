@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.advice import FAIR_SKIN, burning_dose
 from sunledger.functions.clock import (
-    DAY_S,
     HOUR_S,
     MINUTE_S,
     interval_number,
@@ -68,7 +67,7 @@ class DailyDose(LiveSummary):
         folder: str,
         cities: DataFrame,
         skin_type: int = FAIR_SKIN,
-        slice_s: int = DAY_S,
+        slice_s: int | None = None,
     ):
         super().__init__(spark, folder, slice_s)
         self.offsets = cities.select("city", "utc_offset_min")

@@ -32,11 +32,12 @@ class DistinctObservations(LiveTable):
     """Each observation once, however far apart its copies arrive, with the place of one copy.
 
     A batch's copies fold together before the shuffle. What is left is checked against the stored
-    rows of the same days, and only the new rows are written.
+    rows of the same hours, and only the new rows are written.
     """
 
     time_column = "observed_at"
-    # Every so many batches, the small files of the touched days are rewritten as large ones.
+    usual_slice_s = HOUR_S
+    # Every so many batches, the small files of the touched hours are rewritten as large ones.
     compact_every = 50
 
     def update(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 Spark's streaming aggregates must either drop late rows or hold every key in memory for good.
 Here the stored table is the only state: each micro-batch is reduced on its own, and combined with
-the stored rows of just the days that it touches.
+the stored rows of just the hours or days that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -19,14 +19,16 @@ from sunledger.streaming import sinks
 class LiveTable(ABC):
     """A stored table that a stream keeps current, in ``folder``.
 
-    ``slice_s`` is the span of time whose rows are rewritten together. An hour suits a busy topic.
+    ``slice_s`` is the span of time whose rows are stored, and rewritten, together. Short slices
+    keep each micro-batch cheap; long ones give a backfill fewer files.
     """
 
     time_column: ClassVar[str | None] = None
+    usual_slice_s: ClassVar[int] = DAY_S
 
-    def __init__(self, spark: SparkSession, folder: str, slice_s: int = DAY_S):
+    def __init__(self, spark: SparkSession, folder: str, slice_s: int | None = None):
         self.folder = folder
-        self.slice_s = slice_s
+        self.slice_s = slice_s or self.usual_slice_s
         self.table = StoredTable(spark, sinks.table_in(folder), self.slice_by())
 
     def slice_by(self) -> Column | None:

@@ -64,6 +64,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A model's few parameters as a table, whose size Spark knows and which needs no Python task."""
+    """A few rows as a table, whose size Spark knows and which needs no Python task."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, r)) for r in rows], fields)
+    )

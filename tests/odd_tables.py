@@ -97,9 +97,8 @@ def statistics(rng: random.Random, areas: tuple) -> list[tuple]:
                     males, females = rng.randrange(4), rng.randrange(4)
                     counts = {"Males": males, "Females": females, "Persons": males + females}
                     for sex, count in counts.items():
-                        written = rng.choices(
-                            (f"{year}", f" {year}", f"{year}.0", f"{year}–15", None), (20, 1, 1, 1, 1)
-                        )[0]
+                        spellings = (f"{year}", f" {year}", f"{year}.0", f"{year}–15", None)
+                        written = rng.choices(spellings, (20, 1, 1, 1, 1))[0]
                         for _ in range(rng.choice((0, 1, 1, 1, 1, 1, 2))):
                             figure = _number(rng, float(count + (rng.random() < 0.1)))
                             rate = _number(rng, rng.randrange(80) / 4)
@@ -115,15 +114,19 @@ def messages(rng: random.Random) -> list[tuple]:
         for _ in range(260):
             time += timedelta(seconds=rng.choice((0, 5, 5, 7, 21, 60, 300, 300.001, 900)))
             if rng.random() < 0.3:
-                value = rng.choice(("0", "1.5", "2", "2.5", "4.0", "5", "7e0", "9", "-1", "None", "nan"))
+                value = rng.choice(
+                    ("0", "1.5", "2", "2.5", "4.0", "5", "7e0", "9", "-1", "None", "nan")
+                )
             stamp = f"{time:%Y-%m-%dT%H:%M:%S.%f}"[:-3]
             keys = (f"{stamp}Z", f"{stamp[:19]}Z", f"{stamp[:16]}Z", stamp, "2024-02-30T10:00Z")
-            key = rng.choices((*(k.encode() for k in keys), None, b"\xff"), (30, 2, 1, 1, 1, 1, 1))[0]
+            keys = (*(k.encode() for k in keys), None, b"\xff")
+            key = rng.choices(keys, (30, 2, 1, 1, 1, 1, 1))[0]
             text = f"{value} {rng.choice((stamp[:16] + 'Z', 'None'))} {rng.choice('457x')} {city}"
-            texts = (text, "\t" + text.replace(" ", " \x0b") + "\r\n", text + " more", value, "", " ")
-            body = rng.choices(
-                (*(t.encode() for t in texts), None, text.encode() + b"\xe9"), (30, 2, 2, 1, 1, 1, 1, 1)
-            )[0]
+            texts = (
+                text, "\t" + text.replace(" ", " \x0b") + "\r\n", text + " more", value, "", " "
+            )
+            bodies = (*(t.encode() for t in texts), None, text.encode() + b"\xe9")
+            body = rng.choices(bodies, (30, 2, 2, 1, 1, 1, 1, 1))[0]
             for _ in range(rng.choice((1, 1, 1, 2))):
                 delay = timedelta(seconds=rng.choice((0.2, 1, 42, 50, 63, 64, 7200, -7200)))
                 rows.append((len(rows) % 3, len(rows) // 3, time + delay, key, body))
@@ -136,13 +139,17 @@ def responses(rng: random.Random) -> list[tuple]:
     for response_id in range(400):
         result = {
             "uv": rng.choice((0, 2, 3.5, 7.25, None, "3.5", True, [1], {"uv": 1})),
-            "uv_max_time": rng.choice(("2024-06-23T11:02:10.125Z", "2024-06-23T11:02Z", "soon", "", 5)),
+            "uv_max_time": rng.choice(
+                ("2024-06-23T11:02:10.125Z", "2024-06-23T11:02Z", "soon", "", 5)
+            ),
             "uv_max": rng.choice((7, 8.5, None, "n/a")),
             "nested": {"uv": 99},
         }
         result.pop(rng.choice((*result, "other")), None)
         good = json.dumps({"result": result}, indent=rng.choice((None, 2)))
-        bad = (None, "", " ", good[:-1], good + "x", good + good, "<html>", "{'result': {}}", "[]", "7")
+        bad = (
+            None, "", " ", good[:-1], good + "x", good + good, "<html>", "{'result': {}}", "[]", "7"
+        )
         other = ('{"result": null}', '{"result": [1]}', '{"Result": {"uv": 1}}', '{"result": {}}')
         body = good if rng.random() < 0.7 else rng.choice(bad + other)
         time = utc("2024-06-23T23:00") + timedelta(microseconds=rng.randrange(10**10))
@@ -170,7 +177,9 @@ def write_odd_tables(folder: Path) -> str:
     # Each table is a folder of two files here, as it would be after a Spark job wrote it.
     for name, rows in tables.items():
         for part in range(2):
-            write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", rows[part::2], TABLES[name])
+            write_parquet(
+                folder / f"{name}.parquet" / f"{part}.parquet", rows[part::2], TABLES[name]
+            )
     return str(folder)
 
 

@@ -45,10 +45,15 @@ def test_statistics_take_their_most_usual_spelling(spark):
         (*sound[:3], "MALES", "Tasmania ", *sound[5:]): "sex area",
         (*sound[:2], "2014–15", "Males", "tas", " 1,234", *sound[6:]): "area stat_year case_count",
     }
-    untouched = [(None, "Footnote", "14–15", None, "Victoria", count, None, None) for count in ("n.p.", "12,34")]
+    untouched = [
+        (None, "Footnote", "14–15", None, "Victoria", count, None, None)
+        for count in ("n.p.", "12,34")
+    ]
     territories = small_table(spark, [sound, sound, *slips, *untouched], STATISTICS)
     districts = small_table(spark, [], TABLES["district_stats"])
-    repaired = outcomes.typed_statistics(repair.repair_statistics(outcomes.by_area(territories, districts)))
+    repaired = outcomes.typed_statistics(
+        repair.repair_statistics(outcomes.by_area(territories, districts))
+    )
     columns = ("data_type", "cancer_group", "year", "sex", "area", "case_count", "repaired")
     figure = ("Incidence", "Lip cancer", 2014, "Males", "Tasmania", 1234.0)
     assert sorted_rows(repaired, *columns) == [
@@ -58,7 +63,9 @@ def test_statistics_take_their_most_usual_spelling(spark):
 
 
 def test_repairing_the_statistics_keeps_every_row_and_every_readable_figure(spark, folder):
-    before, after = prepared(folder, "FROM statistics"), to_pandas(queries.repair_cancer_stats(spark, folder))
+    before, after = prepared(folder, "FROM statistics"), to_pandas(
+        queries.repair_cancer_stats(spark, folder)
+    )
     assert len(after) == len(before)
     assert after.rate.sum() == pytest.approx(before.rate.sum())
     same_count = after[~after.repaired.str.contains("case_count")]
@@ -79,7 +86,8 @@ def test_each_fault_is_cleaned_in_its_own_way(spark):
     drifts = [(1.0, 2.0, True, date(2014, 1, 2), 2.0)] * 2 + [(3.0, 4.0, False, None, 1.0)]
     cleaned = cleaning.clean(readings.points(raw), small_table(spark, drifts, DRIFTS))
     assert sorted_rows(cleaned) == [(1, 2, utc(ts), *result) for ts, result in logged.items()]
-    assert sorted_rows(cleaning.cleaning_effect(cleaned, "lat")) == [(1, 8, 1, 4, 2, 9, 8, 4.625, 4.25)]
+    effect = cleaning.cleaning_effect(cleaned, "lat")
+    assert sorted_rows(effect) == [(1, 8, 1, 4, 2, 9, 8, 4.625, 4.25)]
 
 
 def test_cleaning_marks_exactly_the_spikes_and_stuck_runs(spark, folder):
@@ -90,10 +98,13 @@ def test_cleaning_marks_exactly_the_spikes_and_stuck_runs(spark, folder):
 
     points = prepared(folder, "FROM points").set_index(MOMENT).uv_index
     assert cleaned.set_index(MOMENT).logged_uv.to_dict() == points.to_dict()
-    marked = cleaned[cleaned.fault == "spike"].merge(spikes, on=MOMENT, how="outer", suffixes=("", "_x"))
+    marked = cleaned[cleaned.fault == "spike"].merge(
+        spikes, on=MOMENT, how="outer", suffixes=("", "_x")
+    )
     assert len(marked) == len(spikes) > 0
     assert (marked.uv_index <= np.maximum(marked.before_uv, marked.after_uv) + 1e-9).all()
     in_runs = cleaned.merge(runs, on=["lat", "lon"]).query("started_at <= read_at <= ended_at")
-    assert (in_runs.fault == "stuck").sum() == (cleaned.fault == "stuck").sum() == runs.n_points.sum()
+    n_stuck = (cleaned.fault == "stuck").sum()
+    assert (in_runs.fault == "stuck").sum() == n_stuck == runs.n_points.sum()
     sound = cleaned[cleaned.fault.isna()]
     assert (sound.uv_index == sound.logged_uv).all()

@@ -28,7 +28,9 @@ def test_sql_sees_the_named_view(capsys):
 
 def test_reports_are_saved_once(tmp_path):
     (tmp_path / "uv.csv").write_text("header\n2014-03-01 12:00:00,-42.99,147.29,7.5\n")
-    (tmp_path / "stats.csv").write_text("h\nMortality,Melanoma of the skin,2014,Persons,Tasmania,4,1,C\n")
+    (tmp_path / "stats.csv").write_text(
+        "h\nMortality,Melanoma of the skin,2014,Persons,Tasmania,4,1,C\n"
+    )
     command = ["reports", *(str(tmp_path / name) for name in ("uv.csv", "stats.csv", "out"))]
     main(command)
     (saved,) = (tmp_path / "out" / "mortality").glob("*.csv")

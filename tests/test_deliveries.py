@@ -9,7 +9,9 @@ from tests.support import raw_readings, rows_of, sorted_rows, utc
 
 
 def delivery(spark, file_id: int, day: int, *lines: str):
-    rows = [(file_id, i, utc(f"2018-01-{day:02d}"), line) for i, line in enumerate(("head", *lines), 1)]
+    rows = [
+        (file_id, i, utc(f"2018-01-{day:02d}"), line) for i, line in enumerate(("head", *lines), 1)
+    ]
     return small_table(spark, rows, TABLES["reading_lines"])
 
 

@@ -18,7 +18,9 @@ def test_daylight_quantiles(spark, folder):
     estimated = rows_of(queries.approx_uv_quantiles(spark, folder))
     assert {row[:2]: row[2] for row in estimated} == groups.size().to_dict()
     for territory, year, _, *quantiles in estimated:
-        assert_quantiles(groups.get_group((territory, year)), dict(zip((0.5, 0.9, 0.99), quantiles)))
+        assert_quantiles(
+            groups.get_group((territory, year)), dict(zip((0.5, 0.9, 0.99), quantiles))
+        )
 
 
 def test_active_stations(spark, folder):

@@ -24,7 +24,9 @@ def test_number_reads_decimal_and_exponent_forms(spark):
 
 
 def test_number_is_null_for_anything_else(spark):
-    texts = [None, "", " ", ".", "NaN", " nan", "-Infinity", "inf", "1e999", "3,20", "1,234", "n.p."]
+    texts = [
+        None, "", " ", ".", "NaN", " nan", "-Infinity", "inf", "1e999", "3,20", "1,234", "n.p."
+    ]
     texts += ["1.5d", "2F", "0x1p3", "1 2", "1e", "--1", "１２", "9" * 400]
     assert applied(spark, parsing.number, texts) == dict.fromkeys(texts)
 
@@ -147,7 +149,9 @@ def test_territory_needs_exact_coordinates(spark):
 
 
 def test_distances_across_the_date_line_and_between_the_poles(spark):
-    pairs = small_table(spark, [(0, 179.5, 0, -179.5), (90, 0, -90, 7)], "a int, b double, c int, d double")
+    pairs = small_table(
+        spark, [(0, 179.5, 0, -179.5), (90, 0, -90, 7)], "a int, b double, c int, d double"
+    )
     distances = [row[0] for row in rows_of(pairs.select(distance_km("a", "b", "c", "d")))]
     assert distances == pytest.approx([111.1949, 20015.0868], abs=1e-3)
 
@@ -156,7 +160,9 @@ def test_clear_sky_follows_the_sun(spark):
     cases = (("-23.44", "355", "12"), ("-34", "172", "12"), ("-34", "355", "0"))
     values = [clear_sky_uv(*case).alias(f"uv_{i}") for i, case in enumerate(cases)]
     overhead, winter, night = spark.range(1).select(*values).first()
-    assert (overhead, winter, night) == (pytest.approx(12.5, abs=0.01), pytest.approx(2.8, abs=0.1), 0)
+    assert (overhead, winter, night) == (
+        pytest.approx(12.5, abs=0.01), pytest.approx(2.8, abs=0.1), 0
+    )
 
 
 def test_once_keeps_the_value_and_stops_a_filter_from_repeating_it(spark):

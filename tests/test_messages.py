@@ -61,7 +61,9 @@ def test_a_body_must_be_one_complete_json_value(spark):
     good = '{"result": {"uv": 1}}'
     bad = [None, "", "  ", good[:-1], good + "x", good + good, good + ",1", good + "]", "<html>"]
     bad += ["{'result': {'uv': 1}}", '{"result": {"uv": NaN}}', '{"result": {"uv": 1,}}']
-    no_result = ["7", "null", "[]", '"text"', '{"result": null}', '{"result": [1]}', '{"Result": {}}']
+    no_result = [
+        "7", "null", "[]", '"text"', '{"result": null}', '{"result": [1]}', '{"Result": {}}'
+    ]
     ok = [f"\n {good} \n", '{"result": {}}']
     outcomes = rows_of(responses.extract_fields(stored(spark, *bad, *no_result, *ok)), "outcome")
     assert outcomes == (
@@ -88,7 +90,9 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
 def test_published_numbers_read_back_as_the_same_values(spark):
     body = '{"result": {"uv": 0.00001234567890123, "uv_max": 12345678.9}}'
     published = responses.to_messages(stored(spark, body, '{"result": {}}', '{"error": 1}'))
-    assert rows_of(published, "msg_key", "msg_value")[1] == (KEY.decode(), "None None None Two Words")
+    assert rows_of(published, "msg_key", "msg_value")[1] == (
+        KEY.decode(), "None None None Two Words"
+    )
     assert rows_of(messages.decode(published.select("msg_key", "msg_value"))) == [
         (SENT, 0.00001234567890123, None, 12345678.9, "Two"),
         (SENT, None, None, None, "Two"),

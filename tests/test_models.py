@@ -49,7 +49,9 @@ def assert_balanced(effects: pd.DataFrame, peaks: pd.DataFrame) -> None:
 
 
 def test_station_and_month_effects_leave_no_mean_residual(spark, folder):
-    assert_balanced(to_pandas(queries.network_adjusted_trend(spark, folder)), prepared(folder, "FROM peaks"))
+    assert_balanced(
+        to_pandas(queries.network_adjusted_trend(spark, folder)), prepared(folder, "FROM peaks")
+    )
 
 
 def test_effects_of_stations_that_share_no_month(spark):
@@ -62,7 +64,9 @@ def test_effects_of_stations_that_share_no_month(spark):
 
 def test_day_shapes(spark, folder):
     slots = list(day_shapes.SLOTS)
-    means = ", ".join(f"avg(uv_index) FILTER (hour(read_at) // 2 = {s[3:]} / 2) AS {s}" for s in slots)
+    means = ", ".join(
+        f"avg(uv_index) FILTER (hour(read_at) // 2 = {s[3:]} / 2) AS {s}" for s in slots
+    )
     expected = prepared(folder, f"SELECT lat, lon, day, {means} FROM points GROUP BY ALL").dropna()
     clustered = to_pandas(queries.cluster_day_profiles(spark, folder))
     keys = [*STATION, "day"]
@@ -105,7 +109,10 @@ def test_the_forecast_never_sees_its_day_or_later(spark):
     cut = forecasts.forecast_peaks(peaks).selectExpr("percentile_approx(day, 0.3)").first()[0]
     changed = peaks.withColumn("peak", F.expr(f"if(day >= '{cut}', 20 - peak / 2, peak)"))
     assert_same_rows(
-        *(forecasts.forecast_peaks(p).where(F.col("day") <= cut).drop("actual_uv") for p in (peaks, changed))
+        *(
+            forecasts.forecast_peaks(p).where(F.col("day") <= cut).drop("actual_uv")
+            for p in (peaks, changed)
+        )
     )
 
 
@@ -153,7 +160,9 @@ TO_IMPUTE = """
 def test_imputation_covers_its_moments_and_beats_the_last_value(spark, folder, odd):
     expected = prepared(folder, TO_IMPUTE)
     imputed = to_pandas(queries.impute_missing_uv(spark, folder).orderBy(*STATION, "read_at"))
-    pd.testing.assert_frame_equal(imputed.drop(columns="estimated_uv"), expected.drop(columns="last_known"))
+    pd.testing.assert_frame_equal(
+        imputed.drop(columns="estimated_uv"), expected.drop(columns="last_known")
+    )
     assert_usable(imputed.estimated_uv)
     if folder != odd:
         error = (imputed.estimated_uv - imputed.actual_uv).abs().mean()
@@ -162,7 +171,9 @@ def test_imputation_covers_its_moments_and_beats_the_last_value(spark, folder, o
 
 def test_hidden_values_do_not_reach_the_estimates(spark):
     moments = readings.moments(Inputs(spark, data_dir("sf0.001")).raw())
-    changed = moments.withColumn("uv_index", moments.uv_index + imputation.held_out().cast("int") * 9)
+    changed = moments.withColumn(
+        "uv_index", moments.uv_index + imputation.held_out().cast("int") * 9
+    )
     assert_same_rows(*(imputation.impute(m).drop("actual_uv") for m in (moments, changed)))
 
 
@@ -173,7 +184,8 @@ def test_rate_ratios_solve_the_likelihood_equations(spark, folder):
                   year - 2014 AS since, (sex = 'Males')::INT AS male, max(rate) AS rate
            FROM statistics JOIN district_exposure USING (year)
            WHERE level = 'district' AND area = district AND cancer_group = 'Melanoma of the skin'
-             AND sex IN ('Males', 'Females') AND data_type IN ('Incidence', 'Mortality') AND rate >= 0
+             AND sex IN ('Males', 'Females') AND data_type IN ('Incidence', 'Mortality')
+             AND rate >= 0
            GROUP BY ALL""",
     )
     fitted = to_pandas(queries.melanoma_rate_model(spark, folder)).set_index(["data_type", "term"])
@@ -247,10 +259,16 @@ def test_long_term_exposure_does_not_depend_on_the_season_of_logging(spark):
         for lon, first in spells.items()
         for day in (first + timedelta(days=i) for i in range(30))
     ]
-    listed = [(i, -30.0, 140.0 + i, "T", name) for i, name in enumerate(("summer", "winter", "silent"))]
+    listed = [
+        (i, -30.0, 140.0 + i, "T", name) for i, name in enumerate(("summer", "winter", "silent"))
+    ]
     schema = "station_id bigint, lat double, lon double, territory string, district string"
-    exposure = melanoma.long_term_exposure(small_table(spark, rows, PEAKS), small_table(spark, listed, schema))
-    year_round = np.mean([clear_noon(-30, date(2014, 1, 1) + timedelta(days=i)) for i in range(365)])
+    exposure = melanoma.long_term_exposure(
+        small_table(spark, rows, PEAKS), small_table(spark, listed, schema)
+    )
+    year_round = np.mean(
+        [clear_noon(-30, date(2014, 1, 1) + timedelta(days=i)) for i in range(365)]
+    )
     assert rows_of(exposure, "exposure") == [(pytest.approx(0.8 * year_round, rel=0.02),)] * 3
 
 
@@ -263,7 +281,8 @@ def test_attributable_cases_recover_a_planted_effect(spark):
             count = float(rng.poisson(30 * 1.15 ** (uv - 5) * rng.lognormal(0, 0.05)))
             figures = (None, None) if (district, year) == ("D79", 2014) else (count, count)
             rows.append(("Incidence", "Melanoma of the skin", "Persons", year, *figures, district))
-    schema = "data_type string, cancer_group string, sex string, year int, case_count double, rate double"
+    labels = "data_type string, cancer_group string, sex string, year int"
+    schema = f"{labels}, case_count double, rate double"
     territory = [("Incidence", "Melanoma of the skin", "Persons", 2014, 900.0, 44.0, "T")]
     result = to_pandas(
         melanoma.attributable(
@@ -278,9 +297,12 @@ def test_attributable_cases_recover_a_planted_effect(spark):
     ).set_index("district")
 
     sunniest = result.loc["D79"]
-    true_cases = sunniest.total_count * (1 - 1.15 ** (sunniest.baseline_exposure - sunniest.exposure))
+    true_cases = sunniest.total_count * (
+        1 - 1.15 ** (sunniest.baseline_exposure - sunniest.exposure)
+    )
     assert sunniest.rate_ratio == pytest.approx(1.15, abs=0.02)
-    assert sunniest.attributable_low < true_cases < sunniest.attributable_high < sunniest.total_count
+    assert sunniest.attributable_low < true_cases < sunniest.attributable_high
+    assert sunniest.attributable_high < sunniest.total_count
     assert (sunniest.n_years, sunniest.n_years_filled) == (5, 1)
     assert sunniest.total_count == pytest.approx(44 + sum(row[4] or 0 for row in rows[-5:]))
     assert result.loc["D00"].attributable == 0

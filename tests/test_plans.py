@@ -8,13 +8,15 @@ from tests.support import data_dir
 
 
 @pytest.fixture
-def tables(spark, monkeypatch) -> Inputs:
-    """The typical tables, planned as if they were too large to need spreading out."""
-    for module in (readings, quality):
-        monkeypatch.setattr(module, "spread", lambda frame, *_: frame)
+def tables(spark) -> Inputs:
     return Inputs(spark, data_dir("sf0.01"))
 
 
+@pytest.fixture
+def points(tables):
+    return readings.points(tables.raw())
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(frame, mode: str = "simple") -> str:
@@ -44,8 +46,8 @@ def test_the_seven_sites_are_broadcast(tables, plan_of):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_a_time_stamp_is_parsed_once(tables, plan_of):
-    assert plan_of(tables.points(), "formatted").count("regexp_extract(") == 1
+def test_a_time_stamp_is_parsed_once(points, plan_of):
+    assert plan_of(points, "formatted").count("regexp_extract(") == 1
 
 
 def shuffles(plan: str) -> list[tuple[str, str]]:
@@ -57,14 +59,14 @@ def shuffles(plan: str) -> list[tuple[str, str]]:
 @pytest.mark.parametrize(
     "analysis", [series.hourly_grid, quality.stuck_runs, quality.with_faults, messages.replay]
 )
-def test_windows_over_points_share_one_shuffle_by_station_and_day(tables, plan_of, analysis):
-    plan = plan_of(analysis(readings.with_territory(tables.points())))
+def test_windows_over_points_share_one_shuffle_by_station_and_day(points, plan_of, analysis):
+    plan = plan_of(analysis(readings.with_territory(points)))
     (by_day, _), (by_moment, folding) = shuffles(plan)
     assert "day#" in by_day and "read_at#" in by_moment and "partial_max" in folding
     assert "Python" not in plan and "Join" not in plan
 
 
 @pytest.mark.parametrize("analysis", [series.daily_dose, series.fastest_burn])
-def test_daily_results_are_reduced_before_their_last_shuffle(tables, plan_of, analysis):
-    (per_day, reducing), (by_day, _), _ = shuffles(plan_of(analysis(tables.points())))
+def test_daily_results_are_reduced_before_their_last_shuffle(points, plan_of, analysis):
+    (per_day, reducing), (by_day, _), _ = shuffles(plan_of(analysis(points)))
     assert "day#" in by_day and "day#" in per_day and "partial_" in reducing

@@ -53,7 +53,8 @@ def test_nearest_site(spark, stations, per_box):
         if km <= 2:
             expected.append((lat, lon, station_id, pytest.approx(km, abs=1e-6)))
     positions = small_table(spark, probes.tolist(), "lat double, lon double")
-    assert sorted_rows(proximity.nearest_site(positions, stations, 2.0, per_box)) == sorted(expected)
+    nearest = proximity.nearest_site(positions, stations, 2.0, per_box)
+    assert sorted_rows(nearest) == sorted(expected)
 
 
 def test_networks(stations, per_box):
@@ -87,7 +88,9 @@ def test_neighbour_medians(spark, stations, per_box):
             near = reporting[distances(np.array([position]), reporting)[0] <= 10]
             others = [peak_at[tuple(p)] for p in near.tolist()]
             others.remove(peak)
-            expected.append((*position, day, peak, len(others), np.median(others) if others else None))
+            expected.append(
+                (*position, day, peak, len(others), np.median(others) if others else None)
+            )
     listed = register.listed_peaks(small_table(spark, rows, PEAKS), stations)
     assert sorted_rows(register.beside_neighbours(listed, per_box=per_box)) == sorted(expected)
 

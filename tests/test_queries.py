@@ -36,10 +36,14 @@ FOLDERS = {
 def running(request, spark, tmp_path_factory):
     """A database over one data folder, and the selected queries, started a few at a time."""
     folder = FOLDERS[request.param](tmp_path_factory.mktemp(request.param))
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     names = [params["name"] for params in selected if params["running"] == request.param]
     pool = ThreadPoolExecutor(4)
-    results = {name: pool.submit(lambda q: q(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    results = {
+        name: pool.submit(lambda q: q(spark, folder).toArrow(), QUERIES[name]) for name in names
+    }
     yield duckdb_over(folder), results
     pool.shutdown(cancel_futures=True)
 

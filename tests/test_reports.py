@@ -151,13 +151,17 @@ def test_unpivoting_a_crosstab_gives_its_cells(spark, folder):
 
 
 def test_a_site_that_is_listed_twice_counts_readings_once(spark):
-    sites = small_table(spark, [("B", 1.0, 2.0), ("A", 1.0, 2.0)], "territory string, lat double, lon double")
+    sites = small_table(
+        spark, [("B", 1.0, 2.0), ("A", 1.0, 2.0)], "territory string, lat double, lon double"
+    )
     enriched = readings.enrich(raw_readings(spark, [("2014-01-01", 1, 2, 3)]), sites)
     assert rows_of(enriched, "territory") == [("A",)]
 
 
 def test_repeat_rows_expands_large_counts_in_several_tasks(spark):
-    counts = small_table(spark, [("none", 0), ("one", 1), ("many", 750_001)], "name string, n bigint")
+    counts = small_table(
+        spark, [("none", 0), ("one", 1), ("many", 750_001)], "name string, n bigint"
+    )
     repeated = repeat_rows(counts, "n")
     assert sorted_rows(repeated.groupBy("name").count()) == [("many", 750_001), ("one", 1)]
     if spark.sparkContext.defaultParallelism > 1:

@@ -92,9 +92,13 @@ def test_accepted_and_rejected_messages_are_written_once(spark, odd, feed, work,
             intake.quarantine(stream, f"{work}/rejected"),
         ]
     )
-    assert_same_rows(sinks.read_appended(spark, f"{work}/accepted"), expected(queries.stream_observations))
+    assert_same_rows(
+        sinks.read_appended(spark, f"{work}/accepted"), expected(queries.stream_observations)
+    )
     rejected = sinks.read_appended(spark, f"{work}/rejected")
-    assert_same_rows(rejected.drop("msg_key", "msg_value"), expected(queries.stream_reject_malformed))
+    assert_same_rows(
+        rejected.drop("msg_key", "msg_value"), expected(queries.stream_reject_malformed)
+    )
     originals = spark.read.parquet(f"{odd}/uv_messages.parquet")
     assert rejected.select(originals.columns).exceptAll(originals).isEmpty()
 
@@ -104,7 +108,9 @@ def test_each_observation_is_kept_once(spark, odd, feed, work, monkeypatch):
     feed(lambda stream: [intake.DistinctObservations(spark, work).start(stream)])
     kept = intake.DistinctObservations(spark, work).read()
     everything = timed_observations(spark.read.parquet(f"{odd}/uv_messages.parquet"))
-    assert_same_rows(kept.select(*OBSERVATION_FIELDS), everything.select(*OBSERVATION_FIELDS).distinct())
+    assert_same_rows(
+        kept.select(*OBSERVATION_FIELDS), everything.select(*OBSERVATION_FIELDS).distinct()
+    )
     assert kept.exceptAll(everything.select(kept.columns)).isEmpty()
 
 
@@ -121,7 +127,9 @@ def test_delays(spark, odd, feed, work):
     assert sorted(row[0] for row in hours) == sorted(delays)
     for hour, n_messages, n_late, max_s, *quantiles in hours:
         values = delays[hour]
-        assert (n_messages, n_late, max_s) == (len(values), sum(v > 42 for v in values), max(values))
+        assert (n_messages, n_late, max_s) == (
+            len(values), sum(v > 42 for v in values), max(values)
+        )
         assert_quantiles(values, dict(zip((0.5, 0.95, 0.99), quantiles)))
 
 
@@ -140,7 +148,9 @@ def test_live_job(spark, tmp_path, feed, work, expected, capsys):
 
 def test_live_job_keeps_running_on_a_timer(spark, tmp_path, topic, work):
     topic(message("2024-06-01T10:00:00", 1))
-    running = live_advice.start_live_advice(spark, str(tmp_path), work, interval="1 second", show=False)
+    running = live_advice.start_live_advice(
+        spark, str(tmp_path), work, interval="1 second", show=False
+    )
     try:
         running[0].processAllAvailable()
         topic(message("2024-06-01T10:00:01", 5))
@@ -164,7 +174,9 @@ def test_responses_reach_the_advice_through_the_topic(spark, odd, tmp_path, work
     messages = expected(queries.publish_responses_job)
     assert_same_rows(published(spark, address), messages)
     assert publishing.read_unusable(spark, work).count() == responses.num_rows - messages.num_rows
-    assert_same_rows(live_advice.read_advice(spark, work), expected(queries.responses_to_advice_job))
+    assert_same_rows(
+        live_advice.read_advice(spark, work), expected(queries.responses_to_advice_job)
+    )
 
 
 def test_monthly_summary_reads_each_file_once(spark, tmp_path, work):
@@ -226,7 +238,9 @@ def test_a_watermark_drops_what_falls_behind_it(spark, topic, work):
 def test_one_failing_query_stops_the_others(spark, topic, work):
     stream = topic(message("2024-06-01T10:00:00", 1))
     healthy = sinks.append_to_table(stream, f"{work}/healthy", interval="1 second")
-    failing = sinks.store_each_batch(stream, lambda batch: batch.select("absent"), f"{work}/failing")
+    failing = sinks.store_each_batch(
+        stream, lambda batch: batch.select("absent"), f"{work}/failing"
+    )
     with pytest.raises(StreamingQueryException):
         sinks.wait_for(healthy, failing)
     assert not healthy.isActive

@@ -23,11 +23,15 @@ def start_publishing(
     """Publish a message for each service response stored in ``source``.
 
     Responses without a result are set aside in ``folder``, which also holds the checkpoints.
+    A first run fails if ``destination`` is a folder in which the topic is already in use.
     """
+    progress = f"{folder}/published"
+    if not sinks.resumes(spark, progress):
+        topics.require_unused(spark, destination, topic)
     stored = stream_parquet(spark, source, RESPONSES, **source_options)
     publisher = topics.publisher(responses.to_messages(stored), destination, topic)
     return [
-        sinks.start(publisher, f"{folder}/published", interval),
+        sinks.start(publisher, progress, interval),
         sinks.append_to_table(responses.unusable(stored), f"{folder}/unusable", interval),
     ]
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sunledger.sources.files import ANY_FILE_AGE
 from sunledger.sources.schemas import READINGS, STATISTICS
 
 # A quote inside a quoted field is doubled, and a backslash is ordinary text.
@@ -38,11 +39,8 @@ def read_statistics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_readings(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Stream the readings of each CSV file that appears in a folder.
-
-    Files count whatever their modification time, since copied deliveries often keep an old one.
-    """
-    settings = {**_read_options("DROPMALFORMED"), "maxFileAge": "36500d", **options}
+    """Stream the readings of each CSV file that appears in a folder, whatever its age."""
+    settings = _read_options("DROPMALFORMED") | ANY_FILE_AGE | options
     return spark.readStream.schema(READINGS).options(**settings).csv(folder)
 
 

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A file stream skips files a week older than its newest, but copied files often keep an old time.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class FileSystem:
     """The file system that holds ``root``: local, HDFS or an object store."""

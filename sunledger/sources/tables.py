@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.sources.files import FileSystem
+from sunledger.sources.files import ANY_FILE_AGE, FileSystem
 from sunledger.sources.schemas import TABLES
 
 _ROWS_PER_BLOCK = 256
@@ -30,9 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, or a single such file."""
+    """Stream the Parquet files that appear in a folder, whatever their age, or a single file."""
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE | options).parquet(path)

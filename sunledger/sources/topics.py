@@ -2,18 +2,24 @@
 
 An address is either ``kafka://host:port[,host:port...]`` or a folder that holds one sub-folder
 per topic. Kafka needs Spark's ``spark-sql-kafka`` package on the class path.
+
+Kafka takes any number of producers. A folder takes either any number of tables or one stream:
+once a stream has written to it, readers see only the files in that stream's log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sunledger.sources.files import FileSystem
 from sunledger.sources.schemas import MESSAGES
 from sunledger.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "uv_index"
 KAFKA_SCHEME = "kafka://"
 
+_STREAM_LOG = "_spark_metadata"
+
 
 def topic_folder(address: str, topic: str = DEFAULT_TOPIC) -> str:
     return f"{address.rstrip('/')}/{topic}"
@@ -63,8 +69,24 @@ def outgoing(messages: DataFrame, address: str, topic: str) -> tuple[DataFrame,
     return records, "parquet", {"path": topic_folder(address, topic)}
 
 
+def _entries(spark: SparkSession, address: str, topic: str) -> set[str]:
+    """What a topic's folder holds. A Kafka topic has no folder."""
+    if address.startswith(KAFKA_SCHEME):
+        return set()
+    folder = topic_folder(address, topic)
+    return set(FileSystem(spark, folder).names_in(folder))
+
+
+def require_unused(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Fail if a new stream would hide a folder's messages, or have its own skipped as written."""
+    if _entries(spark, address, topic):
+        raise FileExistsError(f"Another producer has written to {topic_folder(address, topic)}")
+
+
 def publish(messages: DataFrame, address: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append a table of ``msg_key`` and ``msg_value`` to a topic, as UTF-8 bytes."""
+    if _STREAM_LOG in _entries(messages.sparkSession, address, topic):
+        raise FileExistsError(f"A stream is the only producer of {topic_folder(address, topic)}")
     records, sink, options = outgoing(messages, address, topic)
     records.write.format(sink).options(**options).mode("append").save()
 

@@ -10,12 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sunledger.operators.reports import PREVIEW_ROWS
+from sunledger.sources.files import FileSystem
 from sunledger.sources.stored_table import StoredTable
 
 
+def _checkpoint_in(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", _checkpoint_in(folder)).trigger(**trigger).start()
+
+
+def resumes(spark: SparkSession, folder: str) -> bool:
+    """Whether a query that starts on this folder carries on from an earlier run."""
+    return FileSystem(spark, folder).exists(_checkpoint_in(folder))
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -2,9 +2,10 @@
 
 from sunledger.operators import feed, messages, responses
 from sunledger.plans.inputs import Inputs
+from sunledger.plans.steps.queries import encode_messages
 from sunledger.sources.schemas import RESPONSES
 from sunledger.workspace import small_table
-from tests.support import assert_same_rows, data_dir, rows_of, utc
+from tests.support import assert_same_rows, rows_of, utc
 
 KEY = b"2024-06-01T10:00:05.123Z"
 SENT = utc("2024-06-01T10:00:05.123")
@@ -51,10 +52,11 @@ def test_each_message_is_either_decoded_or_rejected(spark):
     assert rows_of(messages.decode(records), "city") == [("d",)]
 
 
-def test_decoding_undoes_encoding(spark):
-    observations = Inputs(spark, data_dir("sf0.001")).timed_observations()
-    encoded = messages.encode_observations(observations).select("msg_key", "msg_value")
-    assert_same_rows(messages.decode(encoded), observations.select(*messages.OBSERVATION_FIELDS))
+def test_decoding_undoes_encoding(spark, folder):
+    observations = Inputs(spark, folder).timed_observations().drop("arrived_at")
+    decoded = messages.decode(encode_messages(spark, folder))
+    assert not observations.isEmpty()
+    assert_same_rows(decoded.select(observations.columns), observations)
 
 
 def test_a_body_must_be_one_complete_json_value(spark):

@@ -43,8 +43,18 @@ def table_in(folder: str) -> str:
     return f"{folder}/table"
 
 
+def require_checkpoint(spark: SparkSession, folder: str) -> None:
+    """Fail if a folder has a table without its checkpoint.
+
+    Batches would be numbered from 0 again, and be mistaken for those already in the table.
+    """
+    if not resumes(spark, folder) and FileSystem(spark, folder).exists(table_in(folder)):
+        raise FileNotFoundError(f"The table in {folder} has no checkpoint to resume from")
+
+
 def append_to_table(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. The sink's log keeps out rows of failed attempts."""
+    require_checkpoint(stream.sparkSession, folder)
     writer = stream.writeStream.format("parquet").option("path", table_in(folder))
     return start(writer, folder, interval)
 
@@ -64,6 +74,7 @@ def store_each_batch(
 
     A batch that is offered again after a failure replaces its earlier result.
     """
+    require_checkpoint(stream.sparkSession, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         query(batch).write.mode("overwrite").parquet(f"{table_in(folder)}/batch_id={batch_id}")

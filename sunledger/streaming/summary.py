@@ -39,6 +39,7 @@ class LiveTable(ABC):
         """Take in one micro-batch. Taking in the same one again changes nothing."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        sinks.require_checkpoint(stream.sparkSession, self.folder)
         return sinks.start(stream.writeStream.foreachBatch(self.update), self.folder, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams give the same results whatever the order and batching, and across a crash."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -235,6 +236,23 @@ def test_a_watermark_drops_what_falls_behind_it(spark, topic, work):
     assert sorted_rows(sinks.read_upserted(spark, work), "avg_uv") == [(1.0,), (3.0,)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        sinks.append_to_table,
+        lambda stream, folder: sinks.store_each_batch(stream, advice.batch_advice, folder),
+        lambda stream, folder: cities.CurrentUv(stream.sparkSession, folder).start(stream),
+    ],
+    ids=["appended", "per batch", "live"],
+)
+def test_a_table_copied_without_its_checkpoint_is_refused(tmp_path, topic, work, start):
+    sinks.wait_for(start(topic(message("2024-06-01T10:00:00", 1)), work))
+    copy = str(tmp_path / "copy")
+    shutil.copytree(sinks.table_in(work), sinks.table_in(copy))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        start(topic(message("2024-06-01T10:00:05", 2)), copy)
+
+
 def test_one_failing_query_stops_the_others(spark, topic, work):
     stream = topic(message("2024-06-01T10:00:00", 1))
     healthy = sinks.append_to_table(stream, f"{work}/healthy", interval="1 second")

@@ -39,14 +39,18 @@ class FileSystem:
     def create_text(self, path: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
-        draft = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(f"{path} was created by another writer")
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was created by another writer")
 
     def remove(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

@@ -1,0 +1,47 @@
+"""Connected components by alternating large and small stars, after Kiveris et al. (2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sunledger.workspace import materialize
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``doc_id, component_id`` of each node that reaches a smaller one over the two-column links.
+
+    Links only ever fold by partial aggregates and plain joins, which Spark splits when a hub is
+    hot. Their number never grows, and the rounds are logarithmic in a chain's length.
+    """
+    links = links.toDF("a", "b").where("a <> b")
+    edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
+    while not _are_stars(edges := materialize(edges)):
+        edges = _small_star(_large_star(edges))
+    return edges.toDF("doc_id", "component_id")
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("lowest"))
+    # The extra exchange lets Spark split a hub's side of the join.
+    return edges.join(lowest.hint("rebalance"), "node")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the lowest node around it."""
+    both_ways = edges.union(edges.select("other", "node"))
+    larger = _with_lowest(both_ways).where("other > node")
+    return larger.selectExpr("other AS node", "lowest AS other")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the lowest of them."""
+    moved = _with_lowest(edges).selectExpr(
+        "if(other = lowest, node, other) AS node", "lowest AS other"
+    )
+    return moved.distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour and no larger one, or only larger ones."""
+    ends = edges.selectExpr("inline(array(struct(node, 1 AS down), struct(other AS node, 0 AS down)))")
+    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("edges"))
+    return degrees.where("down > 0 AND edges > 1").isEmpty()

@@ -130,15 +130,20 @@ class Cutter:
         return replace(self, crowded=np.sort(keys.view(np.uint64)))
 
     def repeats(
-        self, texts: DataFrame, buckets: int, search: Callable[[np.ndarray, bytes], np.ndarray]
+        self,
+        texts: DataFrame,
+        buckets: int,
+        search: Callable[[np.ndarray, bytes], np.ndarray],
+        prepare: Callable[[Batches], Batches] = iter,
     ) -> DataFrame:
         """The ``SPANS`` of symbols under later copies of pieces, and under windows found.
 
         ``search`` gets one bucket's pieces and their bytes, and flags each of their windows.
+        ``prepare`` changes the rows first, in the same Python worker.
         """
 
         def send(batches: Batches) -> Batches:
-            for keys, firsts, strings, copies in self.distinct_pieces(batches):
+            for keys, firsts, strings, copies in self.distinct_pieces(prepare(batches)):
                 ids, starts, stops = merge_spans(
                     copies["doc_id"], copies["start"], copies["start"] + copies["n_windows"]
                 )

@@ -33,7 +33,7 @@ def remove_later_repeats(
     length: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shard_bytes: int = 6 * 2**20,
+    shard_bytes: int = 4 * 2**20,
     block_suffixes: int = 2**17,
     crowded_pieces: int = 4096,
 ) -> DataFrame:
@@ -54,11 +54,10 @@ def remove_later_repeats(
 
     buckets = bucket_count(texts, n_pieces * _SIGHTING.itemsize, shard_bytes)
     suspects = minimisers.with_spans(texts, _shared_stretches(whole, cutter, buckets))
-    stretches = suspects.mapInArrow(_cut_out, "doc_id long, offset long, text binary")
 
     shards = bucket_count(texts, n_pieces * length * 4 / 3, shard_bytes)
     spans = cutter.avoiding_crowds(whole, crowded_pieces).repeats(
-        stretches, shards, lambda *shard: _later_occurrences(*shard, length, block_suffixes)
+        suspects, shards, lambda *shard: _later_occurrences(*shard, length, block_suffixes), _cut_out
     )
     return minimisers.with_spans(texts, spans).mapInArrow(_drop_bytes, _RESULT)
 
@@ -112,6 +111,7 @@ def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int) -> DataFra
 
 
 def _cut_out(batches: Batches) -> Batches:
+    """A row for each span, with its bytes as ``text``."""
     for rows in arrays.slices(batches):
         data, offsets = arrays.flat(rows["text"])
         owners, starts, stops = minimisers.spans_of(rows)

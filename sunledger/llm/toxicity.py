@@ -21,11 +21,14 @@ from sunledger.workspace import cached, small_table
 _ALPHABET = arrays.alphabet(arrays.PUNCTUATION)
 _IS_SPACE = np.isin(np.arange(256), list(arrays.WHITE_SPACE))
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 _MAX_FEATURES = 20_000
 _FILTER_SLOTS = 2**20
-_STEPS = 600
+_STEPS = 400
+_FIRST_BIAS = -6.0
 _NEVER = -30.0
+_RARE_DOCUMENTS = 20
+_DILUTION_COST = 1.0
 _SCORES = (
     "doc_id long, score double,"
     " offending array<struct<start: long, stop: long, score: double, sentence: string>>"
@@ -34,11 +37,16 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the sorted feature hashes. None is negative: no word excuses another."""
+    """Weights of the sorted feature hashes. None is negative: no word excuses another.
+
+    Noisy-or finds chance matches in any long document. Where the labels show that, a sentence's
+    prior odds are divided by its document's number of sentences to the power ``dilution``.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    dilution: float = 0.0
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
@@ -51,38 +59,17 @@ def train(
     labels: DataFrame,
     max_documents: int = 4000,
     max_bytes: int = 10 * 2**20,
-    penalty: float = 0.1,
+    penalty: float = 0.05,
 ) -> ToxicityModel:
     """Fit the model to the ``toxic`` labels of documents.
 
     Of each class it takes a random sample of at most ``max_documents`` different texts and
-    ``max_bytes``, and weighs it up to the class's true size. A null label is no label, and a
-    document with several is toxic if any says so. Without toxic examples every score is about 0.
-    ``penalty`` is the L1 cost of a unit of weight, in nats.
+    ``max_bytes``, and both classes weigh the same. A null label is no label, and a document with
+    several is toxic if any says so. Without toxic examples every score is about 0. ``penalty`` is
+    the L1 cost of a unit of weight, in nats.
     """
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
-    sample, class_sizes = _sample(texts, labels, max_documents, max_bytes)
-    toxic = sample["toxic"].to_numpy()
-    if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _NEVER)
-
-    features = _suspicious_features(sample)
-    finder = _FeatureFinder(features)
-    rows, columns, owners, n_rows, n_documents = [], [], [], 0, 0
-    for part in arrays.slices(sample.to_batches()):
-        sentences = _Sentences.of(part["text"])
-        in_sentence, found = finder.find(sentences)
-        rows.append(in_sentence + n_rows)
-        columns.append(found)
-        owners.append(sentences.owners + n_documents)
-        n_rows, n_documents = n_rows + len(sentences.owners), n_documents + len(part)
-
-    # The toxic sample counts in full, and the clean one keeps the true ratio to it.
-    shares = np.bincount(toxic, minlength=2) / np.maximum(class_sizes, 1)
-    importance = shares[1] / shares[toxic.astype(int)]
-    bags = _Bags(*map(np.concatenate, (rows, columns, owners)), toxic, importance)
-    weights, bias = _fit(bags, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    return _learn(_sample(texts, labels, max_documents, max_bytes), penalty)
 
 
 def score(
@@ -100,7 +87,8 @@ def score(
             sentences = _Sentences.of(rows["text"])
             owners = sentences.owners
             in_sentence, found = finder.find(sentences)
-            logits = model.bias + np.bincount(in_sentence, model.weights[found], len(owners))
+            priors = model.bias - model.dilution * _log_sizes(owners)
+            logits = priors + np.bincount(in_sentence, model.weights[found], len(owners))
             hazards = np.logaddexp(0, logits)
             scores = -np.expm1(-np.bincount(owners, hazards, len(rows)).astype(float))
 
@@ -159,8 +147,8 @@ class _Sentences:
         eight = arrays.integers_at_each_byte(self.words.data, "<u8")[self.words.starts[:-1]]
         hashes, words = [self.words.hashes()], [np.arange(len(lengths))]
         for size in _STEM_BYTES:
-            words.append(np.flatnonzero(lengths >= size))
-            hashes.append(arrays.mix(eight[words[-1]] << (64 - 8 * size) | size))
+            words.append(np.flatnonzero(lengths > size))
+            hashes.append(arrays.mix((eight[words[-1]] << (64 - 8 * size)) + size))
         return np.concatenate(hashes), np.concatenate(words)
 
     def holding(self, words: np.ndarray) -> np.ndarray:
@@ -182,26 +170,44 @@ class _FeatureFinder:
         return sentences.holding(words[possible[known]]), places[known]
 
 
-def _sample(
-    texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
-) -> tuple[pa.Table, np.ndarray]:
-    """``text, toxic`` of the sample in a fixed order, and how many different texts a class has."""
+def _sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """``text, toxic`` of the training sample, in a fixed order."""
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     sizes = texts.selectExpr("doc_id", "xxhash64(text) AS lot", "octet_length(text) AS size")
     distinct = sizes.join(verdicts, "doc_id").groupBy("toxic", "lot", "size")
     with cached(distinct.agg(F.min("doc_id").alias("doc_id"))) as labelled:
-        counts = dict(labelled.groupBy("toxic").count().collect())
         chosen = []
-        for toxic in counts:
+        for toxic in (False, True):
             fitting = labelled.where((F.col("toxic") == toxic) & (F.col("size") <= max_bytes))
             room = max_bytes
             for row in fitting.orderBy("lot", "doc_id").limit(max_documents).collect():
                 if (room := room - row["size"]) >= 0:
                     chosen.append((row["doc_id"], toxic))
     ids = small_table(texts.sparkSession, chosen, "doc_id long, toxic boolean")
-    sample = texts.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
-    return sample, np.array([counts.get(False, 0), counts.get(True, 0)])
+    return texts.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
+
+
+def _learn(sample: pa.Table, penalty: float) -> ToxicityModel:
+    toxic = sample["toxic"].to_numpy()
+    if not toxic.any():
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _NEVER)
+
+    features = _suspicious_features(sample)
+    finder = _FeatureFinder(features)
+    rows, columns, owners, n_rows, n_documents = [], [], [], 0, 0
+    for part in arrays.slices(sample.to_batches()):
+        sentences = _Sentences.of(part["text"])
+        in_sentence, found = finder.find(sentences)
+        rows.append(in_sentence + n_rows)
+        columns.append(found)
+        owners.append(sentences.owners + n_documents)
+        n_rows, n_documents = n_rows + len(sentences.owners), n_documents + len(part)
+
+    importance = np.where(toxic, 1, toxic.sum() / max((~toxic).sum(), 1))
+    bags = _Bags(*map(np.concatenate, (rows, columns, owners)), toxic, importance)
+    weights, bias, dilution = _fit(bags, len(features), penalty)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, dilution)
 
 
 def _suspicious_features(sample: pa.Table) -> np.ndarray:
@@ -240,27 +246,34 @@ class _Bags:
     importance: np.ndarray
 
 
-def _fit(bags: _Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood less the L1 penalty, by projected Adam steps."""
+def _log_sizes(owners: np.ndarray) -> np.ndarray:
+    """For each sentence, the logarithm of its document's number of sentences."""
+    return np.log(np.bincount(owners)[owners])
+
+
+def _fit(bags: _Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and dilution with the best penalised likelihood, by projected Adam steps."""
     n_sentences, n_documents = len(bags.owners), len(bags.toxic)
-    # A feature seen in few documents pays more for its weight, as it is likelier there by chance.
-    support = np.bincount(np.unique(bags.owners[bags.sentences] * n_features + bags.features) % max(n_features, 1), minlength=n_features)
-    costs = np.append(penalty * (1 + 20 / np.maximum(support, 1)), 0)
-    parameters = np.append(np.zeros(n_features), -6.0)
+    log_sizes = _log_sizes(bags.owners)
+    # A feature of few documents pays more for its weight, as it is likelier there by chance.
+    holders = np.unique(bags.features * n_documents + bags.owners[bags.sentences]) // n_documents
+    support = np.maximum(np.bincount(holders, minlength=n_features), 1)
+    costs = np.append(penalty * (1 + _RARE_DOCUMENTS / support), (_DILUTION_COST, 0))
+    parameters = np.append(np.zeros(n_features + 1), _FIRST_BIAS)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bias + np.bincount(bags.sentences, weights[bags.features], n_sentences)
-        hazards = np.logaddexp(0, logits)
+        weights, (dilution, bias) = parameters[:-2], parameters[-2:]
+        evidence = np.bincount(bags.sentences, weights[bags.features], n_sentences)
+        hazards = np.log1p(np.exp(np.minimum(evidence + bias - dilution * log_sizes, 50)))
         totals = np.clip(np.bincount(bags.owners, hazards, n_documents), 1e-12, 50)
         by_document = bags.importance * np.where(bags.toxic, -1 / np.expm1(totals), 1)
         by_sentence = by_document[bags.owners] * -np.expm1(-hazards)
         by_feature = np.bincount(bags.features, by_sentence[bags.sentences], n_features)
-        gradient = np.append(by_feature, by_sentence.sum()) + costs
+        by_prior = -(by_sentence * log_sizes).sum(), by_sentence.sum()
+        gradient = np.append(by_feature, by_prior) + costs
 
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
-        rate = 0.3 * (1 - step / _STEPS)
-        parameters -= rate * mean / (np.sqrt(square / (1 - 0.95**step)) + 1)
+        parameters -= 0.6 * (1 - step / _STEPS) * mean / (np.sqrt(square / (1 - 0.95**step)) + 0.2)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+    return parameters[:-2], float(parameters[-1]), float(parameters[-2])

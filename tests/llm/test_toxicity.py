@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -17,7 +18,9 @@ LABELS = "doc_id long, toxic int"
 def document(chance: random.Random, toxic: bool) -> str:
     sentences = [f"{prose(chance, 8, vocabulary=300)}." for _ in range(chance.randrange(1, 12))]
     if toxic:
-        sentences[chance.randrange(len(sentences))] = f"w1 {chance.choice(INSULTS)} w2!"
+        sentences[chance.randrange(len(sentences))] = (
+            f"{prose(chance, 2, vocabulary=300)} {chance.choice(INSULTS)} {prose(chance, 2, 300)}!"
+        )
     return " ".join(sentences)
 
 
@@ -48,6 +51,7 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
+    model = replace(model, dilution=0.0)
     sentences = ["w1 w2.", "w3 blorf.", "w4 w5 w6."]
     texts = enumerate([*sentences, " ".join(sentences)])
     scores = by_id(toxicity.score(corpus(spark, texts), model), "score")
@@ -67,8 +71,8 @@ def test_odd_and_very_long_texts_are_scored_whole(spark, model):
 
 def test_training_keeps_to_its_bounds_and_ignores_partitioning(examples):
     documents, labels = examples
-    sample, sizes = toxicity._sample(toxicity.texts_of(documents), labels, 50, 4000)
-    assert sum(sample["toxic"].to_pylist()) <= 50 < min(sizes)
+    sample = toxicity._sample(toxicity.texts_of(documents), labels, 50, 4000)
+    assert 0 < sum(sample["toxic"].to_pylist()) <= 50
     assert sum(len(text.encode()) for text in sample["text"].to_pylist()) <= 2 * 4000
     first, second = (toxicity.train(documents.repartition(n), labels, 60) for n in (1, 5))
     assert first.weights.tolist() == second.weights.tolist()

@@ -42,6 +42,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one smaller neighbour and no larger one, or only larger ones."""
-    ends = edges.selectExpr("inline(array(struct(node, 1 AS down), struct(other AS node, 0 AS down)))")
+    ends = edges.selectExpr("stack(2, node, 1, other, 0) AS (node, down)")
     degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("edges"))
     return degrees.where("down > 0 AND edges > 1").isEmpty()

@@ -162,7 +162,8 @@ def _prefixes(windows: DataFrame, texts: DataFrame, containment: Fraction) -> Da
     def count(batches: Batches) -> Batches:
         for rows in arrays.slices(batches):
             for tokens, *_ in wanted.search(Words.of(rows["text"], _ALPHABET)):
-                yield pa.record_batch(dict(zip(("token", "n"), np.unique(tokens, return_counts=True))))
+                tokens, counts = np.unique(tokens, return_counts=True)
+                yield pa.record_batch({"token": tokens, "n": counts})
 
     uses = texts.mapInArrow(count, "token long, n long").union(shingles.selectExpr("token", "1"))
     frequencies = uses.groupBy("token").agg(F.sum("n").alias("frequency"))
@@ -187,13 +188,15 @@ def _sightings(texts: DataFrame, wanted: _Filter, window: int) -> DataFrame:
         for rows in arrays.slices(batches):
             words = Words.of(rows["text"], _ALPHABET)
             documents = pa.record_batch({"doc_id": rows["doc_id"], "n_words": np.diff(words.first)})
-            yield _extended(documents, *([[None] * len(rows)] * 3))
+            nulls = [None] * len(rows)
+            yield _extended(documents, nulls, nulls, nulls)
             for tokens, starts, owners in wanted.search(words):
                 context = words.phrases(
                     np.maximum(starts - window + 1, words.first[owners]),
                     np.minimum(starts + window, words.first[owners + 1]),
                 )
-                yield _extended(documents.take(owners), tokens, starts - words.first[owners], context)
+                places = starts - words.first[owners]
+                yield _extended(documents.take(owners), tokens, places, context)
 
     return texts.mapInArrow(probe, _SIGHTINGS)
 

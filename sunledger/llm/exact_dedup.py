@@ -69,11 +69,13 @@ def _repeated_fingerprints(prints: DataFrame, max_fan_in: int) -> DataFrame:
     fan_in = next(k for k in range(2, max_fan_in + 2) if k**rounds >= leaves)
 
     def sort_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = []
         for batch in batches:
             fingerprints = flat(batch["fingerprint"])[0].view(_ENTRY["fingerprint"])
-            ids = batch["doc_id"].to_numpy()
-            run = _merge([records_of(_ENTRY, fingerprint=fingerprints, keep_id=ids, size=1)])
-            yield from _cut(run, fan_in, batch["leaf"][0].as_py() // fan_in).to_batches()
+            ids, leaf = batch["doc_id"].to_numpy(), batch["leaf"][0].as_py()
+            runs.append(_merge([records_of(_ENTRY, fingerprint=fingerprints, keep_id=ids, size=1)]))
+        if runs:
+            yield from _cut(_merge(runs), fan_in, leaf // fan_in).to_batches()
 
     def pass_on(level: int):
         def merge(runs: pa.Table) -> pa.Table:

@@ -61,7 +61,9 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU Affero General Public License as published by the Free Software Foundation",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",

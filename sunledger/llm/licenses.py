@@ -20,7 +20,10 @@ from sunledger.llm.license_texts import UNKNOWN
 from sunledger.workspace import small_table
 
 # Words that say nothing about a licence, alone or beside each other.
-_FILLERS = frozenset("a and are as at be by for from in is it of on or that the this to was with".split())
+_FILLERS = frozenset(
+    "a and are as at be by for from in is it of on or that the this to was with".split()
+)
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _PARAGRAPH = ["doc_id", "paragraph"]
 _MAX_BACKGROUND_BYTES = 20_000
 _FOLDS = 5
@@ -63,9 +66,10 @@ def train(
     rows = [(families.index(family), grams) for family, grams in examples]
     vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").transform
     training = [row for number, row in enumerate(rows) if number % _FOLDS]
-    fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False).fit(
-        vectorize(small_table(spark, training, "label int, grams array<string>").coalesce(1))
-    )
+    training = vectorize(small_table(spark, training, "label int, grams array<string>"))
+    fit = LogisticRegression(
+        family="multinomial", regParam=1e-4, maxIter=40, standardization=False
+    ).fit(training.coalesce(1))
     weights = dict(zip(vocabulary, fit.coefficientMatrix.toArray().T))
     biases = fit.interceptVector.toArray()
 
@@ -102,11 +106,12 @@ def classify_paragraphs(
         .agg(F.array(*logits).alias("logits"), F.collect_list("gram").alias("grams"))
         .withColumn("best", F.array_max("logits"))
     )
+    softmax = "1 / aggregate(logits, 0D, (sum, logit) -> sum + exp(logit - best))"
     predicted = scored.select(
         *_PARAGRAPH,
         "grams",
         F.lit(model.families)[F.expr("array_position(logits, best) - 1")].alias("family"),
-        F.expr("1 / aggregate(logits, 0D, (sum, logit) -> sum + exp(logit - best))").alias("probability"),
+        F.expr(softmax).alias("probability"),
     )
     similarity = F.max(F.size(F.array_intersect("grams", "wording")) / F.size("wording"))
     return (
@@ -129,7 +134,9 @@ def scan(documents: DataFrame, model: LicenseModel, **limits) -> DataFrame:
     notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
     confirmed = F.col("confirmed")
     found = notices.groupBy("doc_id").agg(
-        F.min(F.when(confirmed, F.struct(-F.col("probability"), notice.alias("n"))))["n"].alias("surest"),
+        F.min_by(notice, F.when(confirmed, F.struct(-F.col("probability"), "paragraph"))).alias(
+            "surest"
+        ),
         F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
         F.array_sort(F.collect_list(notice)).alias("notices"),
     )
@@ -153,13 +160,14 @@ def _paragraphs(texts: DataFrame, paragraph_break: str = "\n") -> DataFrame:
 
 def _grams(paragraphs: DataFrame, first_words: set[str] | None = None) -> DataFrame:
     """A row for each word and pair of words, if given only for those that start with these."""
-    words = paragraphs.select(*_PARAGRAPH, F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("words"))
+    words = paragraphs.select(*_PARAGRAPH, F.split(F.lower("text"), _BETWEEN_WORDS).alias("words"))
     # The outer form keeps Spark from splitting the text a second time to see if it has words.
     words = words.select("*", F.posexplode_outer("words").alias("place", "word"))
     if first_words is not None:
         words = words.where(F.col("word").isin(sorted(first_words)))
     pair = "concat(word, ' ', nullif(get(words, place + 1), ''))"
-    return words.where("word <> ''").selectExpr(*_PARAGRAPH, f"explode(array(word, {pair})) AS gram")
+    grams = f"explode(array(word, {pair})) AS gram"
+    return words.where("word <> ''").selectExpr(*_PARAGRAPH, grams)
 
 
 def _known_grams(paragraphs: DataFrame, vocabulary: list[str]) -> DataFrame:

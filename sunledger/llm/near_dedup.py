@@ -30,6 +30,7 @@ from sunledger.llm.parcels import Batches, records_of
 from sunledger.workspace import materialize
 
 _ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower=True)
+_SKETCHED = "doc_id long, n_shingles long, digest binary, bands array<long>"
 _USE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("shared", "?")])
 _USES_BUFFER_BYTES = 4 * 2**20
 _USES_BUCKET_BYTES = 16 * 2**20
@@ -62,9 +63,9 @@ def near_duplicates(
     band_rows = sketches.rows_per_band(threshold, sketch_size, miss_rate)
     sketched = materialize(_sketch(texts, rule, sketch_size, band_rows))
 
-    originals = sketched.where("n_shingles > 0").groupBy("digest")
-    originals = originals.agg(F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id"))
-    originals = originals.toDF("digest", "first").select("digest", "first.*")
+    first = F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first")
+    originals = sketched.where("n_shingles > 0").groupBy("digest").agg(first)
+    originals = originals.select("digest", "first.*")
     members = materialize(_shared_buckets(originals))
     texts = materialize(
         texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
@@ -137,7 +138,7 @@ def _sketch(texts: DataFrame, rule: _Rule, size: int, band_rows: int) -> DataFra
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return texts.mapInArrow(sketch, _SKETCHED)
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -189,8 +190,8 @@ def _remaining_tiles(
     sizes = members.groupBy("bucket").agg(
         rule.blocks(~settled).alias("open"), rule.blocks(settled).alias("closed")
     )
-    place = F.xxhash64("doc_id")
-    block = F.when(settled, F.col("open") + F.pmod(place, "closed")).otherwise(F.pmod(place, "open"))
+    lot = F.xxhash64("doc_id")
+    block = F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
     placed = _with_group(members, sizes, "bucket").withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.expr("open - 1 + if(block < open, closed, 0)")))
     return placed.withColumn("other", other).selectExpr(
@@ -238,7 +239,7 @@ def _loners(texts: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Links between components, from comparing each tile's left side with all after it."""
+    """Links between components, from comparing each tile's sides, or its only side with itself."""
 
     def verify(batches: Batches) -> Batches:
         rows = (row for part in arrays.slices(batches) for row in part.to_pylist())
@@ -257,8 +258,9 @@ def _spanning_links(tile: list[dict], rule: _Rule) -> Iterator[tuple[int, int]]:
     numbers: dict[bytes, int] = {}
     sets = [rule.exact_set(row["text"], numbers) for row in tile]
     labels = [row["component_id"] for row in tile]
-    for i in range(sum(row["on_left"] for row in tile)):
-        for j in range(i + 1, len(tile)):
+    n_left = sum(row["on_left"] for row in tile)
+    for i in range(n_left):
+        for j in range(n_left if n_left < len(tile) else i + 1, len(tile)):
             smaller, larger = sorted((len(sets[i]), len(sets[j])))
             if labels[i] == labels[j] or not rule.reaches(smaller, larger):
                 continue

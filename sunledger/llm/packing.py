@@ -138,4 +138,5 @@ def sequences(packed: DataFrame, max_length: int = 2048, pad_id: int = 0) -> Dat
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
     )
     padded = F.rpad("ids", 4 * max_length, F.lit(pad_id.to_bytes(4, "little")))
-    return parts.withColumn("ids", F.when(F.bit_count("length") > 1, padded).otherwise(F.col("ids")))
+    as_it_is = F.bit_count("length") == 1
+    return parts.withColumn("ids", F.when(as_it_is, F.col("ids")).otherwise(padded))

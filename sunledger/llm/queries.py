@@ -84,8 +84,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         "refers_to",
     )
-    resolved = warc.resolve_revisits(materialize(records), "holder", "payload_bytes", "payload_digest")
-    return resolved.selectExpr(
+    of_payload = ("holder", "payload_bytes", "payload_digest")
+    return warc.resolve_revisits(materialize(records), *of_payload).selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",
@@ -104,7 +104,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens."""
     documents = read(spark, data_dir, "documents")
     pieces = packing.token_pieces(documents, tokens.tokenizer_path(), max_length=2048, end_id=1)
-    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return packing.pack(pieces, packing.group_count(documents), max_length=2048)
 
 

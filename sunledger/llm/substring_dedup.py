@@ -4,6 +4,8 @@ Consecutive windows that share a minimiser travel as one packed string, so the s
 word about three times and not once for every window. A bucket sorts its windows to count them.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,7 +50,7 @@ def remove_repeated_windows(
     cutter = Cutter(_read_words, window, anchor).avoiding_crowds(whole, crowded_pieces)
     growth = 1 + 2 * (window - 1) / (window - anchor + 2)
     buckets = bucket_count(texts, growth * size_of(texts)[1], bucket_bytes)
-    spans = cutter.repeats(whole, buckets, lambda *bucket: _repeated_windows(*bucket, window))
+    spans = cutter.repeats(whole, buckets, partial(_repeated_windows, window=window))
     cleaned = minimisers.with_spans(texts, spans).mapInArrow(_drop_words, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 

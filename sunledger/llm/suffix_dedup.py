@@ -6,6 +6,8 @@ ties, and neighbours in that array are the repeats. A suffix whose minimiser occ
 cannot repeat; a first, light shuffle of minimisers finds those, and they stay where they are.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,9 +58,9 @@ def remove_later_repeats(
     suspects = minimisers.with_spans(texts, _shared_stretches(whole, cutter, buckets))
 
     shards = bucket_count(texts, n_pieces * length * 4 / 3, shard_bytes)
-    spans = cutter.avoiding_crowds(whole, crowded_pieces).repeats(
-        suspects, shards, lambda *shard: _later_occurrences(*shard, length, block_suffixes), _cut_out
-    )
+    search = partial(_later_occurrences, length=length, block_suffixes=block_suffixes)
+    cutter = cutter.avoiding_crowds(whole, crowded_pieces)
+    spans = cutter.repeats(suspects, shards, search, prepare=_cut_out)
     return minimisers.with_spans(texts, spans).mapInArrow(_drop_bytes, _RESULT)
 
 

@@ -94,7 +94,8 @@ def score(
 
             worst = np.full(len(rows), -np.inf)
             np.maximum.at(worst, owners, logits)
-            shown = np.flatnonzero((scores[owners] >= 0.5) & (logits >= np.minimum(worst, 0)[owners]))
+            bars = np.where(scores >= 0.5, np.minimum(worst, 0), np.inf)
+            shown = np.flatnonzero(logits >= bars[owners])
             offending = pa.StructArray.from_arrays(
                 [
                     sentences.starts[shown],
@@ -231,7 +232,8 @@ def _suspicious_features(sample: pa.Table) -> np.ndarray:
     share = toxic_total / (toxic_total + clean_total + 1)
     seen = in_toxic + in_clean
     surprise = (in_toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    likely = np.flatnonzero((in_toxic >= 2) & (in_toxic * clean_total >= 2 * in_clean * toxic_total))
+    twice_as_common = in_toxic * clean_total >= 2 * in_clean * toxic_total
+    likely = np.flatnonzero((in_toxic >= 2) & twice_as_common)
     return np.sort(features[likely[np.argsort(-surprise[likely], kind="stable")[:_MAX_FEATURES]]])
 
 

@@ -35,15 +35,16 @@ def write_pages(
     response and the others revisit it. A null html is an empty payload, and a null url is written
     as ``about:blank``. Rows without an id or with a repeated one are treated as in ``corpus``.
     """
-    pages = one_row_per_id(
-        pages.selectExpr("bigint(page_id) AS page_id", "url", "nvl(html, '') AS html"), "page_id", "html"
-    )
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "nvl(html, '') AS html")
+    pages = one_row_per_id(pages, "page_id", "html")
     digests = materialize(
         pages.where(F.octet_length("html") >= min_revisit_bytes).selectExpr(
             "page_id", "unhex(sha2(html, 256)) AS digest"
         )
     )
-    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    originals = digests.groupBy("digest").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")
+    )
     revisits = digests.join(originals.where("n > 1"), "digest").where("page_id <> original")
     rows = pages.join(broadcast_if_small(revisits.select("page_id", "original")), "page_id", "left")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -64,8 +65,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     earlier = Window.partitionBy("file").orderBy("split")
     splits = outline.groupBy("file", "split").agg(F.sum("size").alias("size"))
-    splits = splits.select("file", "split", (F.sum("size").over(earlier) - F.col("size")).alias("base"))
-    splits = broadcast_if_small(splits)
+    base = F.sum("size").over(earlier) - F.col("size")
+    splits = broadcast_if_small(splits.select("file", "split", base.alias("base")))
     max_splits = splits.groupBy("file").count().selectExpr("nvl(max(count), 1)").first()[0]
 
     def placed(fragments: DataFrame) -> DataFrame:
@@ -88,8 +89,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the named columns of the record that it refers to, or null without one."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     targets = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *columns)
-    revisits = records.where(is_revisit).drop(*columns)
-    resolved = revisits.join(targets.dropDuplicates(["refers_to"]).hint("rebalance"), "refers_to", "left")
+    # The extra exchange lets Spark split the revisits of one much copied page.
+    targets = targets.dropDuplicates(["refers_to"]).hint("rebalance")
+    resolved = records.where(is_revisit).drop(*columns).join(targets, "refers_to", "left")
     return records.where(~is_revisit).unionByName(resolved)
 
 
@@ -102,7 +104,7 @@ def _record(date: str) -> Column:
         return F.format_string("<urn:uuid:%s>", uuid)
 
     is_revisit = F.col("original").isNotNull()
-    url = F.nvl(F.col("url"), F.lit("about:blank"))
+    url = F.expr(r"replace(replace(nvl(url, 'about:blank'), '\r', '%0D'), '\n', '%0A')")
     http = F.format_string(
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n",
         F.octet_length("html"),
@@ -112,7 +114,7 @@ def _record(date: str) -> Column:
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id("page_id"),
         "WARC-Date": F.lit(date),
-        "WARC-Target-URI": F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")),
+        "WARC-Target-URI": url,
         "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD),
         "WARC-Refers-To": F.when(is_revisit, record_id("original")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
@@ -121,11 +123,12 @@ def _record(date: str) -> Column:
         "Content-Length": (F.octet_length(http) + F.octet_length(payload)).cast("string"),
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
-    return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_BLANK_LINE), http, payload)
+    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
+    return F.concat(header, F.lit(_BLANK_LINE), http, payload)
 
 
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A copy of the session that cuts files alike in every scan, however many executors are left."""
+    """A copy of the session that splits files alike in every scan, even if executors go."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
@@ -150,7 +153,7 @@ def _scanner(keep_content: bool):
                 place += len(content)
             numbers = [pa.array(column, pa.int64()) for column in zip(*measures)]
             columns = [*batch.columns[:2], *numbers, pa.array(contents, pa.binary())]
-            yield pa.record_batch(columns, ["file", "split", "place", "size", "declared", "content"])
+            yield pa.record_batch(columns, [field.split()[0] for field in _FRAGMENTS.split(",")])
 
     return scan
 
@@ -211,7 +214,7 @@ def _parse(records: DataFrame) -> DataFrame:
     first = "(field, i) -> array_position(fields.name, field.name) = i + 1"
     block = "substring(content, octet_length(head) + 5, int(headers['content-length']))"
     is_http = F.lower(F.col("headers")["content-type"]).startswith("application/http")
-    body = F.substring("block", F.octet_length(up_to_blank_line("block")) + 5, F.octet_length("block"))
+    body = F.substr("block", F.octet_length(up_to_blank_line("block")) + 5)
     return (
         records.withColumn("head", up_to_blank_line("content"))
         .withColumn("fields", F.expr(fields))

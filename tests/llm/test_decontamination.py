@@ -59,14 +59,16 @@ def brute_force(texts: dict[int, str], items, containment: float = 1) -> dict:
 def test_occurrences_match_brute_force(spark, containment, long):
     chance = random.Random(0)
     a, b = prose(chance, 25).split(), prose(chance, 10).split()
-    items = [(9, " ".join(a)), (10, " ".join(a[5:20])), (2, "-".join(b)), (2, "Two Words"), (3, "ünï")]
-    items += [(4, "x x x x x x x x x x x"), (5, None), (6, "?!"), (None, "a b c d"), (2, "Two Words")]
+    items = [(9, " ".join(a)), (10, " ".join(a[5:20])), (2, "-".join(b)), (3, "ünï")]
+    items += [(4, "x " * 11), (5, None), (6, "?!"), (None, "a b c d"), *[(2, "Two Words")] * 2]
     texts = [" ".join(a[i:j]) for i, j in ((0, 25), (0, 9), (0, 10), (15, 25), (16, 25), (6, 19))]
-    texts += [f"{prose(chance, long)} {'_'.join(b).upper()}", " ".join(b[::-1]), "x " * 9, "x " * 30]
-    texts += [" ".join([*b[:4], "other", *b[5:]]), "a b", "c d", "z A,b;c\nd z", "ÜNÏ", " ".join(b * 2)]
+    texts += [f"{prose(chance, long)} {'_'.join(b).upper()}", "x " * 9, "x " * 30]
+    texts += [" ".join(words) for words in (b[::-1], b * 2, [*b[:4], "other", *b[5:]])]
+    texts += ["a b", "c d", "z A,b;c\nd z", "ÜNÏ"]
     rows, meant = with_odd_rows(texts + [" ".join(b)] * 20)
     benchmark = small_table(spark, [(*item, "clash") for item in items], ITEMS)
-    found = decontamination.contamination(corpus(spark, rows), benchmark, min_containment=containment)
+    documents = corpus(spark, rows)
+    found = decontamination.contamination(documents, benchmark, min_containment=containment)
     assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(meant, items, containment)
 
 
@@ -99,7 +101,8 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
 
 
 def test_empty_tables(spark):
-    benchmark, documents = small_table(spark, [(1, "a b", None)], ITEMS), corpus(spark, [(1, "a b")])
+    benchmark = small_table(spark, [(1, "a b", None)], ITEMS)
+    documents = corpus(spark, [(1, "a b")])
     assert decontamination.contamination(documents.limit(0), benchmark).count() == 0
     found = decontamination.contamination(documents, benchmark.limit(0))
     assert sorted_rows(found) == [(1, 2, 0, [], [])]

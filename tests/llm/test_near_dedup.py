@@ -94,7 +94,7 @@ def test_sketches_fill_and_estimate_similarity_without_bias(union):
     pairs, size, common = 200, 192, -(-3 * union // 4)
     elements = arrays.mix(np.arange(pairs * union)).reshape(pairs, union)
     whole, part = (
-        sketches.fast_sketches(sets.ravel(), np.repeat(np.arange(pairs), sets.shape[1]), pairs, size)
+        sketches.fast_sketches(sets.ravel(), np.arange(pairs).repeat(sets.shape[1]), pairs, size)
         for sets in (elements, elements[:, :common])
     )
     assert (np.concatenate((whole, part)) < np.iinfo(np.uint64).max).all()

@@ -29,7 +29,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     texts |= toxic | exact | near | leaks | {500: None, 501: "one"}
     rows = [(None, doc_id, text, "clash", None) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(240)]
-    folder = write_tables(tmp_path, [*rows, rows[5], ("s", None, "x", None, None)], labels, [(1, item)])
+    odd_rows = [rows[5], ("s", None, "x", None, None)]
+    folder = write_tables(tmp_path, rows + odd_rows, labels, [(1, item)])
 
     docs, left = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, (toxic, exact, near, leaks)):

@@ -20,6 +20,8 @@ from sunledger.llm.parcels import records_of
 from tests.llm.support import by_id, corpus, prose, stored, with_odd_rows
 from tests.support import data_dir
 
+PARTS = [b"a" * 17, b"a" * 40, b"ab" * 9, b"\0" * 30, b"\xff", b"b"]
+
 
 def runs(removed: list[bool]) -> list[dict]:
     spans, place = [], 0
@@ -155,7 +157,7 @@ def test_the_cover_has_every_difference():
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a" * 17, b"a" * 40, b"ab" * 9, b"\0" * 30, b"\xff", b"b"]), max_size=40),
+    st.lists(st.sampled_from(PARTS), max_size=40),
     st.integers(32, 110),
     st.sampled_from([8, 200, 10_000]),
 )

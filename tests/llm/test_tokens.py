@@ -43,7 +43,8 @@ ENCODERS = {path: encoder_of(path) for path in TOKENIZERS}
 )
 def test_the_encoder_gives_the_tokenizers_own_ids(texts, path):
     ids, offsets = ENCODERS[path].encode(pa.array(["before", *texts])[1:])
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(t, path) for t in texts]
+    parts = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert parts == [ids_of(text, path) for text in texts]
 
 
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
@@ -64,7 +65,7 @@ def test_the_tournament_tree_finds_the_first_bin_with_room(lengths):
 
 
 def assert_whole_and_gapless(pieces: list[dict], texts: dict[int, str], max_length: int) -> float:
-    """Check that each id lies in one piece and each sequence is sound. Gives the share of padding."""
+    """Check that each id lies in one piece of a sound sequence. Gives the share of padding."""
     ids = {doc_id: np.array([*ids_of(text), 1], "<u4") for doc_id, text in texts.items()}
     covered, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
@@ -130,7 +131,7 @@ def test_deltas_in_any_order_give_the_totals_of_what_is_left(spark, tmp_path):
     a, b, c = ("web", "en", "v1", 10, 3), ("web", None, "v1", 20, None), ("book", "de", "v1", 5, 2)
     batches = {
         "first": {"inserted": counts(a, a, b, c)},
-        "second": {"deleted": counts(a), "revised": (counts(b), counts(("web", None, "v1", 20, 6)))},
+        "second": {"deleted": counts(a), "revised": (counts(b), counts((*b[:4], 6)))},
         "third": {"revised": (counts(c), counts(("book", "de", "v2", 5, 1)))},
         "nothing": {"inserted": counts()},
     }
@@ -155,4 +156,5 @@ def test_a_batch_counts_once_across_crashes_and_restarts(spark, tmp_path, monkey
         patch.setattr(FileSystem, "rename", crash)
         TokenLedger(spark, str(tmp_path)).commit("7", inserted=rows)
     assert [TokenLedger(spark, str(tmp_path)).commit("7", rows) for _ in range(2)] == [True, False]
-    assert sorted_rows(TokenLedger(spark, str(tmp_path)).totals()) == [("web", "en", "v1", 1, 10, 3)]
+    totals = TokenLedger(spark, str(tmp_path)).totals()
+    assert sorted_rows(totals) == [("web", "en", "v1", 1, 10, 3)]

@@ -91,7 +91,7 @@ def test_too_few_labels_still_give_scores(spark, labels):
 def test_held_out_accuracy(spark):
     labels = stored("labels", "doc_id", "toxic", "sf0.1")
     rows = by_id(queries.toxicity_scores(spark, data_dir("sf0.1")), "held_out", "predicted")
-    outcomes = [(labels[i], predicted) for i, (held, predicted) in rows.items() if held and i in labels]
+    outcomes = [(label, rows[i][1]) for i, label in labels.items() if rows[i][0]]
     caught = outcomes.count((1, 1))
     assert caught >= 0.9 * (caught + outcomes.count((1, 0)))
     assert caught >= 0.95 * (caught + outcomes.count((0, 1)))

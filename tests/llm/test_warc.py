@@ -47,12 +47,13 @@ def expected_records(pages: dict[int, str | None]) -> dict:
     holders = defaultdict(list)
     for page_id, html in pages.items():
         holders[(html or "").encode()].append(page_id)
-    return {
-        page_id: (len(payload), hashlib.sha1(payload).hexdigest())
-        + (("revisit", max(ids)) if len(payload) >= 1000 and page_id < max(ids) else ("response", None))
-        for payload, ids in holders.items()
-        for page_id in ids
-    }
+    expected = {}
+    for payload, ids in holders.items():
+        for page_id in ids:
+            revisits = len(payload) >= 1000 and page_id < max(ids)
+            kind = ("revisit", max(ids)) if revisits else ("response", None)
+            expected[page_id] = (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
+    return expected
 
 
 @pytest.mark.parametrize("split_bytes", [211, 1500, 2**27])
@@ -91,9 +92,10 @@ def test_folded_and_repeated_header_fields(spark, tmp_path):
 
 def test_odd_pages_come_back_exactly(spark, tmp_path):
     nested = (b"\r\n\r\n" + record(b"x" * 1000) * 2).decode()
-    htmls = [None, "", "é" * 500, "é" * 500, "x" * 999, "x" * 999, nested, nested, "\r\n\r\n", "%s"]
+    htmls = [None, "", *["é" * 500, "x" * 999, nested] * 2, "\r\n\r\n", "%s"]
     htmls += ["hot" * 400] * 30 + [prose(random.Random(0), 300_000)]
-    urls = [None, "http://example.org/\r\nWARC/1.1", *(f"http://example.org/{i}" for i in range(39))]
+    urls = [None, "http://example.org/\r\nWARC/1.1"]
+    urls += [f"http://example.org/{i}" for i in range(39)]
     rows = list(zip(range(41), urls, htmls))
     pages = small_table(spark, [*rows, rows[2], (None, "u", "h")], PAGES).repartition(3)
     archives = str(tmp_path / "archives")

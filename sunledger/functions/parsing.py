@@ -42,10 +42,9 @@ def whole_number(column: str) -> Column:
 
 
 def date_text(column: str) -> Column:
-    """All that :func:`reading_date` looks at: ten characters and the one after them."""
-    # White space sorts before '!', so ordinary values skip the regular expression.
-    unpadded = rf"if({column} >= '!', {column}, regexp_replace({column}, r'^\s+', ''))"
-    return F.expr(f"substring({unpadded}, 1, 11)")
+    """A text with the same :func:`reading_date`, which all usual time stamps of a day share."""
+    usual = f"{column} >= '!' AND substring({column}, 11, 1) IN (' ', 'T')"
+    return F.expr(f"if({usual}, substring({column}, 1, 11), {column})")
 
 
 def may_be_of_years(column: str, first: int, last: int) -> Column:

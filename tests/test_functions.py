@@ -45,6 +45,9 @@ READING_DATES = {
     "2014-01-01 99:00:00": date(2014, 1, 1),
     **dict.fromkeys(["2015-02-29", "0000-00-00", "0000-01-01", "2014-1-5", "2014", "2014-01-155"]),
     **dict.fromkeys(["15/01/2014 10:00", "2014-01-15x", "+2014-01-15", "", None]),
+    **dict.fromkeys(["2014-01-01\t12:00:00", "2014-01-01\n1", " 2014-01-01\t12:00:00"]),
+    "2014-01-01\t\n": date(2014, 1, 1),
+    "          2014-01-01": date(2014, 1, 1),
 }
 
 

@@ -81,12 +81,15 @@ def _mark_best_step(series: DataFrame) -> DataFrame:
 
 
 def detect_drift(peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_KM) -> DataFrame:
-    """Judge each listed station that has enough days.
+    """One row for each listed station with a peak.
 
+    ``status`` is ``judged``, or ``peaks_too_low`` or ``too_few_days`` with a null ``drifted``.
     Where ``drifted`` is true, readings from ``shifted_on`` on are to be multiplied by
     ``correction_factor``; the shift came after ``last_sound_day``. Elsewhere the factor is 1.
     """
-    usable = listed_peaks(peaks.where(F.col("peak") >= _MIN_PEAK), stations)
+    listed = listed_peaks(peaks, stations)
+    usable = listed.where(F.col("peak") >= _MIN_PEAK)
+    seen = listed.groupBy(*STATION).agg(F.expr(f"count_if(peak >= {_MIN_PEAK}) AS n_usable"))
 
     def step_in(value: str) -> str:
         return f"median({value}) FILTER (WHERE later) - median({value}) FILTER (WHERE NOT later)"
@@ -115,11 +118,15 @@ def detect_drift(peaks: DataFrame, stations: DataFrame, radius_km: float = LINK_
     # A step against one or two neighbours may be theirs. The clear sky tells whose it is.
     own = "(outvoted OR abs(own_step - step) < abs(own_step))"
     judged = steps.withColumn("drifted", F.expr(f"{large} AND {lasting} AND {own}"))
-    return judged.join(stations, list(STATION)).selectExpr(
+    everyone = seen.join(stations, list(STATION)).join(judged, list(STATION), "left")
+    return everyone.selectExpr(
         "station_id",
         *STATION,
+        """CASE WHEN yardstick IS NOT NULL THEN 'judged'
+                WHEN n_usable = 0 THEN 'peaks_too_low'
+                ELSE 'too_few_days' END AS status""",
         "yardstick",
-        "n_before + n_after AS n_days",
+        "nvl(n_before + n_after, n_usable) AS n_days",
         "drifted",
         "if(drifted, last_before, NULL) AS last_sound_day",
         "if(drifted, first_after, NULL) AS shifted_on",

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 # A 95% interval reaches this many standard errors to each side.
 Z_95 = 1.96
 
-_NEWTON_STEPS = 30
 _CONVERGED = 1e-7
+# A long step that gains this share of the expected count heads for infinite weights.
+_FLAT = 1e-11
+_LONG_STEP = 0.01
 _SINGULAR = 1e-12
 
 
@@ -102,16 +104,19 @@ def _newton_sums(
     )
 
 
-def fit_poisson(examples: DataFrame, by: str, terms: Sequence[str]) -> dict[str, PoissonFit]:
+def fit_poisson(
+    examples: DataFrame, by: str, terms: Sequence[str], max_steps: int = 200
+) -> dict[str, PoissonFit]:
     """Fit ``ln(expected rate) = weighted sum of terms`` for each of a few groups at once.
 
     ``examples`` has ``rate`` and ``weight`` beside the terms. It is read once per Newton step,
-    so it should be materialized.
+    so it should be materialized. A fit that neither settles nor runs off to infinite weights
+    within ``max_steps`` raises.
     """
     size = len(terms)
     fits: dict[str, PoissonFit] = {}
-    open_weights = None
-    for _ in range(_NEWTON_STEPS):
+    open_weights, scales = None, {}
+    for _ in range(max_steps):
         sums = _newton_sums(examples, by, terms, open_weights)
         before, open_weights = open_weights, {}
         for row in sums:
@@ -122,12 +127,14 @@ def fit_poisson(examples: DataFrame, by: str, terms: Sequence[str]) -> dict[str,
                 continue
             step = inverse @ np.array(row.moments)
             weights = step if before is None else before[group] + step
+            scale = scales.setdefault(group, row.curvature[0])
+            flat = before is not None and step @ np.array(row.moments) < _FLAT * scale
             if before is not None and np.abs(step).max() < _CONVERGED:
                 variance = np.diag(inverse @ _matrix(row.scatter, size) @ inverse)
                 errors = np.sqrt(np.abs(variance) * row.n / max(row.n - size, 1))
                 fits[group] = PoissonFit(row.n, weights, errors)
-            elif np.isfinite(weights).all():
+            elif np.isfinite(weights).all() and not (flat and np.abs(step).max() > _LONG_STEP):
                 open_weights[group] = weights
         if not open_weights:
-            break
-    return fits
+            return fits
+    raise RuntimeError(f"The fit of {sorted(open_weights)} is unfinished after {max_steps} steps")

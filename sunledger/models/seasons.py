@@ -1,5 +1,7 @@
 """Models of how daily peaks move through the year and differ between stations."""
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,10 @@ from sunledger.functions.solar import YEAR_DAYS
 from sunledger.operators.readings import STATION
 from sunledger.workspace import materialize, small_table
 
+_MEAN_RESIDUAL = 1e-9
+# Without rounding, one step per month would reach the exact solution.
+_STEPS_PER_MONTH = 10
+
 
 def seasonal_curves(peaks: DataFrame, min_months: int = 6) -> DataFrame:
     """Fit ``level + cos_term * cos(w) + sin_term * sin(w)`` to each station's daily peaks.
@@ -40,59 +46,69 @@ def seasonal_curves(peaks: DataFrame, min_months: int = 6) -> DataFrame:
     )
 
 
-def _month_effects(stations: DataFrame) -> dict[int, tuple[int, float]]:
-    """Each month's number of peaks and effect, solved with the station effects eliminated.
+def _month_sums(stations: DataFrame, value: str) -> np.ndarray:
+    """Sum an expression over the stations of each month, in the order of the months."""
+    terms = stations.selectExpr("*", "explode(months) AS month")
+    sums = terms.groupBy("month.place").agg(F.expr(f"sum({value}) AS total")).collect()
+    return np.array([row.total for row in sorted(sums)], float)
+
 
-    That leaves one equation per month. Spark sums its coefficients over the stations, so what is
-    collected depends on the span of the calendar alone.
+def _month_effects(stations: DataFrame, n_peaks: np.ndarray) -> np.ndarray:
+    """Solve for the month effects, with the station effects eliminated, by conjugate gradients.
+
+    Each step is one pass over the stations' months, and collects one number per month.
     """
-    coefficients = (
-        stations.selectExpr("n_peaks", "mean_peak", "months", "explode(months) AS own")
-        .selectExpr("n_peaks", "mean_peak", "own", "explode(months) AS other")
-        .groupBy(F.col("own.period").alias("own"), F.col("other.period").alias("other"))
-        .agg(
-            F.expr("sum(own.n * other.n / n_peaks) AS shared"),
-            F.expr("sum(own.n) AS n"),
-            F.expr("sum(own.total - own.n * mean_peak) AS excess"),
-        )
-        .collect()
-    )
-    diagonal = sorted((row for row in coefficients if row.own == row.other), key=lambda r: r.own)
-    if not diagonal:
-        return {}
-    index = {row.own: i for i, row in enumerate(diagonal)}
-    equations = np.diag([float(row.n) for row in diagonal])
-    for row in coefficients:
-        equations[index[row.own], index[row.other]] -= row.shared
-    # Adding a constant to all months that stations link changes no residual. The solution of
-    # least norm is the one whose effects have a mean of zero.
-    strengths, directions = np.linalg.eigh(equations)
-    determined = strengths > 1e-12 * max(row.n for row in diagonal)
-    excess = directions[:, determined].T @ np.array([row.excess for row in diagonal])
-    effects = directions[:, determined] @ (excess / strengths[determined])
-    return {row.own: (row.n, float(effect)) for row, effect in zip(diagonal, effects)}
+
+    def explained(effects: np.ndarray) -> np.ndarray:
+        given = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+        mean = "aggregate(months, 0D, (sum, month) -> sum + month.n * given[month.place]) / n_peaks"
+        means = stations.withColumn("given", given).selectExpr("months", f"{mean} AS mean")
+        return n_peaks * effects - _month_sums(means, "month.n * mean")
+
+    effects = np.zeros(len(n_peaks))
+    residual = _month_sums(stations, "month.total - month.n * mean_peak")
+    direction, size = residual / n_peaks, residual @ (residual / n_peaks)
+    steps_left = _STEPS_PER_MONTH * len(n_peaks)
+    while np.abs(residual / n_peaks).max(initial=0) > _MEAN_RESIDUAL:
+        if (steps_left := steps_left - 1) < 0:
+            raise RuntimeError("The month effects do not settle")
+        change = explained(direction)
+        stride = size / (direction @ change)
+        effects, residual = effects + stride * direction, residual - stride * change
+        size, before = residual @ (residual / n_peaks), size
+        direction = residual / n_peaks + size / before * direction
+    # Moving a constant from all months to all stations changes no residual.
+    return effects - effects.sum() / max(len(effects), 1)
 
 
 def station_and_month_effects(peaks: DataFrame) -> DataFrame:
-    """Explain each daily peak as a station's effect plus a month's, by exact least squares.
+    """Explain each daily peak as a station's effect plus a month's, by least squares.
 
-    The month effects are the course of UV with the changing mix of stations taken out.
+    The month effects are the course of UV with the changing mix of stations taken out. The mean
+    residual of every month and of every station is zero, to nine decimals.
     """
+    spark = peaks.sparkSession
+    cells = materialize(
+        peaks.groupBy(*STATION, F.expr("year(day) * 100 + month(day) AS period")).agg(
+            F.expr("count(*) AS n"), F.expr("sum(peak) AS total")
+        )
+    )
+    # The calendar bounds the number of months, and so all that is collected or broadcast.
+    counts = sorted(cells.groupBy("period").sum("n").collect())
+    places = [(period, place) for place, (period, _) in enumerate(counts)]
+    cells = cells.join(F.broadcast(small_table(spark, places, "period int, place int")), "period")
     stations = materialize(
-        peaks.groupBy(*STATION, F.expr("year(day) * 100 + month(day) AS period"))
-        .agg(F.expr("count(*) AS n"), F.expr("sum(peak) AS total"))
-        .groupBy(*STATION)
-        .agg(
+        cells.groupBy(*STATION).agg(
             F.expr("sum(n) AS n_peaks"),
             F.expr("sum(total) / sum(n) AS mean_peak"),
-            F.expr("collect_list(struct(period, n, total)) AS months"),
+            F.expr("collect_list(struct(place, n, total)) AS months"),
         )
     )
-    solved = [(period, *result) for period, result in _month_effects(stations).items()]
-    months = small_table(peaks.sparkSession, solved, "period int, n_peaks bigint, effect double")
+    effects = _month_effects(stations, np.array([n for _, n in counts], float))
+    solved = [(*count, effect) for count, effect in zip(counts, effects.tolist())]
+    months = small_table(spark, solved, "period int, n_peaks bigint, effect double")
     station_rows = (
-        stations.selectExpr(*STATION, "inline(months)")
-        .join(months.select("period", "effect"), "period")
+        cells.join(F.broadcast(months.select("period", "effect")), "period")
         .groupBy(*STATION)
         .agg(F.expr("sum(n) AS n_peaks"), F.expr("sum(total - n * effect) / sum(n) AS effect"))
         .withColumn("kind", F.lit("station"))

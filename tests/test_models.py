@@ -212,6 +212,39 @@ def test_poisson_weights_are_null_without_a_unique_solution(spark):
     assert [fit.weights for fit in fits.values()] == [None] * 3
 
 
+def test_an_unfinished_poisson_fit_raises(spark):
+    rows = [("slow", x, rate, 1) for x, rate in [(0, 2), (1, 90), (2, 5), (3, 700)]]
+    examples = small_table(spark, rows, "name string, x double, rate double, weight double")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        regression.fit_poisson(examples, "name", ("1", "x"), max_steps=2)
+
+
+def test_month_effects_collect_one_row_per_month(spark, monkeypatch):
+    days = [date(2000 + month // 12, month % 12 + 1, 1) for month in range(60)]
+    rows = [(float(s), 0.0, day, s + i % 5 + 0.5) for s in range(3) for i, day in enumerate(days)]
+    peaks, sizes = small_table(spark, rows, PEAKS), []
+    collect = type(peaks).collect
+
+    def counted(frame):
+        sizes.append(len(collected := collect(frame)))
+        return collected
+
+    monkeypatch.setattr(type(peaks), "collect", counted)
+    seasons.station_and_month_effects(peaks)
+    assert max(sizes) == len(days)
+
+
+def test_stations_that_cannot_be_judged_for_drift_say_why(spark):
+    rows = [(1.0, 0.0, date(2014, 1, 1), 5.0), (2.0, 0.0, date(2014, 1, 1), 0.1)]
+    listed = [(station, float(station), 0.0) for station in (1, 2, 3)]
+    stations = small_table(spark, listed, "station_id bigint, lat double, lon double")
+    found = drift.detect_drift(small_table(spark, rows, PEAKS), stations).orderBy("station_id")
+    assert rows_of(found, "station_id", "status", "drifted", "correction_factor") == [
+        (1, "too_few_days", None, 1),
+        (2, "peaks_too_low", None, 1),
+    ]
+
+
 def clear_noon(lat: float, day: date) -> float:
     declination = -23.44 * math.cos(2 * math.pi * (day.timetuple().tm_yday + 10) / 365.25)
     return 12.5 * math.cos(math.radians(lat - declination)) ** 2.42

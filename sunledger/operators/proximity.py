@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.geo import cartesian, chord_km, distance_km
+from sunledger.operators.ranks import median_of_parts
 from sunledger.operators.readings import STATION
+from sunledger.workspace import materialize
 
 SITES_PER_BOX = 64
 
@@ -94,6 +96,16 @@ class _Grid:
             .where(F.col("near") <= chord_km(self.radius_km) + _MARGIN_KM)
         )
 
+    def descend(self, searches: DataFrame) -> tuple[dict[float, DataFrame], DataFrame]:
+        """By box size, the searches whose box is wholly in reach; and those left at the border."""
+        wholly_in_reach = F.col("far") <= chord_km(self.radius_km) - _MARGIN_KM
+        whole = {}
+        for side in self.crowded_sides:
+            parts = materialize(self.look_inside(searches, side))
+            whole[side / _SPLIT] = parts.where(wholly_in_reach)
+            searches = parts.where(~wholly_in_reach)
+        return whole, searches
+
     def contents(self, side_km: float, *columns: str) -> DataFrame:
         """The sites by their box of a given size, with some of their columns as SQL."""
         return self.sites.select(*self.within, _box(side_km).alias("box"), *map(F.expr, columns))
@@ -141,27 +153,71 @@ def neighbours_by_label(
 
     ``sites`` has one row per position and value of ``within``, with a ``label`` and the number
     of stations there, ``n_stations``. A box that is wholly in reach is counted by its labels at
-    once, so a crowd never turns into pairs. A site's own label always has a row, perhaps of 0.
+    once, so labels should be few in a crowd. A site's own label always has a row, perhaps of 0.
     """
     grid = _Grid(sites, radius_km, within, per_box)
     own = (*within, *STATION, label)
     labelled = (f"{label} AS other_label", "n_stations")
-    wholly_in_reach = F.col("far") <= chord_km(radius_km) - _MARGIN_KM
-
-    searches, found = grid.start(sites.select(*own)), []
-    for side in grid.crowded_sides:
-        parts = grid.look_inside(searches, side)
+    whole, border = grid.descend(grid.start(sites.select(*own)))
+    found = [grid.compare(border, *labelled)]
+    for side, searches in whole.items():
         tallies = (
-            grid.contents(side / _SPLIT, *labelled)
+            grid.contents(side, *labelled)
             .groupBy(*within, "box", "other_label")
             .agg(F.sum("n_stations").alias("n_stations"))
         )
-        found.append(parts.where(wholly_in_reach).join(tallies, [*within, "box"]))
-        searches = parts.where(~wholly_in_reach)
-    found.append(grid.compare(searches, *labelled))
+        found.append(searches.join(tallies, [*within, "box"]))
 
     return (
         reduce(DataFrame.union, (rows.select(*own, "other_label", "n_stations") for rows in found))
         .groupBy(*own, "other_label")
         .agg(F.expr(f"sum(n_stations) - int(other_label = {label}) AS n_others"))
     )
+
+
+def neighbour_median(
+    sites: DataFrame,
+    value: str,
+    radius_km: float,
+    within: Sequence[str] = (),
+    per_box: int = SITES_PER_BOX,
+) -> DataFrame:
+    """For each site, the number of other stations in reach and the median of their values.
+
+    ``sites`` is as for :func:`neighbours_by_label`. In a crowd, a site refers to each box that is
+    wholly in reach by one row, and finds its median by rank. Only border boxes are opened.
+    """
+    grid = _Grid(sites, radius_km, within, per_box)
+    own = (*within, *STATION, value)
+    whole, border = grid.descend(grid.start(sites.select(*own)))
+    if not whole:
+        return (
+            grid.compare(border, f"{value} AS other", "n_stations")
+            .withColumn("n", F.expr("n_stations - int(site_lat = lat AND site_lon = lon)"))
+            .groupBy(*own)
+            .agg(
+                F.expr("sum(n) AS n_neighbours"),
+                F.expr("percentile(other, 0.5, n) AS neighbour_median"),
+            )
+        )
+
+    # A part is a whole box, a single site at the border, or a site's own station, counted off.
+    def part(kind: float, x: str = "lat", y: str = "lon", box: str = "0L") -> Column:
+        return F.expr(f"struct({kind}D AS kind, {box} AS box, {x} AS x, {y} AS y) AS part")
+
+    values = (F.col(value).alias("value"), F.col("n_stations").alias("n"))
+    uses = [
+        grid.compare(border).select(*own, part(0, "site_lat", "site_lon")),
+        sites.select(*own, part(-1)),
+    ]
+    members = [
+        sites.select(*within, part(0), *values),
+        sites.select(*within, part(-1), values[0], F.lit(-1)),
+    ]
+    for side, searches in whole.items():
+        box = part(side, "0D", "0D", "box")
+        uses.append(searches.select(*own, box))
+        members.append(grid.contents(side, value, "n_stations").select(*within, box, *values))
+    uses, members = (reduce(DataFrame.union, frames) for frames in (uses, members))
+    medians = median_of_parts(uses, members, within)
+    return medians.selectExpr(*own, "n AS n_neighbours", "median AS neighbour_median")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from sunledger.functions.parsing import number, once
 from sunledger.operators.networks import LINK_KM
-from sunledger.operators.proximity import SITES_PER_BOX, nearest_site, neighbours_by_label
+from sunledger.operators.proximity import SITES_PER_BOX, nearest_site, neighbour_median
 from sunledger.operators.readings import (
     LOCATED,
     STATION,
@@ -116,14 +116,8 @@ def beside_neighbours(
     listed: DataFrame, radius_km: float = LINK_KM, per_box: int = SITES_PER_BOX
 ) -> DataFrame:
     """Each listed peak, with the number and the median of the same day's peaks in reach."""
-    return (
-        neighbours_by_label(listed, "peak", radius_km, ["day"], per_box)
-        .groupBy(*STATION_DAY, "peak")
-        .agg(
-            F.expr("sum(n_others) AS n_neighbours"),
-            F.expr("percentile(other_label, 0.5, n_others) AS neighbour_median"),
-        )
-    )
+    medians = neighbour_median(listed, "peak", radius_km, ["day"], per_box)
+    return medians.select(*STATION_DAY, "peak", "n_neighbours", "neighbour_median")
 
 
 def neighbour_disagreement(

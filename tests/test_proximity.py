@@ -95,6 +95,23 @@ def test_neighbour_medians(spark, stations, per_box):
     assert sorted_rows(register.beside_neighbours(listed, per_box=per_box)) == sorted(expected)
 
 
+def test_the_median_in_a_crowded_town_takes_about_linear_work(spark, monkeypatch):
+    def rows_joined(n_stations: int) -> int:
+        rng = np.random.default_rng(n_stations)
+        town, peaks = rng.normal((-33.9, 151.2), 0.008, (n_stations, 2)), rng.random(n_stations)
+        rows = [(*p, date(2014, 1, 1), peak, 1) for p, peak in zip(town.tolist(), peaks.tolist())]
+        listed, joins = small_table(spark, rows, f"{PEAKS}, n_stations bigint"), []
+        join = type(listed).join
+        with monkeypatch.context() as patch:
+            patch.setattr(type(listed), "join", lambda *a: joins.append(join(*a)) or joins[-1])
+            medians = register.beside_neighbours(listed)
+        expected = {peak: np.median(peaks[peaks != peak]) for peak in peaks}
+        assert dict(sorted_rows(medians, "peak", "neighbour_median")) == expected
+        return sum(joined.count() for joined in joins)
+
+    assert rows_joined(2000) < 2.6 * rows_joined(1000)
+
+
 def test_grid_map_wraps_around_the_globe(spark, stations):
     distinct = np.unique(POSITIONS, axis=0)
     levels = np.arange(len(distinct)) % 7

@@ -1,5 +1,7 @@
 """Helpers that decide where rows go, and never what the result is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,44 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _COPIES_PER_TASK = 100_000
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """A table of numbers, texts and bytes, materialized, and its size."""
+    texts = [name for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join(
+        [f"{8 * len(lookup.columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
+    )
+    lookup = materialize(lookup)
+    return lookup, lookup.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a table of numbers and texts, and mark it for broadcast only if it is small.
 
     Spark cannot tell the size of an aggregate in advance, and would shuffle the large side of a
     join before finding out. Beyond ``max_bytes`` that shuffle join is what runs.
     """
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join(
-        [f"{8 * len(lookup.columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
-    )
-    lookup = materialize(lookup)
-    size = lookup.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    lookup, size = _measured(lookup)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    split_by: str,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join a lookup on ``keys`` without gathering the rows of a hot key in one task.
+
+    A lookup too large to broadcast is first copied to each value of ``split_by`` that its key has.
+    """
+    lookup, size = _measured(lookup)
+    if size <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(keys))
+    copies = rows.select(*keys, split_by).distinct().join(lookup, list(keys))
+    return rows.join(copies, [*keys, split_by])
+
+
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Give each row as many times as its column ``count`` says, without that column.
 

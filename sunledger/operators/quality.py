@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.distribution import MAX_BROADCAST_BYTES, look_up
 from sunledger.functions.clock import HOUR_S, seconds_between
 from sunledger.functions.parsing import date_text, number, reading_date
 from sunledger.operators.readings import LOCATED, STATION, STATION_DAY, timed
 from sunledger.operators.series import through_the_day, with_neighbours, with_previous
 from sunledger.sources.schemas import READING_FIELDS
+from sunledger.workspace import materialize
 
 SPIKE_JUMP = 3.0
 STUCK_POINTS = 4
@@ -72,11 +74,14 @@ def _usual_steps(steps: DataFrame) -> DataFrame:
     )
 
 
-def gaps(points: DataFrame, factor: float = 3) -> DataFrame:
+def gaps(
+    points: DataFrame, factor: float = 3, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Outages within a day: steps more than ``factor`` times as long as the station's usual one."""
     steps = with_previous(points).where("step_s IS NOT NULL")
+    steps = materialize(steps.select(*STATION_DAY, "before_at", "read_at", "step_s"))
     return (
-        steps.join(_usual_steps(steps), list(STATION))
+        look_up(steps, _usual_steps(steps), STATION, "day", max_broadcast_bytes)
         .where(F.col("step_s") > factor * F.col("usual_step_s"))
         .selectExpr(
             *STATION,

@@ -4,7 +4,7 @@ import pytest
 
 from sunledger.operators import messages, quality, readings, reports, series
 from sunledger.plans.inputs import Inputs
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir
 
 
 @pytest.fixture
@@ -70,3 +70,18 @@ def test_windows_over_points_share_one_shuffle_by_station_and_day(points, plan_o
 def test_daily_results_are_reduced_before_their_last_shuffle(points, plan_of, analysis):
     (per_day, reducing), (by_day, _), _ = shuffles(plan_of(analysis(points)))
     assert "day#" in by_day and "day#" in per_day and "partial_" in reducing
+
+
+def test_gaps_read_their_input_once_and_never_gather_a_station(spark, points, plan_of):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    try:
+        small, large = quality.gaps(points), quality.gaps(points, max_broadcast_bytes=0)
+        plans = plan_of(small), plan_of(large)
+        assert_same_rows(small, large)
+    finally:
+        spark.conf.unset(threshold)
+    assert all("FileScan" not in plan for plan in plans)
+    assert "hashpartitioning" not in plans[0]
+    last_join = next(line for line in plans[1].splitlines() if "Join" in line)
+    assert "day#" in last_join

@@ -8,9 +8,17 @@ from sunledger.functions.parsing import feed_time, finite, once
 from sunledger.operators.messages import VALUE_FIELDS, encode
 
 HTTP_OK = 200
+MESSAGE_COLUMNS = ("response_id", "msg_key", "msg_value", *VALUE_FIELDS)
 
 # The fields of the service's "result" object that are used.
 _RESULT = "struct<uv: variant, uv_max_time: variant, uv_max: variant>"
+# Standard JSON only, but of any size.
+_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 
 def _json_number(field: str) -> str:
@@ -30,16 +38,21 @@ def extract_fields(responses: DataFrame, body: str = "body") -> DataFrame:
     """
     # Spark's parser stops at the end of the first value and ignores what follows. Putting the
     # body in a list, ahead of its own hash, shows whether it was one complete value.
-    mark = f"xxhash64({body})"
-    wrapped = F.expr(f"try_parse_json(concat('[', {body}, ',', {mark}, ']'))")
-    complete = f"try_variant_get(_json, '$[1]', 'bigint') <=> {mark}"
+    mark = F.xxhash64(body).cast("string")
+    listed = F.concat(F.lit("["), body, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    typed = F.from_json(
+        F.concat(F.lit('{"items":'), listed, F.lit("}")),
+        f"items array<struct<result: {_RESULT}, mark: string>>, flaw string",
+        _JSON,
+    )
+    sound = F.col("_json.flaw").isNull() & (F.get("_json.items", 1)["mark"] == mark)
+    # Valid JSON of another shape does not fit the schema, and is read again without one.
+    last = F.get(F.from_json(listed, "array<string>", _JSON), 1)
+    complete = F.when(sound, True).otherwise(F.nvl(F.contains(last, mark), F.lit(False)))
     return (
-        responses.withColumn("_json", once(wrapped))
-        .selectExpr(
-            *responses.columns,
-            f"{complete} AS _complete",
-            f"if({complete}, try_variant_get(_json, '$[0].result', '{_RESULT}'), NULL) AS _result",
-        )
+        responses.withColumn("_json", once(typed))
+        .withColumn("_complete", once(complete))
+        .withColumn("_result", F.expr("if(_complete, get(_json.items, 0).result, NULL)"))
         .selectExpr(
             *responses.columns,
             """CASE WHEN NOT _complete THEN 'bad_body'
@@ -56,14 +69,18 @@ def extract_fields(responses: DataFrame, body: str = "body") -> DataFrame:
 def to_messages(responses: DataFrame) -> DataFrame:
     """A message for each response that has a result, keyed by the time of its request."""
     usable = extract_fields(responses).where("outcome = 'ok'")
-    return encode(usable, "requested_at").select(
-        "response_id", "msg_key", "msg_value", *VALUE_FIELDS
-    )
+    return encode(usable, "requested_at").select(*MESSAGE_COLUMNS)
+
 
+def sort_out(responses: DataFrame) -> DataFrame:
+    """Parse each response once: to a message if it is ``usable``, or else to its ``outcome``.
 
-def unusable(responses: DataFrame) -> DataFrame:
-    """The responses that give no message, unchanged, with their ``outcome``."""
-    return extract_fields(responses).where("outcome != 'ok'").select(*responses.columns, "outcome")
+    Only the unusable ones keep their body.
+    """
+    parsed = encode(extract_fields(responses), "requested_at")
+    return parsed.withColumns(
+        {"usable": F.expr("outcome = 'ok'"), "body": F.expr("if(outcome = 'ok', NULL, body)")}
+    )
 
 
 def poll_health(responses: DataFrame) -> DataFrame:

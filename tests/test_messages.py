@@ -73,6 +73,19 @@ def test_a_body_must_be_one_complete_json_value(spark):
     )
 
 
+def test_other_fields_of_any_size_or_name_do_not_matter(spark):
+    others = [
+        '"x": 1, "x": 2',
+        f'"x": "{"a" * 21_000_000}"',
+        f'"x": {"9" * 1200}',
+        f'"x": {"[" * 2000}{"]" * 2000}',
+        '"mark": {"a": 1}, "flaw": 1',
+    ]
+    bodies = [f'{{{other}, "result": {{{other}, "uv": 3.5}}}}' for other in others]
+    extracted = responses.extract_fields(stored(spark, *bodies))
+    assert rows_of(extracted, "outcome", "uv_index") == [("ok", 3.5)] * len(others)
+
+
 def test_a_mistyped_field_leaves_the_others_intact(spark):
     extracted = responses.extract_fields(
         stored(

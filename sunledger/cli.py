@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sunledger.jobs import batch_reports, live_advice, publishing
+from sunledger.jobs import batch_reports, feed_archive, live_advice, publishing, refresh
 from sunledger.operators.feed import DEFAULT_VIEW
 from sunledger.plans import catalog
 from sunledger.plans.feed.queries import sql_over_view
+from sunledger.plans.inputs import Inputs
 from sunledger.sources.topics import DEFAULT_TOPIC
 from sunledger.streaming import sinks
 
@@ -33,15 +34,51 @@ def _reports(args: argparse.Namespace) -> None:
 def _live(args: argparse.Namespace) -> None:
     """Print and store protection advice for every 21 seconds of a topic."""
     queries = live_advice.start_live_advice(
-        _spark(), args.address, args.folder, args.topic, _interval(args), args.clock
+        _spark(),
+        args.address,
+        args.folder,
+        args.topic,
+        _interval(args),
+        args.clock,
+        max_per_batch=args.max_per_batch,
     )
     sinks.wait_for(*queries)
 
 
+def _timed(args: argparse.Namespace) -> None:
+    """On a timer, print a topic's new messages with the advice that they alone give."""
+    query = live_advice.start_timed_advice(
+        _spark(), args.address, args.folder, args.topic, _interval(args), args.max_per_batch
+    )
+    sinks.wait_for(query)
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Keep a topic's messages as CSV readings that the reports can read."""
+    spark = _spark()
+    cities = spark.read.parquet(args.cities)
+    query = feed_archive.start_archiving(
+        spark, args.address, args.archive, cities, args.topic, _interval(args), args.max_per_batch
+    )
+    sinks.wait_for(query)
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Take deliveries and a release into the stored tables, and print the figures that changed."""
+    inputs = Inputs(_spark(), args.data_dir)
+    tables = refresh.ReportTables(_spark(), args.folder, inputs.sites())
+    if not tables.is_loaded():
+        tables.load(inputs.raw(), inputs.table("cancer_stats"))
+    lines = inputs.table("reading_lines"), inputs.table("cancer_lines")
+    figures = refresh.refresh_reports(tables, *lines, args.output)
+    sinks.show("Changed figures", figures.where("changed"))
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Publish stored responses of the UV service to a topic."""
+    limit = {"maxFilesPerTrigger": args.max_per_batch} if args.max_per_batch else {}
     queries = publishing.start_publishing(
-        _spark(), args.source, args.address, args.folder, args.topic, _interval(args)
+        _spark(), args.source, args.address, args.folder, args.topic, _interval(args), **limit
     )
     sinks.wait_for(*queries)
 
@@ -49,7 +86,14 @@ def _publish(args: argparse.Namespace) -> None:
 def _relay(args: argparse.Namespace) -> None:
     """Publish stored responses, and give advice on what was published."""
     publishing.run_responses_to_advice(
-        _spark(), args.source, args.address, args.folder, args.topic, _interval(args), show=True
+        _spark(),
+        args.source,
+        args.address,
+        args.folder,
+        args.topic,
+        _interval(args),
+        show=True,
+        max_per_batch=args.max_per_batch,
     )
 
 
@@ -98,12 +142,26 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--clock", choices=("arrived_at", "observed_at"), default="arrived_at")
     publish = command(_publish, source=source, address=_ADDRESS, folder=_FOLDER)
     relay = command(_relay, source=source, address=_ADDRESS, folder=_FOLDER)
-    for stream in (live, publish, relay):
+    timed = command(_timed, address=_ADDRESS, folder=_FOLDER)
+    archive = command(
+        _archive,
+        address=_ADDRESS,
+        archive="folder of the CSV readings; use it again to resume",
+        cities="Parquet table of each city's position and UTC offset",
+    )
+    for stream in (live, timed, archive, publish, relay):
+        stream.add_argument("--max-per-batch", type=int, help="records of Kafka, files of a folder")
         stream.add_argument("--topic", default=DEFAULT_TOPIC)
         stream.add_argument("--interval", default=live_advice.LIVE_INTERVAL)
         stream.add_argument("--once", action="store_true", help="catch up and end")
 
     data_dir = "folder that holds <table>.parquet"
+    command(
+        _refresh,
+        data_dir=data_dir,
+        folder="folder of the stored tables; the first update fills it",
+        output="folder for this update's old and changed figures",
+    )
     query = command(_query)
     query.add_argument("name", choices=catalog.all_queries(), metavar="name", help="see: list")
     query.add_argument("data_dir", help=data_dir)

@@ -17,7 +17,11 @@ from sunledger.sources.csv_files import read_readings, read_statistics, write_re
 from sunledger.sources.files import FileSystem
 from sunledger.workspace import materialize, materialize_report, small_table
 
-_STACKED = (
+PREVIEW_COLUMNS = (
+    "preview string, ts string, lat double, lon double, uv_index double, "
+    "year int, month int, day_of_year int, territory string, case_count double"
+)
+REPORT_COLUMNS = (
     "report string, territory string, year int, month int, "
     "max_uv double, avg_uv double, case_count double"
 )
@@ -40,6 +44,25 @@ class Report:
         return reports.crosstab(self.rows, self.crosstab_columns)
 
 
+def build_previews(
+    raw_readings: DataFrame, raw_statistics: DataFrame, sites: DataFrame | None = None
+) -> list[Report]:
+    """The whole tables that the reports rest on: typed readings, new cases and deaths."""
+    cohort = outcomes.cohort(outcomes.typed_statistics(raw_statistics))
+    by_count = (outcomes.largest_count_first(), "territory", "year")
+    counts = (
+        ("incidence", "New melanoma cases", outcomes.INCIDENCE),
+        ("mortality", "Melanoma deaths", outcomes.MORTALITY),
+    )
+    return [
+        Report("readings", "Readings", enrich(raw_readings, sites), (), saved=False),
+        *(
+            Report(name, title, outcomes.of_type(cohort, kind), by_count, saved=False)
+            for name, title, kind in counts
+        ),
+    ]
+
+
 def build_reports(
     raw_readings: DataFrame, raw_statistics: DataFrame, sites: DataFrame | None = None
 ) -> list[Report]:
@@ -107,16 +130,15 @@ def run_batch_reports(
     output: str,
     sites: DataFrame | None = None,
 ) -> list[Report]:
-    """Print the first rows of all eight reports, and save six of them under ``output``.
+    """Print the first rows of three previews and eight reports, and save six under ``output``.
 
     Fails before any work is done if ``output`` exists.
     """
     if FileSystem(spark, output).exists(output):
         raise FileExistsError(f"The output folder {output} already exists")
-    built = build_reports(
-        read_readings(spark, readings_path), read_statistics(spark, statistics_path), sites
-    )
-    tables = [(report, report.laid_out()) for report in built]
+    inputs = read_readings(spark, readings_path), read_statistics(spark, statistics_path), sites
+    built = build_reports(*inputs)
+    tables = [(report, report.laid_out()) for report in (*build_previews(*inputs), *built)]
     # Each report is a small job, so the files are written side by side with the printing.
     with ThreadPoolExecutor() as pool:
         saving = [
@@ -131,15 +153,16 @@ def run_batch_reports(
         ]
         for report, table in tables:
             print(report.title)
-            table.orderBy(*report.order).show(reports.PREVIEW_ROWS, truncate=False)
+            ordered = table.orderBy(*report.order) if report.order else table
+            ordered.show(reports.PREVIEW_ROWS, truncate=False)
         for saved in saving:
             saved.result()
     return built
 
 
-def stacked(built: list[Report]) -> DataFrame:
-    """All reports as one long table, each named in ``report``, with unused columns null."""
-    template = small_table(built[0].rows.sparkSession, [], _STACKED)
-    named = (report.rows.withColumn("report", F.lit(report.name)) for report in built)
+def stacked(built: list[Report], columns: str = REPORT_COLUMNS) -> DataFrame:
+    """Several tables as one, each named in the first of ``columns``, with unused ones null."""
+    template = small_table(built[0].rows.sparkSession, [], columns)
+    named = (report.rows.withColumn(template.columns[0], F.lit(report.name)) for report in built)
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named, template)
     return together.select(template.columns)

@@ -1,26 +1,58 @@
 """Jobs that keep the stored readings and statistics: building, validating and merging."""
 
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
+from sunledger.sources.files import FileSystem, write_once
 from sunledger.sources.line_tables import records, split_fields, without_headers
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.stored_table import StoredTable
+from sunledger.workspace import cached
+
+_VALIDATED = (
+    "file_id",
+    "line_no",
+    *READING_FIELDS,
+    "day",
+    "status AS reason",
+    "if(status = 'accepted', NULL, raw_line) AS raw_line",
+)
 
 
-def enriched_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of :func:`store_enriched`. Its ``read([2014])`` opens that year's files only."""
-    return StoredTable(spark, path, F.col("year"))
+def _fingerprint(rows: DataFrame) -> tuple:
+    """The number of rows, and a sum of their hashes that does not depend on their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
 
 
 def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
-    """Store the typed readings by year. An earlier table stays readable until they replace it."""
-    table = enriched_table(raw.sparkSession, path)
-    table.replace(readings.enrich(raw, sites))
-    return table.read()
+    """Store the typed readings as plain Parquet, partitioned by year.
+
+    A rerun that gives the same rows writes nothing. Otherwise the new table is written in full and
+    then takes the place of the old one. That is never deleted: it moves to ``<path>.superseded``.
+    """
+    spark, path = raw.sparkSession, path.rstrip("/")
+    files, rows = FileSystem(spark, path), readings.enrich(raw, sites)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    if not files.exists(path):
+        write_once(rows, path, "year")
+    elif not all(name.startswith(("year=", "_", ".")) for name in files.names_in(path)):
+        raise FileExistsError(f"{path} holds something other than readings by year")
+    elif _fingerprint(stored()) != _fingerprint(rows):
+        version = uuid.uuid4().hex
+        write_once(rows, f"{path}.{version}", "year")
+        files.move_into(path, f"{path}.superseded", version)
+        files.rename(f"{path}.{version}", path)
+    return stored()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -46,19 +78,14 @@ def validate_deliveries(lines: DataFrame, output: str) -> DataFrame:
     Writes the tables ``accepted`` and ``quarantine`` under the new folder ``output``, and gives
     each file's counts. These come from the written tables, so they vouch for what was stored.
     """
-    classified = classify_lines(without_headers(lines))
-    accepted = _stored(
-        classified.where("status = 'accepted'").select(
-            "file_id", "line_no", *READING_FIELDS, "day"
-        ),
-        f"{output}/accepted",
-    )
-    quarantined = _stored(
-        classified.where("status IN ('malformed', 'undated')").selectExpr(
-            "file_id", "line_no", "status AS reason", "raw_line"
-        ),
-        f"{output}/quarantine",
-    )
+    with cached(classify_lines(without_headers(lines)).selectExpr(*_VALIDATED)) as classified:
+        accepted = _stored(
+            classified.where("reason = 'accepted'").drop("reason", "raw_line"), f"{output}/accepted"
+        )
+        quarantined = _stored(
+            classified.where("reason IN ('malformed', 'undated')").drop(*READING_FIELDS, "day"),
+            f"{output}/quarantine",
+        )
     accepted_counts = accepted.groupBy("file_id").agg(
         F.expr("count(*) AS n_accepted"),
         F.expr("count_if(uv_index IS NULL) AS n_no_uv"),
@@ -101,19 +128,22 @@ class ReadingStore:
         no_line = "struct<delivered_at: timestamp, file_id: bigint, line_no: bigint>"
         self._merge(archive.selectExpr("*", f"cast(NULL AS {no_line}) AS line", "true AS archived"))
 
-    def merge_deliveries(self, lines: DataFrame) -> None:
-        """Merge delivered lines. A key's latest line wins, even if it has no value."""
+    def merge_deliveries(self, lines: DataFrame) -> list[int]:
+        """Merge delivered lines, and give the months touched, as ``yyyymm``.
+
+        A key's latest line wins, even if it has no value.
+        """
         delivered = readings.typed(records(lines, READING_FIELDS))
         last = F.expr(
             "max(struct(struct(delivered_at, file_id, line_no) AS line, uv_index)) AS last"
         )
         latest = delivered.dropna(subset=self._KEY).groupBy(*self._KEY).agg(last)
-        self._merge(
+        return self._merge(
             latest.selectExpr(*self._KEY, "last.uv_index", "last.line", "false AS archived")
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        return self.table.read(months).selectExpr(
             *self._KEY,
             "uv_index",
             """CASE WHEN line IS NULL THEN 'archive'
@@ -122,7 +152,7 @@ class ReadingStore:
             "line.file_id",
         )
 
-    def _merge(self, rows: DataFrame) -> None:
+    def _merge(self, rows: DataFrame) -> list[int]:
         def later_line_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
             # A missing line sorts first, and between two rows of the archive the value decides.
             winner = "greatest(struct(old.line, old.uv_index), struct(new.line, new.uv_index))"
@@ -133,7 +163,7 @@ class ReadingStore:
                 "greatest(old.archived, new.archived) AS archived",
             )
 
-        self.table.merge(rows, later_line_wins)
+        return self.table.merge(rows, later_line_wins)
 
 
 class StatisticsStore:

@@ -1,12 +1,14 @@
 """The live job: from the topic's messages to protection advice for every 21 seconds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.advice import ADVICE_INTERVAL_S
 from sunledger.sources.topics import DEFAULT_TOPIC, subscribe
-from sunledger.streaming import intake, sinks
-from sunledger.streaming.advice import IntervalAdvice
+from sunledger.streaming import sinks
+from sunledger.streaming.advice import IntervalAdvice, advise_on_batch
 
 LIVE_INTERVAL = f"{ADVICE_INTERVAL_S} seconds"
 
@@ -19,6 +21,7 @@ def start_live_advice(
     interval: str | None = LIVE_INTERVAL,
     clock: str = "arrived_at",
     show: bool = True,
+    max_per_batch: int | None = None,
     **source_options,
 ) -> list[StreamingQuery]:
     """Print and store advice, and set aside the messages that cannot be decoded.
@@ -26,12 +29,9 @@ def start_live_advice(
     Starting again on the same ``folder`` resumes, with no message lost or counted twice. With
     ``interval=None`` the job ends once it has caught up.
     """
-    messages = subscribe(spark, address, topic, **source_options)
+    messages = subscribe(spark, address, topic, max_per_batch, **source_options)
     advice = IntervalAdvice(spark, f"{folder}/advice", clock=clock, show=show)
-    return [
-        advice.start(messages, interval),
-        intake.quarantine(messages, f"{folder}/rejected", interval),
-    ]
+    return [advice.start(messages, interval)]
 
 
 def read_advice(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,4 +39,29 @@ def read_advice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_appended(spark, f"{folder}/rejected")
+    """The messages that either job in ``folder`` has set aside."""
+    return sinks.read_appended(spark, f"{folder}/advice/rejected").drop("batch_id")
+
+
+def start_timed_advice(
+    spark: SparkSession,
+    address: str,
+    folder: str,
+    topic: str = DEFAULT_TOPIC,
+    interval: str | None = LIVE_INTERVAL,
+    max_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Every ``interval``, show the topic's new messages with the advice that they alone give.
+
+    Resuming and ``interval=None`` work as for :func:`start_live_advice`.
+    """
+    work = f"{folder}/advice"
+    sinks.require_checkpoint(spark, work)
+    writer = subscribe(spark, address, topic, max_per_batch).writeStream
+    return sinks.start(writer.foreachBatch(partial(advise_on_batch, folder=work)), work, interval)
+
+
+def read_timed_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation, with the ``batch_id`` that took it and that batch's mean and advice."""
+    advised = sinks.read_appended(spark, f"{folder}/advice")
+    return advised.withColumn("batch_id", advised["batch_id"].cast("long"))

@@ -9,6 +9,7 @@ from sunledger.sources import topics
 from sunledger.sources.schemas import RESPONSES
 from sunledger.sources.tables import stream_parquet
 from sunledger.streaming import sinks
+from sunledger.workspace import cached
 
 
 def start_publishing(
@@ -22,22 +23,25 @@ def start_publishing(
 ) -> list[StreamingQuery]:
     """Publish a message for each service response stored in ``source``.
 
-    Responses without a result are set aside in ``folder``, which also holds the checkpoints.
-    A first run fails if ``destination`` is a folder in which the topic is already in use.
+    Responses without a result are set aside in ``folder``, which also holds the checkpoint. Each
+    body is parsed once for both.
     """
-    progress = f"{folder}/published"
-    if not sinks.resumes(spark, progress):
-        topics.require_unused(spark, destination, topic)
+    progress = f"{folder}/unusable"
+    sinks.require_checkpoint(spark, progress)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(responses.sort_out(batch)) as parsed:
+            usable = parsed.where("usable").select(*responses.MESSAGE_COLUMNS)
+            topics.publish_once(usable, f"{folder}/outbox/{batch_id}", destination, topic)
+            unusable = parsed.where("NOT usable").select(*batch.columns, "outcome")
+            sinks.store_batch(unusable, progress, batch_id)
+
     stored = stream_parquet(spark, source, RESPONSES, **source_options)
-    publisher = topics.publisher(responses.to_messages(stored), destination, topic)
-    return [
-        sinks.start(publisher, progress, interval),
-        sinks.append_to_table(responses.unusable(stored), f"{folder}/unusable", interval),
-    ]
+    return [sinks.start(stored.writeStream.foreachBatch(publish), progress, interval)]
 
 
 def read_unusable(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_appended(spark, f"{folder}/unusable")
+    return sinks.read_appended(spark, f"{folder}/unusable").drop("batch_id")
 
 
 def run_responses_to_advice(
@@ -48,16 +52,20 @@ def run_responses_to_advice(
     topic: str = topics.DEFAULT_TOPIC,
     interval: str | None = None,
     show: bool = False,
+    max_per_batch: int | None = None,
 ) -> None:
     """Run the producer and the live job, which share nothing but the topic.
 
     Advice follows the time of the request, so stored responses can be replayed at any speed.
     Without an ``interval``, each half catches up in turn.
     """
+    topics.create(spark, destination, topic)
     producer = start_publishing(spark, source, destination, folder, topic, interval)
     if interval is None:
         sinks.wait_for(*producer)
-    consumer = start_live_advice(spark, destination, folder, topic, interval, "observed_at", show)
+    consumer = start_live_advice(
+        spark, destination, folder, topic, interval, "observed_at", show, max_per_batch
+    )
     sinks.wait_for(*producer, *consumer)
 
 

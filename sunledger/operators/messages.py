@@ -4,7 +4,7 @@ A message's key is the time of the poll. Its value is four tokens of UTF-8 text:
 index, the time of the day's maximum, that maximum, and the city.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import iso_millis
@@ -16,23 +16,49 @@ VALUE_FIELDS = ("uv_index", "uv_max_time", "uv_max", "city")
 # The token that stands for an unknown value.
 UNKNOWN = "None"
 
+_COMPLETE = f"array_size(tokens) >= {len(VALUE_FIELDS)}"
+
 
 def _tokenised(messages: DataFrame) -> DataFrame:
     tokens = F.expr(r"regexp_extract_all(try_validate_utf8(string(msg_value)), r'\S+', 0)")
     return messages.withColumn("tokens", once(tokens))
 
 
+def _fields() -> dict[str, Column]:
+    fields = {
+        "observed_at": feed_time("string(msg_key)"),
+        "uv_index": number("tokens[0]"),
+        "uv_max_at": feed_time("tokens[1]"),
+        "uv_max": number("tokens[2]"),
+        "city": F.expr("tokens[3]"),
+    }
+    return {name: once(value) for name, value in fields.items()}
+
+
+def sort_out(messages: DataFrame) -> DataFrame:
+    """Split each message once, and add its observation fields or the ``reason`` that it has none.
+
+    Rejected messages have a ``reason``, ``n_tokens`` and null fields.
+    """
+    complete = F.expr(_COMPLETE)
+    reason = "if(tokens IS NULL, 'bad_value', 'too_few_fields')"
+    return _tokenised(messages).select(
+        *messages.columns,
+        *(F.when(complete, value).alias(name) for name, value in _fields().items()),
+        F.expr(f"if({_COMPLETE}, NULL, {reason}) AS reason"),
+        F.expr("array_size(tokens) AS n_tokens"),
+    )
+
+
+def only_bad_bytes(rows: DataFrame) -> DataFrame:
+    """Blank key and value of the rows without a ``reason``, whose fields say the same."""
+    kept = F.col("reason").isNotNull()
+    return rows.withColumns({name: F.when(kept, F.col(name)) for name in ("msg_key", "msg_value")})
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """The messages that cannot be decoded, unchanged, with a ``reason`` and ``n_tokens``."""
-    return (
-        _tokenised(messages)
-        .where(f"tokens IS NULL OR array_size(tokens) < {len(VALUE_FIELDS)}")
-        .selectExpr(
-            *messages.columns,
-            "if(tokens IS NULL, 'bad_value', 'too_few_fields') AS reason",
-            "array_size(tokens) AS n_tokens",
-        )
-    )
+    return sort_out(messages).where("reason IS NOT NULL").drop(*OBSERVATION_FIELDS)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -41,19 +67,10 @@ def decode(messages: DataFrame) -> DataFrame:
     Exactly the messages that :func:`rejected` gives are left out. A key or token that cannot be
     read gives null, and tokens after the fourth are ignored.
     """
-    fields = {
-        "observed_at": feed_time("string(msg_key)"),
-        "uv_index": number("tokens[0]"),
-        "uv_max_at": feed_time("tokens[1]"),
-        "uv_max": number("tokens[2]"),
-        "city": F.expr("tokens[3]"),
-    }
+    fields = _fields()
     passed = [name for name in messages.columns if name not in {"msg_key", "msg_value", *fields}]
-    return (
-        _tokenised(messages)
-        .where(f"array_size(tokens) >= {len(VALUE_FIELDS)}")
-        .select(*passed, *(once(value).alias(name) for name, value in fields.items()))
-    )
+    decoded = (value.alias(name) for name, value in fields.items())
+    return _tokenised(messages).where(_COMPLETE).select(*passed, *decoded)
 
 
 def timed_observations(messages: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.clock import DAY_S
-from sunledger.jobs import live_advice, publishing
-from sunledger.operators import messages
+from sunledger.jobs import feed_archive, live_advice, publishing
 from sunledger.plans.inputs import STORED_TOPIC, Inputs
 from sunledger.plans.outputs import published
 from sunledger.sources.csv_files import watch_readings
 from sunledger.sources.tables import table_path
-from sunledger.streaming import advice, cities, intake, sinks, watermarked
+from sunledger.streaming import advice, cities, intake, sinks
 from sunledger.streaming.archive import MonthlySummary
 from sunledger.streaming.summary import LiveTable
 from sunledger.workspace import fresh_folder
@@ -21,12 +20,6 @@ def _caught_up(table: type[LiveTable], spark: SparkSession, data_dir: str) -> Da
     return table(spark, folder, slice_s=DAY_S).catch_up(Inputs(spark, data_dir).topic())
 
 
-def _upserted(aggregate: DataFrame, *keys: str) -> DataFrame:
-    folder = fresh_folder(aggregate.sparkSession, "aggregate")
-    sinks.wait_for(sinks.upsert_to_table(aggregate, keys, folder))
-    return sinks.read_upserted(aggregate.sparkSession, folder)
-
-
 def live_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job, and give its advice for every 21 seconds of arrivals."""
     folder = fresh_folder(spark, "live")
@@ -36,6 +29,28 @@ def live_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_advice.read_advice(spark, folder)
 
 
+def timed_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the timed job over a backlog, and give each message with its own batch's advice."""
+    address, per_batch = Inputs(spark, data_dir).replayed_topic()
+    folder = fresh_folder(spark, "timed")
+    backlog = {"interval": None, "max_per_batch": per_batch}
+    sinks.wait_for(live_advice.start_timed_advice(spark, address, folder, **backlog))
+    return live_advice.read_timed_advice(spark, folder).select(
+        "msg_partition", "msg_offset", "uv_index", "batch_id", "avg_uv", "advice"
+    )
+
+
+def archive_live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the topic as CSV readings for the batch job, one for each city and second."""
+    settings, archive = Inputs(spark, data_dir).table("cities"), fresh_folder(spark, "archive")
+    sinks.wait_for(
+        feed_archive.start_archiving(
+            spark, str(data_dir), archive, settings, STORED_TOPIC, interval=None, slice_s=DAY_S
+        )
+    )
+    return feed_archive.FeedArchive(spark, archive, settings).read()
+
+
 def publish_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer job, and give the messages that it published."""
     folder = fresh_folder(spark, "producer")
@@ -61,12 +76,9 @@ def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the decoded messages and quarantine the others, and list those with their reason."""
-    topic, folder = Inputs(spark, data_dir).topic(), fresh_folder(spark, "intake")
-    sinks.wait_for(
-        intake.store_observations(topic, f"{folder}/accepted"),
-        intake.quarantine(topic, f"{folder}/rejected"),
-    )
-    return sinks.read_appended(spark, f"{folder}/rejected").drop("msg_key", "msg_value")
+    folder = fresh_folder(spark, "intake")
+    sinks.wait_for(intake.store_with_quarantine(Inputs(spark, data_dir).topic(), folder))
+    return intake.read_quarantine(spark, folder).drop("msg_key", "msg_value")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,15 +140,3 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     summary = MonthlySummary(spark, fresh_folder(spark, "monthly"), tables.sites())
     return summary.catch_up(watch_readings(spark, tables.reading_files()))
-
-
-def watermarked_window_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advice over all cities per 21 seconds of event time, with state bounded by a watermark."""
-    observations = messages.timed_observations(Inputs(spark, data_dir).topic())
-    return _upserted(watermarked.window_advice(observations), "window_start")
-
-
-def watermarked_daily_max_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily maximum, with state bounded by a watermark."""
-    observations = messages.timed_observations(Inputs(spark, data_dir).topic())
-    return _upserted(watermarked.daily_max(observations), "city", "day")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs.batch_reports import run_batch_reports, stacked
+from sunledger.jobs.batch_reports import PREVIEW_COLUMNS, build_previews, run_batch_reports, stacked
+from sunledger.jobs.refresh import ReportTables, refresh_reports
 from sunledger.operators import outcomes, readings, reports
 from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import delivered
+from sunledger.sources.csv_files import read_readings, read_statistics
 from sunledger.workspace import fresh_folder
 
 
@@ -20,6 +22,24 @@ def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_job_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job, and give in full the three tables that it shows before its reports."""
+    tables = Inputs(spark, data_dir)
+    deliveries, release = tables.reading_files(), tables.release_files()
+    run_batch_reports(spark, deliveries, release, fresh_folder(spark, "reports"), tables.sites())
+    raw = read_readings(spark, deliveries), read_statistics(spark, release)
+    return stacked(build_previews(*raw, tables.sites()), PREVIEW_COLUMNS)
+
+
+def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the deliveries and the new release, and give each yearly figure before and after."""
+    tables, folder = Inputs(spark, data_dir), fresh_folder(spark, "refresh")
+    stored = ReportTables(spark, f"{folder}/tables", tables.sites())
+    stored.load(tables.raw(spread=True), tables.table("cancer_stats"))
+    lines = tables.table("reading_lines", spread=True)
+    return refresh_reports(stored, lines, tables.table("cancer_lines"), f"{folder}/update")
+
+
 def yearly_max_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum and average UV index of each year over all stations."""
     return reports.by_year(reports.yearly_max_avg(Inputs(spark, data_dir).totals()))

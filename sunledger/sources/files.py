@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A file stream skips files a week older than its newest, but copied files often keep an old time.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -52,5 +52,25 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} was created by another writer")
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
+    def move_into(self, source: str, folder: str, name: str) -> None:
+        """Move a file or folder into a folder, which is made if need be."""
+        self.make_folder(folder)
+        self.rename(source, f"{folder}/{name}")
+
+    def set_modified(self, path: str, epoch_ms: int) -> None:
+        self._hadoop.setTimes(self._path(path), epoch_ms, -1)
+
     def remove(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)
+
+
+def write_once(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet that appears whole or not at all, unless an earlier attempt already did."""
+    files = FileSystem(rows.sparkSession, path)
+    if not files.exists(path):
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        files.rename(draft, path)

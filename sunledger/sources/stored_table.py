@@ -74,6 +74,12 @@ class StoredTable:
         """The slices that the rows belong to. Slices are spans of time, so they are few."""
         return [row[0] for row in rows.select(self._slice_by).distinct().collect()]
 
+    def fragmented(self) -> list[int]:
+        """The slices whose rows come from several writes."""
+        latest = self._latest()
+        folders = latest.folders if latest else {}
+        return [int(name) for name, held in folders.items() if len(held) > 1]
+
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all slices or of those given."""
         latest = self._latest()
@@ -130,20 +136,22 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> None:
+    ) -> list[int]:
         """Replace the slices that ``changes`` touch by ``combine(their stored rows, changes)``.
 
         A new table just takes the changes. With a ``batch_id``, each batch is merged only once.
+        Gives the slices that were written.
         """
         if batch_id is not None and self.has_batch(batch_id):
-            return
+            return []
         if not self.exists():
             self.write(changes, batch_id=batch_id)
-            return
+            return [int(name) for name in self._latest().folders]
         with cached(changes):
             touched = self.slices_of(changes)
             if touched:
                 self.write(combine(self.read(touched), changes), touched, batch_id)
+        return touched
 
     def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
         """Insert rows, in place of any stored rows with the same keys."""

@@ -2,29 +2,29 @@
 
 An address is either ``kafka://host:port[,host:port...]`` or a folder that holds one sub-folder
 per topic. Kafka needs Spark's ``spark-sql-kafka`` package on the class path.
-
-Kafka takes any number of producers. A folder takes either any number of tables or one stream:
-once a stream has written to it, readers see only the files in that stream's log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from sunledger.sources.files import FileSystem
+from sunledger.sources.files import FileSystem, write_once
 from sunledger.sources.schemas import MESSAGES
 from sunledger.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "uv_index"
 KAFKA_SCHEME = "kafka://"
 
-_STREAM_LOG = "_spark_metadata"
-
 
 def topic_folder(address: str, topic: str = DEFAULT_TOPIC) -> str:
     return f"{address.rstrip('/')}/{topic}"
 
 
+def create(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Make a topic's folder, so that it can be subscribed to before its first message."""
+    if not address.startswith(KAFKA_SCHEME):
+        FileSystem(spark, address).make_folder(topic_folder(address, topic))
+
+
 def _brokers(address: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": address.removeprefix(KAFKA_SCHEME)}
 
@@ -41,10 +41,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def subscribe(
-    spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC, **options
+    spark: SparkSession,
+    address: str,
+    topic: str = DEFAULT_TOPIC,
+    max_per_batch: int | None = None,
+    **options,
 ) -> DataFrame:
-    """Stream a topic from its first record. ``options`` go to the source, to limit its rate."""
-    if address.startswith(KAFKA_SCHEME):
+    """Stream a topic from its first record. ``options`` go to the source.
+
+    ``max_per_batch`` limits a micro-batch to so many records of Kafka, or files of a folder.
+    """
+    on_kafka = address.startswith(KAFKA_SCHEME)
+    if max_per_batch is not None:
+        options["maxOffsetsPerTrigger" if on_kafka else "maxFilesPerTrigger"] = max_per_batch
+    if on_kafka:
         settings = {**_brokers(address), "subscribe": topic, "startingOffsets": "earliest"}
         return from_kafka_records(spark.readStream.load(format="kafka", **settings | options))
     return stream_parquet(spark, topic_folder(address, topic), MESSAGES, **options)
@@ -59,6 +69,9 @@ def outgoing(messages: DataFrame, address: str, topic: str) -> tuple[DataFrame,
     if address.startswith(KAFKA_SCHEME):
         records = messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
         return records, "kafka", {**_brokers(address), "topic": topic}
+    folder = topic_folder(address, topic)
+    if FileSystem(messages.sparkSession, folder).exists(f"{folder}/_spark_metadata"):
+        raise FileExistsError(f"Readers of {folder} see only the files of its own stream")
     records = messages.withColumns(
         {
             "msg_key": F.col("msg_key").cast("binary"),
@@ -66,35 +79,41 @@ def outgoing(messages: DataFrame, address: str, topic: str) -> tuple[DataFrame,
             "arrived_at": F.current_timestamp(),
         }
     )
-    return records, "parquet", {"path": topic_folder(address, topic)}
-
-
-def _entries(spark: SparkSession, address: str, topic: str) -> set[str]:
-    """What a topic's folder holds. A Kafka topic has no folder."""
-    if address.startswith(KAFKA_SCHEME):
-        return set()
-    folder = topic_folder(address, topic)
-    return set(FileSystem(spark, folder).names_in(folder))
-
-
-def require_unused(spark: SparkSession, address: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Fail if a new stream would hide a folder's messages, or have its own skipped as written."""
-    if _entries(spark, address, topic):
-        raise FileExistsError(f"Another producer has written to {topic_folder(address, topic)}")
+    return records, "parquet", {"path": folder}
 
 
 def publish(messages: DataFrame, address: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append a table of ``msg_key`` and ``msg_value`` to a topic, as UTF-8 bytes."""
-    if _STREAM_LOG in _entries(messages.sparkSession, address, topic):
-        raise FileExistsError(f"A stream is the only producer of {topic_folder(address, topic)}")
     records, sink, options = outgoing(messages, address, topic)
     records.write.format(sink).options(**options).mode("append").save()
 
 
-def publisher(messages: DataFrame, address: str, topic: str = DEFAULT_TOPIC) -> DataStreamWriter:
-    """A writer that publishes a stream of messages.
+def publish_once(
+    messages: DataFrame, outbox: str, address: str, topic: str = DEFAULT_TOPIC
+) -> None:
+    """Publish a stream's micro-batch by way of the folder ``outbox``, which is that batch's own.
 
-    A folder gets each message exactly once. Kafka may get one again after a failure.
+    A folder gets each message exactly once, as a repeated call moves only the files that are still
+    in the outbox. Kafka may get a message again after a failure.
     """
     records, sink, options = outgoing(messages, address, topic)
-    return records.writeStream.format(sink).options(**options)
+    if address.startswith(KAFKA_SCHEME):
+        records.write.format(sink).options(**options).save()
+        return
+    write_once(records, outbox)
+    files = FileSystem(messages.sparkSession, outbox)
+    for name in files.names_in(outbox):
+        if name.endswith(".parquet"):
+            files.move_into(f"{outbox}/{name}", options["path"], name)
+
+
+def replay_in_order(messages: DataFrame, address: str, topic: str, n_files: int) -> None:
+    """Write stored records as a new folder topic whose files' times follow their arrival."""
+    folder = topic_folder(address, topic)
+    arrival = ("arrived_at", "msg_partition", "msg_offset")
+    ordered = messages.repartitionByRange(n_files, *arrival).sortWithinPartitions(*arrival)
+    ordered.write.parquet(folder)
+    files = FileSystem(messages.sparkSession, folder)
+    names = [name for name in files.names_in(folder) if name.endswith(".parquet")]
+    for name in names:
+        files.set_modified(f"{folder}/{name}", 1000 * (1 + int(name.split("-")[1])))

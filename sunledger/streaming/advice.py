@@ -1,6 +1,7 @@
 """Protection advice from the stream of messages."""
 
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,15 @@ from pyspark.sql import functions as F
 from sunledger.functions.advice import ADVICE_INTERVAL_S, advice_band
 from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_start
 from sunledger.operators.feed import overall_average, with_advice
-from sunledger.operators.messages import decode, timed_observations
+from sunledger.operators.messages import (
+    OBSERVATION_FIELDS,
+    decode,
+    only_bad_bytes,
+    sort_out,
+    timed_observations,
+)
 from sunledger.operators.readings import summarise, totals
-from sunledger.sources.stored_table import StoredTable
+from sunledger.sources.stored_table import StoredTable, not_in
 from sunledger.streaming import sinks
 from sunledger.streaming.summary import LiveSummary, LiveTable
 from sunledger.workspace import cached, small_table
@@ -30,13 +37,44 @@ def _show_observations(messages: DataFrame) -> None:
     sinks.show("Observations", decode(messages.select("msg_key", "msg_value")))
 
 
+def _show_advice(observations: DataFrame) -> DataFrame:
+    advice = with_advice(overall_average(observations)).collect()
+    advice = small_table(observations.sparkSession, advice, "avg_uv double, advice string")
+    sinks.show("Advice", advice)
+    return advice
+
+
+def _set_aside(messages: DataFrame, folder: str, batch_id: int) -> None:
+    rejected = messages.where("reason IS NOT NULL").drop(*OBSERVATION_FIELDS)
+    sinks.store_batch(rejected, folder, batch_id)
+
+
 def show_batch_advice(messages: DataFrame) -> DataFrame:
     """Print the first observations and then :func:`batch_advice`, and give the latter."""
     _show_observations(messages)
-    advice = batch_advice(messages)
-    advice = small_table(messages.sparkSession, advice.collect(), "avg_uv double, advice string")
-    sinks.show("Advice", advice)
-    return advice
+    return _show_advice(decode(messages))
+
+
+def advise_on_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Print a micro-batch's time, its first observations and its own advice, and store all three.
+
+    The table in ``folder`` gets every observation with that advice, and the one in its ``rejected``
+    the messages that cannot be decoded.
+    """
+    print(f"Batch {batch_id} at {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC")
+    with cached(only_bad_bytes(sort_out(batch))) as messages:
+        _set_aside(messages, f"{folder}/rejected", batch_id)
+        observations = messages.where("reason IS NULL")
+        sinks.show("Observations", observations.select(*OBSERVATION_FIELDS))
+        mean, advice = _show_advice(observations).first()
+        advised = observations.select(
+            "msg_partition",
+            "msg_offset",
+            *OBSERVATION_FIELDS,
+            F.lit(mean).cast("double").alias("avg_uv"),
+            F.lit(advice).alias("advice"),
+        )
+        sinks.store_batch(advised, folder, batch_id)
 
 
 class IntervalAdvice(LiveSummary):
@@ -44,6 +82,7 @@ class IntervalAdvice(LiveSummary):
 
     ``clock`` is ``arrived_at`` for the live feed, or ``observed_at`` to replay history. With
     ``show``, each micro-batch prints its observations and then the advice that they changed.
+    Messages that cannot be decoded go to the table in ``rejected``.
     """
 
     time_column = "interval_start"
@@ -59,10 +98,12 @@ class IntervalAdvice(LiveSummary):
         super().__init__(spark, folder, slice_s)
         self.clock = clock
         self.show = show
+        self.rejected = f"{folder}/rejected"
 
     def summarise(self, batch: DataFrame) -> DataFrame:
+        """Reduce messages that have been sorted out."""
         interval = interval_start(self.clock, ADVICE_INTERVAL_S).alias(self.time_column)
-        timed = decode(batch).where(f"{self.clock} IS NOT NULL")
+        timed = batch.where(f"reason IS NULL AND {self.clock} IS NOT NULL")
         return with_advice(timed.groupBy(interval).agg(*totals()))
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -72,11 +113,17 @@ class IntervalAdvice(LiveSummary):
         return stored.selectExpr(self.time_column, _N_MESSAGES, "avg_uv", "advice")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.show:
-            super().update(batch, batch_id)
-            return
-        _show_observations(batch)
-        with cached(self.summarise(batch)) as changes:
+        unused = set(OBSERVATION_FIELDS) - {self.clock, "uv_index"}
+        with cached(only_bad_bytes(sort_out(batch)).drop(*unused)) as messages:
+            _set_aside(messages, self.rejected, batch_id)
+            if self.show:
+                _show_observations(batch)
+                self._merge_and_show(messages, batch_id)
+            else:
+                super().update(messages, batch_id)
+
+    def _merge_and_show(self, messages: DataFrame, batch_id: int) -> None:
+        with cached(self.summarise(messages)) as changes:
             touched = self.table.slices_of(changes)
             self.merge(changes, batch_id)
             changed = self.table.read(touched).join(changes, self.time_column, "left_semi")
@@ -149,12 +196,13 @@ class _CityBands(LiveSummary):
 class AdviceChanges(LiveTable):
     """A warning for each window in which a city's advice band differs from the one before.
 
-    A late message can change its own day's warnings, and the first warning of that city's next
-    day with messages. A small table of the band that each city ended each day with links the
-    days, so only those days are written again.
+    A late message can change its own hour's warnings, and the first warning of that city's next
+    hour with messages. A small table of the band that each city ended each hour with links the
+    hours, so only those hours are written again, and only for the cities that sent something.
     """
 
     time_column = "window_start"
+    usual_slice_s = HOUR_S
 
     def __init__(self, spark: SparkSession, folder: str, slice_s: int | None = None):
         super().__init__(spark, folder, slice_s)
@@ -167,20 +215,30 @@ class AdviceChanges(LiveTable):
         with cached(self._windows.summarise(batch)) as changes:
             touched = self.table.slices_of(changes)
             self._windows.merge(changes, batch_id)
-
-        endings = self._read_windows(touched).groupBy("city", "period")
-        self._endings.write(endings.agg(F.max_by("band", "window_start").alias("band")), touched)
-
+            periods = self._read_windows(touched).groupBy("city", "period")
+            self._endings.write(periods.agg(F.expr("max_by(band, window_start) AS band")), touched)
+
+            with cached(self._links(changes.select("city").distinct(), touched)) as links:
+                affected = self._endings.slices_of(links)
+                warnings = self._warnings(self._read_windows(affected), links)
+                if self.table.exists():
+                    stored = self.table.read(affected).withColumn("period", self.slice_by())
+                    others = not_in(stored, links, ["city", "period"]).drop("period")
+                    warnings = warnings.unionByName(others)
+                self.table.write(warnings, affected, batch_id)
+
+    def _links(self, cities: DataFrame, touched: Collection[int]) -> DataFrame:
+        """The cities' periods that are touched or follow one, with the band that came before."""
         periods = Window.partitionBy("city").orderBy("period")
-        links = self._endings.read().select(
-            "city",
-            "period",
-            F.lag("period").over(periods).alias("period_before"),
-            F.lag("band").over(periods).alias("band_before"),
+        is_touched = F.col("period").isin(*touched)
+        return (
+            self._endings.read()
+            .join(cities, "city", "left_semi")
+            .withColumn("band_before", F.lag("band").over(periods))
+            .withColumn("affected", is_touched | F.lag(is_touched).over(periods))
+            .where("affected")
+            .select("city", "period", "band_before")
         )
-        following = links.where(F.col("period_before").isin(touched))
-        affected = {*touched, *self._endings.slices_of(following)}
-        self.table.write(self._warnings(self._read_windows(affected), links), affected, batch_id)
 
     def _read_windows(self, periods: Collection[int]) -> DataFrame:
         return self._windows.table.read(periods).withColumn("period", self.slice_by())
@@ -188,12 +246,9 @@ class AdviceChanges(LiveTable):
     @staticmethod
     def _warnings(windows: DataFrame, links: DataFrame) -> DataFrame:
         order = Window.partitionBy("city", "period").orderBy("window_start")
-        changed = "NOT band <=> previous_band"
         return (
-            windows.withColumn("previous_band", F.lag("band").over(order))
-            .where(changed)
-            .join(links, ["city", "period"])
-            .withColumn("previous_band", F.coalesce("previous_band", "band_before"))
-            .where(changed)
+            windows.join(links, ["city", "period"])
+            .withColumn("previous_band", F.coalesce(F.lag("band").over(order), "band_before"))
+            .where("NOT band <=> previous_band")
             .select("city", "window_start", "avg_uv", "band", "previous_band")
         )

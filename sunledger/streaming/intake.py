@@ -1,18 +1,25 @@
 """Taking messages in: decoding them, setting bad ones aside, dropping copies, timing delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DAY_S, HOUR_S, interval_number, interval_start
 from sunledger.functions.parsing import feed_time, once
 from sunledger.operators.exposure import QUANTILE_ACCURACY
-from sunledger.operators.messages import OBSERVATION_FIELDS, decode, rejected, timed_observations
+from sunledger.operators.messages import (
+    OBSERVATION_FIELDS,
+    decode,
+    only_bad_bytes,
+    sort_out,
+    timed_observations,
+)
+from sunledger.sources.schemas import MESSAGES
 from sunledger.sources.stored_table import not_in
 from sunledger.streaming import sinks
 from sunledger.streaming.advice import GRACE_S
 from sunledger.streaming.summary import LiveTable
-from sunledger.workspace import cached
+from sunledger.workspace import cached, small_table
 
 
 def store_observations(
@@ -23,9 +30,32 @@ def store_observations(
     return sinks.append_to_table(observations, folder, interval)
 
 
-def quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append every other message to a table, with its original bytes and the reason."""
-    return sinks.append_to_table(rejected(messages), folder, interval)
+def store_with_quarantine(
+    messages: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append every message exactly once: decoded, or with its original bytes and a reason.
+
+    The two kinds are partitions of one table, so the topic is read and split only once.
+    """
+    rows = sort_out(messages).withColumn("accepted", F.expr("int(reason IS NULL)"))
+    return sinks.append_to_table(only_bad_bytes(rows), folder, interval, ["accepted"])
+
+
+def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations of :func:`store_with_quarantine`."""
+    accepted = _read_sorted(spark, folder).where("accepted = 1")
+    return accepted.select("msg_partition", "msg_offset", *OBSERVATION_FIELDS)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected messages of :func:`store_with_quarantine`."""
+    return _read_sorted(spark, folder).where("accepted = 0").drop("accepted", *OBSERVATION_FIELDS)
+
+
+def _read_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    # A table without rows has no file to take the schema from.
+    schema = sort_out(small_table(spark, [], MESSAGES)).withColumn("accepted", F.lit(0)).schema
+    return spark.read.schema(schema).parquet(sinks.table_in(folder))
 
 
 class DistinctObservations(LiveTable):
@@ -37,7 +67,7 @@ class DistinctObservations(LiveTable):
 
     time_column = "observed_at"
     usual_slice_s = HOUR_S
-    # Every so many batches, the small files of the touched hours are rewritten as large ones.
+    # Every so many batches, the small files of all hours that have any are rewritten as large ones.
     compact_every = 50
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,13 +85,11 @@ class DistinctObservations(LiveTable):
             self.table.write(distinct, batch_id=batch_id)
             return
         with cached(distinct):
-            touched = self.table.slices_of(distinct)
-            known = self.table.read(touched)
-            new = not_in(distinct, known, OBSERVATION_FIELDS)
-            if batch_id % self.compact_every:
-                self.table.write(new, batch_id=batch_id)
-            else:
-                self.table.write(known.unionByName(new).hint("rebalance"), touched, batch_id)
+            known = self.table.read(self.table.slices_of(distinct))
+            self.table.write(not_in(distinct, known, OBSERVATION_FIELDS), batch_id=batch_id)
+        if batch_id % self.compact_every == 0 and (hours := self.table.fragmented()):
+            rows = self.table.read(hours).withColumn("hour", self.slice_by())
+            self.table.write(rows.hint("rebalance", "hour").drop("hour"), hours)
 
 
 def hourly_delays(messages: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ With an ``interval`` such as ``"21 seconds"`` a query runs until it is stopped.
 works off what has arrived and ends. Either way, starting it again on the same folder resumes it.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sunledger.operators.reports import PREVIEW_ROWS
-from sunledger.sources.files import FileSystem
+from sunledger.sources.files import FileSystem, write_once
 from sunledger.sources.stored_table import StoredTable
 
 
@@ -52,11 +52,13 @@ def require_checkpoint(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The table in {folder} has no checkpoint to resume from")
 
 
-def append_to_table(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, folder: str, interval: str | None = None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to a Parquet table. The sink's log keeps out rows of failed attempts."""
     require_checkpoint(stream.sparkSession, folder)
     writer = stream.writeStream.format("parquet").option("path", table_in(folder))
-    return start(writer, folder, interval)
+    return start(writer.partitionBy(*partition_by), folder, interval)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,20 +66,22 @@ def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_in(folder))
 
 
+def store_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table. A batch that is offered again changes nothing."""
+    write_once(rows, f"{table_in(folder)}/batch_id={batch_id}")
+
+
 def store_each_batch(
     stream: DataFrame,
     query: Callable[[DataFrame], DataFrame],
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply a table query to each micro-batch on its own, and store the result by ``batch_id``.
-
-    A batch that is offered again after a failure replaces its earlier result.
-    """
+    """Apply a table query to each micro-batch on its own, and store the result by ``batch_id``."""
     require_checkpoint(stream.sparkSession, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        query(batch).write.mode("overwrite").parquet(f"{table_in(folder)}/batch_id={batch_id}")
+        store_batch(query(batch), folder, batch_id)
 
     return start(stream.writeStream.foreachBatch(store), folder, interval)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DAY_S, interval_number
+from sunledger.sources.files import FileSystem
 from sunledger.sources.stored_table import StoredTable
 from sunledger.streaming import sinks
 
@@ -20,7 +21,8 @@ class LiveTable(ABC):
     """A stored table that a stream keeps current, in ``folder``.
 
     ``slice_s`` is the span of time whose rows are stored, and rewritten, together. Short slices
-    keep each micro-batch cheap; long ones give a backfill fewer files.
+    keep each micro-batch cheap; long ones give a backfill fewer files. A table that is resumed
+    keeps the span that it was started with.
     """
 
     time_column: ClassVar[str | None] = None
@@ -28,6 +30,9 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, slice_s: int | None = None):
         self.folder = folder
+        self._files, self._slicing = FileSystem(spark, folder), f"{folder}/slice_seconds"
+        if slice_s is None and self._files.exists(self._slicing):
+            slice_s = int(self._files.read_text(self._slicing))
         self.slice_s = slice_s or self.usual_slice_s
         self.table = StoredTable(spark, sinks.table_in(folder), self.slice_by())
 
@@ -40,6 +45,8 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         sinks.require_checkpoint(stream.sparkSession, self.folder)
+        if not self._files.exists(self._slicing):
+            self._files.create_text(self._slicing, str(self.slice_s))
         return sinks.start(stream.writeStream.foreachBatch(self.update), self.folder, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     if not session.conf.get(SETTING, None):
-        session.conf.set(SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

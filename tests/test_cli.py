@@ -5,7 +5,9 @@ import pytest
 from sunledger.cli import main
 from sunledger.jobs.live_advice import read_advice
 from sunledger.plans.catalog import all_queries
-from tests.support import data_dir
+from sunledger.sources.schemas import TABLES
+from tests.feeds import message, send
+from tests.support import data_dir, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -44,3 +46,24 @@ def test_relay_turns_responses_into_printed_advice(spark, tmp_path, capsys):
     main(["relay", source, str(tmp_path / "topics"), str(tmp_path / "job"), "--once"])
     assert "Advice" in capsys.readouterr().out
     assert not read_advice(spark, str(tmp_path / "job")).isEmpty()
+
+
+def test_timed_advice_keeps_to_its_limit_per_batch(tmp_path, capsys):
+    for uv in (1, 3):
+        send(tmp_path / "uv_index", [message("2024-06-01T10:00:00", uv)])
+    main(["timed", str(tmp_path), str(tmp_path / "job"), "--once", "--max-per-batch", "1"])
+    assert capsys.readouterr().out.count("Advice") == 2
+
+
+def test_the_archived_feed_serves_the_reports(tmp_path, capsys):
+    send(tmp_path / "uv_index", [message("2014-06-01T10:00:00", 7.25)])
+    write_parquet(tmp_path / "cities", [("Alpha", -42.99, 147.29, 600)], TABLES["cities"])
+    (tmp_path / "stats.csv").write_text("header\n")
+    main(["archive", str(tmp_path), str(tmp_path / "csv"), str(tmp_path / "cities"), "--once"])
+    main(["reports", *(str(tmp_path / name) for name in ("csv", "stats.csv", "out"))])
+    assert "|2014-06-01 20:00:00|-42.99|147.29|7.25" in capsys.readouterr().out
+
+
+def test_refresh_prints_what_changed(odd, tmp_path, capsys):
+    main(["refresh", odd, str(tmp_path / "tables"), str(tmp_path / "update")])
+    assert "|true " in capsys.readouterr().out

@@ -1,12 +1,17 @@
 """Validating and merging deliveries. The faulty lines are made up for the tests."""
 
+import re
 from datetime import date
 
-from sunledger.jobs import deliveries
+import pytest
+
+from sunledger.jobs import deliveries, refresh
 from sunledger.sources.schemas import STATISTICS, TABLES
 from sunledger.workspace import small_table
 from tests.support import raw_readings, rows_of, sorted_rows, utc
 
+NT = "Northern Territory"
+
 
 def delivery(spark, file_id: int, day: int, *lines: str):
     rows = [
@@ -15,14 +20,56 @@ def delivery(spark, file_id: int, day: int, *lines: str):
     return small_table(spark, rows, TABLES["reading_lines"])
 
 
-def test_the_enriched_table_is_split_by_year_and_a_rerun_replaces_it(spark, tmp_path):
-    path = tmp_path / "enriched"
+def test_the_enriched_table_is_plain_parquet_by_year(spark, tmp_path, capsys):
+    path = str(tmp_path / "enriched")
     first = raw_readings(spark, [("2013-01-01", 1, 2, 3), ("2014-01-01", 1, 2, 3)])
-    deliveries.store_enriched(first, str(path))
-    one_year = deliveries.enriched_table(spark, str(path)).read([2013])
-    assert rows_of(one_year, "year") == [(2013,)] and len(one_year.inputFiles()) == 1
-    again = deliveries.store_enriched(first.where("ts > '2014'"), str(path))
+    for _ in range(3):
+        deliveries.store_enriched(first, path)
+    assert len(list(tmp_path.rglob("*.parquet"))) == spark.read.parquet(path).count() == 2
+    spark.read.parquet(path).where("year = 2014").explain("formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2014", capsys.readouterr().out)
+
+    again = deliveries.store_enriched(first.where("ts > '2014'"), path)
     assert rows_of(again) == [("2014-01-01", 1.0, 2.0, 3.0, 2014, 1, 1, "Northern Territory")]
+    assert spark.read.parquet(path).count() == 1
+    assert spark.read.parquet(f"{path}.superseded/*").count() == 2
+
+
+def test_the_enriched_table_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        deliveries.store_enriched(raw_readings(spark, []), str(tmp_path))
+
+
+def test_an_update_ends_alike_when_stopped_repeated_or_reordered(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped midway")
+
+    def figure(year: int, count: str) -> tuple:
+        return "Incidence", "Melanoma of the skin", str(year), "Persons", NT, count, "1", "C"
+
+    noon = "{}-06-01 12:00:00".format
+    archived = [(noon(2014), 1, 2, 9), (noon(2014), 3, 4, 5), (noon(2013), 1, 2, 2)]
+    archive = raw_readings(spark, archived)
+    early = delivery(spark, 1, 1, f"{noon(2014)},1,2,8", f"{noon(2015)},1,2,n/a")
+    late = delivery(spark, 2, 2, f"{noon(2014)},1,2,1")
+    lines = enumerate(["head", ",".join(figure(2014, "12"))])
+    release = small_table(spark, list(lines), TABLES["cancer_lines"])
+    tables, output = refresh.ReportTables(spark, str(tmp_path / "tables")), str(tmp_path / "update")
+    tables.load(archive, small_table(spark, [figure(2014, "10"), figure(2015, "7")], STATISTICS))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables.statistics, "merge_release", stop)
+        refresh.refresh_reports(tables, late, release, output)
+    for files in (early.union(late), early):
+        figures = refresh.refresh_reports(tables, files, release, output)
+        assert sorted_rows(refresh.read_changes(spark, output)) == [
+            (NT, 2014, "avg_uv", 7.0, 3.0),
+            (NT, 2014, "cases", 10.0, 12.0),
+            (NT, 2014, "max_uv", 9.0, 5.0),
+        ]
+        assert figures.count() == 2 + 4 + 4
+        assert (NT, 2015, "cases", 7.0, 7.0, False) in rows_of(figures)
 
 
 def test_validation_accounts_for_every_line(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from sunledger.jobs import publishing
 from sunledger.plans.outputs import published
 from sunledger.sources import topics
+from sunledger.sources.files import FileSystem
 from sunledger.sources.schemas import RESPONSES
 from sunledger.streaming import sinks
 from sunledger.workspace import small_table
@@ -49,20 +50,32 @@ def test_a_copied_file_with_an_old_time_is_published(spark, address, stream):
     assert values(spark, address) == ["1.0 None None Alpha", "2.0 None None Alpha"]
 
 
-def test_a_stream_is_the_only_producer_of_its_folder(spark, address, stream, table):
+def test_streams_and_tables_add_up(spark, address, stream, table):
+    topics.publish(table, address)
     stream("first", 1)
-    with pytest.raises(FileExistsError):
-        stream("second", 2)
-    with pytest.raises(FileExistsError):
-        topics.publish(table, address)
-    topics.publish(table, address, "other")
+    stream("second", 2)
+    topics.publish(table, address)
     stream("first", 3)
-    assert values(spark, address) == ["1.0 None None Alpha", "3.0 None None Alpha"]
+    streamed = [f"{uv}.0 None None Alpha" for uv in (1, 2, 3)]
+    assert values(spark, address) == streamed + ["9 None None Beta"] * 2
 
 
-def test_tables_add_up_and_no_stream_may_hide_them(spark, address, stream, table):
-    topics.publish(table, address)
-    topics.publish(table, address)
-    with pytest.raises(FileExistsError):
-        stream("first", 1)
+def test_a_batch_that_stops_midway_is_published_once(spark, tmp_path, address, table, monkeypatch):
+    move, outbox = FileSystem.move_into, str(tmp_path / "outbox")
+
+    def move_one_and_stop(*arguments):
+        move(*arguments)
+        raise OSError("stopped midway")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "move_into", move_one_and_stop)
+        topics.publish_once(table.union(table), outbox, address)
+    for _ in range(2):
+        topics.publish_once(table.union(table), outbox, address)
     assert values(spark, address) == ["9 None None Beta"] * 2
+
+
+def test_a_folder_that_a_file_sink_owns_is_refused(tmp_path, address, table):
+    (tmp_path / "topics" / "uv_index" / "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        topics.publish(table, address)

@@ -118,6 +118,20 @@ def test_all_eight_reports_are_printed_and_stacked(spark, folder, capsys):
     assert {row.report for row in stacked(again).collect()} == {report.name for report in again}
 
 
+def test_three_previews_come_before_the_reports(spark, folder, capsys):
+    first_report = run(spark, folder, "previewed")[0].title
+    titles = [line for line in capsys.readouterr().out.splitlines() if line[:1].isupper()]
+    assert titles[:4] == ["Readings", "New melanoma cases", "Melanoma deaths", first_report]
+
+
+def test_daily_totals_and_enrich_keep_the_same_readings(spark):
+    stamps = ["2014-01-01\t12:00:00", "2014-01-01 12:00:00", " 2014-01-01T12", "2014-01-01\t"]
+    raw = raw_readings(spark, [(ts, 1, 2, 9 - 2 * i) for i, ts in enumerate(stamps)])
+    totals = readings.summarise(readings.daily_totals(raw))
+    enriched = readings.enrich(raw).selectExpr("count(*)", "max(uv_index)")
+    assert rows_of(totals, "n_readings", "max_uv") == rows_of(enriched) == [(3, 7.0)]
+
+
 def test_an_existing_output_folder_is_refused_and_left_alone(spark, folder):
     (folder / "taken").mkdir()
     with pytest.raises(FileExistsError):

@@ -1,25 +1,41 @@
 """Streams give the same results whatever the order and batching, and across a crash."""
 
 import os
+import re
 import shutil
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sunledger.jobs import live_advice, publishing
+from sunledger.jobs import feed_archive, live_advice, publishing
 from sunledger.operators.messages import OBSERVATION_FIELDS, timed_observations
+from sunledger.operators.readings import typed
 from sunledger.operators.reports import yearly_max_avg
 from sunledger.plans.expected_sql import expected_sql
+from sunledger.plans.inputs import Inputs
 from sunledger.plans.live import queries
 from sunledger.plans.outputs import published
-from sunledger.sources.csv_files import watch_readings
+from sunledger.plans.steps import queries as steps
+from sunledger.sources.csv_files import read_readings, watch_readings
+from sunledger.sources.schemas import READING_FIELDS, TABLES
 from sunledger.sources.tables import read_table
 from sunledger.sources.topics import subscribe
-from sunledger.streaming import advice, cities, intake, sinks, watermarked
+from sunledger.streaming import advice, cities, intake, sinks
 from sunledger.streaming.archive import MonthlySummary
+from sunledger.workspace import small_table
 from tests.feeds import forget_last_commits, in_three_deliveries, message, send
-from tests.support import assert_quantiles, assert_same_rows, duckdb_over, rows_of, sorted_rows, utc
+from tests.support import (
+    assert_quantiles,
+    assert_same_rows,
+    duckdb_over,
+    prepared,
+    rows_of,
+    sorted_rows,
+    to_pandas,
+    utc,
+)
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": 1}
 
@@ -87,16 +103,9 @@ def test_daily_dose(spark, odd, feed, work, expected):
 
 
 def test_accepted_and_rejected_messages_are_written_once(spark, odd, feed, work, expected):
-    feed(
-        lambda stream: [
-            intake.store_observations(stream, f"{work}/accepted"),
-            intake.quarantine(stream, f"{work}/rejected"),
-        ]
-    )
-    assert_same_rows(
-        sinks.read_appended(spark, f"{work}/accepted"), expected(queries.stream_observations)
-    )
-    rejected = sinks.read_appended(spark, f"{work}/rejected")
+    feed(lambda stream: [intake.store_with_quarantine(stream, work)])
+    assert_same_rows(intake.read_accepted(spark, work), expected(queries.stream_observations))
+    rejected = intake.read_quarantine(spark, work)
     assert_same_rows(
         rejected.drop("msg_key", "msg_value"), expected(queries.stream_reject_malformed)
     )
@@ -226,14 +235,129 @@ def test_each_micro_batch_gets_advice_of_its_own(spark, tmp_path, topic, work):
     ]
 
 
-def test_a_watermark_drops_what_falls_behind_it(spark, topic, work):
-    def run(*messages) -> None:
-        windows = watermarked.window_advice(timed_observations(topic(*messages)), by=["city"])
-        sinks.wait_for(sinks.upsert_to_table(windows, ["window_start", "city"], work))
+def test_a_fast_clock_costs_no_other_city_its_messages(spark, topic, work):
+    topic(message("2024-06-01T12:00:00", 1, "Ahead", arrived=utc("2024-06-01T10:00:00")))
+    stream = topic(message("2024-06-01T10:00:30", 3))
+    assert sorted_rows(advice.CityAdvice(spark, work).catch_up(stream), "city", "avg_uv") == [
+        ("Ahead", 1.0),
+        ("Alpha", 3.0),
+    ]
+
+
+def test_a_backfilled_table_resumes_with_its_own_slices(spark, topic, work):
+    backfill = advice.CityAdvice(spark, work, slice_s=86_400)
+    backfill.catch_up(topic(message("2024-06-01T10:00:00", 1)))
+    resumed = advice.CityAdvice(spark, work).catch_up(topic(message("2024-06-01T10:00:01", 3)))
+    assert rows_of(resumed, "n_messages") == [(2,)]
+
+
+def test_a_small_batch_rewrites_no_more_late_in_the_day_than_early(spark, tmp_path, topic, work):
+    def rows_written_for(*messages) -> int:
+        before = set((tmp_path / "work").rglob("*.parquet"))
+        advice.AdviceChanges(spark, work).catch_up(topic(*messages))
+        new = set((tmp_path / "work").rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in new)
+
+    def hours(*numbers: int) -> list[tuple]:
+        return [
+            message(f"2024-06-01T{hour:02d}:{minute:02d}:00", 1 + 2 * (minute % 2), city)
+            for hour, minute, city in product(numbers, range(30), "AB")
+        ]
+
+    rows_written_for(*hours(0))
+    early = rows_written_for(message("2024-06-01T00:45:00", 5, "A"))
+    rows_written_for(*hours(*range(1, 24)))
+    assert rows_written_for(message("2024-06-01T23:45:00", 5, "A")) <= early
+
+
+def test_finished_hours_are_compacted_too(spark, topic, work, monkeypatch):
+    monkeypatch.setattr(intake.DistinctObservations, "compact_every", 2)
+    distinct = intake.DistinctObservations(spark, work)
+    for time in ("10:00:00", "10:00:05", "11:00:00"):
+        distinct.catch_up(topic(message(f"2024-06-01T{time}", 1)))
+    assert (distinct.read().count(), len(distinct.read().inputFiles())) == (3, 2)
+
+
+def test_the_timed_job_takes_every_message_once_in_order(spark, folder):
+    advised = to_pandas(queries.timed_advice_job(spark, folder))
+    statement = "SELECT msg_partition, msg_offset, arrived_at, uv_index FROM observations"
+    sent = prepared(folder, statement).merge(advised, "outer", ["msg_partition", "msg_offset"])
+    assert len(sent) == len(advised) and sent.uv_index_x.equals(sent.uv_index_y)
+    assert sent.sort_values(["arrived_at", "batch_id"]).batch_id.is_monotonic_increasing
+    assert sent.batch_id.value_counts().max() <= len(sent) / 3
+    means = sent.groupby("batch_id").uv_index_x.transform("mean")
+    assert sent.avg_uv.to_numpy() == pytest.approx(means.to_numpy(), nan_ok=True)
+
+
+def test_the_step_queries_cover_every_message_in_several_batches(spark, odd, monkeypatch):
+    # Batches are cut anew by each replay, so all the queries get the same one.
+    replay = Inputs(spark, odd).replayed_topic()
+    monkeypatch.setattr(Inputs, "replayed_topic", lambda _: replay)
+    timed = to_pandas(queries.timed_advice_job(spark, odd))
+    counts = to_pandas(steps.stream_micro_batches(spark, odd))
+    by_city = prepared(odd, "SELECT city, count(*) AS n FROM observations GROUP BY city")
+    assert counts.groupby("city")["count"].sum().to_dict() == dict(by_city.to_numpy())
+    assert counts.batch_id.nunique() == timed.batch_id.nunique() > 3
+    for query in (steps.stream_batch_advice, steps.stream_console_sink):
+        means = to_pandas(query(spark, odd)).set_index("batch_id").avg_uv.to_dict()
+        assert means == pytest.approx(timed.groupby("batch_id").avg_uv.first().to_dict())
+
+
+def test_the_timed_job_prints_each_batch_and_survives_a_crash(spark, tmp_path, topic, work, capsys):
+    def run() -> None:
+        sinks.wait_for(live_advice.start_timed_advice(spark, str(tmp_path), work, interval=None))
+
+    bad = (utc("2024-06-01T10:00:00"), None, b"too short")
+    topic(bad, *(message(f"2024-06-01T10:00:{second:02d}", 5) for second in range(25)))
+    run()
+    lines = capsys.readouterr().out.splitlines()
+    assert re.fullmatch(r"Batch 0 at [\d-]{10} [\d:]{8} UTC", lines[0])
+    assert lines[3].replace(" ", "") == f"|{'|'.join(OBSERVATION_FIELDS)}|"
+    assert sum("Alpha" in line for line in lines) == 20
+    assert "|5.0   |Cover head and body, use high SPF sunscreen, limit sun from 11am-5am|" in lines
+
+    forget_last_commits(tmp_path)
+    topic(message("2024-06-01T09:00:00", 1))
+    run()
+    advised = live_advice.read_timed_advice(spark, work).groupBy("batch_id", "avg_uv").count()
+    assert sorted_rows(advised) == [(0, 5.0, 25), (1, 1.0, 1)]
+    assert rows_of(live_advice.read_rejected(spark, work), "msg_value") == [(b"too short",)]
+
 
-    run(message("2024-06-01T10:00:00", 1), message("2024-06-01T10:30:00", 1))
-    run(message("2024-06-01T10:00:00", 7), message("2024-06-01T10:30:00", 5))
-    assert sorted_rows(sinks.read_upserted(spark, work), "avg_uv") == [(1.0,), (3.0,)]
+def test_the_console_step_prints_observations_and_then_advice(spark, tmp_path, topic, capsys):
+    topic(message("2024-06-01T10:00:00", 1, "A_city_with_a_name_of_over_twenty_letters"))
+    advice.show_batch_advice(spark.read.parquet(str(tmp_path / "uv_index")))
+    printed = capsys.readouterr().out
+    assert re.search(r"(?s)Observations.*twenty_letters.*Advice.*1.0 +\|Wear sunglasses", printed)
+
+
+def test_the_archive_accounts_for_every_message_once(spark, odd, feed, work, expected):
+    def archive():
+        return feed_archive.FeedArchive(spark, work, read_table(spark, odd, "cities"), 12 * 3600)
+
+    feed(lambda stream: [archive().start(stream)])
+    readings = archive().read()
+    assert_same_rows(readings, expected(queries.archive_live_feed_job))
+    as_read = typed(read_readings(spark, work))
+    assert_same_rows(as_read.select(*READING_FIELDS), readings.select(*READING_FIELDS))
+
+    set_aside = archive().read_set_aside()
+    n_counted = readings.groupBy().sum("n_messages").first()[0]
+    originals = spark.read.parquet(f"{odd}/uv_messages.parquet")
+    assert n_counted + set_aside.count() == originals.count()
+    assert set_aside.select(originals.columns).exceptAll(originals).isEmpty()
+
+
+def test_the_archive_judges_each_message_by_its_own_arrival(spark, topic, work):
+    settings = small_table(spark, [("Alpha", 1.0, 2.0, -630)], TABLES["cities"])
+    archive, arrival = feed_archive.FeedArchive(spark, work, settings), utc("2024-06-01T10:00:00")
+    ahead = [message(f"2024-06-01T10:01:00.00{ms}", 1, arrived=arrival) for ms in (0, 1)]
+    others = message("2024-06-01T10:00:00", 1, "Other"), message("x", 1, arrived=arrival)
+    archive.catch_up(topic(*ahead, *others))
+    archive.catch_up(topic(message("2024-06-01T10:01:00.900", 4, arrived=utc("2024-07-01"))))
+    assert rows_of(read_readings(spark, work)) == [("2024-05-31 23:31:00", "1.0", "2.0", "4.0")]
+    reasons = sorted_rows(archive.read_set_aside(), "reason")
+    assert reasons == [("bad_key",), ("clock_ahead",), ("unknown_city",)]
 
 
 @pytest.mark.parametrize(

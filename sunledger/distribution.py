@@ -50,6 +50,15 @@ def look_up(
     return rows.join(copies, [*keys, split_by])
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, whose other side may have a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. This gives the
+    aggregate, which has one row per key, a shuffle of its own.
+    """
+    return aggregate.hint("rebalance")
+
+
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Give each row as many times as its column ``count`` says, without that column.
 

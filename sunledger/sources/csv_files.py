@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sunledger.sources.files import ANY_FILE_AGE
 from sunledger.sources.schemas import READINGS, STATISTICS
@@ -76,5 +76,8 @@ def read_report(
     header: bool = False,
 ) -> DataFrame:
     """Read back what :func:`write_report` wrote, each file in its order."""
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Only text can hold a line break, and a file with such fields cannot be split among tasks.
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    reader = spark.read.schema(fields).options(**DIALECT, multiLine=has_text)
     return reader.csv(path, sep=sep, header=header, mode="FAILFAST")

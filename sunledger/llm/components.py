@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.distribution import splittable
 from sunledger.workspace import materialize
 
 
@@ -21,8 +22,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("lowest"))
-    # The extra exchange lets Spark split a hub's side of the join.
-    return edges.join(lowest.hint("rebalance"), "node")
+    return edges.join(splittable(lowest), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

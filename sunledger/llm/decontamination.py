@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.distribution import broadcast_if_small
+from sunledger.distribution import broadcast_if_small, splittable
 from sunledger.llm import arrays
 from sunledger.llm.arrays import Words
 from sunledger.llm.corpus import texts_of
@@ -168,7 +168,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, containment: Fraction) -> Da
     uses = texts.mapInArrow(count, "token long, n long").union(shingles.selectExpr("token", "1"))
     frequencies = uses.groupBy("token").agg(F.sum("n").alias("frequency"))
     ordered = (
-        shingles.join(frequencies, "token")
+        shingles.join(splittable(frequencies), "token")
         .groupBy("phrase", "size", "width")
         .agg(F.array_sort(F.collect_list(F.struct("frequency", "token", "offset"))).alias("ranked"))
     )

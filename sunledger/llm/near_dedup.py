@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.distribution import broadcast_if_small
+from sunledger.distribution import broadcast_if_small, splittable
 from sunledger.llm import arrays, parcels, sketches
 from sunledger.llm.arrays import Words
 from sunledger.llm.components import smallest_reachable
@@ -145,12 +145,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """``bucket, doc_id, n_shingles, pivot`` for the members of buckets with more than one."""
     members = originals.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return _with_group(members, buckets.where("n > 1").drop("n"), "bucket")
-
-
-def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    # The extra exchange lets Spark split a hot group's side of the join.
-    return rows.join(groups.hint("rebalance"), key)
+    return members.join(splittable(buckets.where("n > 1").drop("n")), "bucket")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,7 +157,7 @@ def _pivot_tiles(members: DataFrame, rule: _Rule) -> DataFrame:
     """Tiles of one pivot against a block of the documents that share a bucket with it."""
     partners = members.where("doc_id <> pivot").select("pivot", "doc_id", "n_shingles").distinct()
     sizes = partners.groupBy("pivot").agg(rule.blocks(F.lit(True)).alias("blocks"))
-    right = _with_group(partners, sizes, "pivot").selectExpr(
+    right = partners.join(splittable(sizes), "pivot").selectExpr(
         "pivot", "pmod(xxhash64(doc_id), blocks) AS block", "doc_id", "false AS on_left"
     )
     left = sizes.selectExpr("pivot", "explode(sequence(0L, blocks - 1))", "pivot", "true")
@@ -181,10 +176,9 @@ def _remaining_tiles(
     """
     members = _labelled(members, labels)
     homes = members.where("doc_id = pivot").selectExpr("bucket", "component_id AS home")
-    members = _with_group(members.where("doc_id <> pivot"), homes, "bucket")
-    members = materialize(_in_open_buckets(members))
+    members = _in_open_buckets(members.where("doc_id <> pivot").join(homes, "bucket"))
     loners = _loners(texts.join(members, "doc_id", "left_semi"), members, rule)
-    members = materialize(_in_open_buckets(members.join(loners, "doc_id", "left_anti")))
+    members = _in_open_buckets(members.join(loners, "doc_id", "left_anti"))
 
     settled = F.col("component_id") == F.col("home")
     sizes = members.groupBy("bucket").agg(
@@ -192,7 +186,7 @@ def _remaining_tiles(
     )
     lot = F.xxhash64("doc_id")
     block = F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
-    placed = _with_group(members, sizes, "bucket").withColumn("block", block)
+    placed = members.join(splittable(sizes), "bucket").withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.expr("open - 1 + if(block < open, closed, 0)")))
     return placed.withColumn("other", other).selectExpr(
         "array(bucket, least(block, other), greatest(block, other)) AS tile",
@@ -204,13 +198,14 @@ def _remaining_tiles(
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, once for each set of members."""
+    members = materialize(members)
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id")) for half in (0, 1)]
     buckets = members.groupBy("bucket").agg(
         F.array(*halves).alias("membership"),
         (F.min("component_id") < F.max("component_id")).alias("mixed"),
     )
     chosen = buckets.where("mixed").groupBy("membership").agg(F.min("bucket").alias("bucket"))
-    return members.join(chosen.select("bucket"), "bucket", "left_semi")
+    return materialize(members.join(chosen.select("bucket"), "bucket", "left_semi"))
 
 
 def _loners(texts: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:

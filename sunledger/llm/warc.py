@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.distribution import broadcast_if_small
+from sunledger.distribution import broadcast_if_small, splittable
 from sunledger.llm import record_chains
 from sunledger.llm.corpus import one_row_per_id
 from sunledger.llm.parcels import Batches
@@ -45,8 +45,9 @@ def write_pages(
     originals = digests.groupBy("digest").agg(
         F.max("page_id").alias("original"), F.count("*").alias("n")
     )
-    revisits = digests.join(originals.where("n > 1"), "digest").where("page_id <> original")
-    rows = pages.join(broadcast_if_small(revisits.select("page_id", "original")), "page_id", "left")
+    copies = digests.join(splittable(originals.where("n > 1")), "digest")
+    revisits = copies.where("page_id <> original").select("page_id", "original")
+    rows = pages.join(broadcast_if_small(revisits), "page_id", "left")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = rows.withColumn("sha1", F.sha1("html")).select(_record(stamp))
     records.write.option("lineSep", _BLANK_LINE).text(path)
@@ -89,8 +90,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the named columns of the record that it refers to, or null without one."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     targets = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *columns)
-    # The extra exchange lets Spark split the revisits of one much copied page.
-    targets = targets.dropDuplicates(["refers_to"]).hint("rebalance")
+    targets = splittable(targets.dropDuplicates(["refers_to"]))
     resolved = records.where(is_revisit).drop(*columns).join(targets, "refers_to", "left")
     return records.where(~is_revisit).unionByName(resolved)
 

@@ -200,8 +200,9 @@ def remove_spans(
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Whether each symbol stays, how many go from each row, and each row's maximal spans."""
     owners, starts, stops = spans_of(rows)
-    stays = np.ones(first[-1], bool)
-    stays[arrays.ranges(first[owners] + starts, stops - starts)] = False
+    edges = np.column_stack((first[owners] + starts, first[owners] + stops)).ravel()
+    runs = np.diff(edges, prepend=0, append=first[-1])
+    stays = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
     bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
     spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
     n_removed = np.diff(arrays.offsets_of(stops - starts)[bounds])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from sunledger.llm.arrays import bounds_of_runs
+from sunledger.llm.arrays import bounds_of_runs, opens_run
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,14 +29,16 @@ def pack(
     """One parcel for each bucket, of structured ``records`` and, if given, each one's payload."""
     compress = zstandard.ZstdCompressor(level=1).compress
     order = np.argsort(buckets, kind="stable")
-    parcels = []
-    for start, stop in bounds_of_runs(buckets[order]):
-        members = order[start:stop]
-        # The same byte of all records lies together, which compresses far better.
-        planes = records[members].view(np.uint8).reshape(len(members), -1).T
-        payload = b"".join(map(payloads.__getitem__, members.tolist())) if payloads else b""
-        parcels.append((int(buckets[members[0]]), compress(planes.tobytes()), compress(payload)))
-    return pa.RecordBatch.from_pylist([dict(zip(_PARCELS.names, p)) for p in parcels], _PARCELS)
+    buckets, bounds = buckets[order], list(bounds_of_runs(buckets[order]))
+    payloads = [payloads[member] for member in order.tolist()] if payloads else ()
+    # The same byte of all of a parcel's records lies together, which compresses far better.
+    planes = records[order].view(np.uint8).reshape(len(order), records.itemsize).T
+    columns = [
+        buckets[opens_run(buckets)].astype(np.int64),
+        [compress(planes[:, start:stop].tobytes()) for start, stop in bounds],
+        [compress(b"".join(payloads[start:stop])) for start, stop in bounds],
+    ]
+    return pa.record_batch(columns, schema=_PARCELS)
 
 
 def exchange(

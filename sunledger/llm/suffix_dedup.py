@@ -24,6 +24,8 @@ _SIGHTING = np.dtype(
     [("key", "u4"), ("doc_id", "i8"), ("start", "i4"), ("n_windows", "u1"), ("repeated", "?")]
 )
 _SIGHTINGS_PER_BUFFER = 2**19
+# Long texts are worked on in segments in which so many strings start.
+_SEGMENT = 2**19
 _RESULT = (
     "doc_id long, text binary, n_bytes long, n_removed long,"
     " spans array<struct<start: long, stop: long>>"
@@ -50,7 +52,7 @@ def remove_later_repeats(
     if length < MIN_DEPTH:
         raise ValueError(f"length must be at least {MIN_DEPTH}")
     texts = texts_of(documents, id_col, text_col)
-    whole = texts.withColumn("offset", F.lit(0))
+    whole = _in_segments(texts, length)
     cutter = Cutter(_read_bytes, length, anchor=length // 3)
     n_pieces = size_of(texts)[1] * 2 / (length - cutter.anchor + 2)
 
@@ -60,10 +62,19 @@ def remove_later_repeats(
     shards = bucket_count(texts, n_pieces * length * 4 / 3, shard_bytes)
     search = partial(_later_occurrences, length=length, block_suffixes=block_suffixes)
     cutter = cutter.avoiding_crowds(whole, crowded_pieces)
-    spans = cutter.repeats(suspects, shards, search, prepare=_cut_out)
+    spans = cutter.repeats(suspects, shards, search, prepare=partial(_cut_out, length=length))
     return minimisers.with_spans(texts, spans).mapInArrow(_drop_bytes, _RESULT)
 
 
+def _in_segments(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_id, offset, text`` of overlapping segments. Each string lies in exactly one."""
+    offsets = f"sequence(0, greatest(octet_length(text) - {length}, 0), {_SEGMENT})"
+    segments = texts.withColumn("text", F.col("text").cast("binary"))
+    segments = segments.withColumn("offset", F.explode(F.expr(offsets)))
+    segment = f"substring(text, offset + 1, {_SEGMENT + length - 1})"
+    return segments.withColumn("text", F.expr(segment))
+
+
 def _read_bytes(texts: pa.Array) -> Symbols:
     data, offsets = arrays.flat(texts)
 
@@ -112,16 +123,19 @@ def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int) -> DataFra
     return parcels.exchange(texts, send, _SIGHTING, receive, minimisers.SPANS)
 
 
-def _cut_out(batches: Batches) -> Batches:
-    """A row for each span, with its bytes as ``text``."""
+def _cut_out(batches: Batches, length: int) -> Batches:
+    """The bytes under each row's spans, in the form of ``_in_segments``."""
     for rows in arrays.slices(batches):
         data, offsets = arrays.flat(rows["text"])
         owners, starts, stops = minimisers.spans_of(rows)
-        chosen = data[arrays.ranges(offsets[owners] + starts, stops - starts)]
-        text = arrays.binary_array(chosen, arrays.offsets_of(stops - starts))
-        yield pa.record_batch(
-            {"doc_id": rows["doc_id"].take(owners), "offset": starts, "text": text}
-        )
+        counts = (stops - starts - length) // _SEGMENT + 1
+        owners, starts, stops = (np.repeat(column, counts) for column in (owners, starts, stops))
+        starts += _SEGMENT * arrays.ranges(0, counts)
+        stops = np.minimum(stops, starts + _SEGMENT + length - 1)
+        bounds = zip(offsets[owners] + starts, offsets[owners] + stops)
+        texts = pa.array([data[start:stop].tobytes() for start, stop in bounds], pa.binary())
+        ids = rows["doc_id"].take(owners)
+        yield pa.record_batch({"doc_id": ids, "offset": starts, "text": texts})
 
 
 def _later_occurrences(

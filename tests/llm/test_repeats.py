@@ -104,6 +104,14 @@ def test_later_repeats_match_brute_force(spark, length, limits):
     assert by_id(cleaned, "text", "n_bytes", "n_removed", "spans") == expected
 
 
+def test_segments_of_long_texts_lose_no_string(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_SEGMENT", 37)
+    texts = dict(enumerate(text for text in repetitive_texts() if len(text) < 10_000))
+    cleaned = suffix_dedup.remove_later_repeats(corpus(spark, texts.items()))
+    expected = without_later_bytes(texts, 100)
+    assert by_id(cleaned, "text", "n_bytes", "n_removed", "spans") == expected
+
+
 def test_the_word_query_matches_brute_force(spark):
     expected = without_repeated_words(stored("documents", "doc_id", "text"), 35)
     found = queries.repeated_windows_removed(spark, data_dir("sf0.01"))

@@ -43,6 +43,15 @@ def size_of(texts: DataFrame) -> tuple[int, int]:
     return tuple(texts.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first())
 
 
+def draw(rows: DataFrame, size: int) -> DataFrame:
+    """A random sample of at most ``size`` rows, in an order that only their ``doc_id`` decides.
+
+    A filter thins the rows out first, so that not every task has ``size`` candidates to send.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
     kept = one_row_per_id(documents).join(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import license_texts
-from sunledger.llm.corpus import texts_of
+from sunledger.llm.corpus import draw, texts_of
 from sunledger.llm.license_texts import UNKNOWN
 from sunledger.workspace import small_table
 
@@ -53,8 +53,8 @@ def train(
     vocabulary = sorted({gram for _, grams in examples + templates for gram in grams})
     if background is not None:
         short = texts_of(background).where(F.octet_length("text") <= _MAX_BACKGROUND_BYTES)
-        drawn = short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_background)
-        found = _known_grams(_paragraphs(drawn), vocabulary).groupBy(_PARAGRAPH)
+        paragraphs = _paragraphs(draw(short, max_background))
+        found = _known_grams(paragraphs, vocabulary).groupBy(_PARAGRAPH)
         found = found.agg(F.array_sort(F.collect_set("gram")).alias("grams")).select("grams")
         examples += [
             (UNKNOWN, grams)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import arrays
 from sunledger.llm.arrays import Words
-from sunledger.llm.corpus import texts_of
+from sunledger.llm.corpus import draw, texts_of
 from sunledger.llm.parcels import Batches
 from sunledger.workspace import cached, small_table
 
@@ -133,7 +133,9 @@ class _Sentences:
     def of(cls, documents: pa.Array) -> "_Sentences":
         data, offsets = arrays.flat(documents)
         spaces = np.flatnonzero(_IS_SPACE.take(data))
-        breaks = spaces[(data[spaces] == ord("\n")) | _IS_STOP[data[np.maximum(spaces - 1, 0)]]]
+        after_stop = np.concatenate(([False], _IS_STOP.take(data)))
+        after_stop[offsets] = False
+        breaks = spaces[(data[spaces] == ord("\n")) | after_stop[spaces]]
         bounds = np.union1d(breaks + 1, offsets)
         texts = arrays.binary_array(data, bounds).view(pa.string())
         words = Words.of(pc.utf8_lower(texts), _ALPHABET)
@@ -175,14 +177,14 @@ def _sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes:
     """``text, toxic`` of the training sample, in a fixed order."""
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    sizes = texts.selectExpr("doc_id", "xxhash64(text) AS lot", "octet_length(text) AS size")
-    distinct = sizes.join(verdicts, "doc_id").groupBy("toxic", "lot", "size")
+    sizes = texts.selectExpr("doc_id", "xxhash64(text) AS content", "octet_length(text) AS size")
+    distinct = sizes.join(verdicts, "doc_id").groupBy("toxic", "content", "size")
     with cached(distinct.agg(F.min("doc_id").alias("doc_id"))) as labelled:
         chosen = []
         for toxic in (False, True):
             fitting = labelled.where((F.col("toxic") == toxic) & (F.col("size") <= max_bytes))
             room = max_bytes
-            for row in fitting.orderBy("lot", "doc_id").limit(max_documents).collect():
+            for row in draw(fitting, max_documents).collect():
                 if (room := room - row["size"]) >= 0:
                     chosen.append((row["doc_id"], toxic))
     ids = small_table(texts.sparkSession, chosen, "doc_id long, toxic boolean")

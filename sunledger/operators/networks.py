@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.distribution import splittable
 from sunledger.operators.proximity import SITES_PER_BOX, clique, in_space, neighbours_by_label
 from sunledger.operators.readings import STATION
 from sunledger.workspace import materialize
@@ -11,7 +12,8 @@ LINK_KM = 10.0
 
 
 def _with_smallest_other(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("other").alias("smallest")), "node")
+    smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
+    return edges.join(splittable(smallest), "node")
 
 
 def _flatten(edges: DataFrame) -> DataFrame:
@@ -75,6 +77,6 @@ def station_networks(
     networks = members.groupBy("component").agg(
         F.min("station_id").alias("network_id"), F.count("*").alias("n_members")
     )
-    return members.join(networks, "component").select(
+    return members.join(splittable(networks), "component").select(
         "station_id", "network_id", "n_members", "n_links"
     )

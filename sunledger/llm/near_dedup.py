@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from sunledger.distribution import broadcast_if_small, splittable
 from sunledger.llm import arrays, parcels, sketches
 from sunledger.llm.arrays import Words
-from sunledger.llm.components import smallest_reachable
 from sunledger.llm.corpus import texts_of
 from sunledger.llm.parcels import Batches, records_of
+from sunledger.operators.networks import connected_components
 from sunledger.workspace import materialize
 
 _ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower=True)
@@ -70,9 +70,9 @@ def near_duplicates(
     texts = materialize(
         texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
     )
-    labels = smallest_reachable(_verify(_pivot_tiles(members, rule), texts, rule))
+    labels = _components(_verify(_pivot_tiles(members, rule), texts, rule))
     links = _verify(_remaining_tiles(members, labels, texts, rule), texts, rule)
-    labels = smallest_reachable(labels.union(links))
+    labels = _components(labels.union(links))
 
     components = _labelled(originals, labels).select("digest", "component_id")
     return sketched.join(components, "digest", "left").selectExpr(
@@ -148,6 +148,11 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return members.join(splittable(buckets.where("n > 1").drop("n")), "bucket")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``doc_id, component_id`` of the linked documents that are not their component's smallest."""
+    return connected_components(links).toDF("doc_id", "component_id")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = rows.join(labels, "doc_id", "left")
     return labelled.withColumn("component_id", F.nvl("component_id", "doc_id"))

@@ -8,20 +8,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.models.regression import Z_95
-from sunledger.operators.health import implied_populations, published_counts
+from sunledger.operators.health import PER_PERSONS, implied_populations, published_counts, residents
+from sunledger.operators.outcomes import of_group, of_sex, of_type
 from sunledger.workspace import materialize
 
 # How far an area's yearly growth typically lies from the common one.
 GROWTH_SPREAD = 0.01
 
 
-def _observed_and_expected(district_stats: DataFrame) -> DataFrame:
+def crude_rates(district_stats: DataFrame, population: DataFrame) -> DataFrame:
+    """Melanoma cases and deaths per 100,000 residents, by district, year and sex.
+
+    The 95% interval is Byar's approximation for a Poisson count. A figure that is suppressed, or
+    whose population is unknown, keeps its row and has no rate.
+    """
+    key = ["district", "year", "sex"]
+    counts = (
+        of_type(of_group(district_stats))
+        .dropna(subset=key)
+        .groupBy(*key, "data_type")
+        .agg(F.expr("max(case_count) FILTER (WHERE case_count >= 0) AS case_count"))
+    )
+
+    def bound(count: str, z: float) -> str:
+        return f"{count} * pow(greatest(1 - 1 / (9 * {count}) + {z}D / (3 * sqrt({count})), 0), 3)"
+
+    per_resident = f"{PER_PERSONS} / population"
+    return counts.join(residents(population), key, "left").selectExpr(
+        *key,
+        "data_type",
+        "case_count",
+        "population",
+        f"case_count * {per_resident} AS rate",
+        f"if(case_count = 0, 0, {bound('case_count', -Z_95)}) * {per_resident} AS rate_low",
+        f"{bound('(case_count + 1)', Z_95)} * {per_resident} AS rate_high",
+    )
+
+
+def _observed_and_expected(district_stats: DataFrame, population: DataFrame | None) -> DataFrame:
     """Each district's published counts, and what the rate of all districts would give it."""
-    yearly = materialize(
-        published_counts(district_stats, "district")
-        .where("published IS NOT NULL")
-        .join(implied_populations(district_stats), "district")
+    yearly = published_counts(district_stats, "district").join(
+        implied_populations(district_stats), "district", "left"
     )
+    if population is not None:
+        known = of_sex(residents(population)).selectExpr("district", "year", "population AS known")
+        yearly = yearly.join(known, ["district", "year"], "left")
+        yearly = yearly.withColumn("population", F.coalesce("known", "population"))
+    yearly = materialize(yearly.dropna(subset=["published", "population"]))
     common = yearly.groupBy("data_type", "year").agg(
         F.expr("sum(published) / sum(population) AS per_person")
     )
@@ -37,14 +70,15 @@ def _observed_and_expected(district_stats: DataFrame) -> DataFrame:
     )
 
 
-def hotspots(district_stats: DataFrame) -> DataFrame:
+def hotspots(district_stats: DataFrame, population: DataFrame | None = None) -> DataFrame:
     """Each district's melanoma ``ratio`` of observed to expected counts, with a 95% interval.
 
     The ratio is an empirical Bayes estimate (Marshall, "Mapping disease and mortality rates using
     empirical Bayes estimators", 1991). A ``hotspot`` is a district whose interval lies above 1.
-    Years whose count is suppressed are left out on both sides.
+    Years whose count is suppressed are left out on both sides. Where ``population`` lacks a
+    district's year, its residents are implied by its counts and rates.
     """
-    districts = materialize(_observed_and_expected(district_stats))
+    districts = materialize(_observed_and_expected(district_stats, population))
     # The variance of the true ratios is the scatter that chance does not explain.
     beyond_chance = "(sum(pow(observed - expected, 2) / expected) - count(*)) / sum(expected)"
     spread = districts.groupBy("data_type").agg(F.expr(f"greatest({beyond_chance}, 0) AS spread"))

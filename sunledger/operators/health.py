@@ -89,6 +89,28 @@ def implied_populations(district_stats: DataFrame) -> DataFrame:
     )
 
 
+def residents(population: DataFrame) -> DataFrame:
+    """The known, positive ``population`` of each district, ``year`` and sex.
+
+    Where that of all persons is unknown, it is the sum of males and females.
+    """
+
+    def of(sex: str) -> str:
+        return f"max(population) FILTER (WHERE sex = '{sex}')"
+
+    return (
+        population.where("population > 0")
+        .groupBy("district", F.col("stat_year").alias("year"))
+        .agg(
+            F.expr(f"{of(MALES)} AS {MALES}"),
+            F.expr(f"{of(FEMALES)} AS {FEMALES}"),
+            F.expr(f"nvl({of(PERSONS)}, {of(MALES)} + {of(FEMALES)}) AS {PERSONS}"),
+        )
+        .unpivot(["district", "year"], [MALES, FEMALES, PERSONS], "sex", "population")
+        .where("population IS NOT NULL")
+    )
+
+
 def exposure_beside_melanoma(exposure: DataFrame, district_stats: DataFrame) -> DataFrame:
     """Add the melanoma counts to every district and year of an exposure table."""
     return exposure.join(melanoma_counts(district_stats), ["district", "year"], "left")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.models import small_areas
 from sunledger.operators import health, outcomes, readings, register, reports
 from sunledger.plans.inputs import Inputs
 
@@ -61,3 +62,9 @@ def uv_cancer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     exposure = register.district_exposure(tables.peaks(), tables.stations())
     return health.exposure_rate_correlation(exposure, tables.district_stats())
+
+
+def district_melanoma_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's melanoma cases and deaths per 100,000 residents, with a 95% interval."""
+    tables = Inputs(spark, data_dir)
+    return small_areas.crude_rates(tables.district_stats(), tables.table("district_population"))

@@ -68,7 +68,8 @@ def uv_attributable_melanoma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def melanoma_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's melanoma against the common level, marking those surely above it."""
-    return small_areas.hotspots(Inputs(spark, data_dir).district_stats())
+    tables = Inputs(spark, data_dir)
+    return small_areas.hotspots(tables.district_stats(), tables.table("district_population"))
 
 
 def melanoma_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ TABLES = {
     "cancer_stats": STATISTICS,
     "cancer_lines": "line_no bigint, raw_line string",
     "district_stats": STATISTICS.replace("territory", "district"),
+    "district_population": "district string, stat_year int, sex string, population bigint",
     "uv_messages": MESSAGES,
     "api_responses": RESPONSES,
     "cities": "city string, lat double, lon double, utc_offset_min int",

@@ -158,6 +158,16 @@ def responses(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def populations(rng: random.Random) -> list[tuple]:
+    return [
+        (district, year, sex, rng.choice((None, 0, *rng.sample(range(2000, 90_000), 6))))
+        for district in filter(None, DISTRICTS[1:])
+        for year in range(2008, 2018)
+        for sex in ("Males", "Females", "Persons")
+        if rng.random() < 0.9
+    ]
+
+
 def write_odd_tables(folder: Path) -> str:
     rng = random.Random(20)
     archive = readings(rng)
@@ -173,6 +183,7 @@ def write_odd_tables(folder: Path) -> str:
         "uv_messages": messages(rng),
         "api_responses": responses(rng),
         "cities": CITIES,
+        "district_population": populations(rng),
     }
     # Each table is a folder of two files here, as it would be after a Spark job wrote it.
     for name, rows in tables.items():

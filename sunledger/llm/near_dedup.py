@@ -3,8 +3,8 @@
 No bucket is capped, and none is expanded into pairs:
 
 1. Documents with the same words fold into one representative.
-2. Every member of a bucket is checked against the bucket's smallest id. That settles a crowd of
-   near copies in linear work.
+2. Every member of a bucket is checked against the bucket's pivot, its most central member. That
+   settles a crowd of near copies in linear work.
 3. In buckets that still hold several components, documents with too many shingles of their own to
    reach the threshold leave. The rest are compared in tiles of bounded size, which give only the
    links that join components.
@@ -142,10 +142,18 @@ def _sketch(texts: DataFrame, rule: _Rule, size: int, band_rows: int) -> DataFra
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """``bucket, doc_id, n_shingles, pivot`` for the members of buckets with more than one."""
+    """``bucket, doc_id, n_shingles, pivot`` for the members of buckets with more than one.
+
+    The pivot is the member that meets most others over all its bands. In a crowd of near copies
+    that is the least edited one, which links with most and is the same for most buckets.
+    """
     members = originals.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return members.join(splittable(buckets.where("n > 1").drop("n")), "bucket")
+    sizes = members.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+    members = materialize(members.join(splittable(sizes.where("others > 0")), "bucket"))
+    meetings = members.groupBy("doc_id").agg(F.sum("others").alias("meetings"))
+    pivots = members.join(meetings, "doc_id").groupBy("bucket")
+    pivots = pivots.agg(F.expr("min_by(doc_id, struct(-meetings, doc_id)) AS pivot"))
+    return members.drop("others").join(splittable(pivots), "bucket")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -176,15 +184,17 @@ def _remaining_tiles(
 ) -> DataFrame:
     """Tiles that cover all pairs within buckets that the pivots left in different components.
 
-    The members in the pivot's component need no comparing among themselves. They fill the last
-    blocks of their bucket, and these are only ever the right side of a tile.
+    The members in a bucket's largest component, its home, need no comparing among themselves. They
+    fill the last blocks of their bucket, and these are only ever the right side of a tile.
     """
-    members = _labelled(members, labels)
-    homes = members.where("doc_id = pivot").selectExpr("bucket", "component_id AS home")
-    members = _in_open_buckets(members.where("doc_id <> pivot").join(homes, "bucket"))
+    members = _in_open_buckets(_labelled(members.where("doc_id <> pivot"), labels))
     loners = _loners(texts.join(members, "doc_id", "left_semi"), members, rule)
     members = _in_open_buckets(members.join(loners, "doc_id", "left_anti"))
 
+    homes = members.groupBy("bucket", "component_id").count().groupBy("bucket")
+    homes = homes.agg(F.expr("max_by(component_id, struct(count, component_id)) AS home"))
+    members = materialize(members.join(splittable(homes), "bucket"))
+
     settled = F.col("component_id") == F.col("home")
     sizes = members.groupBy("bucket").agg(
         rule.blocks(~settled).alias("open"), rule.blocks(settled).alias("closed")

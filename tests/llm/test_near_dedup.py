@@ -77,6 +77,26 @@ def test_components_match_brute_force(spark, width, threshold, block_size):
     assert by_id(found, *COLUMNS) == brute_force(meant, width, threshold)
 
 
+def test_a_crowd_behind_outliers_takes_linear_work(spark, monkeypatch):
+    chance, seats, verify = random.Random(0), [], near_dedup._verify
+    base = prose(chance, 200)
+    # The smallest ids share buckets with the crowd and most shingles with each other, but no link.
+    outliers = [edited(chance, base, 8) for _ in range(6)]
+    texts = [*outliers, *(f"{text} x" for text in outliers)]
+    texts += [edited(chance, base, chance.randrange(1, 4)) for _ in range(400)]
+
+    def counted(tiles, *others):
+        seats.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", counted)
+    found = near_dedup.near_duplicates(corpus(spark, enumerate(texts)), 3, 0.85, block_size=16)
+    assert by_id(found, *COLUMNS) == brute_force(dict(enumerate(texts)), 3, "0.85")
+    # A document has 32 bands. All pairs of blocks would seat it about 20 times for each of them.
+    assert seats[0] < 32 / 4 * len(texts)
+    assert seats[1] < 32 * 2 * len(texts)
+
+
 def test_the_query_matches_brute_force(spark):
     expected = brute_force(stored("documents", "doc_id", "text"), 3, "0.85")
     assert by_id(queries.near_duplicates(spark, data_dir("sf0.01")), *COLUMNS) == expected

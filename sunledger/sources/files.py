@@ -71,6 +71,7 @@ def write_once(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet that appears whole or not at all, unless an earlier attempt already did."""
     files = FileSystem(rows.sparkSession, path)
     if not files.exists(path):
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        folder, slash, _ = path.rpartition("/")
+        draft = f"{folder}{slash}_draft-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(draft)
         files.rename(draft, path)

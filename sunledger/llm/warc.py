@@ -67,12 +67,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("split")
     splits = outline.groupBy("file", "split").agg(F.sum("size").alias("size"))
     base = F.sum("size").over(earlier) - F.col("size")
-    splits = broadcast_if_small(splits.select("file", "split", base.alias("base")))
+    split_id = F.xxhash64("file", "split").alias("split_id")
+    bases = broadcast_if_small(splits.select(split_id, base.alias("base")))
     max_splits = splits.groupBy("file").count().selectExpr("nvl(max(count), 1)").first()[0]
 
     def placed(fragments: DataFrame) -> DataFrame:
         offset = F.nvl(F.col("base") + F.col("place"), F.raise_error(f"{path} has changed."))
-        return fragments.join(splits, ["file", "split"], "left").withColumn("offset", offset)
+        based = fragments.select("*", split_id).join(bases, "split_id", "left")
+        return based.withColumn("offset", offset)
 
     outline = placed(outline)
     candidates = outline.where("declared IS NOT NULL")

@@ -165,7 +165,7 @@ class Cutter:
             )
             return pa.table(dict(zip(("doc_id", "start", "stop"), spans)))
 
-        return parcels.exchange(texts, send, PIECE, receive, SPANS)
+        return parcels.exchange(texts.sortWithinPartitions("doc_id"), send, PIECE, receive, SPANS)
 
 
 def merge_spans(

@@ -48,7 +48,11 @@ def exchange(
     receive: Callable[[np.ndarray, bytes], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``receive`` with the records and joined payloads of each bucket that ``send`` packs."""
+    """Call ``receive`` with the records and joined payloads of each bucket that ``send`` packs.
+
+    After the loss of an executor, some buckets may get a task's first attempt and others its
+    second. If a record's bucket depends on the rows before it, sort the partitions of ``frame``.
+    """
 
     def unpack(parcels: pa.Table) -> pa.Table:
         decompress = zstandard.ZstdDecompressor().decompress

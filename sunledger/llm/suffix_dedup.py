@@ -120,7 +120,8 @@ def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int) -> DataFra
         stops = starts + shared["n_windows"] + cutter.window - 1
         return pa.table({"doc_id": shared["doc_id"], "start": starts, "stop": stops})
 
-    return parcels.exchange(texts, send, _SIGHTING, receive, minimisers.SPANS)
+    ordered = texts.sortWithinPartitions("doc_id", "offset")
+    return parcels.exchange(ordered, send, _SIGHTING, receive, minimisers.SPANS)
 
 
 def _cut_out(batches: Batches, length: int) -> Batches:

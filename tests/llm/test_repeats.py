@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sunledger.llm import arrays, queries, substring_dedup, suffix_dedup
+from sunledger.llm import arrays, minimisers, parcels, queries, substring_dedup, suffix_dedup
 from sunledger.llm.corpus import texts_of
 from sunledger.llm.difference_cover import COVER, PERIOD, SuffixSorter
 from sunledger.llm.minimisers import PIECE, Cutter
 from sunledger.llm.parcels import records_of
+from sunledger.workspace import small_table
 from tests.llm.support import by_id, corpus, prose, stored, with_odd_rows
 from tests.support import data_dir
 
@@ -139,6 +140,28 @@ def test_corpora_without_a_window_lose_nothing(spark, remove):
     assert by_id(cleaned, "n_removed") == dict.fromkeys(range(4), (0,))
 
 
+@pytest.mark.parametrize(
+    "remove", [substring_dedup.remove_repeated_windows, suffix_dedup.remove_later_repeats]
+)
+def test_a_retried_task_sends_the_same_parcels_whatever_its_row_order(spark, remove, monkeypatch):
+    exchange, sent = parcels.exchange, []
+
+    def recorded(frame, send, *others):
+        packed = frame.mapInArrow(send, "bucket long, records binary, payload binary")
+        sent[-1].append(sorted(map(tuple, packed.collect())))
+        return exchange(frame, send, *others)
+
+    monkeypatch.setattr(parcels, "exchange", recorded)
+    monkeypatch.setattr(minimisers, "_BUFFER_BYTES", 1)
+    monkeypatch.setattr(suffix_dedup, "_SIGHTINGS_PER_BUFFER", 1)
+    long = prose(random.Random(0), 60_000)
+    rows = [(doc_id, f"{long} {doc_id}") for doc_id in range(4)]
+    for order in (rows, rows[::-1]):
+        sent.append([])
+        remove(small_table(spark, order, "doc_id long, text string").coalesce(1))
+    assert sent[0] == sent[1]
+
+
 def test_windows_with_equal_hashes_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(arrays, "hash_windows", lambda hashes, width: np.zeros_like(hashes))
     pieces = records_of(PIECE, n_windows=np.array([2, 2]), n_bytes=5)

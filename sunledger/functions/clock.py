@@ -23,11 +23,6 @@ def local_day(column: str, offset_min: str) -> Column:
     return F.expr(_utc_day(column, offset_min))
 
 
-def second_of_day(column: str) -> Column:
-    """Whole seconds since UTC midnight."""
-    return F.expr(f"int(pmod(unix_seconds({column}), {DAY_S}))")
-
-
 def hour_of_day(column: str) -> Column:
     """The UTC hour, 0 to 23."""
     return F.expr(f"int(pmod(unix_seconds({column}), {DAY_S}) DIV {HOUR_S})")

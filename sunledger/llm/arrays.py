@@ -19,6 +19,9 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into whole rows with about ``limit`` bytes of ``text``, to bound memory."""
+    # A worker serves task after task, and would keep the peak of each kind of them.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
         for start, stop in bounds_of_runs(ends // limit):

@@ -5,6 +5,9 @@
 - Rows that share an id are one document. Its text is the greatest of theirs.
 - Only the named columns are read, so other columns may have any name.
 - A table without rows gives a result without rows.
+
+Ten thousand texts, Spark's usual batch for Python, take tens of megabytes several times over. So
+reading documents also sets a small limit in bytes for the session, unless it has one of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +15,16 @@ from pyspark.sql import functions as F
 
 from sunledger.distribution import broadcast_if_small
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def one_row_per_id(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that are documents, with all their columns.
 
     The ids are looked at first, so that texts are shuffled only if some id does repeat.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     rows = rows.where(F.col(id_col).isNotNull())
     copies = rows.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("copies"))
     if copies.where("copies > 1").isEmpty():

@@ -32,7 +32,7 @@ from sunledger.workspace import materialize
 _ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower=True)
 _SKETCHED = "doc_id long, n_shingles long, digest binary, bands array<long>"
 _USE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("shared", "?")])
-_USES_BUFFER_BYTES = 4 * 2**20
+_USES_BUFFER_BYTES = 6 * 2**20
 _USES_BUCKET_BYTES = 16 * 2**20
 _SHINGLES_PER_SEAT = 1024
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from sunledger.llm import arrays
 
-BUFFER_BYTES = 4 * 2**20
+BUFFER_BYTES = 6 * 2**20
 
 _MAX_KNOWN_WORDS = 2_000_000
 _WORDS_PER_CALL = 1024

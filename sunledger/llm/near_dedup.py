@@ -5,20 +5,20 @@ No bucket is capped, and none is expanded into pairs:
 1. Documents with the same words fold into one representative.
 2. Every member of a bucket is checked against the bucket's pivot, its most central member. That
    settles a crowd of near copies in linear work.
-3. In buckets that still hold several components, documents with too many shingles of their own to
+3. In buckets that the pivots leave in several groups, documents with too many shingles of their own to
    reach the threshold leave. The rest are compared in tiles of bounded size, which give only the
-   links that join components.
+   links that join groups.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.distribution import broadcast_if_small, splittable
@@ -31,10 +31,13 @@ from sunledger.workspace import materialize
 
 _ALPHABET = arrays.alphabet(arrays.WHITE_SPACE, lower=True)
 _SKETCHED = "doc_id long, n_shingles long, digest binary, bands array<long>"
-_USE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("shared", "?")])
+_USE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("n_shingles", "i4"), ("shared", "?")])
 _USES_BUFFER_BYTES = 6 * 2**20
 _USES_BUCKET_BYTES = 16 * 2**20
+# A document takes one seat in a block for so many shingles, and at least one.
 _SHINGLES_PER_SEAT = 1024
+# A pivot meets a near copy in about so many bands.
+_MEETINGS_PER_COPY = 8
 
 
 def near_duplicates(
@@ -66,15 +69,19 @@ def near_duplicates(
     first = F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first")
     originals = sketched.where("n_shingles > 0").groupBy("digest").agg(first)
     originals = originals.select("digest", "first.*")
-    members = materialize(_shared_buckets(originals))
-    texts = materialize(
-        texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    )
-    labels = _components(_verify(_pivot_tiles(members, rule), texts, rule))
-    links = _verify(_remaining_tiles(members, labels, texts, rule), texts, rule)
-    labels = _components(labels.union(links))
-
-    components = _labelled(originals, labels).select("digest", "component_id")
+    sharing = materialize(_in_shared_buckets(originals))
+    texts = materialize(texts.join(broadcast_if_small(sharing.select("doc_id")), "doc_id", "semi"))
+    members = materialize(_beside_pivots(sharing))
+    pivot_links = materialize(_verify(_pivot_tiles(members, rule), texts, rule))
+
+    # A group is part of a component: the documents whose most central linked pivot is the same.
+    groups = pivot_links.groupBy(F.col("b").alias("doc_id"))
+    members = _labelled(members, groups.agg(F.min_by("a", "tile").alias("group")), "group")
+    other_links = _verify(_remaining_tiles(members, texts, rule), texts, rule)
+    labels = connected_components(pivot_links.union(other_links).select("a", "b"))
+
+    labelled = _labelled(originals, labels.toDF("doc_id", "component_id"), "component_id")
+    components = labelled.select("digest", "component_id")
     return sketched.join(components, "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -95,11 +102,6 @@ class _Rule:
         """Whether ``part / whole`` reaches the threshold, for integers or columns."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
-    def blocks(self, rows: Column) -> Column:
-        """How many blocks the chosen rows of a group need."""
-        seats = F.sum(F.when(rows, F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1))))
-        return F.nvl(F.ceil(seats / self.block_size), F.lit(0))
-
     def hashed_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's distinct shingles, and their texts."""
         hashes, counts = words.hashes(), np.diff(words.first)
@@ -114,12 +116,17 @@ class _Rule:
         distinct = order[arrays.opens_run(uses[order])]
         return shingles[distinct], owners[distinct]
 
-    def exact_set(self, text: bytes, numbers: dict) -> frozenset[int]:
-        """A text's shingles, as the numbers that they have or get in ``numbers``."""
+    def exact_set(self, text: bytes) -> set[bytes]:
         words = text.lower().split()
         width = min(self.shingle_words, len(words))
-        shingles = zip(*(islice(words, skipped, None) for skipped in range(width)))
-        return frozenset([numbers.setdefault(b" ".join(s), len(numbers)) for s in shingles])
+        return set(map(b" ".join, zip(*(words[skipped:] for skipped in range(width)))))
+
+    def links(self, ours: set[bytes], theirs: set[bytes]) -> bool:
+        smaller, larger = sorted((len(ours), len(theirs)))
+        if not self.reaches(smaller, larger):
+            return False
+        common = len(ours & theirs)
+        return self.reaches(common, smaller + larger - common)
 
 
 def _sketch(texts: DataFrame, rule: _Rule, size: int, band_rows: int) -> DataFrame:
@@ -141,141 +148,153 @@ def _sketch(texts: DataFrame, rule: _Rule, size: int, band_rows: int) -> DataFra
     return texts.mapInArrow(sketch, _SKETCHED)
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """``bucket, doc_id, n_shingles, pivot`` for the members of buckets with more than one.
-
-    The pivot is the member that meets most others over all its bands. In a crowd of near copies
-    that is the least edited one, which links with most and is the same for most buckets.
-    """
+def _in_shared_buckets(originals: DataFrame) -> DataFrame:
+    """The documents with ``buckets`` that others are in too, and their ``meetings`` with those."""
     members = originals.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     sizes = members.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
-    members = materialize(members.join(splittable(sizes.where("others > 0")), "bucket"))
-    meetings = members.groupBy("doc_id").agg(F.sum("others").alias("meetings"))
-    pivots = members.join(meetings, "doc_id").groupBy("bucket")
-    pivots = pivots.agg(F.expr("min_by(doc_id, struct(-meetings, doc_id)) AS pivot"))
-    return members.drop("others").join(splittable(pivots), "bucket")
+    return (
+        members.join(splittable(sizes.where("others > 0")), "bucket")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("others").alias("meetings"))
+    )
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``doc_id, component_id`` of the linked documents that are not their component's smallest."""
-    return connected_components(links).toDF("doc_id", "component_id")
+def _beside_pivots(sharing: DataFrame) -> DataFrame:
+    """``bucket, doc_id, n_shingles, pivot`` of all members but the pivots.
+
+    The pivot is the member with most meetings. In a crowd of near copies that is the least edited
+    one, which links with most and is the same for most buckets.
+    """
+    members = sharing.withColumn("bucket", F.explode("buckets"))
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(meetings, doc_id AS id)) AS pivot"))
+    members = members.join(splittable(pivots), "bucket").where("doc_id <> pivot.id")
+    return members.select("bucket", "doc_id", "n_shingles", "pivot")
 
 
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(labels, "doc_id", "left")
-    return labelled.withColumn("component_id", F.nvl("component_id", "doc_id"))
+def _labelled(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Add a label, which is the own id of a document that has none."""
+    return rows.join(labels, "doc_id", "left").withColumn(label, F.nvl(label, "doc_id"))
 
 
 def _pivot_tiles(members: DataFrame, rule: _Rule) -> DataFrame:
-    """Tiles of one pivot against a block of the documents that share a bucket with it."""
-    partners = members.where("doc_id <> pivot").select("pivot", "doc_id", "n_shingles").distinct()
-    sizes = partners.groupBy("pivot").agg(rule.blocks(F.lit(True)).alias("blocks"))
-    right = partners.join(splittable(sizes), "pivot").selectExpr(
-        "pivot", "pmod(xxhash64(doc_id), blocks) AS block", "doc_id", "false AS on_left"
-    )
-    left = sizes.selectExpr("pivot", "explode(sequence(0L, blocks - 1))", "pivot", "true")
-    return right.union(left).selectExpr(
-        "array(pivot, block) AS tile", "doc_id", "doc_id AS component_id", "on_left"
+    """Tiles of one pivot and a block of those in its buckets. The most central sort first."""
+    blocks = f"pivot.meetings DIV {_MEETINGS_PER_COPY * rule.block_size} + 1"
+    seats = members.selectExpr(
+        f"array(-pivot.meetings, pivot.id, pmod(xxhash64(doc_id), {blocks})) AS tile",
+        "stack(2, pivot.id, true, doc_id, false) AS (doc_id, waits)",
     )
+    return seats.distinct().selectExpr("*", "doc_id AS group", "NOT waits AS looks")
 
 
-def _remaining_tiles(
-    members: DataFrame, labels: DataFrame, texts: DataFrame, rule: _Rule
-) -> DataFrame:
-    """Tiles that cover all pairs within buckets that the pivots left in different components.
+def _remaining_tiles(members: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
+    """Tiles that cover all pairs within buckets that the pivots left in different groups.
 
-    The members in a bucket's largest component, its home, need no comparing among themselves. They
-    fill the last blocks of their bucket, and these are only ever the right side of a tile.
+    The members of a bucket's largest group, its home, need no comparing among themselves. They
+    fill the last blocks of their bucket, and these only meet the other, open blocks.
     """
-    members = _in_open_buckets(_labelled(members.where("doc_id <> pivot"), labels))
-    loners = _loners(texts.join(members, "doc_id", "left_semi"), members, rule)
-    members = _in_open_buckets(members.join(loners, "doc_id", "left_anti"))
-
-    homes = members.groupBy("bucket", "component_id").count().groupBy("bucket")
-    homes = homes.agg(F.expr("max_by(component_id, struct(count, component_id)) AS home"))
-    members = materialize(members.join(splittable(homes), "bucket"))
-
-    settled = F.col("component_id") == F.col("home")
-    sizes = members.groupBy("bucket").agg(
-        rule.blocks(~settled).alias("open"), rule.blocks(settled).alias("closed")
+    members = materialize(_in_mixed_buckets(materialize(members.drop("pivot"))))
+    members = materialize(members.join(_loners(texts, members, rule), "doc_id", "anti"))
+
+    seats = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1))).alias("seats")
+    groups = members.groupBy("bucket", "group").agg(seats)
+    layouts = groups.groupBy("bucket").agg(
+        F.expr("max(struct(seats, group)).group AS home"),
+        F.expr(f"ceil((sum(seats) - max(seats)) / {rule.block_size}) AS open"),
+        F.expr(f"ceil(max(seats) / {rule.block_size}) AS closed"),
     )
-    lot = F.xxhash64("doc_id")
-    block = F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
-    placed = members.join(splittable(sizes), "bucket").withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0), F.expr("open - 1 + if(block < open, closed, 0)")))
-    return placed.withColumn("other", other).selectExpr(
-        "array(bucket, least(block, other), greatest(block, other)) AS tile",
-        "doc_id",
-        "component_id",
-        "block <= other AS on_left",
+    lot = "xxhash64(doc_id)"
+    block = f"if(group = home, open + pmod({lot}, closed), pmod({lot}, open))"
+    return (
+        members.join(splittable(layouts.where("open > 0")), "bucket")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(0, open - 1 + if(block < open, closed, 0)))"))
+        .selectExpr(
+            "array(bucket, least(block, other), greatest(block, other)) AS tile",
+            "doc_id",
+            "group",
+            "block <= other AS waits",
+            "block >= other AS looks",
+        )
     )
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, once for each set of members."""
-    members = materialize(members)
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, once for each set of members."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "doc_id")) for half in (0, 1)]
     buckets = members.groupBy("bucket").agg(
-        F.array(*halves).alias("membership"),
-        (F.min("component_id") < F.max("component_id")).alias("mixed"),
+        F.array(*halves).alias("membership"), (F.min("group") < F.max("group")).alias("mixed")
     )
     chosen = buckets.where("mixed").groupBy("membership").agg(F.min("bucket").alias("bucket"))
-    return materialize(members.join(chosen.select("bucket"), "bucket", "left_semi"))
+    return members.join(chosen.select("bucket"), "bucket", "semi")
 
 
 def _loners(texts: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
-    """The documents that share too few shingles with all other ``texts`` to link with any."""
-    sizes = members.select("doc_id", "n_shingles").distinct()
-    n_uses = sizes.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
-    buckets = parcels.bucket_count(texts, n_uses * _USE.itemsize, _USES_BUCKET_BYTES)
+    """The members that share too few shingles with all the others to link with any of them."""
+    most_uses = members.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
+    buckets = parcels.bucket_count(texts, most_uses * _USE.itemsize, _USES_BUCKET_BYTES)
 
     def send(batches: Batches) -> Batches:
         for rows in arrays.slices(batches, _USES_BUFFER_BYTES):
             shingles, owners = rule.hashed_sets(Words.of(rows["text"], _ALPHABET))
             shingles, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
-            ids = rows["doc_id"].to_numpy()[owners[firsts]]
-            uses = records_of(_USE, shingle=shingles, doc_id=ids, shared=counts > 1)
+            uses = records_of(
+                _USE,
+                shingle=shingles,
+                doc_id=rows["doc_id"].to_numpy()[owners[firsts]],
+                n_shingles=np.bincount(owners)[owners[firsts]],
+                shared=counts > 1,
+            )
             yield parcels.pack(shingles % buckets, uses)
 
     def receive(uses: np.ndarray, _: bytes) -> pa.Table:
         _, codes, counts = np.unique(uses["shingle"], return_inverse=True, return_counts=True)
-        own = uses["doc_id"][(counts[codes] == 1) & ~uses["shared"]]
-        return pa.table(dict(zip(("doc_id", "own"), np.unique(own, return_counts=True))))
+        own = uses[(counts[codes] == 1) & ~uses["shared"]]
+        ids, firsts, counts = np.unique(own["doc_id"], return_index=True, return_counts=True)
+        return pa.table({"doc_id": ids, "n_shingles": own["n_shingles"][firsts], "own": counts})
 
-    own = parcels.exchange(texts, send, _USE, receive, "doc_id long, own long")
-    counted = own.groupBy("doc_id").agg(F.sum("own").alias("own")).join(sizes, "doc_id")
-    shared = F.col("n_shingles") - F.col("own")
-    return counted.where(~rule.reaches(shared, F.col("n_shingles"))).select("doc_id")
+    texts = texts.join(members, "doc_id", "semi")
+    own = parcels.exchange(texts, send, _USE, receive, "doc_id long, n_shingles int, own long")
+    size = F.max("n_shingles").cast("long")
+    judged = own.groupBy("doc_id").agg(rule.reaches(size - F.sum("own"), size).alias("may_link"))
+    return judged.where("NOT may_link").select("doc_id")
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Links between components, from comparing each tile's sides, or its only side with itself."""
+    """``a, b, tile`` of confirmed links between groups.
+
+    A seat that ``looks`` is compared with every earlier seat of its tile that ``waits``.
+    """
 
     def verify(batches: Batches) -> Batches:
         rows = (row for part in arrays.slices(batches) for row in part.to_pylist())
-        tiles = groupby(rows, key=lambda row: row["tile"])
-        links = (link for _, tile in tiles for link in _spanning_links(list(tile), rule))
+        links = (
+            {"a": a, "b": b, "tile": tile}
+            for tile, seats in groupby(rows, key=lambda row: row["tile"])
+            for a, b in _spanning_links(seats, rule)
+        )
         while chunk := list(islice(links, 10_000)):
-            yield pa.record_batch(dict(zip("ab", np.array(chunk, np.int64).T)))
+            yield pa.RecordBatch.from_pylist(chunk)
 
     filled = tiles.join(texts, "doc_id").withColumn("text", F.col("text").cast("binary"))
-    ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("on_left"), "doc_id")
-    return ordered.mapInArrow(verify, "a long, b long")
-
-
-def _spanning_links(tile: list[dict], rule: _Rule) -> Iterator[tuple[int, int]]:
-    """Confirmed links, leaving out pairs that earlier links already connect."""
-    numbers: dict[bytes, int] = {}
-    sets = [rule.exact_set(row["text"], numbers) for row in tile]
-    labels = [row["component_id"] for row in tile]
-    n_left = sum(row["on_left"] for row in tile)
-    for i in range(n_left):
-        for j in range(n_left if n_left < len(tile) else i + 1, len(tile)):
-            smaller, larger = sorted((len(sets[i]), len(sets[j])))
-            if labels[i] == labels[j] or not rule.reaches(smaller, larger):
-                continue
-            common = len(sets[i] & sets[j])
-            if rule.reaches(common, smaller + larger - common):
-                kept, merged = labels[i], labels[j]
-                labels = [kept if label == merged else label for label in labels]
-                yield kept, merged
+    ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("waits"), "doc_id")
+    return ordered.mapInArrow(verify, "a long, b long, tile array<long>")
+
+
+def _spanning_links(seats: Iterable[dict], rule: _Rule) -> Iterator[tuple[int, int]]:
+    """The links of one tile, leaving out pairs that earlier ones already connect."""
+    waiting: list[tuple[int, set[bytes]]] = []
+    merged_into: dict[int, int] = {}
+
+    def root(group: int) -> int:
+        while group in merged_into:
+            group = merged_into[group]
+        return group
+
+    for seat in seats:
+        group, shingles = seat["group"], rule.exact_set(seat["text"])
+        for other, theirs in waiting if seat["looks"] else ():
+            if root(other) != root(group) and rule.links(shingles, theirs):
+                merged_into[root(group)] = root(other)
+                yield other, group
+        if seat["waits"]:
+            waiting.append((group, shingles))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sunledger.llm import arrays, near_dedup, queries, sketches
+from sunledger.operators.networks import connected_components
 from sunledger.workspace import small_table
 from tests.llm.support import by_id, corpus, prose, stored, with_odd_rows
 from tests.support import data_dir
@@ -134,6 +135,6 @@ def test_components_of_chains_hubs_and_loops(spark):
     chain = chance.sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(300, 800)), (7, 7), (950, 950)]
     links += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
-    found = near_dedup._components(small_table(spark, links * 2, "a long, b long"))
+    found = connected_components(small_table(spark, links * 2, "a long, b long"))
     root = roots({node for link in links for node in link}, links)
-    assert by_id(found, "component_id") == {n: (low,) for n, low in root.items() if low != n}
+    assert dict(found.collect()) == {node: low for node, low in root.items() if low != node}

@@ -70,6 +70,11 @@ class StoredTable:
         latest = self._latest()
         return latest is not None and latest.batch_id is not None and latest.batch_id >= batch_id
 
+    def slices(self) -> list[int]:
+        """The slices that hold rows."""
+        latest = self._latest()
+        return [int(name) for name in latest.folders] if latest else []
+
     def slices_of(self, rows: DataFrame) -> list[int]:
         """The slices that the rows belong to. Slices are spans of time, so they are few."""
         return [row[0] for row in rows.select(self._slice_by).distinct().collect()]
@@ -128,8 +133,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows. They may be computed from its present ones."""
-        latest = self._latest()
-        self.write(rows, replacing=[int(name) for name in latest.folders] if latest else ())
+        self.write(rows, replacing=self.slices())
 
     def merge(
         self,
@@ -146,16 +150,16 @@ class StoredTable:
             return []
         if not self.exists():
             self.write(changes, batch_id=batch_id)
-            return [int(name) for name in self._latest().folders]
+            return self.slices()
         with cached(changes):
             touched = self.slices_of(changes)
             if touched:
                 self.write(combine(self.read(touched), changes), touched, batch_id)
         return touched
 
-    def upsert(self, rows: DataFrame, keys: Collection[str]) -> None:
-        """Insert rows, in place of any stored rows with the same keys."""
-        self.merge(rows, lambda stored, new: not_in(stored, new, keys).unionByName(new))
+    def upsert(self, rows: DataFrame, keys: Collection[str]) -> list[int]:
+        """Insert rows in place of any stored ones with the same keys, and give their slices."""
+        return self.merge(rows, lambda stored, new: not_in(stored, new, keys).unionByName(new))
 
     def _latest(self) -> _Commit | None:
         folder = f"{self._path}/commits"

@@ -197,17 +197,20 @@ class AdviceChanges(LiveTable):
     """A warning for each window in which a city's advice band differs from the one before.
 
     A late message can change its own hour's warnings, and the first warning of that city's next
-    hour with messages. A small table of the band that each city ended each hour with links the
-    hours, so only those hours are written again, and only for the cities that sent something.
+    hour with messages. A small table links the hours, by the band that each city ended each hour
+    with and the one that came before. So a batch reads no hour before its earliest message, and
+    writes only the hours that it can change.
     """
 
     time_column = "window_start"
     usual_slice_s = HOUR_S
+    # Each city has a link to this period, which holds its latest band however long ago that was.
+    _TO_COME = 2**62
 
     def __init__(self, spark: SparkSession, folder: str, slice_s: int | None = None):
         super().__init__(spark, folder, slice_s)
         self._windows = _CityBands(spark, f"{folder}/windows", self.slice_s)
-        self._endings = StoredTable(spark, f"{folder}/endings", F.col("period"))
+        self._links = StoredTable(spark, f"{folder}/links", F.col("period"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
@@ -215,29 +218,38 @@ class AdviceChanges(LiveTable):
         with cached(self._windows.summarise(batch)) as changes:
             touched = self.table.slices_of(changes)
             self._windows.merge(changes, batch_id)
-            periods = self._read_windows(touched).groupBy("city", "period")
-            self._endings.write(periods.agg(F.expr("max_by(band, window_start) AS band")), touched)
-
-            with cached(self._links(changes.select("city").distinct(), touched)) as links:
-                affected = self._endings.slices_of(links)
-                warnings = self._warnings(self._read_windows(affected), links)
+            with cached(self._relinked(changes.select("city").distinct(), touched)) as links:
+                affected = self._links.upsert(links, ["city", "period"])
+                warnings = self._warnings(self._read_windows(affected), links.drop("band"))
                 if self.table.exists():
                     stored = self.table.read(affected).withColumn("period", self.slice_by())
                     others = not_in(stored, links, ["city", "period"]).drop("period")
                     warnings = warnings.unionByName(others)
                 self.table.write(warnings, affected, batch_id)
 
-    def _links(self, cities: DataFrame, touched: Collection[int]) -> DataFrame:
-        """The cities' periods that are touched or follow one, with the band that came before."""
-        periods = Window.partitionBy("city").orderBy("period")
+    def _relinked(self, cities: DataFrame, touched: Collection[int]) -> DataFrame:
+        """``city, period, band, band_before`` of the periods that are touched or follow one."""
         is_touched = F.col("period").isin(*touched)
-        return (
-            self._endings.read()
+        endings = (
+            self._read_windows(touched)
             .join(cities, "city", "left_semi")
-            .withColumn("band_before", F.lag("band").over(periods))
-            .withColumn("affected", is_touched | F.lag(is_touched).over(periods))
+            .groupBy("city", "period")
+            .agg(F.max_by("band", "window_start").alias("band"))
+            .union(cities.select("city", F.lit(self._TO_COME), F.lit(None)))
+        )
+        if touched and self._links.exists():
+            since = min(touched)
+            recent = [period for period in self._links.slices() if period >= since]
+            known = self._links.read(recent).join(cities, "city", "left_semi")
+            earlier = known.groupBy("city").agg(F.lit(since - 1), F.min_by("band_before", "period"))
+            between = known.where(~is_touched & (F.col("period") < self._TO_COME))
+            endings = endings.union(earlier).union(between.select(endings.columns))
+        order = Window.partitionBy("city").orderBy("period")
+        return (
+            endings.withColumn("band_before", F.lag("band").over(order))
+            .withColumn("affected", is_touched | F.lag(is_touched).over(order))
             .where("affected")
-            .select("city", "period", "band_before")
+            .drop("affected")
         )
 
     def _read_windows(self, periods: Collection[int]) -> DataFrame:

@@ -20,6 +20,7 @@ from sunledger.plans.outputs import published
 from sunledger.plans.steps import queries as steps
 from sunledger.sources.csv_files import read_readings, watch_readings
 from sunledger.sources.schemas import READING_FIELDS, TABLES
+from sunledger.sources.stored_table import StoredTable
 from sunledger.sources.tables import read_table
 from sunledger.sources.topics import subscribe
 from sunledger.streaming import advice, cities, intake, sinks
@@ -270,6 +271,28 @@ def test_a_small_batch_rewrites_no_more_late_in_the_day_than_early(spark, tmp_pa
     assert rows_written_for(message("2024-06-01T23:45:00", 5, "A")) <= early
 
 
+def test_a_batch_reads_no_hour_before_its_earliest_message(spark, topic, work, monkeypatch):
+    changes, hours_read, read = advice.AdviceChanges(spark, work), set(), StoredTable.read
+    busy = [message(f"2024-06-01T{hour:02d}:00:00", 1, "Busy") for hour in range(12)]
+    changes.catch_up(topic(message("2024-06-01T00:00:00", 3, "Silent"), *busy))
+
+    def recorded(table, slices=None):
+        hours_read.update(table.slices() if slices is None else slices)
+        return read(table, slices)
+
+    senders = ("Busy", "Silent", "New")
+    stream = topic(*(message("2024-06-01T10:30:00", 5, city) for city in senders))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", recorded)
+        sinks.wait_for(changes.start(stream))
+    assert min(hours_read) == utc("2024-06-01T10:00:00").timestamp() // 3600
+    assert set(rows_of(changes.read().select("city", "band", "previous_band"))) == {
+        *(("Busy", band, before) for band, before in ((1, None), (3, 1), (1, 3))),
+        *(("Silent", band, before) for band, before in ((2, None), (3, 2))),
+        ("New", 3, None),
+    }
+
+
 def test_finished_hours_are_compacted_too(spark, topic, work, monkeypatch):
     monkeypatch.setattr(intake.DistinctObservations, "compact_every", 2)
     distinct = intake.DistinctObservations(spark, work)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunledger.plans.expected_sql import with_prepared_inputs
-from sunledger.sources.schemas import READINGS, TABLES
+from sunledger.sources.schemas import READINGS
 from sunledger.workspace import small_table
 
 
@@ -51,12 +51,11 @@ def sorted_rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A connection in which each input table is a view."""
+    """A connection in which each table of a data folder is a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 

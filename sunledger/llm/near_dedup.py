@@ -5,9 +5,9 @@ No bucket is capped, and none is expanded into pairs:
 1. Documents with the same words fold into one representative.
 2. Every member of a bucket is checked against the bucket's pivot, its most central member. That
    settles a crowd of near copies in linear work.
-3. In buckets that the pivots leave in several groups, documents with too many shingles of their own to
-   reach the threshold leave. The rest are compared in tiles of bounded size, which give only the
-   links that join groups.
+3. Where the pivots leave a bucket in several groups, documents with too many shingles of their own
+   to reach the threshold are set aside. The rest are compared in tiles of bounded size, which give
+   only the links that join groups.
 """
 
 import hashlib

@@ -1,13 +1,44 @@
-"""Exact medians of many overlapping sets, without listing the members of each."""
+"""Exact ranks and medians, without gathering the rows that they cover in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.workspace import materialize
+from sunledger.workspace import materialize, small_table
 
 _DIGIT_BITS = 4
+# The low bits of ``monotonically_increasing_id`` count a partition's rows; the others name it.
+_ROW_BITS = 33
+
+
+def ranked(
+    rows: DataFrame, order_by: Sequence[str], counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Add ``rank``, the number of ``counted`` rows before each row, and give their total too.
+
+    By default every row counts. The order should tell all rows apart. Spark cuts it into ranges by
+    a sample, which differs from run to run. The ranks do not: each is a row's place in its range
+    plus the sizes of the earlier ranges. Only those sizes are collected.
+    """
+    counts = F.lit(True) if counted is None else F.nvl(counted, F.lit(False))
+    ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ranges = ranges.withColumns({"_counts": counts, "_place": F.monotonically_increasing_id()})
+    if counted is not None:
+        # A row that does not count moves ahead by as many places as counted rows were before it.
+        ranges = ranges.sortWithinPartitions("_counts", "_place")
+    ranges = materialize(ranges.withColumn("_moved_to", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("_range", F.shiftright("_place", _ROW_BITS))
+
+    sizes = ranges.groupBy("_range").agg(F.count_if("_counts"), F.count("*")).collect()
+    starts, total = [], 0
+    for number, n_counted, n_rows in sorted(sizes):
+        starts.append((number, (number << _ROW_BITS) + n_rows - n_counted, total))
+        total += n_counted
+    starts = small_table(rows.sparkSession, starts, "_range long, _first long, _before long")
+    rank = F.expr("_before + if(_counts, _moved_to - _first, _place - _moved_to)").alias("rank")
+    kept = [f"`{name}`" for name in rows.columns if name != "rank"]
+    return ranges.join(F.broadcast(starts), "_range").select(*kept, rank), total
 
 
 def median_of_parts(uses: DataFrame, members: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -27,6 +28,16 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def raw_readings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Raw readings from ``(ts, lat, lon, uv_index)``, with every field turned into text."""
     text = [tuple(None if field is None else str(field) for field in row) for row in rows]

@@ -65,6 +65,14 @@ def bounds_of_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(values)])
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of the ranges, which may overlap."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, stops, -1)
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, by the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

@@ -50,12 +50,13 @@ def size_of(texts: DataFrame) -> tuple[int, int]:
     return tuple(texts.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first())
 
 
-def draw(rows: DataFrame, size: int) -> DataFrame:
+def draw(rows: DataFrame, size: int, total: int | None = None) -> DataFrame:
     """A random sample of at most ``size`` rows, in an order that only their ``doc_id`` decides.
 
-    A filter thins the rows out first, so that not every task has ``size`` candidates to send.
+    A filter thins the rows out first, so that not every task has ``size`` candidates to send. For
+    that they are counted, unless their ``total`` is given.
     """
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1)))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count() if total is None else total, 1)))
     return rows.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
 
 

@@ -9,12 +9,14 @@ from sunledger.llm import (
     licenses,
     near_dedup,
     packing,
+    quality,
     substring_dedup,
     suffix_dedup,
     tokens,
     toxicity,
     warc,
 )
+from sunledger.llm.labelled import held_out
 from sunledger.sources.tables import table_path
 from sunledger.workspace import fresh_folder, materialize
 
@@ -29,6 +31,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.train(documents, labels.where(~toxicity.held_out()))
 
 
+def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The model that the labels outside the held-out fold give."""
+    return quality.train(documents, labels.where(~held_out()))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal up to white space, and which one stays."""
     return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
@@ -121,3 +128,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text. One with a chance of 0.3 is worth keeping."""
+    documents = read(spark, data_dir, "documents")
+    model = quality_model(documents, read(spark, data_dir, "labels"))
+    return quality.score(documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "margin",
+    )

@@ -12,7 +12,7 @@ from sunledger.plans import catalog
 from sunledger.plans.feed.queries import sql_over_view
 from sunledger.plans.inputs import Inputs
 from sunledger.sources.topics import DEFAULT_TOPIC
-from sunledger.streaming import sinks
+from sunledger.streaming import replay, sinks
 
 _ADDRESS = "kafka://host:port, or a folder with one sub-folder per topic"
 _FOLDER = "folder for the job's checkpoints and tables; use it again to resume"
@@ -53,6 +53,15 @@ def _timed(args: argparse.Namespace) -> None:
     sinks.wait_for(query)
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """Run the timed job over stored messages, in equal batches that every run cuts alike."""
+    spark = _spark()
+    address = f"{args.folder}/topics"
+    per_batch = replay.lay_out(spark.read.parquet(args.messages), address, batches=args.batches)
+    backlog = {"interval": None, "max_per_batch": per_batch}
+    sinks.wait_for(live_advice.start_timed_advice(spark, address, args.folder, **backlog))
+
+
 def _archive(args: argparse.Namespace) -> None:
     """Keep a topic's messages as CSV readings that the reports can read."""
     spark = _spark()
@@ -155,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--interval", default=live_advice.LIVE_INTERVAL)
         stream.add_argument("--once", action="store_true", help="catch up and end")
 
+    replaying = command(
+        _replay, messages="Parquet table of a topic's records", folder="new folder for the results"
+    )
+    replaying.add_argument("--batches", type=int, default=replay.REPLAY_BATCHES)
+
     data_dir = "folder that holds <table>.parquet"
     command(
         _refresh,

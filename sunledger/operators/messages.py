@@ -16,12 +16,17 @@ VALUE_FIELDS = ("uv_index", "uv_max_time", "uv_max", "city")
 # The token that stands for an unknown value.
 UNKNOWN = "None"
 
+_TOKENS = r"regexp_extract_all(try_validate_utf8(string(msg_value)), r'\S+', 0)"
 _COMPLETE = f"array_size(tokens) >= {len(VALUE_FIELDS)}"
 
 
+def is_decodable() -> Column:
+    """Whether a message's value is UTF-8 with all four tokens. Never null."""
+    return F.expr(f"nvl(array_size({_TOKENS}), 0) >= {len(VALUE_FIELDS)}")
+
+
 def _tokenised(messages: DataFrame) -> DataFrame:
-    tokens = F.expr(r"regexp_extract_all(try_validate_utf8(string(msg_value)), r'\S+', 0)")
-    return messages.withColumn("tokens", once(tokens))
+    return messages.withColumn("tokens", once(F.expr(_TOKENS)))
 
 
 def _fields() -> dict[str, Column]:

@@ -6,14 +6,13 @@ from sunledger.operators import messages, outcomes, readings, reports
 from sunledger.sources.line_tables import export_csv
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.tables import read_table
-from sunledger.sources.topics import DEFAULT_TOPIC, replay_in_order, subscribe
+from sunledger.sources.topics import subscribe
+from sunledger.streaming import replay
 from sunledger.workspace import fresh_folder
 
 # The stored messages have the layout of a topic folder, so a data folder serves as an address.
 STORED_TOPIC = "uv_messages.parquet"
 
-_REPLAY_BATCHES = 6
-
 
 class Inputs:
     """The tables of one data folder. Nothing is read before a result is asked for."""
@@ -86,12 +85,15 @@ class Inputs:
     def replayed_topic(self) -> tuple[str, int]:
         """Lay all stored messages out in their order of arrival, as the default topic of a folder.
 
-        Gives its address, and the files per micro-batch that work it off in a few batches.
+        Gives its address, and the files per micro-batch that work it off in six equal batches.
         """
-        address, stored = fresh_folder(self.spark, "replay"), self.table("uv_messages")
-        per_batch = stored.rdd.getNumPartitions() // _REPLAY_BATCHES + 1
-        replay_in_order(stored, address, DEFAULT_TOPIC, _REPLAY_BATCHES * per_batch)
-        return address, per_batch
+        address = fresh_folder(self.spark, "replay")
+        return address, replay.lay_out(self.table("uv_messages"), address)
+
+    def replay(self) -> DataFrame:
+        """The stored messages as a stream of those six batches."""
+        address, per_batch = self.replayed_topic()
+        return subscribe(self.spark, address, max_per_batch=per_batch)
 
     def reading_files(self) -> str:
         """Export the delivered readings as CSV files, and give their folder."""

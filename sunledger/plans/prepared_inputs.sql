@@ -157,6 +157,20 @@ city_windows AS (
     FROM (SELECT city, window_start, avg(uv_index) AS avg_uv FROM timed GROUP BY ALL)
     LEFT JOIN band_ranges ON round(avg_uv, 9) BETWEEN lowest AND highest
 ),
+-- Six micro-batches with equal shares of the observations, in their order of arrival.
+replayed AS (
+    SELECT *, (row_number() OVER (ORDER BY arrived_at, msg_partition, msg_offset) - 1)
+              * least(6, count(*) OVER ()) // count(*) OVER () AS batch_id
+    FROM observations
+),
+batch_advice AS (
+    SELECT batch_id, avg_uv, coalesce(advice, 'Unknown') AS advice
+    FROM (
+        SELECT batch_id, avg(uv_index) AS avg_uv
+        FROM (SELECT batch_id, uv_index FROM replayed UNION ALL SELECT 0, NULL) GROUP BY ALL
+    )
+    LEFT JOIN band_ranges ON round(avg_uv, 9) BETWEEN lowest AND highest
+),
 overall_advice AS (
     SELECT n_messages, avg_uv, coalesce(advice, 'Unknown') AS advice
     FROM (SELECT count(*) AS n_messages, avg(uv_index) AS avg_uv FROM observations)

@@ -34,10 +34,8 @@ def _area_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def _per_batch(
     spark: SparkSession, data_dir: str, query: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    address, per_batch = Inputs(spark, data_dir).replayed_topic()
     folder = fresh_folder(spark, "batches")
-    stream = topics.subscribe(spark, address, max_per_batch=per_batch)
-    sinks.wait_for(sinks.store_each_batch(stream, query, folder))
+    sinks.wait_for(sinks.store_each_batch(Inputs(spark, data_dir).replay(), query, folder))
     return sinks.read_appended(spark, folder)
 
 

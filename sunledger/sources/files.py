@@ -67,11 +67,16 @@ class FileSystem:
         self._hadoop.delete(self._path(path), True)
 
 
+def draft_beside(path: str) -> str:
+    """A new name in the folder of ``path``, which Spark's readers of that folder pass over."""
+    folder, slash, _ = path.rpartition("/")
+    return f"{folder}{slash}_draft-{uuid.uuid4().hex}"
+
+
 def write_once(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet that appears whole or not at all, unless an earlier attempt already did."""
     files = FileSystem(rows.sparkSession, path)
     if not files.exists(path):
-        folder, slash, _ = path.rpartition("/")
-        draft = f"{folder}{slash}_draft-{uuid.uuid4().hex}"
+        draft = draft_beside(path)
         rows.write.partitionBy(*partition_by).parquet(draft)
         files.rename(draft, path)

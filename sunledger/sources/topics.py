@@ -105,15 +105,3 @@ def publish_once(
     for name in files.names_in(outbox):
         if name.endswith(".parquet"):
             files.move_into(f"{outbox}/{name}", options["path"], name)
-
-
-def replay_in_order(messages: DataFrame, address: str, topic: str, n_files: int) -> None:
-    """Write stored records as a new folder topic whose files' times follow their arrival."""
-    folder = topic_folder(address, topic)
-    arrival = ("arrived_at", "msg_partition", "msg_offset")
-    ordered = messages.repartitionByRange(n_files, *arrival).sortWithinPartitions(*arrival)
-    ordered.write.parquet(folder)
-    files = FileSystem(messages.sparkSession, folder)
-    names = [name for name in files.names_in(folder) if name.endswith(".parquet")]
-    for name in names:
-        files.set_modified(f"{folder}/{name}", 1000 * (1 + int(name.split("-")[1])))

@@ -55,6 +55,11 @@ def test_timed_advice_keeps_to_its_limit_per_batch(tmp_path, capsys):
     assert capsys.readouterr().out.count("Advice") == 2
 
 
+def test_a_replay_prints_as_many_batches_as_asked(odd, tmp_path, capsys):
+    main(["replay", f"{odd}/uv_messages.parquet", str(tmp_path / "job"), "--batches", "2"])
+    assert capsys.readouterr().out.count("Advice") == 2
+
+
 def test_the_archived_feed_serves_the_reports(tmp_path, capsys):
     send(tmp_path / "uv_index", [message("2014-06-01T10:00:00", 7.25)])
     write_parquet(tmp_path / "cities", [("Alpha", -42.99, 147.29, 600)], TABLES["cities"])

@@ -312,10 +312,7 @@ def test_the_timed_job_takes_every_message_once_in_order(spark, folder):
     assert sent.avg_uv.to_numpy() == pytest.approx(means.to_numpy(), nan_ok=True)
 
 
-def test_the_step_queries_cover_every_message_in_several_batches(spark, odd, monkeypatch):
-    # Batches are cut anew by each replay, so all the queries get the same one.
-    replay = Inputs(spark, odd).replayed_topic()
-    monkeypatch.setattr(Inputs, "replayed_topic", lambda _: replay)
+def test_the_step_queries_cover_every_message_in_several_batches(spark, odd):
     timed = to_pandas(queries.timed_advice_job(spark, odd))
     counts = to_pandas(steps.stream_micro_batches(spark, odd))
     by_city = prepared(odd, "SELECT city, count(*) AS n FROM observations GROUP BY city")

@@ -56,9 +56,8 @@ def start_timed_advice(
     Resuming and ``interval=None`` work as for :func:`start_live_advice`.
     """
     work = f"{folder}/advice"
-    sinks.require_checkpoint(spark, work)
-    writer = subscribe(spark, address, topic, max_per_batch).writeStream
-    return sinks.start(writer.foreachBatch(partial(advise_on_batch, folder=work)), work, interval)
+    messages = subscribe(spark, address, topic, max_per_batch)
+    return sinks.for_each_batch(messages, partial(advise_on_batch, folder=work), work, interval)
 
 
 def read_timed_advice(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sunledger.sources import topics
 from sunledger.sources.schemas import RESPONSES
 from sunledger.sources.tables import stream_parquet
 from sunledger.streaming import sinks
-from sunledger.workspace import cached
+from sunledger.workspace import cached, meanwhile
 
 
 def start_publishing(
@@ -27,17 +27,16 @@ def start_publishing(
     body is parsed once for both.
     """
     progress = f"{folder}/unusable"
-    sinks.require_checkpoint(spark, progress)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(responses.sort_out(batch)) as parsed:
             usable = parsed.where("usable").select(*responses.MESSAGE_COLUMNS)
-            topics.publish_once(usable, f"{folder}/outbox/{batch_id}", destination, topic)
             unusable = parsed.where("NOT usable").select(*batch.columns, "outcome")
-            sinks.store_batch(unusable, progress, batch_id)
+            with meanwhile(batch.sparkSession, sinks.store_batch, unusable, progress, batch_id):
+                topics.publish_once(usable, f"{folder}/outbox/{batch_id}", destination, topic)
 
     stored = stream_parquet(spark, source, RESPONSES, **source_options)
-    return [sinks.start(stored.writeStream.foreachBatch(publish), progress, interval)]
+    return [sinks.for_each_batch(stored, publish, progress, interval)]
 
 
 def read_unusable(spark: SparkSession, folder: str) -> DataFrame:

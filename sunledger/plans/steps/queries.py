@@ -17,7 +17,7 @@ from sunledger.plans.inputs import Inputs
 from sunledger.plans.outputs import delivered, published
 from sunledger.sources import csv_files, topics
 from sunledger.streaming import sinks
-from sunledger.streaming.advice import batch_advice, show_batch_advice
+from sunledger.streaming.advice import batch_advice, print_batches
 from sunledger.workspace import fresh_folder
 
 _FIGURE = ("level", "area", "data_type", "cancer_group", "year", "sex", "case_count")
@@ -188,5 +188,7 @@ def stream_batch_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each micro-batch's first observations and its advice, and give that advice."""
-    return _per_batch(spark, data_dir, show_batch_advice)
+    """Print each micro-batch's time, first observations and advice, and give that advice."""
+    folder = fresh_folder(spark, "console")
+    sinks.wait_for(print_batches(Inputs(spark, data_dir).replay(), folder))
+    return sinks.read_appended(spark, folder)

@@ -12,11 +12,15 @@ class FileSystem:
     """The file system that holds ``root``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
+        self._path = self._class("Path")
         self._hadoop = self._path(root).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    def _class(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -52,6 +56,17 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"{target} was created by another writer")
 
+    def put(self, source: str, target: str) -> None:
+        """Give a file a name in one rename, in the place of any file that has it."""
+        options = self._gateway.new_array(self._class("Options$Rename"), 1)
+        options[0] = self._class("Options$Rename").OVERWRITE
+        rename = self._class("FileUtil").rename
+        rename(self._hadoop, self._path(source), self._path(target), options)
+
+    def copy(self, source: str, target: str) -> None:
+        ends = self._hadoop, self._path(source), self._hadoop, self._path(target)
+        self._class("FileUtil").copy(*ends, False, False, self._hadoop.getConf())
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

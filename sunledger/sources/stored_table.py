@@ -30,6 +30,10 @@ class _Commit:
     folders: dict[str, list[str]]
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 def not_in(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
     """The rows whose keys the others lack. Null equals null."""
     return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in keys], "left_anti")
@@ -61,6 +65,7 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self._recent: deque[set[str]] = deque(maxlen=keep)
         self._written: set[str] = set()
+        self._own: _Commit | None = None
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -79,29 +84,35 @@ class StoredTable:
         """The slices that the rows belong to. Slices are spans of time, so they are few."""
         return [row[0] for row in rows.select(self._slice_by).distinct().collect()]
 
-    def fragmented(self) -> list[int]:
-        """The slices whose rows come from several writes."""
+    def fragmented(self, min_writes: int = 2) -> list[int]:
+        """The slices whose rows come from at least so many writes."""
         latest = self._latest()
         folders = latest.folders if latest else {}
-        return [int(name) for name, held in folders.items() if len(held) > 1]
+        return [int(name) for name, held in folders.items() if len(held) >= min_writes]
 
-    def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all slices or of those given."""
+    def read(
+        self,
+        slices: Collection[int] | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The current rows, of all slices or of those given. Fragmented ones pass ``combine``."""
         latest = self._latest()
         if latest is None:
             raise FileNotFoundError(f"No table has been stored at {self._path}")
-        wanted = latest.folders if slices is None else map(str, slices)
-        paths = [
-            f"{self._path}/{folder}/{_SLICE}={name}"
-            for name in wanted
-            for folder in latest.folders.get(name, [])
-        ]
-        return self._spark.read.schema(StructType.fromJson(latest.schema)).parquet(*paths)
+        ready, apart = [], []
+        for name in latest.folders if slices is None else map(str, slices):
+            paths = [f"{self._path}/{held}/{_SLICE}={name}" for held in latest.folders.get(name, [])]
+            (apart if combine and len(paths) > 1 else ready).extend(paths)
+        scan = self._spark.read.schema(StructType.fromJson(latest.schema)).parquet
+        return scan(*ready).unionByName(combine(scan(*apart))) if apart else scan(*ready)
 
     def write(
         self, rows: DataFrame, replacing: Collection[int] = (), batch_id: int | None = None
-    ) -> None:
-        """Add rows and drop the former rows of the slices in ``replacing``, in one commit."""
+    ) -> list[int]:
+        """Add rows and drop the former rows of the slices in ``replacing``, in one commit.
+
+        Gives the slices of the new rows.
+        """
         latest = self._latest()
         if latest and latest.slicing != str(self._slice_by):
             raise ValueError(f"{self._path} is sliced by {latest.slicing}, not {self._slice_by}")
@@ -114,9 +125,10 @@ class StoredTable:
         replaced = set(map(str, replacing))
         before = latest.folders if latest else {}
         folders = {name: list(held) for name, held in before.items() if name not in replaced}
-        for entry in self._files.names_in(f"{self._path}/{folder}"):
-            if entry.startswith(f"{_SLICE}="):
-                folders.setdefault(entry.partition("=")[2], []).append(folder)
+        entries = self._files.names_in(f"{self._path}/{folder}")
+        added = [entry.partition("=")[2] for entry in entries if entry.startswith(f"{_SLICE}=")]
+        for name in added:
+            folders.setdefault(name, []).append(folder)
 
         commit = _Commit(
             version=latest.version + 1 if latest else 0,
@@ -125,11 +137,14 @@ class StoredTable:
             slicing=str(self._slice_by),
             folders=folders,
         )
-        commit_file = f"commits/{commit.version:012d}.json"
+        commit_file = _commit_file(commit.version)
         self._files.create_text(f"{self._path}/{commit_file}", json.dumps(asdict(commit)))
-        self._written |= {folder, commit_file}
+        # A commit that follows another writer's stays, and so tells that writer to look again.
+        self._written |= {folder, commit_file} if latest is self._own else {folder}
+        self._own = commit
         self._recent.append({commit_file}.union(*folders.values()))
         self._remove_own_superseded_files()
+        return list(map(int, added))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows. They may be computed from its present ones."""
@@ -149,8 +164,7 @@ class StoredTable:
         if batch_id is not None and self.has_batch(batch_id):
             return []
         if not self.exists():
-            self.write(changes, batch_id=batch_id)
-            return self.slices()
+            return self.write(changes, batch_id=batch_id)
         with cached(changes):
             touched = self.slices_of(changes)
             if touched:
@@ -162,7 +176,9 @@ class StoredTable:
         return self.merge(rows, lambda stored, new: not_in(stored, new, keys).unionByName(new))
 
     def _latest(self) -> _Commit | None:
-        folder = f"{self._path}/commits"
+        own, folder = self._own, f"{self._path}/commits"
+        if own and not self._files.exists(f"{self._path}/{_commit_file(own.version + 1)}"):
+            return own
         names = [name for name in self._files.names_in(folder) if name.endswith(".json")]
         if not names:
             return None

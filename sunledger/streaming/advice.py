@@ -1,10 +1,12 @@
 """Protection advice from the stream of messages."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.advice import ADVICE_INTERVAL_S, advice_band
 from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_start
@@ -19,8 +21,8 @@ from sunledger.operators.messages import (
 from sunledger.operators.readings import summarise, totals
 from sunledger.sources.stored_table import StoredTable, not_in
 from sunledger.streaming import sinks
-from sunledger.streaming.summary import LiveSummary, LiveTable
-from sunledger.workspace import cached, small_table
+from sunledger.streaming.summary import AppendedSummary, LiveSummary, LiveTable
+from sunledger.workspace import cached, meanwhile, small_table
 
 # How long after its window's end a message is still waited for: two intervals.
 GRACE_S = 2 * ADVICE_INTERVAL_S
@@ -33,40 +35,43 @@ def batch_advice(messages: DataFrame) -> DataFrame:
     return with_advice(overall_average(decode(messages)))
 
 
-def _show_observations(messages: DataFrame) -> None:
-    sinks.show("Observations", decode(messages.select("msg_key", "msg_value")))
-
-
-def _show_advice(observations: DataFrame) -> DataFrame:
+def show_batch(observations: DataFrame, batch_id: int) -> DataFrame:
+    """Print a micro-batch's time, its first observations and its own advice, and give the last."""
+    print(f"Batch {batch_id} at {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC")
+    sinks.show("Observations", observations.select(*OBSERVATION_FIELDS))
     advice = with_advice(overall_average(observations)).collect()
     advice = small_table(observations.sparkSession, advice, "avg_uv double, advice string")
     sinks.show("Advice", advice)
     return advice
 
 
-def _set_aside(messages: DataFrame, folder: str, batch_id: int) -> None:
-    rejected = messages.where("reason IS NOT NULL").drop(*OBSERVATION_FIELDS)
-    sinks.store_batch(rejected, folder, batch_id)
+def print_batches(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Decode each micro-batch once and :func:`show_batch` it. ``folder`` keeps the advice given."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        with cached(decode(batch.select("msg_key", "msg_value"))) as observations:
+            sinks.store_batch(show_batch(observations, batch_id), folder, batch_id)
 
+    return sinks.for_each_batch(messages, show, folder, interval)
 
-def show_batch_advice(messages: DataFrame) -> DataFrame:
-    """Print the first observations and then :func:`batch_advice`, and give the latter."""
-    _show_observations(messages)
-    return _show_advice(decode(messages))
+
+def _setting_aside(messages: DataFrame, folder: str, batch_id: int) -> AbstractContextManager:
+    rejected = messages.where("reason IS NOT NULL").drop(*OBSERVATION_FIELDS)
+    return meanwhile(messages.sparkSession, sinks.store_batch, rejected, folder, batch_id)
 
 
 def advise_on_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Print a micro-batch's time, its first observations and its own advice, and store all three.
+    """Print a micro-batch by :func:`show_batch`, and store it.
 
-    The table in ``folder`` gets every observation with that advice, and the one in its ``rejected``
-    the messages that cannot be decoded.
+    The table in ``folder`` gets every observation with the batch's advice, and the one in its
+    ``rejected`` the messages that cannot be decoded.
     """
-    print(f"Batch {batch_id} at {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC")
-    with cached(only_bad_bytes(sort_out(batch))) as messages:
-        _set_aside(messages, f"{folder}/rejected", batch_id)
+    with (
+        cached(only_bad_bytes(sort_out(batch))) as messages,
+        _setting_aside(messages, f"{folder}/rejected", batch_id),
+    ):
         observations = messages.where("reason IS NULL")
-        sinks.show("Observations", observations.select(*OBSERVATION_FIELDS))
-        mean, advice = _show_advice(observations).first()
+        mean, advice = show_batch(observations, batch_id).first()
         advised = observations.select(
             "msg_partition",
             "msg_offset",
@@ -114,10 +119,13 @@ class IntervalAdvice(LiveSummary):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         unused = set(OBSERVATION_FIELDS) - {self.clock, "uv_index"}
-        with cached(only_bad_bytes(sort_out(batch)).drop(*unused)) as messages:
-            _set_aside(messages, self.rejected, batch_id)
+        if self.show:
+            sinks.show("Observations", decode(batch.select("msg_key", "msg_value")))
+        with (
+            cached(only_bad_bytes(sort_out(batch)).drop(*unused)) as messages,
+            _setting_aside(messages, self.rejected, batch_id),
+        ):
             if self.show:
-                _show_observations(batch)
                 self._merge_and_show(messages, batch_id)
             else:
                 super().update(messages, batch_id)
@@ -135,7 +143,7 @@ def _windowed(messages: DataFrame) -> DataFrame:
     return timed_observations(messages).withColumn("window_start", window_start)
 
 
-class CityAdvice(LiveSummary):
+class CityAdvice(AppendedSummary):
     """Each city's advice per 21-second window of observation time, without late messages.
 
     A message is late by its own time of arrival, not by a watermark. So the result is the same
@@ -143,7 +151,6 @@ class CityAdvice(LiveSummary):
     """
 
     time_column = "window_start"
-    usual_slice_s = HOUR_S
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         deadline = f"timestamp_seconds(unix_seconds(window_start) + {ADVICE_INTERVAL_S + GRACE_S})"
@@ -157,7 +164,7 @@ class CityAdvice(LiveSummary):
         return stored.selectExpr("city", "window_start", _N_MESSAGES, "avg_uv", "advice")
 
 
-class SlidingUv(LiveSummary):
+class SlidingUv(AppendedSummary):
     """Each city's UV over windows of 15 minutes that start every 5, for steadier advice."""
 
     time_column = "window_start"

@@ -14,7 +14,7 @@ from sunledger.functions.clock import (
 )
 from sunledger.operators.messages import timed_observations
 from sunledger.operators.readings import summarise, totals
-from sunledger.streaming.summary import LiveSummary
+from sunledger.streaming.summary import AppendedSummary, LiveSummary
 
 
 class CurrentUv(LiveSummary):
@@ -51,7 +51,7 @@ class DailyMaxUv(LiveSummary):
         )
 
 
-class DailyDose(LiveSummary):
+class DailyDose(AppendedSummary):
     """Each city's UV dose of its own calendar day so far, and when that first sufficed to burn.
 
     Every ten minutes with a value add their mean, so the dose does not depend on how often, or

@@ -71,6 +71,27 @@ def store_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     write_once(rows, f"{table_in(folder)}/batch_id={batch_id}")
 
 
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    folder: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to a function that keeps a table in ``folder``."""
+    require_checkpoint(stream.sparkSession, folder)
+    may_repeat = FileSystem(stream.sparkSession, folder).exists(f"{_checkpoint_in(folder)}/state")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_repeat
+        if may_repeat:
+            # ``handle`` may skip a batch that it knows, but a stream saves its state only if read.
+            batch.write.format("noop").mode("append").save()
+            may_repeat = False
+        handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(take), folder, interval)
+
+
 def store_each_batch(
     stream: DataFrame,
     query: Callable[[DataFrame], DataFrame],
@@ -78,12 +99,11 @@ def store_each_batch(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Apply a table query to each micro-batch on its own, and store the result by ``batch_id``."""
-    require_checkpoint(stream.sparkSession, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         store_batch(query(batch), folder, batch_id)
 
-    return start(stream.writeStream.foreachBatch(store), folder, interval)
+    return for_each_batch(stream, store, folder, interval)
 
 
 def upsert_to_table(

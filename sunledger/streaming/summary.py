@@ -1,8 +1,8 @@
 """Summaries that stay exact however late, and in whatever order, their input arrives.
 
 Spark's streaming aggregates must either drop late rows or hold every key in memory for good.
-Here the stored table is the only state: each micro-batch is reduced on its own, and combined with
-the stored rows of just the hours or days that it touches.
+Here the stored table is the only state: each micro-batch is reduced on its own, and then either
+combined with the stored rows of just the hours or days that it touches, or appended to them.
 """
 
 from abc import ABC, abstractmethod
@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.clock import DAY_S, interval_number
+from sunledger.functions.clock import DAY_S, HOUR_S, interval_number
 from sunledger.sources.files import FileSystem
 from sunledger.sources.stored_table import StoredTable
 from sunledger.streaming import sinks
@@ -47,7 +47,7 @@ class LiveTable(ABC):
         sinks.require_checkpoint(stream.sparkSession, self.folder)
         if not self._files.exists(self._slicing):
             self._files.create_text(self._slicing, str(self.slice_s))
-        return sinks.start(stream.writeStream.foreachBatch(self.update), self.folder, interval)
+        return sinks.for_each_batch(stream, self.update, self.folder, interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that has arrived, and give the result."""
@@ -78,3 +78,29 @@ class LiveSummary(LiveTable):
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         self.table.merge(changes, lambda old, new: self.combine(old.unionByName(new)), batch_id)
+
+
+class AppendedSummary(LiveSummary):
+    """A live summary with too many rows an hour to rewrite them for every micro-batch.
+
+    A batch appends its own totals and reads nothing stored; :meth:`read` combines the pieces. Once
+    the feed has moved on from an hour, its pieces are folded into one. So a row is written about
+    twice, and a late message costs one small piece, not its hour again.
+    """
+
+    usual_slice_s = HOUR_S
+    # A slice that a batch does not touch is folded if it has so many pieces.
+    fold_from = 8
+    # One that stays in use is folded at so many, which is more than an hour's batches.
+    max_pieces = 256
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            return
+        in_use = self.table.write(changes, batch_id=batch_id)
+        finished = set(self.table.fragmented(self.fold_from)).difference(in_use)
+        if due := finished.union(self.table.fragmented(self.max_pieces)):
+            self.table.write(self.table.read(due, self.combine), replacing=due)
+
+    def read(self) -> DataFrame:
+        return self.present(self.table.read(combine=self.combine))

@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,6 +65,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable, *arguments) -> Iterator[None]:
+    """Run a Spark action beside the block, which ends only when both have and fails if either does.
+
+    Stopping a stream also cancels the action of its batch, as that inherits the job group.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield
+        running.result()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a table, whose size Spark knows and which needs no Python task."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

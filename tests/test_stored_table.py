@@ -88,3 +88,17 @@ def test_a_table_cannot_be_sliced_in_two_ways(spark, tmp_path, rows):
 def test_reading_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "nothing")).read()
+
+
+def test_a_writer_lists_no_commits_but_notices_those_of_another(spark, tmp_path, rows, monkeypatch):
+    table, other = by_tens(spark, tmp_path), by_tens(spark, tmp_path, keep=1)
+    table.write(rows((1, 1)))
+    for _ in range(3):
+        other.write(rows((1, 1)))
+    table.write(rows((1, 1)))
+
+    listed, names_in = [], FileSystem.names_in
+    monkeypatch.setattr(FileSystem, "names_in", lambda *ask: listed.append(ask[1]) or names_in(*ask))
+    table.merge(rows((1, 1)), add, batch_id=0)
+    assert sorted_rows(table.read()) == [(1, 6)]
+    assert [Path(folder).parent.name for folder in listed] == ["data"]

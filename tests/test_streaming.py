@@ -8,13 +8,13 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sunledger.jobs import feed_archive, live_advice, publishing
 from sunledger.operators.messages import OBSERVATION_FIELDS, timed_observations
 from sunledger.operators.readings import typed
 from sunledger.operators.reports import yearly_max_avg
 from sunledger.plans.expected_sql import expected_sql
-from sunledger.plans.inputs import Inputs
 from sunledger.plans.live import queries
 from sunledger.plans.outputs import published
 from sunledger.plans.steps import queries as steps
@@ -344,11 +344,23 @@ def test_the_timed_job_prints_each_batch_and_survives_a_crash(spark, tmp_path, t
     assert rows_of(live_advice.read_rejected(spark, work), "msg_value") == [(b"too short",)]
 
 
-def test_the_console_step_prints_observations_and_then_advice(spark, tmp_path, topic, capsys):
+def test_the_console_step_prints_time_observations_and_advice(spark, topic, work, capsys):
     topic(message("2024-06-01T10:00:00", 1, "A_city_with_a_name_of_over_twenty_letters"))
-    advice.show_batch_advice(spark.read.parquet(str(tmp_path / "uv_index")))
-    printed = capsys.readouterr().out
-    assert re.search(r"(?s)Observations.*twenty_letters.*Advice.*1.0 +\|Wear sunglasses", printed)
+    stream, reads = topic((utc("2024-06-01T10:01"), None, b"bad")), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    stream = stream.withColumn("msg_value", counted("msg_value"))
+    sinks.wait_for(advice.print_batches(stream, work))
+    heading = r"Batch {} at [\d-]{{10}} [\d:]{{8}} UTC\nObservations".format
+    first = rf"{heading(0)}.*twenty_letters.*Advice.*1.0 +\|Wear sunglasses"
+    second = rf"{heading(1)}.*Advice.*NULL +\|Unknown"
+    assert re.match(rf"(?s){first}.*{second}", capsys.readouterr().out)
+    assert reads.value == 2
+    assert sorted_rows(sinks.read_appended(spark, work), "avg_uv") == [(1.0,), (None,)]
 
 
 def test_the_archive_accounts_for_every_message_once(spark, odd, feed, work, expected):

@@ -1,6 +1,5 @@
 """Jobs that keep the stored readings and statistics: building, validating and merging."""
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
-from sunledger.sources.files import FileSystem, write_once
 from sunledger.sources.line_tables import records, split_fields, without_headers
+from sunledger.sources.partitioned import PartitionedTable
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.stored_table import StoredTable
 from sunledger.workspace import cached
@@ -25,34 +24,16 @@ _VALIDATED = (
 )
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The number of rows, and a sum of their hashes that does not depend on their order."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
-
-
 def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
     """Store the typed readings as plain Parquet, partitioned by year.
 
-    A rerun that gives the same rows writes nothing. Otherwise the new table is written in full and
-    then takes the place of the old one. That is never deleted: it moves to ``<path>.superseded``.
+    A rerun replaces the table, but writes only the years whose rows differ. It first finishes any
+    replacement that was stopped. Replaced years move to ``<path>.superseded``.
     """
-    spark, path = raw.sparkSession, path.rstrip("/")
-    files, rows = FileSystem(spark, path), readings.enrich(raw, sites)
-
-    def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-    if not files.exists(path):
-        write_once(rows, path, "year")
-    elif not all(name.startswith(("year=", "_", ".")) for name in files.names_in(path)):
-        raise FileExistsError(f"{path} holds something other than readings by year")
-    elif _fingerprint(stored()) != _fingerprint(rows):
-        version = uuid.uuid4().hex
-        write_once(rows, f"{path}.{version}", "year")
-        files.move_into(path, f"{path}.superseded", version)
-        files.rename(f"{path}.{version}", path)
-    return stored()
+    rows = readings.enrich(raw, sites)
+    table = PartitionedTable(raw.sparkSession, path, rows.schema, "year")
+    table.replace(rows)
+    return table.read()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

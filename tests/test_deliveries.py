@@ -2,10 +2,12 @@
 
 import re
 from datetime import date
+from itertools import count
 
 import pytest
 
 from sunledger.jobs import deliveries, refresh
+from sunledger.sources.files import FileSystem
 from sunledger.sources.schemas import STATISTICS, TABLES
 from sunledger.workspace import small_table
 from tests.support import raw_readings, rows_of, sorted_rows, utc
@@ -32,7 +34,35 @@ def test_the_enriched_table_is_plain_parquet_by_year(spark, tmp_path, capsys):
     again = deliveries.store_enriched(first.where("ts > '2014'"), path)
     assert rows_of(again) == [("2014-01-01", 1.0, 2.0, 3.0, 2014, 1, 1, "Northern Territory")]
     assert spark.read.parquet(path).count() == 1
-    assert spark.read.parquet(f"{path}.superseded/*").count() == 2
+    assert rows_of(spark.read.parquet(f"{path}.superseded/*"), "ts") == [("2013-01-01",)]
+
+
+@pytest.mark.parametrize("renames_done", range(2, 6))
+def test_a_rerun_finishes_a_swap_that_was_stopped(spark, tmp_path, monkeypatch, renames_done):
+    def years(values: dict[int, int]):
+        return raw_readings(spark, [(f"{year}-01-01", 1, 2, uv) for year, uv in values.items()])
+
+    def parts() -> set[tuple[str, str]]:
+        return {(part.parent.name, part.name) for part in tmp_path.rglob("*.parquet")}
+
+    def rename_or_stop(*arguments):
+        if next(renames) == renames_done:
+            raise OSError("stopped midway")
+        rename(*arguments)
+
+    path, renames, rename = str(tmp_path / "enriched"), count(), FileSystem.rename
+    deliveries.store_enriched(years({2011: 1, 2012: 1, 2013: 1, 2014: 1}), path)
+    new, before = {2012: 1, 2013: 1, 2014: 7, 2015: 7}, parts()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "rename", rename_or_stop)
+        deliveries.store_enriched(years(new), path)
+    written = parts()
+    assert sorted(year for year, _ in written - before) == ["year=2014", "year=2015"]
+    assert (tmp_path / "enriched").exists() == (renames_done == 2)
+
+    stored = deliveries.store_enriched(years(new), path)
+    assert sorted_rows(stored, "year", "uv_index") == list(new.items())
+    assert parts() == written and not (tmp_path / "enriched.next").exists()
 
 
 def test_the_enriched_table_never_takes_the_place_of_other_files(spark, tmp_path):

@@ -2,6 +2,10 @@
 
 An address is either ``kafka://host:port[,host:port...]`` or a folder that holds one sub-folder
 per topic. Kafka needs Spark's ``spark-sql-kafka`` package on the class path.
+
+A folder gets each message exactly once. Kafka gets it again whenever a task or a batch is retried,
+so there each record carries an id in a header, by which subscribers drop such repeats. Equal
+messages that were really sent twice have different ids, and both count.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +14,14 @@ from pyspark.sql import functions as F
 from sunledger.sources.files import FileSystem, write_once
 from sunledger.sources.schemas import MESSAGES
 from sunledger.sources.tables import stream_parquet
+from sunledger.workspace import fresh_folder
 
 DEFAULT_TOPIC = "uv_index"
 KAFKA_SCHEME = "kafka://"
+KAFKA_CONNECTOR = "kafka"
+RECORD_ID = "record_id"
+# How long a subscriber remembers an id. A stopped producer should be back within this time.
+REPEATS_WITHIN = "1 hour"
 
 
 def topic_folder(address: str, topic: str = DEFAULT_TOPIC) -> str:
@@ -40,35 +49,60 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(records: DataFrame, within: str = REPEATS_WITHIN) -> DataFrame:
+    """Keep one of the streamed Kafka records that share an id. Those without one all stay.
+
+    Ids are forgotten by the time at which they were read, not by any time in the records. So no
+    record is ever too late, however old the backlog or wrong a producer's clock.
+    """
+    given = f"get(filter(headers, header -> header.key = '{RECORD_ID}'), 0).value"
+    place = "binary(concat_ws(' ', `partition`, `offset`))"
+    return (
+        records.selectExpr("*", f"nvl({given}, {place}) AS _id", "current_timestamp() AS _read_at")
+        .withWatermark("_read_at", within)
+        .dropDuplicatesWithinWatermark(["_id"])
+        .drop("_id", "_read_at")
+    )
+
+
 def subscribe(
     spark: SparkSession,
     address: str,
     topic: str = DEFAULT_TOPIC,
     max_per_batch: int | None = None,
+    repeats_within: str | None = REPEATS_WITHIN,
     **options,
 ) -> DataFrame:
     """Stream a topic from its first record. ``options`` go to the source.
 
     ``max_per_batch`` limits a micro-batch to so many records of Kafka, or files of a folder.
+    ``repeats_within=None`` lets Kafka's repeats through, and saves the shuffle and the state.
     """
     on_kafka = address.startswith(KAFKA_SCHEME)
     if max_per_batch is not None:
         options["maxOffsetsPerTrigger" if on_kafka else "maxFilesPerTrigger"] = max_per_batch
     if on_kafka:
-        settings = {**_brokers(address), "subscribe": topic, "startingOffsets": "earliest"}
-        return from_kafka_records(spark.readStream.load(format="kafka", **settings | options))
+        settings = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": True}
+        reader = spark.readStream.format(KAFKA_CONNECTOR)
+        records = reader.load(**_brokers(address) | settings | options)
+        if repeats_within:
+            records = without_repeats(records, repeats_within)
+        return from_kafka_records(records)
     return stream_parquet(spark, topic_folder(address, topic), MESSAGES, **options)
 
 
 def outgoing(messages: DataFrame, address: str, topic: str) -> tuple[DataFrame, str, dict]:
     """The records to write, with the format and the options of their sink.
 
-    Kafka takes key and value only. A folder also keeps any other columns, and the time of
-    publishing as ``arrived_at``.
+    Kafka takes key, value and any ``record_id``. A folder also keeps all other columns, and the
+    time of publishing as ``arrived_at``.
     """
     if address.startswith(KAFKA_SCHEME):
-        records = messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
-        return records, "kafka", {**_brokers(address), "topic": topic}
+        fields = ["binary(msg_key) AS key", "binary(msg_value) AS value"]
+        if RECORD_ID in messages.columns:
+            header = f"struct('{RECORD_ID}' AS key, binary({RECORD_ID}) AS value)"
+            fields.append(f"array({header}) AS headers")
+        return messages.selectExpr(*fields), KAFKA_CONNECTOR, {**_brokers(address), "topic": topic}
     folder = topic_folder(address, topic)
     if FileSystem(messages.sparkSession, folder).exists(f"{folder}/_spark_metadata"):
         raise FileExistsError(f"Readers of {folder} see only the files of its own stream")
@@ -84,24 +118,44 @@ def outgoing(messages: DataFrame, address: str, topic: str) -> tuple[DataFrame,
 
 def publish(messages: DataFrame, address: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append a table of ``msg_key`` and ``msg_value`` to a topic, as UTF-8 bytes."""
-    records, sink, options = outgoing(messages, address, topic)
-    records.write.format(sink).options(**options).mode("append").save()
+    if address.startswith(KAFKA_SCHEME):
+        publish_once(messages, fresh_folder(messages.sparkSession, "outbox"), address, topic)
+    else:
+        _append(messages, address, topic)
 
 
 def publish_once(
     messages: DataFrame, outbox: str, address: str, topic: str = DEFAULT_TOPIC
 ) -> None:
-    """Publish a stream's micro-batch by way of the folder ``outbox``, which is that batch's own.
+    """Publish a table or micro-batch by way of the folder ``outbox``, which is its own.
 
-    A folder gets each message exactly once, as a repeated call moves only the files that are still
-    in the outbox. Kafka may get a message again after a failure.
+    After a failure, call it again: subscribers count each message once. A folder gets only the
+    files that are still in the outbox. Kafka gets all again, under the ids of the first attempt.
     """
-    records, sink, options = outgoing(messages, address, topic)
-    if address.startswith(KAFKA_SCHEME):
-        records.write.format(sink).options(**options).save()
-        return
-    write_once(records, outbox)
     files = FileSystem(messages.sparkSession, outbox)
-    for name in files.names_in(outbox):
-        if name.endswith(".parquet"):
-            files.move_into(f"{outbox}/{name}", options["path"], name)
+    if not address.startswith(KAFKA_SCHEME):
+        records, _, options = outgoing(messages, address, topic)
+        write_once(records, outbox)
+        for name in files.names_in(outbox):
+            if name.endswith(".parquet"):
+                files.move_into(f"{outbox}/{name}", options["path"], name)
+    elif not files.exists(f"{outbox}/_sent"):
+        _append(_with_record_ids(messages, outbox), address, topic)
+        files.create_text(f"{outbox}/_sent", topic)
+
+
+def _with_record_ids(messages: DataFrame, outbox: str) -> DataFrame:
+    """Store the messages, and name each by its file and row, which no retry can change.
+
+    Spark puts a random UUID in the names of a write's files, so no two outboxes share an id.
+    """
+    messages = messages.select("msg_key", "msg_value")
+    write_once(messages, outbox)
+    stored = messages.sparkSession.read.schema(messages.schema).parquet(outbox)
+    place = F.concat_ws(" ", "_metadata.file_name", "_metadata.row_index")
+    return stored.withColumn(RECORD_ID, F.unhex(F.md5(place)))
+
+
+def _append(messages: DataFrame, address: str, topic: str) -> None:
+    records, sink, options = outgoing(messages, address, topic)
+    records.write.format(sink).options(**options).mode("append").save()

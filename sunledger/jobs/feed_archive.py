@@ -1,7 +1,9 @@
 """The hand-over job: keep the topic's messages as CSV readings that the batch job can read.
 
-A stored table holds one reading per city and second. After each micro-batch, the hours that it
-touched are written to the archive again, so late and resent messages never double a reading.
+A stored table holds one reading per city and second, and names the CSV file that has it. A
+micro-batch writes its new readings as new files. Where a late message raises an older reading, only
+that reading's file is written again, and takes the old one's place in a single rename. So a batch
+costs what its input costs, and a report that starts at any moment sees every reading once.
 """
 
 import uuid
@@ -12,33 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.distribution import broadcast_if_small
-from sunledger.functions.clock import HOUR_S, MINUTE_S, interval_start
-from sunledger.jobs.live_advice import LIVE_INTERVAL
+from sunledger.functions.clock import MINUTE_S, interval_start
 from sunledger.operators import messages
 from sunledger.sources.csv_files import DIALECT
 from sunledger.sources.files import FileSystem
 from sunledger.sources.topics import DEFAULT_TOPIC, subscribe
 from sunledger.streaming import sinks
-from sunledger.streaming.summary import LiveSummary
-from sunledger.workspace import cached
+from sunledger.streaming.summary import AppendedSummary
+from sunledger.workspace import cached, meanwhile
 
 # How far a message's time may lie ahead of its own arrival.
 MAX_AHEAD_S = 60
+# Every batch leaves a file, and reports are in no hurry.
+ARCHIVE_INTERVAL = "5 minutes"
 
+_ROWS_PER_FILE = 2_000_000
 _READING = ("city", "second", "lat", "lon", "utc_offset_min")
 _LOCAL_TIME = f"""string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 SECOND
                          * (unix_seconds(second) + utc_offset_min * {MINUTE_S}L)) AS ts"""
 
 
-class FeedArchive(LiveSummary):
+class FeedArchive(AppendedSummary):
     """CSV readings in the folder ``archive``. The job's own files lie in its ``_job``.
 
-    ``cities`` gives each city's ``lat``, ``lon`` and ``utc_offset_min``. Files that a correction
-    replaces are deleted if this run wrote them, and otherwise move to ``_job/superseded``.
+    ``cities`` gives each city's ``lat``, ``lon`` and ``utc_offset_min``. A file of an earlier run
+    is kept in ``_job/superseded`` before a correction replaces it.
     """
 
     time_column = "second"
-    usual_slice_s = HOUR_S
 
     def __init__(
         self, spark: SparkSession, archive: str, cities: DataFrame, slice_s: int | None = None
@@ -51,27 +54,27 @@ class FeedArchive(LiveSummary):
         self._written: set[str] = set()
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        """Reduce messages that have been judged."""
+        """Reduce messages that have been judged to readings, which have no file yet."""
         second = interval_start("observed_at", 1)
-        counted = batch.where("reason IS NULL").withColumns({"second": second, "n": F.lit(1)})
-        return self.combine(counted)
+        readings = batch.where("reason IS NULL").withColumn("second", second).groupBy(*_READING)
+        return readings.agg(F.max("uv_index").alias("uv_index"), F.count("*").alias("n"))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        readings = rows.groupBy(*_READING)
-        return readings.agg(F.max("uv_index").alias("uv_index"), F.sum("n").alias("n"))
+        sums = F.sum("n").alias("n"), F.max("changed_in").alias("changed_in")
+        return rows.groupBy(*_READING, "file").agg(F.max("uv_index").alias("uv_index"), *sums)
 
     def present(self, stored: DataFrame) -> DataFrame:
         return stored.selectExpr("city", _LOCAL_TIME, "lat", "lon", "uv_index", "n AS n_messages")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._judge(batch)) as judged:
+        with cached(self._judge(batch)) as judged, cached(self.summarise(judged)) as changes:
             set_aside = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
-            sinks.store_batch(set_aside, f"{self.folder}/set_aside", batch_id)
-            with cached(self.summarise(judged)) as changes:
-                touched = self.table.slices_of(changes)
-                self.merge(changes, batch_id)
+            folder = f"{self.folder}/set_aside"
+            with meanwhile(batch.sparkSession, sinks.store_batch, set_aside, folder, batch_id):
+                touched = dict(changes.groupBy(self.slice_by()).count().collect())
+                self.merge(self._filed(changes, touched, batch_id), batch_id)
         if touched:
-            self._export(touched)
+            self._export(touched, batch_id)
 
     def read_set_aside(self) -> DataFrame:
         """The messages that are in no reading, unchanged, each with its ``reason``."""
@@ -87,24 +90,41 @@ class FeedArchive(LiveSummary):
         placed = messages.sort_out(batch).drop("uv_max", "uv_max_at").join(cities, "city", "left")
         return messages.only_bad_bytes(placed.withColumn("reason", F.expr(reason)))
 
-    def _export(self, slices: Collection[int]) -> None:
-        """Replace the files of these slices. A repeated batch repairs an export that broke off."""
+    def _filed(self, changes: DataFrame, sizes: dict[int, int], batch_id: int) -> DataFrame:
+        """Add each reading's ``file``, and this batch as ``changed_in`` if it is new or rises.
+
+        ``sizes`` has the batch's number of readings in each slice.
+        """
+        key = F.struct(*_READING).alias("key")
+        if self.table.exists():
+            known = self.table.read(sizes).select(key, "file", "uv_index")
+            known = known.join(changes.select(key), "key", "semi").groupBy("key", "file")
+            known = known.agg(F.max("uv_index").alias("before"))
+            changes = changes.select("*", key).join(known, "key", "left")
+        else:
+            changes = changes.selectExpr("*", "string(NULL) AS file", "double(NULL) AS before")
+        pairs = ", ".join(f"{number}L, {n // _ROWS_PER_FILE + 1}" for number, n in sizes.items())
+        part = F.pmod(F.xxhash64(*_READING), F.expr(f"map({pairs or '0L, 1'})")[self.slice_by()])
+        new_file = F.concat(self.slice_by(), F.lit(f"-{batch_id}-"), part, F.lit(".csv"))
+        differs = F.expr("file IS NULL OR NOT greatest(uv_index, before) <=> before")
+        marked = changes.withColumn("changed_in", F.when(differs, batch_id).cast("long"))
+        return marked.withColumn("file", F.nvl("file", new_file)).drop("key", "before")
+
+    def _export(self, slices: Collection[int], batch_id: int) -> None:
+        """Write the files that a batch changed. A repeated batch mends an export that broke off."""
         files, draft = self._archive_files, f"{self.folder}/draft-{uuid.uuid4().hex}"
-        stored = self.table.read(slices).withColumn("slice", self.slice_by())
-        rows = stored.selectExpr(_LOCAL_TIME, "lat", "lon", "uv_index", "slice")
-        rows.write.partitionBy("slice").options(**DIALECT).csv(draft, header=True)
-
-        prefixes = tuple(f"slice{number}-" for number in slices)
-        for name in files.names_in(self.archive):
-            if name in self._written and name.startswith(prefixes):
-                files.remove(f"{self.archive}/{name}")
-                self._written.remove(name)
-            elif name.startswith(prefixes):
-                files.move_into(f"{self.archive}/{name}", f"{self.folder}/superseded", name)
-        for number in slices:
-            for part in files.names_in(f"{draft}/slice={number}"):
-                name = f"slice{number}-{part}"
-                files.move_into(f"{draft}/slice={number}/{part}", self.archive, name)
+        stored = self.table.read(slices)
+        changed = stored.where(F.col("changed_in") == batch_id).select("file").distinct()
+        rows = self.combine(stored.join(changed, "file", "semi").repartition("file"))
+        writer = rows.selectExpr(_LOCAL_TIME, "lat", "lon", "uv_index", "file").write
+        writer.partitionBy("file").options(**DIALECT, maxRecordsPerFile=0).csv(draft, header=True)
+
+        for entry in files.names_in(draft):
+            if name := entry.partition("file=")[2]:
+                (part,), target = files.names_in(f"{draft}/{entry}"), f"{self.archive}/{name}"
+                if name not in self._written and files.exists(target):
+                    files.copy(target, f"{self.folder}/superseded/{name}.{uuid.uuid4().hex}")
+                files.put(f"{draft}/{entry}/{part}", target)
                 self._written.add(name)
         files.remove(draft)
 
@@ -115,7 +135,7 @@ def start_archiving(
     archive: str,
     cities: DataFrame,
     topic: str = DEFAULT_TOPIC,
-    interval: str | None = LIVE_INTERVAL,
+    interval: str | None = ARCHIVE_INTERVAL,
     max_per_batch: int | None = None,
     slice_s: int | None = None,
 ) -> StreamingQuery:

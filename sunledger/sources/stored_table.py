@@ -101,7 +101,8 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self._path}")
         ready, apart = [], []
         for name in latest.folders if slices is None else map(str, slices):
-            paths = [f"{self._path}/{held}/{_SLICE}={name}" for held in latest.folders.get(name, [])]
+            folders = latest.folders.get(name, [])
+            paths = [f"{self._path}/{folder}/{_SLICE}={name}" for folder in folders]
             (apart if combine and len(paths) > 1 else ready).extend(paths)
         scan = self._spark.read.schema(StructType.fromJson(latest.schema)).parquet
         return scan(*ready).unionByName(combine(scan(*apart))) if apart else scan(*ready)

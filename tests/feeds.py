@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from sunledger.sources.files import FileSystem
 from sunledger.sources.schemas import MESSAGES
 from tests.support import utc, write_parquet
 
@@ -34,6 +35,18 @@ def in_three_deliveries(table: pa.Table, source: Path, work: Path, run: Callable
     run()
 
 
+def watch_listings(monkeypatch) -> list[str]:
+    """The folders that are listed from now on."""
+    listed, names_in = [], FileSystem.names_in
+
+    def watched(files: FileSystem, folder: str) -> list[str]:
+        listed.append(folder)
+        return names_in(files, folder)
+
+    monkeypatch.setattr(FileSystem, "names_in", watched)
+    return listed
+
+
 def message(time: str, uv, city: str = "Alpha", arrived: datetime | None = None) -> tuple:
     """A message without its place in the topic. By default it arrives when it is sent."""
     return arrived or utc(time), f"{time}Z".encode(), f"{uv} None 9 {city}".encode()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.sources.files import FileSystem
 from sunledger.sources.stored_table import StoredTable
 from sunledger.workspace import small_table
+from tests.feeds import watch_listings
 from tests.support import sorted_rows
 
 
@@ -97,8 +98,7 @@ def test_a_writer_lists_no_commits_but_notices_those_of_another(spark, tmp_path,
         other.write(rows((1, 1)))
     table.write(rows((1, 1)))
 
-    listed, names_in = [], FileSystem.names_in
-    monkeypatch.setattr(FileSystem, "names_in", lambda *ask: listed.append(ask[1]) or names_in(*ask))
+    listed = watch_listings(monkeypatch)
     table.merge(rows((1, 1)), add, batch_id=0)
     assert sorted_rows(table.read()) == [(1, 6)]
     assert [Path(folder).parent.name for folder in listed] == ["data"]

@@ -346,7 +346,8 @@ def test_the_timed_job_prints_each_batch_and_survives_a_crash(spark, tmp_path, t
 
 def test_the_console_step_prints_time_observations_and_advice(spark, topic, work, capsys):
     topic(message("2024-06-01T10:00:00", 1, "A_city_with_a_name_of_over_twenty_letters"))
-    stream, reads = topic((utc("2024-06-01T10:01"), None, b"bad")), spark.sparkContext.accumulator(0)
+    stream = topic((utc("2024-06-01T10:01"), None, b"bad"))
+    reads = spark.sparkContext.accumulator(0)
 
     @F.udf("binary")
     def counted(value):

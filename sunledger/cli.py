@@ -6,11 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sunledger.jobs import batch_reports, feed_archive, live_advice, publishing, refresh
+from sunledger.jobs import (
+    batch_reports,
+    feed_archive,
+    feed_screening,
+    live_advice,
+    publishing,
+    refresh,
+)
 from sunledger.operators.feed import DEFAULT_VIEW
 from sunledger.plans import catalog
 from sunledger.plans.feed.queries import sql_over_view
 from sunledger.plans.inputs import Inputs
+from sunledger.sources.csv_files import read_readings
 from sunledger.sources.topics import DEFAULT_TOPIC
 from sunledger.streaming import replay, sinks
 
@@ -72,6 +80,27 @@ def _archive(args: argparse.Namespace) -> None:
     sinks.wait_for(query)
 
 
+def _learn(args: argparse.Namespace) -> None:
+    """Learn from CSV readings how high UV can plausibly be, and store that for screening."""
+    feed_screening.learn_model(read_readings(_spark(), args.readings), args.model)
+
+
+def _screen(args: argparse.Namespace) -> None:
+    """Judge a topic's values by a stored model, and quarantine the implausible ones."""
+    spark = _spark()
+    query = feed_screening.start_screening(
+        spark,
+        args.address,
+        args.folder,
+        args.model,
+        spark.read.parquet(args.cities),
+        args.topic,
+        _interval(args),
+        args.max_per_batch,
+    )
+    sinks.wait_for(query)
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Take deliveries and a release into the stored tables, and print the figures that changed."""
     inputs = Inputs(_spark(), args.data_dir)
@@ -152,17 +181,22 @@ def _parser() -> argparse.ArgumentParser:
     publish = command(_publish, source=source, address=_ADDRESS, folder=_FOLDER)
     relay = command(_relay, source=source, address=_ADDRESS, folder=_FOLDER)
     timed = command(_timed, address=_ADDRESS, folder=_FOLDER)
+    cities = "Parquet table of each city's position and UTC offset"
     archive = command(
         _archive,
         address=_ADDRESS,
         archive="folder of the CSV readings; use it again to resume",
-        cities="Parquet table of each city's position and UTC offset",
+        cities=cities,
     )
-    for stream in (live, timed, archive, publish, relay):
+    model = "folder of the stored model; one that exists is kept"
+    command(_learn, readings="CSV file or folder of readings", model=model)
+    screen = command(_screen, address=_ADDRESS, folder=_FOLDER, model="see: learn", cities=cities)
+    for stream in (live, timed, archive, screen, publish, relay):
         stream.add_argument("--max-per-batch", type=int, help="records of Kafka, files of a folder")
         stream.add_argument("--topic", default=DEFAULT_TOPIC)
         stream.add_argument("--interval", default=live_advice.LIVE_INTERVAL)
         stream.add_argument("--once", action="store_true", help="catch up and end")
+    archive.set_defaults(interval=feed_archive.ARCHIVE_INTERVAL)
 
     replaying = command(
         _replay, messages="Parquet table of a topic's records", folder="new folder for the results"

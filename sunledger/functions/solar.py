@@ -1,4 +1,4 @@
-"""The UV index to expect under a clear sky, as a yardstick for the models."""
+"""The sun's height, and the UV index to expect under a clear sky as a yardstick for the models."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +10,29 @@ YEAR_DAYS = 365.25
 _OVERHEAD_UV = 12.5
 _EXPONENT = 2.42
 _TILT_DEG = 23.44
+# The Earth is nearest to the sun on 3 January, which then is stronger by this share.
+_NEAREST_DAY, _NEAREST_GAIN = 3, 0.0334
 
 
-def clear_sky_uv(lat: str, day_of_year: str, solar_hour: str = "12") -> Column:
-    """The UV index without clouds, by default at noon. It is 0 while the sun is down."""
+def sun_height(lat: str, day_of_year: str, solar_hour: str = "12") -> Column:
+    """The cosine of the sun's zenith angle: 1 overhead, and 0 while the sun is down."""
     declination = f"radians(-{_TILT_DEG}D * cos(2 * pi() * ({day_of_year} + 10) / {YEAR_DAYS}D))"
     height = f"""sin(radians({lat})) * sin({declination})
         + cos(radians({lat})) * cos({declination}) * cos(radians(15 * ({solar_hour} - 12)))"""
-    return F.expr(f"{_OVERHEAD_UV}D * pow(greatest({height}, 0), {_EXPONENT}D)")
+    return F.expr(f"greatest({height}, 0)")
+
+
+def sun_strength(day_of_year: str) -> Column:
+    """The sun's light at the Earth's distance of that day, against the year's mean."""
+    turn = f"2 * pi() * ({day_of_year} - {_NEAREST_DAY}) / {YEAR_DAYS}D"
+    return F.expr(f"1 + {_NEAREST_GAIN}D * cos({turn})")
+
+
+def uv_at_height(height):
+    """The UV index without clouds at a :func:`sun_height`, for columns or NumPy arrays."""
+    return _OVERHEAD_UV * height**_EXPONENT
+
+
+def clear_sky_uv(lat: str, day_of_year: str, solar_hour: str = "12") -> Column:
+    """The UV index without clouds, by default at noon. It is 0 while the sun is down."""
+    return uv_at_height(sun_height(lat, day_of_year, solar_hour))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.functions.clock import DAY_S
-from sunledger.jobs import feed_archive, live_advice, publishing
+from sunledger.jobs import feed_archive, feed_screening, live_advice, publishing
 from sunledger.plans.inputs import STORED_TOPIC, Inputs
 from sunledger.plans.outputs import published
 from sunledger.sources.csv_files import watch_readings
@@ -51,6 +51,19 @@ def archive_live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_archive.FeedArchive(spark, archive, settings).read()
 
 
+def screen_live_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the archive how high UV can be, and say of each live value if it is plausible."""
+    tables, folder = Inputs(spark, data_dir), fresh_folder(spark, "screening")
+    model, settings = f"{folder}/model", tables.table("cities")
+    feed_screening.learn_model(tables.raw(spread=True), model)
+    sinks.wait_for(
+        feed_screening.start_screening(
+            spark, str(data_dir), folder, model, settings, STORED_TOPIC, interval=None
+        )
+    )
+    return feed_screening.read_judged(spark, folder)
+
+
 def publish_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer job, and give the messages that it published."""
     folder = fresh_folder(spark, "producer")

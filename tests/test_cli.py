@@ -3,6 +3,7 @@
 import pytest
 
 from sunledger.cli import main
+from sunledger.jobs.feed_screening import read_quarantine
 from sunledger.jobs.live_advice import read_advice
 from sunledger.plans.catalog import all_queries
 from sunledger.sources.schemas import TABLES
@@ -69,6 +70,18 @@ def test_the_archived_feed_serves_the_reports(tmp_path, capsys):
     assert "|2014-06-01 20:00:00|-42.99|147.29|7.25" in capsys.readouterr().out
 
 
+def test_a_learnt_model_screens_the_feed(spark, tmp_path):
+    topic, readings, model, cities, job = (
+        str(tmp_path / name) for name in ("", "uv.csv", "model", "cities", "job")
+    )
+    (tmp_path / "uv.csv").write_text("header\n2014-03-21 12:00:00,0.5,140,7\n")
+    write_parquet(tmp_path / "cities", [("Alpha", 0.0, 0.0, 0)], TABLES["cities"])
+    send(tmp_path / "uv_index", [message("2024-03-21T12:00:00", uv) for uv in (7, 9)])
+    main(["learn", readings, model])
+    main(["screen", topic, job, model, cities, "--once"])
+    assert [row.uv_index for row in read_quarantine(spark, job).collect()] == [9]
+
+
 def test_refresh_prints_what_changed(odd, tmp_path, capsys):
     main(["refresh", odd, str(tmp_path / "tables"), str(tmp_path / "update")])
     assert "|true " in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Words, hashes and ranges over the bytes of Arrow batches, for use inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,7 +13,10 @@ SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_ANY_SPACE = re.compile(rb"\s")
 _ROW_BYTES = 128
+# Long arrays are worked on in blocks, so that no temporary array has their size.
+_BLOCK = 2**18
 _ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -28,6 +32,15 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, stop - start)
 
 
+def segments(data: np.ndarray, limit: int = 2 * SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and stop of stretches of about ``limit`` bytes, cut only just after white space."""
+    start = 0
+    while space := _ANY_SPACE.search(data.data, start + limit, len(data) - 1):
+        yield start, space.end()
+        start = space.end()
+    yield start, len(data)
+
+
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each starts, with the end as last entry."""
     texts = texts.cast(pa.large_binary())
@@ -43,7 +56,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -103,14 +118,15 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes, in logarithmically many passes."""
-    if len(hashes) < width:
-        return hashes[:0]
-    windows, covered = hashes, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        windows = windows[:-step] * pow(_ODD, 2 * covered + 1, 2**64) + windows[step:]
-        covered += step
-    return mix(windows)
+    found = np.empty(max(len(hashes) - width + 1, 0), np.uint64)
+    for start in range(0, len(found), _BLOCK):
+        windows, spanned = hashes[start : start + _BLOCK + width - 1], 1
+        while spanned < width:
+            step = min(spanned, width - spanned)
+            windows = windows[:-step] * pow(_ODD, 2 * spanned + 1, 2**64) + windows[step:]
+            spanned += step
+        found[start : start + _BLOCK] = mix(windows)
+    return found
 
 
 def window_starts(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,22 +156,42 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, table: bytes) -> "Words":
         raw, offsets = flat(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
-        data = np.frombuffer(raw.tobytes().translate(table), np.uint8)
-        in_word = data != SPACE
-        after_word = np.concatenate(([False], in_word[:-1]))
-        first = np.searchsorted(np.flatnonzero(after_word & ~in_word), offsets)
-        data = data[in_word | after_word]
-        return cls(data, np.concatenate(([0], np.flatnonzero(data == SPACE) + 1)), first)
+        kept, ends, first, size = [], [np.zeros(1, np.int32)], np.zeros(len(offsets), np.int64), 0
+        for start, stop in segments(raw):
+            data = np.frombuffer(raw[start:stop].tobytes().translate(table), np.uint8)
+            in_word = data != SPACE
+            after_word = np.concatenate(([False], in_word))[:-1]
+            first += np.searchsorted(np.flatnonzero(after_word & ~in_word), offsets - start)
+            kept.append(data[in_word | after_word])
+            ends.append((np.flatnonzero(kept[-1] == SPACE) + size + 1).astype(np.int32))
+            size += len(kept[-1])
+        del raw
+        kept = np.concatenate(kept)
+        return cls(kept, np.concatenate(ends), first)
 
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts) - 1
 
     def hashes(self) -> np.ndarray:
-        return hash_ranges(self.data, self.starts[:-1], self.lengths)
+        found = np.empty(len(self.starts) - 1, np.uint64)
+        for word in range(0, len(found), _BLOCK):
+            starts = self.starts[word : word + _BLOCK + 1]
+            data, places = self.data[starts[0] : starts[-1]], starts[:-1] - starts[0]
+            found[word : word + _BLOCK] = hash_ranges(data, places, np.diff(starts) - 1)
+        return found
+
+    def spaced(self) -> pa.Array:
+        """Each word with its space."""
+        return binary_array(self.data, self.starts)
 
     def phrases(self, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
         """The words from each start up to its stop, joined by spaces."""
         data, begins = self.data.tobytes(), self.starts[starts]
         ends = np.maximum(self.starts[stops] - 1, begins)
         return [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """The kept words of each text, joined by spaces."""
+        data, offsets = flat(self.spaced().filter(kept))
+        return pc.binary_slice(binary_array(data, offsets[offsets_of(kept)[self.first]]), 0, -1)

@@ -5,44 +5,59 @@
 - Rows that share an id are one document. Its text is the greatest of theirs.
 - Only the named columns are read, so other columns may have any name.
 - A table without rows gives a result without rows.
-
-Ten thousand texts, Spark's usual batch for Python, take tens of megabytes several times over. So
-reading documents also sets a small limit in bytes for the session, unless it has one of its own.
 """
 
-from pyspark.sql import DataFrame
+from weakref import WeakSet
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.distribution import broadcast_if_small
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_WITH_UNIQUE_IDS: WeakSet[DataFrame] = WeakSet()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session send 4 MB at a time to Python, unless it has a limit of its own.
+
+    Ten thousand texts, Spark's usual batch, take tens of megabytes several times over. A job calls
+    this when it starts. No operator changes a setting.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+
+
+def known_unique(documents: DataFrame) -> DataFrame:
+    """Vouch that each row of this very DataFrame has its own ``doc_id``, so that none checks."""
+    _WITH_UNIQUE_IDS.add(documents)
+    return documents
 
 
 def one_row_per_id(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that are documents, with all their columns.
 
-    The ids are looked at first, so that texts are shuffled only if some id does repeat.
+    The ids are looked at first, so that texts are shuffled only if some id does repeat. Operators
+    that are given the result do not look again.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
+    if id_col == "doc_id" and rows in _WITH_UNIQUE_IDS:
+        return rows
     rows = rows.where(F.col(id_col).isNotNull())
     copies = rows.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("copies"))
-    if copies.where("copies > 1").isEmpty():
-        return rows
-    row = F.struct("*")
-    precedence = F.struct(F.nvl(F.col(text_col), F.lit("")), F.to_json(row))
-    chosen = rows.select(F.col(id_col).alias("id"), row.alias("row"), precedence.alias("rank"))
-    return chosen.groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    if not copies.where("copies > 1").isEmpty():
+        row = F.struct("*")
+        precedence = F.struct(F.nvl(F.col(text_col), F.lit("")), F.to_json(row))
+        rows = rows.select(F.col(id_col).alias("id"), row.alias("row"), precedence.alias("rank"))
+        rows = rows.groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    return known_unique(rows) if id_col == "doc_id" else rows
 
 
 def texts_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``text`` of every document, neither of them null."""
-    return one_row_per_id(
-        documents.select(
-            F.col(id_col).cast("long").alias("doc_id"),
-            F.nvl(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-        )
+    texts = documents.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.nvl(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
+    return texts if id_col == "doc_id" and documents in _WITH_UNIQUE_IDS else one_row_per_id(texts)
 
 
 def size_of(texts: DataFrame) -> tuple[int, int]:

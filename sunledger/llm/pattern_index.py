@@ -4,6 +4,7 @@ Every method answers a whole array of queries at once.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -81,11 +82,12 @@ class PatternIndex:
     """The suffix array of symbols that end in a unique one, with a wavelet tree over it.
 
     Prefix doubling sorts the suffixes, and names the substrings of each power of two on its way.
-    ``repeated_blocks`` has, for each such size, the aligned blocks that occur more than once.
+    ``repeated_blocks`` has, for each such size from ``min_block``, the aligned blocks that occur
+    more than once. To save memory, ``symbols`` is overwritten.
     """
 
-    def __init__(self, symbols: np.ndarray):
-        self.size = len(symbols)
+    def __init__(self, symbols: np.ndarray, min_block: int = 1):
+        self.size, self._min_block = len(symbols), min_block
         self.repeated_blocks: list[Blocks] = []
         self._tables: list[tuple[int, np.ndarray]] = []
         self._suffixes = WaveletTree(self._sort_suffixes(symbols))
@@ -117,20 +119,22 @@ class PatternIndex:
         """A suffix's name is the first slot of those it is tied with. Untied ones drop out."""
         suffixes, names = np.empty(self.size, np.int32), np.empty(self.size, np.int32)
         slots = tied = np.arange(self.size, dtype=np.int32)
-        while len(tied):
-            doublings = len(self.repeated_blocks)
+        for doublings in count():
             width, tied = 1 << doublings, tied[np.argsort(keys)]
-            opens = arrays.opens_run(np.sort(keys))
-            sizes = np.diff(np.flatnonzero(opens), append=len(tied)).astype(np.int32)
-            suffixes[slots], names[tied] = tied, np.repeat(slots[opens], sizes)
+            keys.sort()
+            opens = arrays.opens_run(keys)
+            firsts, closes = np.maximum.accumulate(slots * opens), np.roll(opens, -1)
+            suffixes[slots], names[tied], shared = tied, firsts, ~(opens & closes)
+            if not shared.any():
+                return suffixes
             if doublings % _DOUBLINGS_PER_TABLE == 0:
                 self._tables.append((width, names.copy()))
-
-            sizes = np.repeat(sizes, sizes)
-            slots, tied, sizes = (values.compress(sizes > 1) for values in (slots, tied, sizes))
-            aligned = tied & (width - 1) == 0
-            firsts = names[tied[aligned]]
-            bounds = np.stack((firsts, firsts + sizes[aligned]))
-            self.repeated_blocks.append(Blocks(width, tied[aligned], bounds))
-            keys = names[tied].astype(np.int64) << 32 | names[tied + width]
-        return suffixes
+            if width >= self._min_block:
+                lasts = np.minimum.accumulate(np.where(closes, slots, self.size)[::-1])[::-1]
+                aligned = np.flatnonzero(shared & (tied & (width - 1) == 0))
+                bounds = np.stack((firsts[aligned], lasts[aligned] + 1))
+                self.repeated_blocks.append(Blocks(width, tied[aligned], bounds))
+
+            slots, tied = slots[shared], tied[shared]
+            keys = np.left_shift(names[tied], 32, out=keys[: len(tied)], dtype=np.int64)
+            keys |= names[tied + width]

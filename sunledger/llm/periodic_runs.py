@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +36,10 @@ def collapse_runs(
     ``min_length`` words and two smallest periods that no neighbouring word continues. Runs may
     overlap and nest, and a period may be of any length.
 
-    Gives ``doc_id, n_words, n_removed, runs, text`` for every document. ``runs`` go by start, a word
-    number from 0, and then by period. ``text`` has the kept words, joined by one space. A text
+    Gives ``doc_id, n_words, n_removed, runs, text`` for every document. ``runs`` go by start, a
+    word number from 0, and then by period. ``text`` has the kept words, joined by one space. A text
     without words has no run. Nothing is shuffled. As a run can span its whole text, each text is
-    indexed as a whole, which takes about 100 bytes a word.
+    indexed as a whole, which takes 80 to 120 bytes a word.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
@@ -64,7 +63,7 @@ def collapse_runs(
                     "n_words": np.diff(words.first),
                     "n_removed": np.diff(arrays.offsets_of(~kept)[words.first]),
                     "runs": pa.ListArray.from_arrays(bounds, runs),
-                    "text": _joined(words, kept),
+                    "text": words.joined(kept),
                 }
             )
 
@@ -74,12 +73,10 @@ def collapse_runs(
 
 def maximal_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """The starts, stops and periods of the runs in symbols that end in a unique one."""
-    index, found = PatternIndex(symbols), [np.zeros((3, 0), np.int64)]
     # Half of any run repeats, and 2b - 1 repeated words hold an aligned block of b.
     smallest = 1 << ((min_length + 3) // 4).bit_length() - 1
+    index, found = PatternIndex(symbols, smallest), [np.zeros((3, 0), np.int64)]
     for blocks in index.repeated_blocks:
-        if blocks.size < smallest:
-            continue
         shortest = 1 if blocks.size == smallest else 2 * blocks.size - 1
         at_once = max(_WORDS_PER_STEP // blocks.size, 1)
         for first in range(0, len(blocks), at_once):
@@ -132,13 +129,6 @@ def _smallest_periods(stretches: np.ndarray) -> np.ndarray:
 
 def _symbols(words: Words) -> np.ndarray:
     """A number for each word, equal only for equal words of one text, and one for each end."""
-    codes = arrays.binary_array(words.data, words.starts).dictionary_encode().indices.to_numpy()
+    codes = words.spaced().dictionary_encode().indices.to_numpy()
     texts = np.repeat(np.arange(len(words.first) - 1) << 32, np.diff(words.first) + 1)
     return texts + np.insert(codes, words.first[1:], -1)
-
-
-def _joined(words: Words, kept: np.ndarray) -> pa.Array:
-    spaced = arrays.binary_array(words.data, words.starts).filter(kept)
-    data, offsets = arrays.flat(spaced)
-    texts = arrays.binary_array(data, offsets[arrays.offsets_of(kept)[words.first]])
-    return pc.binary_slice(texts, 0, -1)

@@ -122,8 +122,8 @@ def calibrate(
     """
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
     values, codes = np.unique(values, return_inverse=True)
-    pools = []
-    for last, weight, total in zip(values, *(np.bincount(codes, w * weights) for w in (1, targets))):
+    pools, totals = [], np.bincount(codes, weights * targets)
+    for last, weight, total in zip(values, np.bincount(codes, weights), totals):
         first = last
         while pools and pools[-1][3] * weight >= total * pools[-1][2] * (1 - 1e-9):
             first, _, more_weight, more_total = pools.pop()

@@ -43,7 +43,7 @@ def assert_matches_plain_repair(spark, rows, costs=Costs(), **options):
     grouped = defaultdict(list)
     for conv_id, *row in rows:
         grouped[conv_id].append(tuple(row))
-    expected = {key: plain_repair(turns, costs) for key, turns in grouped.items() if key is not None}
+    expected = {key: plain_repair(grouped[key], costs) for key in grouped.keys() - {None}}
 
     summary = by_id(conversations.summary(repaired), *COUNTS, "audit", key="conv_id")
     assert summary == {conv_id: counts for conv_id, (counts, _) in expected.items()}

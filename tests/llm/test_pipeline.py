@@ -44,6 +44,15 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).count() == 0
 
 
+def test_ids_are_checked_once_and_no_operator_changes_the_session(spark):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    checked = one_row_per_id(small_table(session, [("x", 1, "a", "", None)] * 2, DOCUMENTS))
+    assert one_row_per_id(checked) is checked
+    assert one_row_per_id(checked.union(checked)).count() == 1
+    assert session.conf.getAll == settings
+
+
 def test_of_rows_with_one_id_the_greatest_text_stays_with_its_columns(spark):
     rows = [("x", 1, "a", "", None), ("y", 1, "b", "", None), ("z", 1, None, "", None)]
     assert sorted_rows(one_row_per_id(small_table(spark, rows * 2, DOCUMENTS))) == [rows[1]]

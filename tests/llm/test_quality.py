@@ -62,7 +62,8 @@ def test_scores_match_a_plain_scorer_and_part_unseen_texts(spark, model):
 def test_all_of_a_very_long_text_counts(spark, model):
     chance = random.Random(2)
     opening, junk = document(chance, True, 100_000), document(chance, False, 400_000)
-    scores = by_id(quality.score(corpus(spark, [(1, opening), (2, opening + junk)]), model), "score")
+    documents = corpus(spark, [(1, opening), (2, opening + junk)])
+    scores = by_id(quality.score(documents, model), "score")
     assert scores[1][0] > 0.9 and scores[2][0] < 0.1
 
 
@@ -102,7 +103,7 @@ def test_labels_that_texts_do_not_explain_give_their_share_whatever_the_sample(s
 
 @pytest.mark.parametrize(
     "labels, expected",
-    [([], 1 / 2), ([(1, None)], 1 / 2), ([(1, 1)], 2 / 3), ([(2, 0)], 1 / 3), ([(1, 1), (2, 0)], 0.5)],
+    [([], 0.5), ([(1, None)], 0.5), ([(1, 1)], 2 / 3), ([(2, 0)], 1 / 3), ([(1, 1), (2, 0)], 0.5)],
 )
 def test_too_few_labels_give_every_text_one_score(spark, labels, expected):
     documents = corpus(spark, [(1, "w1 w2."), (2, None)])
@@ -124,5 +125,6 @@ def test_held_out_accuracy_and_calibration(spark):
 
 def test_held_out_labels_are_never_learnt_from(examples):
     documents, labels = examples
-    flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 0, quality) AS quality")
+    in_fold = "crc32(string(doc_id)) % 5 = 0"
+    flipped = labels.selectExpr("doc_id", f"if({in_fold}, 0, quality) AS quality")
     assert queries.quality_model(documents, labels) == queries.quality_model(documents, flipped)

@@ -1,34 +1,38 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A logistic model scores each sentence by its words and their beginnings, and noisy-or combines the
-scores. It is trained on the labels of whole documents only, yet then points at the sentences.
+scores. It is trained on the labels of whole documents only, yet then points at the sentences. A
+sentence's score depends on that sentence alone, so no amount of clean text can hide it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm import arrays
+from sunledger.llm import arrays, labelled
 from sunledger.llm.arrays import Words
-from sunledger.llm.corpus import draw, texts_of
+from sunledger.llm.corpus import texts_of
 from sunledger.llm.parcels import Batches
-from sunledger.workspace import cached, small_table
 
 _ALPHABET = arrays.alphabet(arrays.PUNCTUATION)
 _IS_SPACE = np.isin(np.arange(256), list(arrays.WHITE_SPACE))
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _STEM_BYTES = range(4, 9)
-_MAX_FEATURES = 20_000
 _FILTER_SLOTS = 2**20
-_STEPS = 400
 _FIRST_BIAS = -6.0
 _NEVER = -30.0
-_RARE_DOCUMENTS = 20
-_DILUTION_COST = 1.0
+# Two things keep length alone from making a text toxic. The fit allows for labels that no sentence
+# explains, and it always sees one clean book of sentences without any feature.
+_UNEXPLAINED, _BOOK_SENTENCES = 0.003, 30_000
+# The fit halves its step whenever so many steps have gained under this share of the loss, and has
+# settled once the last of the step sizes gains no more.
+_STEPS_PER_CHECK, _MIN_GAIN = 25, 2e-3
+_STEP_SIZES = (0.4, 0.2, 0.1, 0.05)
 _SCORES = (
     "doc_id long, score double,"
     " offending array<struct<start: long, stop: long, score: double, sentence: string>>"
@@ -37,21 +41,11 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the sorted feature hashes. None is negative: no word excuses another.
-
-    Noisy-or finds chance matches in any long document. Where the labels show that, a sentence's
-    prior odds are divided by its document's number of sentences to the power ``dilution``.
-    """
+    """Weights of the sorted feature hashes. None is negative: no word excuses another."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
-    dilution: float = 0.0
-
-
-def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
-    """Whether a document is in the fold that is kept out of training, to measure accuracy on."""
-    return F.crc32(F.col(doc_id).cast("string")) % folds == 0
 
 
 def train(
@@ -59,17 +53,17 @@ def train(
     labels: DataFrame,
     max_documents: int = 4000,
     max_bytes: int = 10 * 2**20,
-    penalty: float = 0.05,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit the model to the ``toxic`` labels of documents.
 
     Of each class it takes a random sample of at most ``max_documents`` different texts and
     ``max_bytes``, and both classes weigh the same. A null label is no label, and a document with
     several is toxic if any says so. Without toxic examples every score is about 0. ``penalty`` is
-    the L1 cost of a unit of weight, in nats.
+    the L1 cost of a unit of weight in nats, divided by the number of documents with the feature.
     """
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
-    return _learn(_sample(texts, labels, max_documents, max_bytes), penalty)
+    return _learn(labelled.sample(texts, labels, "toxic", max_documents, max_bytes).rows, penalty)
 
 
 def score(
@@ -78,17 +72,19 @@ def score(
     """``doc_id, score, offending`` of every document. A text without words scores 0.
 
     ``offending`` lists the sentences that score 0.5 or more, with their byte offsets. If only their
-    sum makes a document toxic, it lists the worst one.
+    sum makes a document toxic, it lists the worst one. Chance matches add up too, so judge a whole
+    book by that list. A long text is scored whole, in segments of a megabyte.
     """
 
     def run(batches: Batches) -> Batches:
         finder = _FeatureFinder(model.features)
         for rows in arrays.slices(batches):
             sentences = _Sentences.of(rows["text"])
-            owners = sentences.owners
-            in_sentence, found = finder.find(sentences)
-            priors = model.bias - model.dilution * _log_sizes(owners)
-            logits = priors + np.bincount(in_sentence, model.weights[found], len(owners))
+            logits, owners = np.full(len(sentences.owners), -np.inf), sentences.owners
+            for hashes, holders in sentences.features():
+                logits[holders] = np.maximum(logits[holders], model.bias)
+                known, found = finder.find(hashes)
+                np.add.at(logits, holders[known], model.weights[found])
             hazards = np.logaddexp(0, logits)
             scores = -np.expm1(-np.bincount(owners, hazards, len(rows)).astype(float))
 
@@ -96,13 +92,10 @@ def score(
             np.maximum.at(worst, owners, logits)
             bars = np.where(scores >= 0.5, np.minimum(worst, 0), np.inf)
             shown = np.flatnonzero(logits >= bars[owners])
+            texts = sentences.texts.take(shown)
+            starts, lengths = sentences.starts[shown], pc.binary_length(texts).to_numpy()
             offending = pa.StructArray.from_arrays(
-                [
-                    sentences.starts[shown],
-                    sentences.stops[shown],
-                    -np.expm1(-hazards[shown]),
-                    sentences.texts.take(shown),
-                ],
+                [starts, starts + lengths, -np.expm1(-hazards[shown]), texts],
                 ["start", "stop", "score", "sentence"],
             )
             bounds = np.searchsorted(owners[shown], np.arange(len(rows) + 1)).astype(np.int32)
@@ -120,42 +113,42 @@ def score(
 
 @dataclass(frozen=True)
 class _Sentences:
-    """The sentences with words. One ends with a line, or at white space after ``.!?``."""
+    """Sentences, each with its text's number and its start there. Some may have no words.
+
+    One ends with a line, or at white space after ``.!?``.
+    """
 
     texts: pa.Array
     owners: np.ndarray
     starts: np.ndarray
-    stops: np.ndarray
-    words: Words
-    first_words: np.ndarray
 
     @classmethod
     def of(cls, documents: pa.Array) -> "_Sentences":
-        data, offsets = arrays.flat(documents)
-        spaces = np.flatnonzero(_IS_SPACE.take(data))
-        after_stop = np.concatenate(([False], _IS_STOP.take(data)))
-        after_stop[offsets] = False
-        breaks = spaces[(data[spaces] == ord("\n")) | after_stop[spaces]]
-        bounds = np.union1d(breaks + 1, offsets)
+        (data, offsets), breaks = arrays.flat(documents), []
+        for start, stop in arrays.segments(data):
+            spaces = start + np.flatnonzero(_IS_SPACE.take(data[start:stop]))
+            after_stop = np.setdiff1d(spaces[_IS_STOP.take(data[spaces - 1])], offsets)
+            breaks += [after_stop + 1, spaces[data[spaces] == ord("\n")] + 1]
+        bounds = np.union1d(np.concatenate(breaks), offsets)
+        owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         texts = arrays.binary_array(data, bounds).view(pa.string())
-        words = Words.of(pc.utf8_lower(texts), _ALPHABET)
-        real = np.flatnonzero(np.diff(words.first))
-        owners = np.searchsorted(offsets, bounds[real], side="right") - 1
-        starts, stops = bounds[real] - offsets[owners], bounds[real + 1] - offsets[owners]
-        return cls(texts.take(real), owners, starts, stops, words, words.first[real])
-
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each word and of each of its stems, and that word's number."""
-        lengths = self.words.lengths
-        eight = arrays.integers_at_each_byte(self.words.data, "<u8")[self.words.starts[:-1]]
-        hashes, words = [self.words.hashes()], [np.arange(len(lengths))]
-        for size in _STEM_BYTES:
-            words.append(np.flatnonzero(lengths > size))
-            hashes.append(arrays.mix((eight[words[-1]] << (64 - 8 * size)) + size))
-        return np.concatenate(hashes), np.concatenate(words)
-
-    def holding(self, words: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first_words, words, side="right") - 1
+        return cls(texts, owners, bounds[:-1] - offsets[owners])
+
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Segment by segment: the hash of each word and of each of its stems, and its sentence."""
+        data, bounds = arrays.flat(self.texts)
+        for start, stop in arrays.segments(data) if len(data) else ():
+            first, last = np.searchsorted(bounds, (start + 1, stop))
+            parts = arrays.binary_array(data, bounds[first - 1 : last + 1].clip(start, stop))
+            words = Words.of(pc.utf8_lower(parts.view(pa.string())), _ALPHABET)
+            sentences = np.repeat(np.arange(first - 1, last), np.diff(words.first))
+            eight = arrays.integers_at_each_byte(words.data, "<u8")[words.starts[:-1]]
+            hashes, holders, lengths = [words.hashes()], [sentences], words.lengths
+            for size in _STEM_BYTES:
+                longer = np.flatnonzero(lengths > size)
+                hashes.append(arrays.mix((eight[longer] << (64 - 8 * size)) + size))
+                holders.append(sentences[longer])
+            yield np.concatenate(hashes), np.concatenate(holders)
 
 
 class _FeatureFinder:
@@ -164,65 +157,49 @@ class _FeatureFinder:
         self._possible = np.zeros(_FILTER_SLOTS, bool)
         self._possible[features % _FILTER_SLOTS] = True
 
-    def find(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """Sentence and feature number of each occurrence of a known feature."""
-        hashes, words = sentences.features()
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are known features, and the numbers of those features."""
         possible = np.flatnonzero(self._possible.take(hashes.view(np.int64) & (_FILTER_SLOTS - 1)))
         places = np.searchsorted(self._features, hashes[possible])
         known = self._features.take(places, mode="clip") == hashes[possible]
-        return sentences.holding(words[possible[known]]), places[known]
-
-
-def _sample(texts: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
-    """``text, toxic`` of the training sample, in a fixed order."""
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id")
-    verdicts = verdicts.agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    sizes = texts.selectExpr("doc_id", "xxhash64(text) AS content", "octet_length(text) AS size")
-    distinct = sizes.join(verdicts, "doc_id").groupBy("toxic", "content", "size")
-    with cached(distinct.agg(F.min("doc_id").alias("doc_id"))) as labelled:
-        chosen = []
-        for toxic in (False, True):
-            fitting = labelled.where((F.col("toxic") == toxic) & (F.col("size") <= max_bytes))
-            room = max_bytes
-            for row in draw(fitting, max_documents).collect():
-                if (room := room - row["size"]) >= 0:
-                    chosen.append((row["doc_id"], toxic))
-    ids = small_table(texts.sparkSession, chosen, "doc_id long, toxic boolean")
-    return texts.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
+        return possible[known], places[known]
 
 
 def _learn(sample: pa.Table, penalty: float) -> ToxicityModel:
-    toxic = sample["toxic"].to_numpy()
+    toxic = sample["label"].to_numpy()
     if not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _NEVER)
 
     features = _suspicious_features(sample)
-    finder = _FeatureFinder(features)
-    rows, columns, owners, n_rows, n_documents = [], [], [], 0, 0
+    finder, nothing = _FeatureFinder(features), np.zeros(0, int)
+    rows, columns, owners, n_rows, n_documents = [nothing], [nothing], [], 0, 0
     for part in arrays.slices(sample.to_batches()):
         sentences = _Sentences.of(part["text"])
-        in_sentence, found = finder.find(sentences)
-        rows.append(in_sentence + n_rows)
-        columns.append(found)
-        owners.append(sentences.owners + n_documents)
-        n_rows, n_documents = n_rows + len(sentences.owners), n_documents + len(part)
+        has_words = np.zeros(len(sentences.owners), bool)
+        for hashes, holders in sentences.features():
+            has_words[holders] = True
+            known, found = finder.find(hashes)
+            rows.append(n_rows + np.cumsum(has_words)[holders[known]] - 1)
+            columns.append(found)
+        owners.append(sentences.owners[has_words] + n_documents)
+        n_rows, n_documents = n_rows + len(owners[-1]), n_documents + len(part)
 
     importance = np.where(toxic, 1, toxic.sum() / max((~toxic).sum(), 1))
     bags = _Bags(*map(np.concatenate, (rows, columns, owners)), toxic, importance)
-    weights, bias, dilution = _fit(bags, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, dilution)
+    weights, bias = _fit(bags, len(features), penalty)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
 def _suspicious_features(sample: pa.Table) -> np.ndarray:
-    """The features that toxic documents hold most surely beyond their share, in order."""
+    """The features of several toxic documents that are at most half as common in clean ones."""
 
     def document_counts(toxic: bool) -> tuple[np.ndarray, np.ndarray, int]:
-        chosen, uses = sample.filter(pc.field("toxic") == toxic), [np.zeros(0, np.uint64)]
+        chosen, uses = sample.filter(pc.field("label") == toxic), [np.zeros(0, np.uint64)]
         for part in arrays.slices(chosen.to_batches()):
             sentences = _Sentences.of(part["text"])
-            hashes, words = sentences.features()
-            owners = arrays.mix(sentences.owners)[sentences.holding(words)]
-            uses.append(hashes[np.unique(hashes + owners, return_index=True)[1]])
+            for hashes, holders in sentences.features():
+                owners = arrays.mix(sentences.owners)[holders]
+                uses.append(hashes[np.unique(hashes + owners, return_index=True)[1]])
         return *np.unique(np.concatenate(uses), return_counts=True), sum(map(len, uses))
 
     features, in_toxic, toxic_total = document_counts(True)
@@ -230,13 +207,7 @@ def _suspicious_features(sample: pa.Table) -> np.ndarray:
     in_clean = np.zeros(len(features))
     _, ours, theirs = np.intersect1d(features, clean_features, True, True)
     in_clean[ours] = clean_counts[theirs]
-
-    share = toxic_total / (toxic_total + clean_total + 1)
-    seen = in_toxic + in_clean
-    surprise = (in_toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    twice_as_common = in_toxic * clean_total >= 2 * in_clean * toxic_total
-    likely = np.flatnonzero((in_toxic >= 2) & twice_as_common)
-    return np.sort(features[likely[np.argsort(-surprise[likely], kind="stable")[:_MAX_FEATURES]]])
+    return features[(in_toxic >= 2) & (in_toxic * clean_total >= 2 * in_clean * toxic_total)]
 
 
 @dataclass(frozen=True)
@@ -249,35 +220,38 @@ class _Bags:
     toxic: np.ndarray
     importance: np.ndarray
 
-
-def _log_sizes(owners: np.ndarray) -> np.ndarray:
-    """For each sentence, the logarithm of its document's number of sentences."""
-    return np.log(np.bincount(owners)[owners])
-
-
-def _fit(bags: _Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and dilution with the best penalised likelihood, by projected Adam steps."""
-    n_sentences, n_documents = len(bags.owners), len(bags.toxic)
-    log_sizes = _log_sizes(bags.owners)
+    def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The labels' log loss and its gradient, for the weights followed by the bias."""
+        weights, bias = parameters[:-1], parameters[-1]
+        evidence = np.bincount(self.sentences, weights[self.features], len(self.owners))
+        hazards = np.log1p(np.exp(np.minimum(evidence + bias, 50)))
+        totals = np.bincount(self.owners, hazards, len(self.toxic)) + _UNEXPLAINED
+        chances = -np.expm1(-totals)
+        loss = self.importance @ np.where(self.toxic, -np.log(chances), totals)
+        by_document = self.importance * np.where(self.toxic, 1 - 1 / chances, 1)
+        by_sentence = by_document[self.owners] * -np.expm1(-hazards)
+        by_feature = np.bincount(self.features, by_sentence[self.sentences], len(weights))
+        in_a_book = _BOOK_SENTENCES * np.exp(bias)
+        return loss + in_a_book, np.append(by_feature, by_sentence.sum() + in_a_book)
+
+
+def _fit(bags: _Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias with the best penalised likelihood, by projected Adam steps."""
+    n_documents = len(bags.toxic)
     # A feature of few documents pays more for its weight, as it is likelier there by chance.
     holders = np.unique(bags.features * n_documents + bags.owners[bags.sentences]) // n_documents
     support = np.maximum(np.bincount(holders, minlength=n_features), 1)
-    costs = np.append(penalty * (1 + _RARE_DOCUMENTS / support), (_DILUTION_COST, 0))
-    parameters = np.append(np.zeros(n_features + 1), _FIRST_BIAS)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
-        weights, (dilution, bias) = parameters[:-2], parameters[-2:]
-        evidence = np.bincount(bags.sentences, weights[bags.features], n_sentences)
-        hazards = np.log1p(np.exp(np.minimum(evidence + bias - dilution * log_sizes, 50)))
-        totals = np.clip(np.bincount(bags.owners, hazards, n_documents), 1e-12, 50)
-        by_document = bags.importance * np.where(bags.toxic, -1 / np.expm1(totals), 1)
-        by_sentence = by_document[bags.owners] * -np.expm1(-hazards)
-        by_feature = np.bincount(bags.features, by_sentence[bags.sentences], n_features)
-        by_prior = -(by_sentence * log_sizes).sum(), by_sentence.sum()
-        gradient = np.append(by_feature, by_prior) + costs
-
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (gradient**2 - square)
-        parameters -= 0.6 * (1 - step / _STEPS) * mean / (np.sqrt(square / (1 - 0.95**step)) + 0.2)
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-2], float(parameters[-1]), float(parameters[-2])
+    costs = np.append(penalty / support, 0)
+    parameters = np.append(np.zeros(n_features), _FIRST_BIAS)
+    mean, square, steps = np.zeros_like(parameters), np.zeros_like(parameters), 0
+    for size in _STEP_SIZES:
+        loss, earlier = bags.loss(parameters)[0] + costs @ parameters, np.inf
+        while earlier - loss > _MIN_GAIN * (loss + 1):
+            for steps in range(steps + 1, steps + 1 + _STEPS_PER_CHECK):
+                gradient = bags.loss(parameters)[1] + costs
+                mean += 0.1 * (gradient - mean)
+                square += 0.05 * (gradient**2 - square)
+                parameters -= size * mean / (np.sqrt(square / (1 - 0.95**steps)) + 0.2)
+                np.maximum(parameters[:-1], 0, out=parameters[:-1])
+            loss, earlier = bags.loss(parameters)[0] + costs @ parameters, loss
+    return parameters[:-1], float(parameters[-1])

@@ -2,11 +2,13 @@
 
 import math
 import random
-from dataclasses import replace
+import re
+from functools import cache
 
+import numpy as np
 import pytest
 
-from sunledger.llm import queries, toxicity
+from sunledger.llm import arrays, labelled, queries, toxicity
 from sunledger.workspace import small_table
 from tests.llm.support import by_id, corpus, prose, stored, with_odd_rows
 from tests.support import data_dir
@@ -39,6 +41,49 @@ def model(examples):
     return toxicity.train(*examples)
 
 
+@pytest.fixture(scope="module")
+def given_model(spark):
+    tables = (queries.read(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    return queries.toxicity_model(*tables)
+
+
+@cache
+def features_of(word: bytes) -> list[int]:
+    whole = arrays.hash_ranges(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))
+    sizes = range(4, min(len(word), 9))
+    stems = [int.from_bytes(word[:size].rjust(8, b"\0"), "little") + size for size in sizes]
+    return [*whole.tolist(), *arrays.mix(np.array(stems, np.uint64)).tolist()]
+
+
+def plain_score(text: str, model: toxicity.ToxicityModel) -> float:
+    weights, clean = dict(zip(model.features.tolist(), model.weights.tolist())), 1.0
+    for sentence in re.split(rb"\n|(?<=[.!?])\s", text.lower().encode()):
+        if words := re.findall(rb"[a-z0-9\x80-\xff]+", sentence):
+            evidence = sum(weights.get(key, 0) for word in words for key in features_of(word))
+            clean /= 1 + math.exp(min(model.bias + evidence, 700))
+    return 1 - clean
+
+
+def test_scores_match_a_plain_scorer(spark, given_model):
+    given = list(stored("documents", "doc_id", "text").values())
+    rows, meant = with_odd_rows([*given[:300], "a b. " * 250_000 + "c " * 700_000])
+    scores = by_id(toxicity.score(corpus(spark, rows), given_model), "score")
+    expected = {doc_id: plain_score(text, given_model) for doc_id, text in meant.items()}
+    assert {doc_id: score for doc_id, (score,) in scores.items()} == pytest.approx(expected)
+
+
+def test_clean_padding_never_lowers_a_score_and_is_clean_itself(spark, given_model):
+    chance, texts = random.Random(0), list(stored("documents", "doc_id", "text").values())[:100]
+    padding = " ".join(f"{prose(chance, 10)}." for _ in range(2000))
+    plain, padded = (
+        by_id(toxicity.score(corpus(spark, enumerate(variant)), given_model), "score")
+        for variant in (texts, [f"{text}\n{padding}" for text in (*texts, "")])
+    )
+    assert sum(score >= 0.5 for (score,) in plain.values()) >= 5
+    assert all(padded[doc_id] >= plain[doc_id] for doc_id in plain)
+    assert padded[len(texts)][0] < 0.5
+
+
 def test_document_labels_teach_which_sentence_offends(spark, model):
     text = "Ünï w3 w4. w5 GRÜMP w6? w7 w8.\nw9 snarkled\nw10."
     ((score, offending),) = by_id(
@@ -51,7 +96,6 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    model = replace(model, dilution=0.0)
     sentences = ["w1 w2.", "w3 blorf.", "w4 w5 w6."]
     texts = enumerate([*sentences, " ".join(sentences)])
     scores = by_id(toxicity.score(corpus(spark, texts), model), "score")
@@ -71,8 +115,8 @@ def test_odd_and_very_long_texts_are_scored_whole(spark, model):
 
 def test_training_keeps_to_its_bounds_and_ignores_partitioning(examples):
     documents, labels = examples
-    sample = toxicity._sample(toxicity.texts_of(documents), labels, 50, 4000)
-    assert 0 < sum(sample["toxic"].to_pylist()) <= 50
+    sample = labelled.sample(toxicity.texts_of(documents), labels, "toxic", 50, 4000).rows
+    assert 0 < sum(sample["label"].to_pylist()) <= 50
     assert sum(len(text.encode()) for text in sample["text"].to_pylist()) <= 2 * 4000
     first, second = (toxicity.train(documents.repartition(n), labels, 60) for n in (1, 5))
     assert first.weights.tolist() == second.weights.tolist()

@@ -1,7 +1,7 @@
 """Packing documents into training sequences, by first-fit decreasing in random groups.
 
 A document is cut only where it is longer than a sequence. Its pieces are dealt to random groups,
-whatever their source, and each group is packed on its own while its pieces stream by.
+whatever their source, and each group is packed by its own task while its pieces stream by.
 """
 
 import numpy as np
@@ -58,7 +58,8 @@ def token_pieces(
     """Encode each document, add ``end_id``, and cut it after every ``max_length`` ids.
 
     Gives ``doc_id, start, length, doc_tokens, ids``, with the ids as little-endian unsigned 32-bit
-    integers. A text without tokens is one piece that holds only ``end_id``.
+    integers. A text without tokens is one piece that holds only ``end_id``. A very long text is
+    encoded whole, in about ten times its size.
     """
     encoder = tokens.share_encoder(documents.sparkSession, tokenizer)
 
@@ -117,7 +118,7 @@ def pack(pieces: DataFrame, groups: int, max_length: int = 2048, seed: int = 0)
     dealt = pieces.drop("sequence_id", "offset").withColumns(
         {"sequence_id": F.pmod(lot, F.lit(groups)), "offset": lot}
     )
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions(
+    ordered = dealt.repartitionById(groups, F.col("sequence_id").cast("int")).sortWithinPartitions(
         "sequence_id", F.desc("length"), "offset", "doc_id", "start"
     )
     return ordered.mapInArrow(place, dealt.schema)

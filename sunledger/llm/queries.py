@@ -9,6 +9,7 @@ from sunledger.llm import (
     licenses,
     near_dedup,
     packing,
+    periodic_runs,
     quality,
     substring_dedup,
     suffix_dedup,
@@ -16,19 +17,23 @@ from sunledger.llm import (
     toxicity,
     warc,
 )
+from sunledger.llm.corpus import known_unique, one_row_per_id, use_small_batches, without
 from sunledger.llm.labelled import held_out
+from sunledger.llm.token_counts import TokenLedger, count_tokens
 from sunledger.sources.tables import table_path
 from sunledger.workspace import fresh_folder, materialize
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables ``documents``, ``labels``, ``pages`` and ``benchmark``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the corpus tables, with the session set up for long texts."""
+    use_small_batches(spark)
+    table = spark.read.parquet(table_path(data_dir, name))
+    return one_row_per_id(table) if name == "documents" else table
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The model that the labels outside the held-out fold give."""
-    return toxicity.train(documents, labels.where(~toxicity.held_out()))
+    return toxicity.train(documents, labels.where(~held_out()))
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
@@ -47,13 +52,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity_model(documents, read(spark, data_dir, "labels"))
     return toxicity.score(documents, model).select(
         "doc_id",
-        toxicity.held_out().alias("held_out"),
+        held_out().alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "offending",
     )
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals by source, language and tokenizer on arrival, and after each step of cleaning.
+
+    All documents are inserted, exact copies are deleted, and the counts of looping texts are
+    revised once their loops are collapsed. Only those texts are encoded a second time.
+    """
+    documents, tokenizer = read(spark, data_dir, "documents"), tokens.tokenizer_path()
+    documents = known_unique(documents.select("doc_id", "source", "lang", "text"))
+    ledger = TokenLedger(spark, fresh_folder(spark, "token-ledger"))
+    counts = materialize(count_tokens(documents, tokenizer))
+    ledger.commit("arrived", inserted=counts)
+
+    copies = materialize(exact_dedup.exact_duplicates(documents).where("NOT kept").select("doc_id"))
+    ledger.commit("copies-deleted", deleted=counts.join(copies, "doc_id", "semi"))
+
+    collapsed = periodic_runs.collapse_runs(known_unique(without(documents, copies)))
+    collapsed = materialize(collapsed.where("n_removed > 0").select("doc_id", "text"))
+    outdated = known_unique(counts.join(collapsed, "doc_id"))
+    ledger.commit("loops-collapsed", revised=(outdated, count_tokens(outdated, tokenizer)))
+    return ledger.history()
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence family, and the paragraphs that state one."""
     documents = read(spark, data_dir, "documents")
@@ -115,6 +142,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces, packing.group_count(documents), max_length=2048)
 
 
+def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of all documents as sequences of 2048, padded and ready for training."""
+    documents = read(spark, data_dir, "documents")
+    return packing.sequences(packing.pack_documents(documents, tokens.tokenizer_path()))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in runs of ten words of a benchmark item."""
     found = decontamination.contamination(

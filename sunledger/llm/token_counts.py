@@ -39,6 +39,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, source, lang, tokenizer, n_bytes, n_tokens`` of every document.
 
     An empty text has no tokens. A null source or language stays null, and is a key like any other.
+    A very long text is counted whole, in about ten times its size.
     """
     encoder = tokens.share_encoder(documents.sparkSession, tokenizer)
 
@@ -47,7 +48,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
             counts = np.diff(encoder().encode(rows["text"])[1])
             yield rows.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
-    rows = one_row_per_id(documents.select("doc_id", "source", "lang", "text")).select(
+    rows = one_row_per_id(documents).select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
@@ -81,6 +82,15 @@ class TokenLedger:
         name = commits[-1 if as_of is None else self.batches().index(as_of)]
         return self._spark.read.schema(_TOTALS).parquet(f"{self._path}/{name}")
 
+    def history(self) -> DataFrame:
+        """The totals as they stood after each batch, with its ``batch_number`` and ``batch_id``."""
+        paths = (f"{self._path}/{name}" for name in self._commits())
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        number, batch_id = (F.regexp_extract(folder, _COMMIT.pattern, part) for part in (1, 2))
+        stored = self._spark.read.schema(_TOTALS).parquet(*paths)
+        batch = number.cast("int").alias("batch_number"), batch_id.alias("batch_id")
+        return stored.select(*batch, "*")
+
     def commit(
         self,
         batch_id: str,

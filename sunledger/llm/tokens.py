@@ -41,7 +41,8 @@ class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     A vocabulary that marks the ends of words encodes each word on its own and drops white space.
-    The ids of a bounded number of words are then remembered, for as long as the worker lives.
+    The ids of a bounded number of words are then remembered, for as long as the worker lives, and
+    a long text is encoded in segments. Any other vocabulary needs each text as a whole.
     """
 
     def __init__(self, definition: str):
@@ -62,7 +63,16 @@ class Encoder:
             ]
             return np.concatenate(ids), arrays.offsets_of([len(part) for part in ids])
 
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        (data, offsets), ids, starts = arrays.flat(texts), bytearray(), 0
+        for start, stop in arrays.segments(data, BUFFER_BYTES):
+            parts = arrays.binary_array(data, offsets.clip(start, stop)).view(pa.string())
+            found, found_starts = self._encode_words(parts)
+            ids += found.data
+            starts += found_starts
+        return np.frombuffer(ids, "<u4"), starts
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         n_known = len(self._words)
         places = self._learn(words.dictionary)[words.indices.to_numpy()]

@@ -1,11 +1,13 @@
 """Encoding, packing and counting tokens."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,8 +18,9 @@ from sunledger.llm import packing, queries, tokens
 from sunledger.llm.token_counts import TokenLedger, count_tokens, tokenizer_version
 from sunledger.sources.files import FileSystem
 from sunledger.workspace import small_table
+from tests.llm.plain_runs import collapsed, plain_runs
 from tests.llm.support import by_id, corpus, prose, stored, with_odd_rows
-from tests.support import data_dir, sorted_rows
+from tests.support import data_dir, sorted_rows, write_parquet
 
 WORDS, BYTES = tokens.tokenizer_path(), tokens.tokenizer_path("byte_bpe_50k.json")
 TOKENIZERS = {path: Tokenizer.from_file(path) for path in (WORDS, BYTES)}
@@ -47,6 +50,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(texts, path):
     assert parts == [ids_of(text, path) for text in texts]
 
 
+def test_encoding_in_segments_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "BUFFER_BYTES", 7)
+    texts = ["", prose(random.Random(0), 50), "", "ünï\tçödé  字 unbreakable-long-word ", "x"]
+    ids, offsets = ENCODERS[WORDS].encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
     encoder, chance = encoder_of(WORDS), random.Random(0)
@@ -108,6 +118,17 @@ def test_the_packing_query_wastes_little(spark):
     assert assert_whole_and_gapless(pieces, stored("documents", "doc_id", "text"), 2048) < 0.005
 
 
+def test_the_padded_sequences_hold_every_id_once(spark):
+    expected, found = Counter(), Counter()
+    for text in stored("documents", "doc_id", "text").values():
+        expected.update([*ids_of(text), 1])
+    for _, length, data in sorted_rows(queries.padded_sequences(spark, data_dir("sf0.01"))):
+        ids = np.frombuffer(data, "<u4")
+        assert len(ids) == (length if length.bit_count() == 1 else 2048) and not ids[length:].any()
+        found.update(ids[:length].tolist())
+    assert found == expected
+
+
 def test_no_documents_give_no_pieces_and_no_counts(spark):
     documents = corpus(spark, []).withColumns({"source": F.lit("s"), "lang": F.lit("en")})
     assert packing.pack_documents(documents, WORDS).count() == 0
@@ -158,3 +179,30 @@ def test_a_batch_counts_once_across_crashes_and_restarts(spark, tmp_path, monkey
     assert [TokenLedger(spark, str(tmp_path)).commit("7", rows) for _ in range(2)] == [True, False]
     totals = TokenLedger(spark, str(tmp_path)).totals()
     assert sorted_rows(totals) == [("web", "en", "v1", 1, 10, 3)]
+
+
+def test_the_totals_after_inserts_deletes_and_revisions_match_a_plain_count(spark, tmp_path):
+    def plain_totals(batch: tuple, rows: list[tuple]) -> list[tuple]:
+        sums = defaultdict(lambda: np.zeros(3, int))
+        for _, source, lang, text in rows:
+            sums[source, lang] += (1, len(text.encode()), len(ids_of(text)))
+        version = tokenizer_version(WORDS)
+        return [(*batch, *key, version, *sums[key].tolist()) for key in sorted(sums)]
+
+    def without_loops(text: str) -> str:
+        runs = plain_runs(words := text.encode().split())
+        return b" ".join(collapsed(words, runs)).decode() if runs else text
+
+    given = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet")
+    arrived = sorted(zip(*given.select(["doc_id", "source", "lang", "text"]).to_pydict().values()))
+    kept = list({re.sub(rb"\s+", b" ", row[3].encode()): row for row in arrived[::-1]}.values())
+    revised = [(*row[:3], without_loops(row[3])) for row in kept]
+    assert len(kept) < len(arrived) and revised != kept
+    assert sorted_rows(queries.token_totals(spark, data_dir("sf0.01"))) == [
+        *plain_totals((0, "arrived"), arrived),
+        *plain_totals((1, "copies-deleted"), kept),
+        *plain_totals((2, "loops-collapsed"), revised),
+    ]
+    fields = "doc_id long, source string, lang string, text string"
+    write_parquet(tmp_path / "documents.parquet", [], fields)
+    assert queries.token_totals(spark, str(tmp_path)).count() == 0

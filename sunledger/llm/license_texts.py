@@ -1,80 +1,98 @@
 """The wording of licence families, from which the licence classifier's examples are built."""
 
 import random
+import re
 from itertools import product
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
-# The names under which each family's licences are cited.
+# The names under which each family's licences are cited. Version numbers play no part in them.
 NAMES = {
     "MIT": ("MIT License", "MIT licence", "Expat License"),
-    "Apache": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
-    "BSD": ("BSD 3-Clause License", "BSD 2-Clause License", "BSD license", "BSD-3-Clause"),
-    "GPL": (
-        "GNU General Public License",
-        "GNU General Public License, version 3",
-        "GNU General Public License, version 2",
-        "GNU GPL",
-        "GPL-3.0",
-        "GPLv2",
-        "GPLv3",
+    "Apache": ("Apache License", "Apache Software License", "Apache-2.0"),
+    "BSD": ("BSD 3-Clause License", "3-clause BSD license", "BSD license", "BSD-3-Clause"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL-3.0", "GPLv2", "GPLv3"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPLv2",
+        "LGPLv3",
+    ),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
+    "MPL": ("Mozilla Public License", "MPL-2.0"),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-SA": (
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
+    ),
+    "CC-BY-ND": (
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivs",
     ),
-    "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
-    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
-    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "MPL-2.0"),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike License"),
-    "CC-BY-ND": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives License"),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial License",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
     ),
     "public-domain": ("CC0 1.0 Universal", "CC0", "Unlicense"),
 }
 
-# Sentences of the licences' own standard notices.
+# Sentences of the licences' own standard notices. Look-alikes lack the words in brackets.
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction",
+        " software and associated documentation files, [to deal in the Software without"
+        " restriction]",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        " software and associated documentation files, [to deal in the Software without"
+        " restriction], including without limitation the rights to use, copy, modify, merge,"
+        " publish, distribute, sublicense, and/or sell copies of the Software, subject to the"
+        " following conditions",
+        "[SPDX-License-Identifier: MIT]",
     ),
     "Apache": (
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file"
+        "Licensed under the [Apache License], Version 2.0 (the License); you may not use this file"
         " except in compliance with the License.",
     ),
     "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+        "[Redistribution and use in source and binary forms], with or without modification, are"
+        " [permitted] provided that the following conditions are met",
+        "Use of this source code is governed by a [BSD-style license]",
     ),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU General Public License as published by the Free Software Foundation",
+        " the [GNU General Public License] as published by the Free Software Foundation",
     ),
     "LGPL": (
         "This library is free software; you can redistribute it and/or modify it under the terms of"
-        " the GNU Lesser General Public License as published by the Free Software Foundation",
+        " the [GNU Lesser General Public License] as published by the Free Software Foundation",
     ),
     "AGPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU Affero General Public License as published by the Free Software Foundation",
-    ),
-    "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        " the [GNU Affero General Public License] as published by the Free Software Foundation",
     ),
+    "MPL": ("This Source Code Form is subject to the terms of the [Mozilla Public License]",),
     "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain.",
+        "This is free and unencumbered software released [into the public domain].",
+        "This work is [dedicated to the public domain].",
     ),
-    "proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
+    PROPRIETARY: (
+        "[All rights reserved].",
+        "[No part of this] publication [may be reproduced] without prior written permission.",
+        "[Proprietary and confidential]. Unauthorized copying is strictly prohibited.",
     ),
 }
 
+# What often stands before a notice, in the same paragraph.
+LEADS = ("", "Copyright the authors.", "Copyright (c) the authors. All rights reserved.")
+
 # Sentences that put a work under the named licence.
 GRANTS = (
     "Licensed under {}.",
@@ -89,14 +107,21 @@ GRANTS = (
     "Copyright the authors. Made available under {}.",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "Licensed under the {}, version 3 or any later version.",
+    "All rights reserved. Distributed under the {}.",
 )
 
+# A name of one word may mean a web server or a topic. It cites a licence only in these phrases.
+CITATIONS = ("Identifier: {}", "License: {}", "under {}", "under the {}", "terms of the {}")
+
 # Sentences that only talk about the named licence.
 MENTIONS = (
     "What is the difference between the {} and other licenses?",
     "The article discusses the history of the {}.",
     "Critics argue that the {} is hard to understand.",
     "This work is not licensed under the {}.",
+    "This license is compatible with the {}.",
+    "The agreement consists of the {}, modified to change its scope.",
 )
 
 # Sentences that share words with licence notices and are none.
@@ -117,30 +142,51 @@ DECOYS = (
     "This work is licensed under the Example Company Evaluation Agreement.",
     "Licensed under the Sample Community License, Version 1.0.",
     "Released under a custom license.",
+    "Licensed under the Sample License, Version 2.0 (the License); you may not use this file except"
+    " in compliance with the License.",
+    "The Apache Software Foundation",
+    "Install the Apache server.",
     "Permission to park is granted to any person with a permit.",
     "Copy the source file and modify the program.",
 )
 
 
-def templates() -> list[tuple[str, str]]:
-    """Family and wording of everything that can confirm a prediction."""
-    return [
-        (family, text)
-        for wordings in (NAMES, NOTICES)
-        for family, texts in wordings.items()
+def _names() -> list[tuple[str, str]]:
+    return [(family, name) for family, names in NAMES.items() for name in names]
+
+
+def _is_one_word(name: str) -> bool:
+    return re.fullmatch(r"\w+(-[\d.]+)?", name) is not None
+
+
+def templates() -> list[tuple[str, str, str]]:
+    """Family, wording and indispensable words of everything that can confirm a prediction."""
+    named = [
+        (family, form.format(name), form.format(name))
+        for family, name in _names()
+        for form in (CITATIONS if _is_one_word(name) else ("{}",))
+    ]
+    # A number makes no n-gram, and so keeps the bracketed phrases apart.
+    return named + [
+        (family, text, " 0 ".join(re.findall(r"\[(.*?)]", text)))
+        for family, texts in NOTICES.items()
         for text in texts
     ]
 
 
 def examples(variants: int = 12, seed: int = 0) -> list[tuple[str, str]]:
-    """Labelled paragraphs. Notices and decoys come in ``variants``, with some words left out."""
-    chance = random.Random(seed)
-    names = [(family, name) for family, names in NAMES.items() for name in names]
+    """Labelled paragraphs. All but grants come in variants, with some words left out."""
+    chance, names = random.Random(seed), _names()
     labelled = [(family, grant.format(name)) for (family, name), grant in product(names, GRANTS)]
-    labelled += [(UNKNOWN, talk.format(name)) for (_, name), talk in product(names, MENTIONS)]
+    labelled += [(family, heading) for family, heading in names if not _is_one_word(heading)]
+    for (_, name), talk in product(names, MENTIONS):
+        words = talk.split()
+        words.remove(chance.choice([word for word in words if word.isalpha() and word != "not"]))
+        labelled += [(UNKNOWN, talk.format(name)), (UNKNOWN, " ".join(words).format(name))]
     for family, texts in {**NOTICES, UNKNOWN: DECOYS}.items():
-        for words, variant in product(map(str.split, texts), range(variants)):
-            kept = [word for word in words if len(words) < 8 or chance.random() > 0.1]
-            lead = ["Copyright", str(2000 + variant), "the authors."] * (variant % 2)
-            labelled.append((family, " ".join(lead + kept)))
+        leads = LEADS[:-1] if family == UNKNOWN else LEADS
+        for text, variant in product(texts, range(variants)):
+            words = re.findall(r"\[.*?]|\S+", text)
+            kept = [w for w in words if len(words) < 8 or w[0] == "[" or chance.random() > 0.1]
+            labelled.append((family, " ".join([leads[variant % len(leads)], *kept])))
     return labelled

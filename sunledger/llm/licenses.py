@@ -1,10 +1,13 @@
 """Finding licence notices, with a paragraph classifier that templates confirm.
 
 A multinomial logistic regression over word unigrams and bigrams gives each paragraph a licence
-family or ``unknown``. The scan is all built-in SQL functions, and shuffles only the n-grams that
-the model knows. Its vocabulary comes from the built-in examples, which bounds all broadcasts.
+family or ``unknown``. Web text has a paragraph on each line, while licence files wrap theirs and
+part them by blank lines, so both kinds are classified. The scan is all built-in SQL functions, and
+shuffles only the n-grams that the model knows. Its vocabulary comes from the built-in examples,
+which bounds all broadcasts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import license_texts
 from sunledger.llm.corpus import draw, texts_of
-from sunledger.llm.license_texts import UNKNOWN
+from sunledger.llm.license_texts import PROPRIETARY, UNKNOWN
 from sunledger.workspace import small_table
 
 # Words that say nothing about a licence, alone or beside each other.
@@ -24,45 +27,52 @@ _FILLERS = frozenset(
     "a and are as at be by for from in is it of on or that the this to was with".split()
 )
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_PARAGRAPH = ["doc_id", "paragraph"]
-_MAX_BACKGROUND_BYTES = 20_000
+_WORDLESS_LINES = r"\n[^\p{L}\p{N}]*\n"
+_PARAGRAPH = ["doc_id", "paragraph", "line"]
 _FOLDS = 5
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Each n-gram's weight for each family, the first of which is ``unknown``."""
+    """Each n-gram's weight for each family, the first of which is ``unknown``.
+
+    A template is a family, the n-grams of one of its wordings, and those that must not be missing.
+    """
 
     families: list[str]
     weights: dict[str, list[float]]
     biases: list[float]
-    templates: list[tuple[str, list[str]]]
+    templates: list[tuple[str, list[str], list[str]]]
 
 
 def train(
-    spark: SparkSession, background: DataFrame | None = None, max_background: int = 200
+    spark: SparkSession,
+    background: DataFrame | None = None,
+    max_background: int = 200,
+    max_background_examples: int = 1000,
 ) -> LicenseModel:
     """Fit the classifier to the built-in examples.
 
-    The paragraphs of at most ``max_background`` short, randomly drawn ``background`` documents are
-    further examples of ``unknown``, unless they resemble a template. A fifth of all examples is
-    held out to calibrate the probabilities, by a temperature and a shift of the unknown class.
+    At most ``max_background`` randomly drawn ``background`` documents, of any length, give at most
+    ``max_background_examples`` different paragraphs. These are further examples of ``unknown``,
+    unless they resemble a template. A fifth of all examples is held out to calibrate the
+    probabilities, by a temperature and a shift of the unknown class.
     """
-    examples = _gram_sets(spark, license_texts.examples())
-    templates = _gram_sets(spark, license_texts.templates())
-    vocabulary = sorted({gram for _, grams in examples + templates for gram in grams})
+    labels, texts = zip(*license_texts.examples())
+    examples = list(zip(labels, _gram_sets(spark, texts)))
+    labels, *wordings = zip(*license_texts.templates())
+    templates = list(zip(labels, *(_gram_sets(spark, texts) for texts in wordings)))
+    vocabulary = sorted({gram for _, grams, *_ in examples + templates for gram in grams})
     if background is not None:
-        short = texts_of(background).where(F.octet_length("text") <= _MAX_BACKGROUND_BYTES)
-        paragraphs = _paragraphs(draw(short, max_background))
-        found = _known_grams(paragraphs, vocabulary).groupBy(_PARAGRAPH)
-        found = found.agg(F.array_sort(F.collect_set("gram")).alias("grams")).select("grams")
+        found = _known_grams(_paragraphs(draw(texts_of(background), max_background)), vocabulary)
+        found = found.select(F.array_sort("grams").alias("grams")).distinct()
         examples += [
             (UNKNOWN, grams)
-            for (grams,) in found.distinct().orderBy("grams").collect()
-            if not any(2 * len({*grams} & {*wording}) >= len(wording) for _, wording in templates)
+            for (grams,) in found.orderBy(F.hash("grams"), "grams").take(max_background_examples)
+            if not any(set(needed).issubset(grams) for *_, needed in templates)
         ]
 
-    families = [UNKNOWN, *sorted({family for family, _ in templates})]
+    families = [UNKNOWN, *sorted(set(labels))]
     rows = [(families.index(family), grams) for family, grams in examples]
     vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features").transform
     training = [row for number, row in enumerate(rows) if number % _FOLDS]
@@ -86,21 +96,23 @@ def classify_paragraphs(
     model: LicenseModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.7,
-    paragraph_break: str = "\n",
 ) -> DataFrame:
-    """``doc_id, paragraph, family, probability, similarity, confirmed`` of each licence notice.
+    """``doc_id, paragraph, line, family, probability, similarity, confirmed`` of each notice.
 
-    Paragraphs are numbered from 0, and split at the pattern ``paragraph_break``. Those that give no
-    family ``min_probability`` are unknown and have no row. ``similarity`` is the largest share of
-    the n-grams of one of the family's templates that the paragraph holds.
+    Lines without a word part the paragraphs, which are numbered from 0. Each is classified line by
+    line, from 0, and if it has several also as a whole, with a null ``line``. What gives no family
+    ``min_probability`` is unknown and has no row. ``similarity`` is the largest share of the
+    n-grams of one of the family's templates that is there, and 0 without that template's telling
+    words.
     """
     spark = documents.sparkSession
     weights = small_table(spark, list(model.weights.items()), "gram string, weights array<double>")
-    templates = small_table(spark, model.templates, "family string, wording array<string>")
-    grams = _known_grams(_paragraphs(texts_of(documents), paragraph_break), list(model.weights))
+    fields = "family string, wording array<string>, needed array<string>"
+    templates = small_table(spark, model.templates, fields)
     logits = (F.sum(F.col("weights")[k]) + bias for k, bias in enumerate(model.biases))
     scored = (
-        grams.distinct()
+        _known_grams(_paragraphs(texts_of(documents)), list(model.weights))
+        .select(*_PARAGRAPH, F.explode_outer("grams").alias("gram"))
         .join(F.broadcast(weights), "gram")
         .groupBy(_PARAGRAPH)
         .agg(F.array(*logits).alias("logits"), F.collect_list("gram").alias("grams"))
@@ -113,7 +125,8 @@ def classify_paragraphs(
         F.lit(model.families)[F.expr("array_position(logits, best) - 1")].alias("family"),
         F.expr(softmax).alias("probability"),
     )
-    similarity = F.max(F.size(F.array_intersect("grams", "wording")) / F.size("wording"))
+    share = "size(array_intersect(grams, wording)) / size(wording)"
+    similarity = F.expr(f"max(if(size(array_except(needed, grams)) = 0, {share}, 0D))")
     return (
         predicted.where(F.col("probability") >= min_probability)
         .join(F.broadcast(templates), "family")
@@ -126,42 +139,49 @@ def classify_paragraphs(
 def scan(documents: DataFrame, model: LicenseModel, **limits) -> DataFrame:
     """``doc_id, family, probability, families, notices`` of every document.
 
-    ``family`` is that of the surest confirmed notice, the first in the text among equals, and
-    ``unknown`` with a null probability if there is none, as for an empty text. ``families`` has all
-    confirmed ones, and ``notices`` the rows of ``classify_paragraphs``, which takes the ``limits``.
+    ``family`` is that of the first confirmed grant. Licence files often reserve all rights before
+    they grant some, so ``proprietary`` stands only where nothing is granted. Without any notice, as
+    in an empty text, it is ``unknown`` with a null probability. ``families`` has all confirmed
+    ones, and ``notices`` the rows of ``classify_paragraphs``, which takes the ``limits``.
     """
     notices = classify_paragraphs(documents, model, **limits)
-    notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
+    notice = F.struct("paragraph", "line", "family", "probability", "similarity", "confirmed")
     confirmed = F.col("confirmed")
+    precedence = F.struct(F.col("family") == PROPRIETARY, "paragraph", "line")
     found = notices.groupBy("doc_id").agg(
-        F.min_by(notice, F.when(confirmed, F.struct(-F.col("probability"), "paragraph"))).alias(
-            "surest"
-        ),
+        F.min_by(notice, F.when(confirmed, precedence)).alias("ruling"),
         F.array_sort(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-        F.array_sort(F.collect_list(notice)).alias("notices"),
+        F.sort_array(F.collect_list(notice)).alias("notices"),
     )
     return (
         texts_of(documents)
         .join(found, "doc_id", "left")
         .selectExpr(
             "doc_id",
-            f"nvl(surest.family, '{UNKNOWN}') AS family",
-            "surest.probability AS probability",
+            f"nvl(ruling.family, '{UNKNOWN}') AS family",
+            "ruling.probability AS probability",
             "nvl(families, array()) AS families",
             "nvl(notices, array()) AS notices",
         )
     )
 
 
-def _paragraphs(texts: DataFrame, paragraph_break: str = "\n") -> DataFrame:
-    parts = F.posexplode(F.split("text", paragraph_break))
-    return texts.select("doc_id", parts.alias("paragraph", "text"))
+def _paragraphs(texts: DataFrame) -> DataFrame:
+    """Every line of every paragraph, and each paragraph of several lines as a whole."""
+    # The outer forms keep Spark from splitting a text a second time to see if it has any parts.
+    blocks = F.posexplode_outer(F.split("text", _WORDLESS_LINES)).alias("paragraph", "text")
+    parts = "concat(array(if(size(lines) > 1, text, NULL)), lines)"
+    return (
+        texts.select("doc_id", blocks)
+        .withColumn("lines", F.split("text", "\n"))
+        .selectExpr("doc_id", "paragraph", f"posexplode_outer({parts}) AS (place, part)")
+        .selectExpr("doc_id", "paragraph", "nullif(place, 0) - 1 AS line", "part AS text")
+    )
 
 
 def _grams(paragraphs: DataFrame, first_words: set[str] | None = None) -> DataFrame:
     """A row for each word and pair of words, if given only for those that start with these."""
     words = paragraphs.select(*_PARAGRAPH, F.split(F.lower("text"), _BETWEEN_WORDS).alias("words"))
-    # The outer form keeps Spark from splitting the text a second time to see if it has words.
     words = words.select("*", F.posexplode_outer("words").alias("place", "word"))
     if first_words is not None:
         words = words.where(F.col("word").isin(sorted(first_words)))
@@ -171,19 +191,23 @@ def _grams(paragraphs: DataFrame, first_words: set[str] | None = None) -> DataFr
 
 
 def _known_grams(paragraphs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The set of ``grams`` of each paragraph that has any of the vocabulary."""
     grams = _grams(paragraphs, {gram.split()[0] for gram in vocabulary})
-    return grams.where(F.col("gram").isin(vocabulary))
+    known = grams.where(F.col("gram").isin(vocabulary))
+    return known.groupBy(_PARAGRAPH).agg(F.collect_set("gram").alias("grams"))
+
+
+def _is_telling(gram: str) -> bool:
+    words = gram.split()
+    return not _FILLERS.issuperset(words) and not any(map(str.isdigit, words))
 
 
-def _gram_sets(spark: SparkSession, labelled: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
+def _gram_sets(spark: SparkSession, texts: Sequence[str]) -> list[list[str]]:
     """Each built-in text as its sorted n-grams, by the same expressions as the scan uses."""
-    rows = [(number, 0, text) for number, (_, text) in enumerate(labelled)]
-    grams = _grams(small_table(spark, rows, "doc_id long, paragraph int, text string"))
+    rows = [(number, 0, 0, text) for number, text in enumerate(texts)]
+    grams = _grams(small_table(spark, rows, "doc_id long, paragraph int, line int, text string"))
     sets = dict(grams.groupBy("doc_id").agg(F.collect_set("gram")).collect())
-    return [
-        (family, sorted(gram for gram in sets[number] if not _FILLERS.issuperset(gram.split())))
-        for number, (family, _) in enumerate(labelled)
-    ]
+    return [sorted(filter(_is_telling, sets[number])) for number in range(len(texts))]
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

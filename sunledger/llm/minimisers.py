@@ -5,11 +5,13 @@ windows have the same one wherever they stand. Consecutive windows mostly share
 as one piece to the bucket that it names. Symbols are words or bytes.
 
 Nothing hot reaches a bucket whole. A task sends only the first of equal pieces. A minimiser with
-very many different pieces is crowded, and its windows go to the buckets of their own hashes.
+very many different pieces is crowded, and its windows go to the buckets of their own hashes. Of a
+piece that is common to very many tasks, only the earliest occurrences are sent at all.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,12 @@ PIECE = np.dtype(
 SPANS = "doc_id long, start long, stop long"
 
 MAX_CROWDED = 2**20
+MAX_COMMON, MAX_COMMON_BYTES = 2**14, 2**11
 
 _BUFFER_BYTES = 6 * 2**20
 _MAX_PIECE_WINDOWS = 255
 _PLACE = 2**32 - 1
+_PROBED_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,8 @@ class Cutter:
     window: int
     anchor: int
     crowded: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    # Pieces that are known to repeat: the document and start of one occurrence, and their key.
+    common: dict[bytes, tuple[int, int, int]] = field(default_factory=dict)
 
     def cut(self, symbols: Symbols) -> Cuts:
         starts, texts = arrays.window_starts(symbols.first, self.window)
@@ -111,23 +117,60 @@ class Cutter:
             firsts = records[order[earliest]]
             firsts["n_bytes"] = np.fromiter(map(len, seen), np.int64, len(seen))
             firsts["repeated"] = np.bincount(codes) > 1
-            yield keys[order[earliest]], firsts, list(seen), records[order[~earliest]]
-
-    def avoiding_crowds(self, texts: DataFrame, max_pieces: int) -> "Cutter":
+            sent = np.ones(len(seen), bool)
+            for piece in self.common.keys() & seen.keys():
+                firsts["repeated"][seen[piece]] = True
+                sent[seen[piece]] = firsts[seen[piece]].item()[:2] <= self.common[piece][:2]
+            earliest[earliest] = sent
+            strings = list(compress(seen, sent.tolist()))
+            yield keys[order[earliest]], firsts[sent], strings, records[order[~earliest]]
+
+    def avoiding_crowds(
+        self, texts: DataFrame, max_pieces: int, prepare: Callable[[Batches], Batches] = iter
+    ) -> "Cutter":
         """Count different pieces by minimiser, and split those with over ``max_pieces``.
 
         This decides only where windows meet. The ``MAX_CROWDED`` largest crowds are split.
         """
 
         def count(batches: Batches) -> Batches:
-            for keys, *_ in self.distinct_pieces(batches):
+            for keys, *_ in self.distinct_pieces(prepare(batches)):
                 keys, counts = np.unique(keys, return_counts=True)
                 yield pa.record_batch({"key": keys.view(np.int64), "n": counts}).filter(counts > 1)
 
         counts = texts.mapInArrow(count, "key long, n long")
         crowds = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > max_pieces)
         keys = crowds.orderBy(F.desc("n"), "key").limit(MAX_CROWDED).toArrow()["key"].to_numpy()
-        return replace(self, crowded=np.sort(keys.view(np.uint64)))
+        split = replace(self, crowded=np.sort(keys.view(np.uint64)))
+        return replace(split, common=split._common_pieces(texts, max_pieces, prepare))
+
+    def _common_pieces(
+        self, texts: DataFrame, max_copies: int, prepare: Callable[[Batches], Batches]
+    ) -> dict[bytes, tuple[int, int, int]]:
+        """The pieces that about ``max_copies`` buffers or more would send to one bucket.
+
+        A probe of the texts finds them. That changes no result: a later occurrence of such a piece
+        is a repeat either way, and any other piece travels as usual.
+        """
+
+        def probe(batches: Batches) -> Batches:
+            for keys, firsts, strings, _ in self.distinct_pieces(prepare(batches)):
+                found = {name: firsts[name].astype(np.int64) for name in ("doc_id", "start")}
+                found |= {"key": keys.view(np.int64), "piece": pa.array(strings, pa.binary())}
+                yield pa.record_batch(found).filter(firsts["n_bytes"] <= MAX_COMMON_BYTES)
+
+        fields = "doc_id long, start long, key long, piece binary"
+        pieces = texts.sample(_PROBED_SHARE, seed=0).mapInArrow(probe, fields).groupBy("piece")
+        earliest = F.min(F.struct("doc_id", "start", "key")).alias("earliest")
+        counts = pieces.agg(earliest, F.count("*").alias("n"))
+        often = counts.where(F.col("n") > max(max_copies * _PROBED_SHARE, 1))
+        rows = often.orderBy(F.desc("n"), "piece").take(MAX_COMMON)
+        return {bytes(row.piece): tuple(row.earliest) for row in rows}
+
+    def hot_keys(self) -> np.ndarray:
+        """The keys of the crowds and of the common pieces."""
+        common = np.array([key for *_, key in self.common.values()], np.int64)
+        return np.union1d(self.crowded, common.view(np.uint64))
 
     def repeats(
         self,
@@ -165,7 +208,8 @@ class Cutter:
             )
             return pa.table(dict(zip(("doc_id", "start", "stop"), spans)))
 
-        return parcels.exchange(texts.sortWithinPartitions("doc_id"), send, PIECE, receive, SPANS)
+        in_order = texts.sortWithinPartitions("doc_id")
+        return parcels.exchange(in_order, send, PIECE, receive, SPANS, buckets)
 
 
 def merge_spans(

@@ -15,12 +15,16 @@ from sunledger.llm.arrays import bounds_of_runs, opens_run
 Batches = Iterator[pa.RecordBatch]
 
 _PARCELS = pa.schema({"bucket": pa.int64(), "records": pa.binary(), "payload": pa.binary()})
+_BUCKETS_PER_TASK = 8
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_count(frame: DataFrame, total_bytes: float, bucket_bytes: int) -> int:
     """Enough buckets to keep each within ``bucket_bytes``, and to give all partitions work."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(int(total_bytes // bucket_bytes) + 1, 2 * partitions)
+    return max(int(total_bytes // bucket_bytes) + 1, 2 * _partitions(frame))
 
 
 def pack(
@@ -47,9 +51,11 @@ def exchange(
     dtype: np.dtype,
     receive: Callable[[np.ndarray, bytes], pa.Table],
     schema: str,
+    buckets: int,
 ) -> DataFrame:
     """Call ``receive`` with the records and joined payloads of each bucket that ``send`` packs.
 
+    Tasks grow in number with the ``buckets`` where the session's partitions would be too few.
     After the loss of an executor, some buckets may get a task's first attempt and others its
     second. If a record's bucket depends on the rows before it, sort the partitions of ``frame``.
     """
@@ -64,6 +70,8 @@ def exchange(
         return receive(records, b"".join(map(decompress, parcels["payload"].to_pylist())))
 
     parcels = frame.mapInArrow(send, "bucket long, records binary, payload binary")
+    if buckets > _BUCKETS_PER_TASK * _partitions(frame):
+        parcels = parcels.repartition(buckets // _BUCKETS_PER_TASK, "bucket")
     return parcels.groupBy("bucket").applyInArrow(unpack, schema)
 
 

@@ -20,6 +20,7 @@ from sunledger.llm.parcels import Batches, bucket_count
 
 _ALPHABET = arrays.alphabet(arrays.WHITE_SPACE)
 _MINIMISER_WORDS = 4
+_SEGMENT_WORDS = 2**16
 _RESULT = (
     "doc_id long, text binary, n_words long, n_removed long,"
     " spans array<struct<start: long, stop: long>>"
@@ -40,21 +41,37 @@ def remove_repeated_windows(
     repeat itself. Gives ``doc_id, text, n_words, n_removed, spans`` for every document: its kept
     words joined by single spaces, and the removed runs as word numbers from 0. A text shorter than
     a window loses nothing. ``bucket_bytes`` and ``crowded_pieces`` bound the memory of a task, and
-    never change the result.
+    never change the result. A long text is searched in overlapping segments.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     texts = texts_of(documents, id_col, text_col)
     whole = texts.withColumn("offset", F.lit(0))
     anchor = min(_MINIMISER_WORDS, window)
-    cutter = Cutter(_read_words, window, anchor).avoiding_crowds(whole, crowded_pieces)
+    prepare = partial(_in_segments, window=window)
+    cutter = Cutter(_read_words, window, anchor).avoiding_crowds(whole, crowded_pieces, prepare)
     growth = 1 + 2 * (window - 1) / (window - anchor + 2)
     buckets = bucket_count(texts, growth * size_of(texts)[1], bucket_bytes)
-    spans = cutter.repeats(whole, buckets, partial(_repeated_windows, window=window))
+    spans = cutter.repeats(whole, buckets, partial(_repeated_windows, window=window), prepare)
     cleaned = minimisers.with_spans(texts, spans).mapInArrow(_drop_words, _RESULT)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+def _in_segments(batches: Batches, window: int) -> Batches:
+    """Cut long texts into overlapping segments, so that each window lies in exactly one."""
+    for rows in arrays.slices(batches):
+        if rows.nbytes <= 4 * arrays.SLICE_BYTES:
+            yield rows
+            continue
+        words = Words.of(rows["text"], _ALPHABET)
+        for doc_id, first, end in zip(rows["doc_id"].to_pylist(), words.first, words.first[1:]):
+            for start in range(first, end - window + 1, _SEGMENT_WORDS):
+                stop = min(start + _SEGMENT_WORDS + window - 1, end)
+                text = words.data[words.starts[start] : words.starts[stop]].tobytes()
+                segment = {"doc_id": doc_id, "offset": start - first, "text": text}
+                yield pa.RecordBatch.from_pylist([segment])
+
+
 def _read_words(texts: pa.Array) -> Symbols:
     words = Words.of(texts, _ALPHABET)
     return Symbols(words.hashes(), words.first, words.phrases)
@@ -87,13 +104,10 @@ def _drop_words(batches: Batches) -> Batches:
     for rows in arrays.slices(batches):
         words = Words.of(rows["text"], _ALPHABET)
         stays, n_removed, spans = minimisers.remove_spans(rows, words.first)
-        sizes = words.lengths + 1
-        offsets = arrays.offsets_of(sizes * stays)[words.first]
-        text = arrays.binary_array(words.data[np.repeat(stays, sizes)], offsets)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
-                "text": pc.ascii_rtrim(text.view(pa.string()), " ").view(pa.binary()),
+                "text": words.joined(stays),
                 "n_words": np.diff(words.first),
                 "n_removed": n_removed,
                 "spans": spans,

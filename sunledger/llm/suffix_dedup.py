@@ -57,12 +57,13 @@ def remove_later_repeats(
     n_pieces = size_of(texts)[1] * 2 / (length - cutter.anchor + 2)
 
     buckets = bucket_count(texts, n_pieces * _SIGHTING.itemsize, shard_bytes)
-    suspects = minimisers.with_spans(texts, _shared_stretches(whole, cutter, buckets))
+    wary = cutter.avoiding_crowds(whole, crowded_pieces)
+    stretches = _shared_stretches(whole, cutter, buckets, wary.hot_keys())
+    suspects = minimisers.with_spans(texts, stretches)
 
     shards = bucket_count(texts, n_pieces * length * 4 / 3, shard_bytes)
     search = partial(_later_occurrences, length=length, block_suffixes=block_suffixes)
-    cutter = cutter.avoiding_crowds(whole, crowded_pieces)
-    spans = cutter.repeats(suspects, shards, search, prepare=partial(_cut_out, length=length))
+    spans = wary.repeats(suspects, shards, search, prepare=partial(_cut_out, length=length))
     return minimisers.with_spans(texts, spans).mapInArrow(_drop_bytes, _RESULT)
 
 
@@ -85,15 +86,16 @@ def _read_bytes(texts: pa.Array) -> Symbols:
     return Symbols(_BYTE_HASHES.take(data), offsets, strings)
 
 
-def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int, hot: np.ndarray) -> DataFrame:
     """Spans that hold every string whose minimiser is seen twice, and so every repeated string."""
 
     def pack(keys: list[np.ndarray], sightings: list[np.ndarray]) -> pa.RecordBatch:
         keys, sightings = np.concatenate(keys), np.concatenate(sightings)
-        _, firsts, codes, counts = np.unique(keys, True, True, True)
-        sightings["repeated"] |= counts[codes] > 1
-        # One sighting of a minimiser tells its bucket enough. The others are spread evenly.
-        targets = arrays.mix(sightings["doc_id"])
+        distinct, firsts, codes, counts = np.unique(keys, True, True, True)
+        is_hot = np.isin(distinct, hot, assume_unique=True)
+        sightings["repeated"] |= ((counts > 1) | is_hot)[codes]
+        # A minimiser's bucket needs one sighting, or none if it is hot. Others are spread evenly.
+        targets, firsts = arrays.mix(sightings["doc_id"]), firsts[~is_hot]
         targets[firsts] = keys[firsts]
         return parcels.pack(targets % buckets, sightings)
 
@@ -121,7 +123,7 @@ def _shared_stretches(texts: DataFrame, cutter: Cutter, buckets: int) -> DataFra
         return pa.table({"doc_id": shared["doc_id"], "start": starts, "stop": stops})
 
     ordered = texts.sortWithinPartitions("doc_id", "offset")
-    return parcels.exchange(ordered, send, _SIGHTING, receive, minimisers.SPANS)
+    return parcels.exchange(ordered, send, _SIGHTING, receive, minimisers.SPANS, buckets)
 
 
 def _cut_out(batches: Batches, length: int) -> Batches:

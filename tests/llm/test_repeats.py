@@ -113,6 +113,36 @@ def test_segments_of_long_texts_lose_no_string(spark, monkeypatch):
     assert by_id(cleaned, "text", "n_bytes", "n_removed", "spans") == expected
 
 
+def test_segments_of_long_texts_lose_no_window(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SEGMENT_WORDS", 11)
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 10)
+    texts = dict(enumerate(text for text in repetitive_texts() if len(text) < 10_000))
+    cleaned = substring_dedup.remove_repeated_windows(corpus(spark, texts.items()))
+    expected = without_repeated_words(texts, 35)
+    assert by_id(cleaned, "text", "n_words", "n_removed", "spans") == expected
+
+
+def test_a_passage_that_every_buffer_holds_once_is_sent_by_few(spark, monkeypatch):
+    monkeypatch.setattr(minimisers, "_PROBED_SHARE", 0.5)
+    chance = random.Random(0)
+    passage = prose(chance, 150)
+    texts = {doc_id: f"{prose(chance, doc_id % 3)} {passage}" for doc_id in range(16)}
+    documents = corpus(spark, texts.items(), partitions=16)
+
+    whole = texts_of(documents).withColumn("offset", F.lit(0))
+    cutter = Cutter(substring_dedup._read_words, 35, 4).avoiding_crowds(whole, 4)
+    late = pa.record_batch({"doc_id": [99], "offset": [0], "text": [passage]})
+    ((_, sent, _, known),) = cutter.distinct_pieces([late])
+    assert len(sent) <= 1 < len(known)
+
+    cleaned = substring_dedup.remove_repeated_windows(documents, crowded_pieces=4)
+    expected = without_repeated_words(texts, 35)
+    assert by_id(cleaned, "text", "n_words", "n_removed", "spans") == expected
+    cleaned = suffix_dedup.remove_later_repeats(documents, crowded_pieces=4)
+    expected = without_later_bytes(texts, 100)
+    assert by_id(cleaned, "text", "n_bytes", "n_removed", "spans") == expected
+
+
 def test_the_word_query_matches_brute_force(spark):
     expected = without_repeated_words(stored("documents", "doc_id", "text"), 35)
     found = queries.repeated_windows_removed(spark, data_dir("sf0.01"))

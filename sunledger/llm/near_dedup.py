@@ -6,18 +6,23 @@ No bucket is capped, and none is expanded into pairs:
 2. Every member of a bucket is checked against the bucket's pivot, its most central member. That
    settles a crowd of near copies in linear work.
 3. Where the pivots leave a bucket in several groups, documents with too many shingles of their own
-   to reach the threshold are set aside. The rest are compared in tiles of bounded size, which give
-   only the links that join groups.
+   to reach the threshold are set aside.
+4. In crowded buckets, such as those of templated pages, each document outside the largest group is
+   tried against a few random blocks. Groups are joined and that is repeated, for as long as it
+   joins many. Each round is linear, and leaves a fraction of the documents for the next.
+5. Whatever is still apart is compared with all of its bucket, in tiles of bounded size.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, islice
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +39,16 @@ _SKETCHED = "doc_id long, n_shingles long, digest binary, bands array<long>"
 _USE = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("n_shingles", "i4"), ("shared", "?")])
 _USES_BUFFER_BYTES = 6 * 2**20
 _USES_BUCKET_BYTES = 16 * 2**20
+_USES_PER_PARCELLING = 2**20
 # A document takes one seat in a block for so many shingles, and at least one.
 _SHINGLES_PER_SEAT = 1024
 # A pivot meets a near copy in about so many bands.
 _MEETINGS_PER_COPY = 8
+# A bucket of so many blocks is crowded. Trials go on while each leaves under this share apart.
+_CROWDED_BLOCKS, _STILL_APART = 4, 0.8
+_TRIALS_PER_DOCUMENT = 4
+# A tile is counted in passes of about so many shingles, on matrices of so many cells.
+_SHINGLES_PER_PASS, _MATRIX_CELLS = 2**19, 2**21
 
 
 def near_duplicates(
@@ -57,7 +68,8 @@ def near_duplicates(
     Gives ``doc_id, n_shingles, component_id, kept`` for every document; the smallest id of a
     component is kept. Every link is confirmed on the full sets. A pair right at the threshold
     shares no band with probability ``miss_rate``, and closer pairs far less often. A tile compares
-    two blocks of about ``block_size`` documents, or fewer if they are long.
+    two blocks of about ``block_size`` documents, or fewer if they are long. A very long text is
+    compared whole, which takes about ten times its size in memory.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -77,8 +89,12 @@ def near_duplicates(
     # A group is part of a component: the documents whose most central linked pivot is the same.
     groups = pivot_links.groupBy(F.col("b").alias("doc_id"))
     members = _labelled(members, groups.agg(F.min_by("a", "tile").alias("group")), "group")
-    other_links = _verify(_remaining_tiles(members, texts, rule), texts, rule)
-    labels = connected_components(pivot_links.union(other_links).select("a", "b"))
+    members = materialize(_in_mixed_buckets(materialize(members.drop("pivot"))))
+    members = materialize(members.join(_loners(texts, members, rule), "doc_id", "anti"))
+    links = pivot_links
+    for more in _links_between_groups(members, texts, rule):
+        links = links.union(more)
+    labels = connected_components(links.select("a", "b"))
 
     labelled = _labelled(originals, labels.toDF("doc_id", "component_id"), "component_id")
     components = labelled.select("digest", "component_id")
@@ -105,47 +121,83 @@ class _Rule:
     def hashed_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's distinct shingles, and their texts."""
         hashes, counts = words.hashes(), np.diff(words.first)
-        starts, owners = arrays.window_starts(words.first, self.shingle_words)
-        parts = [(arrays.hash_windows(hashes, self.shingle_words)[starts], owners)]
+        shingles, starts = np.zeros_like(hashes), words.first[:-1]
+        n_windows = max(len(hashes) - self.shingle_words + 1, 0)
+        shingles[:n_windows] = arrays.hash_windows(hashes, self.shingle_words)
         for width in np.unique(counts[(counts > 0) & (counts < self.shingle_words)]).tolist():
-            short = np.flatnonzero(counts == width)
-            parts.append((arrays.hash_windows(hashes, width)[words.first[short]], short))
-        shingles, owners = map(np.concatenate, zip(*parts))
-        uses = shingles + arrays.mix(owners)
-        order = np.argsort(uses)
-        distinct = order[arrays.opens_run(uses[order])]
-        return shingles[distinct], owners[distinct]
-
-    def exact_set(self, text: bytes) -> set[bytes]:
-        words = text.lower().split()
-        width = min(self.shingle_words, len(words))
-        return set(map(b" ".join, zip(*(words[skipped:] for skipped in range(width)))))
-
-    def links(self, ours: set[bytes], theirs: set[bytes]) -> bool:
-        smaller, larger = sorted((len(ours), len(theirs)))
-        if not self.reaches(smaller, larger):
-            return False
-        common = len(ours & theirs)
-        return self.reaches(common, smaller + larger - common)
+            short = starts[counts == width]
+            shingles[short] = arrays.hash_windows(hashes, width)[short]
+        del hashes
+
+        stops = starts + np.maximum(counts - self.shingle_words + 1, counts > 0)
+        for start, stop in zip(starts.tolist(), stops.tolist()):
+            shingles[start:stop].sort()
+        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        new = arrays.opens_run(shingles) | arrays.opens_run(owners)
+        new &= arrays.covered(starts, stops, len(shingles))
+        return shingles[new], owners[new]
+
+    def intersections(self, texts: pa.Table) -> np.ndarray:
+        """How many shingles each two texts share, exactly. The diagonal has the sets' sizes."""
+        codes, first = self._word_numbers(texts)
+        windows = sliding_window_view(codes, self.shingle_words)
+        passes, stops = len(codes) // _SHINGLES_PER_PASS + 1, first[1:] - self.shingle_words + 1
+        turns = windows.sum(axis=1, dtype=np.int32) % passes
+        turns[~arrays.covered(first[:-1], stops, len(windows))] = -1
+
+        common = np.zeros((len(texts), len(texts)), np.int64)
+        for starts in (np.flatnonzero(turns == turn) for turn in range(passes)):
+            bounds = np.arange(len(starts) + 1) * windows[0].nbytes
+            shingles = arrays.binary_array(windows[starts].ravel(), bounds).dictionary_encode()
+            owners = np.searchsorted(first, starts, side="right") - 1
+            common += _co_occurrences(owners, shingles.indices.to_numpy(), len(texts))
+        return common
+
+    def _word_numbers(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Equal numbers for equal words, and where each text starts. Short texts are filled up."""
+        spaced, counts = [], []
+        for words in (Words.of(rows["text"], _ALPHABET) for rows in texts.to_batches()):
+            spaced.append(words.spaced())
+            counts.append(np.diff(words.first))
+        counts, encoded = np.concatenate(counts), pa.chunked_array(spaced).dictionary_encode()
+        codes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])
+        missing = np.maximum(self.shingle_words - counts, 0)
+        if missing.any():
+            codes = np.insert(codes, np.repeat(np.cumsum(counts), missing), -1)
+        return codes, arrays.offsets_of(counts + missing)
+
+
+def _co_occurrences(owners: np.ndarray, items: np.ndarray, n_owners: int) -> np.ndarray:
+    """How many different items each two owners both have, by products of 0-1 matrices."""
+    repeats = np.bincount(items) > 1
+    shared = repeats[items]
+    common = np.diag(np.bincount(owners[~shared], minlength=n_owners))
+    owners, columns = owners[shared], (np.cumsum(repeats) - 1)[items[shared]]
+    n_columns, at_once = repeats.sum(), _MATRIX_CELLS // n_owners + 1
+    for start in range(0, n_columns, at_once):
+        held = np.zeros((n_owners, min(at_once, n_columns - start)), np.float32)
+        inside = (start <= columns) & (columns < start + at_once)
+        held[owners[inside], columns[inside] - start] = 1
+        common += (held @ held.T).astype(np.int64)
+    return common
 
 
 def _sketch(texts: DataFrame, rule: _Rule, size: int, band_rows: int) -> DataFrame:
-    def sketch(batches: Batches) -> Batches:
-        for rows in arrays.slices(batches):
-            words = Words.of(rows["text"], _ALPHABET)
-            shingles, owners = rule.hashed_sets(words)
-            coordinates = sketches.fast_sketches(shingles, owners, len(rows), size)
-            phrases = words.phrases(words.first[:-1], words.first[1:])
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "n_shingles": np.bincount(owners, minlength=len(rows)),
-                    "digest": [hashlib.sha256(phrase).digest() for phrase in phrases],
-                    "bands": list(sketches.band_keys(coordinates, band_rows)),
-                }
-            )
-
-    return texts.mapInArrow(sketch, _SKETCHED)
+    def sketch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(rows["text"], _ALPHABET)
+        shingles, owners = rule.hashed_sets(words)
+        coordinates = sketches.fast_sketches(shingles, owners, len(rows), size)
+        phrases = np.split(words.data, words.starts[words.first[1:-1]])
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"],
+                "n_shingles": np.bincount(owners, minlength=len(rows)),
+                "digest": [hashlib.sha256(phrase).digest() for phrase in phrases],
+                "bands": list(sketches.band_keys(coordinates, band_rows)),
+            }
+        )
+
+    return texts.mapInArrow(lambda batches: map(sketch, arrays.slices(batches)), _SKETCHED)
 
 
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:
@@ -186,26 +238,65 @@ def _pivot_tiles(members: DataFrame, rule: _Rule) -> DataFrame:
     return seats.distinct().selectExpr("*", "doc_id AS group", "NOT waits AS looks")
 
 
-def _remaining_tiles(members: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Tiles that cover all pairs within buckets that the pivots left in different groups.
-
-    The members of a bucket's largest group, its home, need no comparing among themselves. They
-    fill the last blocks of their bucket, and these only meet the other, open blocks.
+def _links_between_groups(members: DataFrame, texts: DataFrame, rule: _Rule) -> Iterator[DataFrame]:
+    """The links of each round of trials, and last those among all that are still apart."""
+    apart = float("inf")
+    for trial in count():
+        layouts = materialize(_layouts(members, rule))
+        crowded = layouts.where(F.col("open") + F.col("closed") >= _CROWDED_BLOCKS)
+        apart, before = crowded.selectExpr("nvl(sum(apart), 0)").first()[0], apart
+        if not 0 < apart < _STILL_APART * before:
+            break
+        links = materialize(_verify(_trial_tiles(members, crowded, trial), texts, rule))
+        yield links
+        joined = connected_components(links.select("a", "b")).toDF("group", "joined")
+        members = members.join(splittable(joined), "group", "left")
+        members = materialize(members.withColumn("group", F.nvl("joined", "group")).drop("joined"))
+    yield _verify(_covering_tiles(members, layouts), texts, rule)
+
+
+def _layouts(members: DataFrame, rule: _Rule) -> DataFrame:
+    """The blocks of each bucket with several groups, and how many are ``apart`` from the largest.
+
+    The members of the largest group, the bucket's ``home``, need no comparing among themselves.
+    They fill its ``closed`` blocks, which only meet the ``open`` blocks of the others.
     """
-    members = materialize(_in_mixed_buckets(materialize(members.drop("pivot"))))
-    members = materialize(members.join(_loners(texts, members, rule), "doc_id", "anti"))
-
     seats = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SEAT, F.lit(1))).alias("seats")
     groups = members.groupBy("bucket", "group").agg(seats)
     layouts = groups.groupBy("bucket").agg(
         F.expr("max(struct(seats, group)).group AS home"),
+        F.expr("count(*) - 1 AS apart"),
         F.expr(f"ceil((sum(seats) - max(seats)) / {rule.block_size}) AS open"),
         F.expr(f"ceil(max(seats) / {rule.block_size}) AS closed"),
     )
+    return layouts.where("apart > 0")
+
+
+def _trial_tiles(members: DataFrame, layouts: DataFrame, trial: int) -> DataFrame:
+    """Tiles of one random open block and at most one block of its home, in a share of the buckets.
+
+    That share seats a typical document a few times, in however many crowded buckets it is.
+    """
+    members = members.join(splittable(layouts), "bucket")
+    seats, documents = (
+        members.where("group <> home").agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
+    )
+    chosen = f"pmod(xxhash64({trial}, tile), {seats}) < {_TRIALS_PER_DOCUMENT * documents}"
+    blocks = "if(group = home, greatest(open, closed), open)"
+    block = f"pmod(xxhash64({trial}, bucket, doc_id), {blocks})"
+    return (
+        members.withColumn("tile", F.expr(f"array(bucket, {block}, {trial}L)"))
+        .where(f"tile[1] < open AND {chosen}")
+        .selectExpr("tile", "doc_id", "group", "group <> home AS waits", "true AS looks")
+    )
+
+
+def _covering_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles of two blocks that cover all pairs of a bucket but those within its home."""
     lot = "xxhash64(doc_id)"
     block = f"if(group = home, open + pmod({lot}, closed), pmod({lot}, open))"
     return (
-        members.join(splittable(layouts.where("open > 0")), "bucket")
+        members.join(splittable(layouts), "bucket")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, open - 1 + if(block < open, closed, 0)))"))
         .selectExpr(
@@ -237,14 +328,17 @@ def _loners(texts: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
         for rows in arrays.slices(batches, _USES_BUFFER_BYTES):
             shingles, owners = rule.hashed_sets(Words.of(rows["text"], _ALPHABET))
             shingles, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
-            uses = records_of(
-                _USE,
-                shingle=shingles,
-                doc_id=rows["doc_id"].to_numpy()[owners[firsts]],
-                n_shingles=np.bincount(owners)[owners[firsts]],
-                shared=counts > 1,
-            )
-            yield parcels.pack(shingles % buckets, uses)
+            ids, sizes = rows["doc_id"].to_numpy(), np.bincount(owners)
+            for start in range(0, len(shingles), _USES_PER_PARCELLING):
+                part = slice(start, start + _USES_PER_PARCELLING)
+                uses = records_of(
+                    _USE,
+                    shingle=shingles[part],
+                    doc_id=ids[owners[firsts[part]]],
+                    n_shingles=sizes[owners[firsts[part]]],
+                    shared=counts[part] > 1,
+                )
+                yield parcels.pack(shingles[part] % buckets, uses)
 
     def receive(uses: np.ndarray, _: bytes) -> pa.Table:
         _, codes, counts = np.unique(uses["shingle"], return_inverse=True, return_counts=True)
@@ -253,7 +347,8 @@ def _loners(texts: DataFrame, members: DataFrame, rule: _Rule) -> DataFrame:
         return pa.table({"doc_id": ids, "n_shingles": own["n_shingles"][firsts], "own": counts})
 
     texts = texts.join(members, "doc_id", "semi")
-    own = parcels.exchange(texts, send, _USE, receive, "doc_id long, n_shingles int, own long")
+    counted = "doc_id long, n_shingles int, own long"
+    own = parcels.exchange(texts, send, _USE, receive, counted, buckets)
     size = F.max("n_shingles").cast("long")
     judged = own.groupBy("doc_id").agg(rule.reaches(size - F.sum("own"), size).alias("may_link"))
     return judged.where("NOT may_link").select("doc_id")
@@ -265,12 +360,17 @@ def _verify(tiles: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     A seat that ``looks`` is compared with every earlier seat of its tile that ``waits``.
     """
 
+    def parts(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for rows in arrays.slices(batches):
+            keys = rows["tile"].flatten().to_numpy().view("i8, i8, i8")
+            for start, stop in arrays.bounds_of_runs(keys):
+                yield list(keys[start].item()), rows.slice(start, stop - start)
+
     def verify(batches: Batches) -> Batches:
-        rows = (row for part in arrays.slices(batches) for row in part.to_pylist())
         links = (
             {"a": a, "b": b, "tile": tile}
-            for tile, seats in groupby(rows, key=lambda row: row["tile"])
-            for a, b in _spanning_links(seats, rule)
+            for tile, seats in groupby(parts(batches), key=itemgetter(0))
+            for a, b in _spanning_links(pa.Table.from_batches(rows for _, rows in seats), rule)
         )
         while chunk := list(islice(links, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk)
@@ -280,21 +380,18 @@ def _verify(tiles: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     return ordered.mapInArrow(verify, "a long, b long, tile array<long>")
 
 
-def _spanning_links(seats: Iterable[dict], rule: _Rule) -> Iterator[tuple[int, int]]:
+def _spanning_links(seats: pa.Table, rule: _Rule) -> Iterator[tuple[int, int]]:
     """The links of one tile, leaving out pairs that earlier ones already connect."""
-    waiting: list[tuple[int, set[bytes]]] = []
-    merged_into: dict[int, int] = {}
-
-    def root(group: int) -> int:
-        while group in merged_into:
-            group = merged_into[group]
-        return group
-
-    for seat in seats:
-        group, shingles = seat["group"], rule.exact_set(seat["text"])
-        for other, theirs in waiting if seat["looks"] else ():
-            if root(other) != root(group) and rule.links(shingles, theirs):
-                merged_into[root(group)] = root(other)
-                yield other, group
-        if seat["waits"]:
-            waiting.append((group, shingles))
+    groups, waits, looks = (seats[name].to_numpy() for name in ("group", "waits", "looks"))
+    compared = np.tril(looks[:, None] & waits & (groups[:, None] != groups))
+    if not compared.any():
+        return
+    common, roots = rule.intersections(seats), groups.copy()
+    unions = np.add.outer(common.diagonal(), common.diagonal()) - common
+    # Python's integers keep a threshold of many digits exact.
+    linked = compared & (common >= (float(rule.threshold) - 1e-9) * unions)
+    linked[linked] = rule.reaches(common[linked].astype(object), unions[linked].astype(object))
+    for seat in np.flatnonzero(linked.any(axis=1)):
+        while len(others := np.flatnonzero(linked[seat] & (roots != roots[seat]))):
+            roots[roots == roots[seat]] = roots[others[0]]
+            yield int(groups[others[0]]), int(groups[seat])

@@ -6,6 +6,7 @@ from sunledger.llm import arrays
 
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = 48
+_ELEMENTS_AT_ONCE = 2**19
 
 
 def fast_sketches(elements: np.ndarray, owners: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -17,6 +18,10 @@ def fast_sketches(elements: np.ndarray, owners: np.ndarray, n_sets: int, size: i
     fixed bin, so no coordinate of a set with elements stays empty. Agreements obey Chernoff
     bounds, as those of independent minimum hashes do.
     """
+    if len(elements) > _ELEMENTS_AT_ONCE:
+        # The sketch of a union is the minimum of its parts' sketches.
+        halves = zip(np.array_split(elements, 2), np.array_split(owners, 2))
+        return np.minimum(*(fast_sketches(*half, n_sets, size) for half in halves))
     sketches = np.full((n_sets, size), _EMPTY)
     done = 0
     while len(elements) and done < 2 * size:

@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sunledger.llm import arrays, near_dedup, queries, sketches
@@ -78,24 +79,65 @@ def test_components_match_brute_force(spark, width, threshold, block_size):
     assert by_id(found, *COLUMNS) == brute_force(meant, width, threshold)
 
 
-def test_a_crowd_behind_outliers_takes_linear_work(spark, monkeypatch):
-    chance, seats, verify = random.Random(0), [], near_dedup._verify
-    base = prose(chance, 200)
-    # The smallest ids share buckets with the crowd and most shingles with each other, but no link.
-    outliers = [edited(chance, base, 8) for _ in range(6)]
-    texts = [*outliers, *(f"{text} x" for text in outliers)]
-    texts += [edited(chance, base, chance.randrange(1, 4)) for _ in range(400)]
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """The number of rows, each with a whole text, of every set of tiles that is verified."""
+    counts, verify = [], near_dedup._verify
 
     def counted(tiles, *others):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_verify", counted)
+    return counts
+
+
+def test_a_crowd_behind_outliers_takes_linear_work(spark, seats):
+    chance = random.Random(0)
+    base = prose(chance, 200)
+    # The smallest ids share buckets with the crowd and most shingles with each other, but no link.
+    outliers = [edited(chance, base, 8) for _ in range(6)]
+    texts = [*outliers, *(f"{text} x" for text in outliers)]
+    texts += [edited(chance, base, chance.randrange(1, 4)) for _ in range(400)]
     found = near_dedup.near_duplicates(corpus(spark, enumerate(texts)), 3, 0.85, block_size=16)
     assert by_id(found, *COLUMNS) == brute_force(dict(enumerate(texts)), 3, "0.85")
     # A document has 32 bands. All pairs of blocks would seat it about 20 times for each of them.
     assert seats[0] < 32 / 4 * len(texts)
-    assert seats[1] < 32 * 2 * len(texts)
+    assert sum(seats[1:]) < 32 * 2 * len(texts)
+
+
+def test_templated_pages_take_linear_work(spark, seats):
+    def seats_for(n_pages: int) -> int:
+        fillings = np.random.default_rng(n_pages).integers(20, size=(n_pages, 8))
+        pages = [
+            " ".join(f"w{i}" if i % 25 != 12 else f"s{i}v{values[i // 25]}" for i in range(200))
+            for values in fillings
+        ]
+        seats.clear()
+        found = near_dedup.near_duplicates(corpus(spark, enumerate(pages)), 3, 0.85)
+        # Each slot in which two pages differ takes three of their 198 shingles.
+        lost = 3 * (fillings[:, None] != fillings).sum(axis=2)
+        root = roots(range(n_pages), np.argwhere(100 * (198 - lost) >= 85 * (198 + lost)).tolist())
+        assert by_id(found, *COLUMNS) == {i: (198, root[i], root[i] == i) for i in root}
+        return sum(seats)
+
+    # Covering every bucket with tiles would take 100,000 seats, and then over three times as many.
+    assert seats_for(2000) < 2.2 * seats_for(1000) < 100_000
+
+
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_intersections_are_exact_in_any_number_of_passes(monkeypatch, width):
+    monkeypatch.setattr(near_dedup, "_SHINGLES_PER_PASS", 100)
+    monkeypatch.setattr(near_dedup, "_MATRIX_CELLS", 200)
+    chance = random.Random(0)
+    texts = [prose(chance, n, vocabulary=3) for n in (1, 1, 2, 2, 3, 4, 5, 30, 30, 400, 400)]
+    sets = [
+        {tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)}
+        for words in map(str.split, texts)
+    ]
+    table = pa.table({"text": pa.chunked_array([texts[:4], [text.upper() for text in texts[4:]]])})
+    found = near_dedup._Rule(width, Fraction(1), 1).intersections(table)
+    assert found.tolist() == [[len(ours & theirs) for theirs in sets] for ours in sets]
 
 
 def test_the_query_matches_brute_force(spark):

@@ -28,6 +28,8 @@ MAX_FILTER_BITS = 2**27
 
 _ALPHABET = arrays.alphabet(arrays.PUNCTUATION, lower=True)
 _BITS_PER_TOKEN = 256
+_TOKENS_AT_ONCE = 2**18
+_CLASS = ["class_high", "class_low"]
 _SIGHTINGS = "doc_id long, n_words long, token long, place long, context binary"
 
 
@@ -49,7 +51,7 @@ def contamination(
     Gives ``doc_id, n_words, n_hit, item_ids, spans`` for every document: how many words lie in an
     occurrence, the items as sorted strings, and the occurrences as word numbers from 0. An item
     without words has no window. One without an id hits words but is not listed, and rows that
-    share an id all count for it.
+    share an id all count for it. A very long text is searched whole, in under ten times its size.
     """
     if min(window, shingle_words) < 1 or not 0 < min_containment <= 1:
         raise ValueError("Sizes must be at least 1, and min_containment above 0 and at most 1.")
@@ -75,8 +77,7 @@ def contamination(
     spans = occurrences.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")
     )
-    owners = broadcast_if_small(item_windows.select("phrase", "item_id").distinct())
-    items = occurrences.select("doc_id", "phrase").distinct().join(owners, "phrase")
+    items = _items_met(occurrences, item_windows)
     items = items.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     covered = "array_distinct(flatten(transform(spans, s -> sequence(s.start, s.stop - 1))))"
     return (
@@ -93,6 +94,21 @@ def contamination(
     )
 
 
+def _items_met(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """``doc_id, item_id`` of the items whose windows occur in a document.
+
+    Windows with the same set of items, like those of a prompt that many share, form one class. A
+    document is joined with the items of each class once, however many of its windows it holds.
+    """
+    owners = item_windows.where("item_id IS NOT NULL").select("phrase", "item_id").distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in _CLASS)
+    classes = materialize(owners.groupBy("phrase").agg(*halves))
+    examples = classes.groupBy(_CLASS).agg(F.min("phrase").alias("phrase"))
+    members = owners.join(examples, "phrase").drop("phrase")
+    met = occurrences.join(broadcast_if_small(classes), "phrase").select("doc_id", *_CLASS)
+    return met.distinct().join(broadcast_if_small(members), _CLASS).select("doc_id", "item_id")
+
+
 @dataclass(frozen=True)
 class _Filter:
     """Two bits for each token. It passes all of its tokens, and few others."""
@@ -116,7 +132,8 @@ class _Filter:
         hashes = words.hashes()
         for width in self.widths:
             tokens = arrays.hash_windows(hashes, width).view(np.int64)
-            starts = np.flatnonzero(self._has(tokens))
+            blocks = np.array_split(tokens, len(tokens) // _TOKENS_AT_ONCE + 1)
+            starts = np.flatnonzero(np.concatenate([self._has(block) for block in blocks]))
             starts = starts[self._has(tokens[starts] >> 32)]
             owners = np.searchsorted(words.first, starts, side="right") - 1
             inside = starts + width <= words.first[owners + 1]

@@ -100,6 +100,23 @@ def test_a_full_filter_changes_no_result(spark, monkeypatch):
     assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(texts, items)
 
 
+def test_a_shared_prompt_is_joined_once_for_each_link(spark, monkeypatch):
+    chance, joined, items_met = random.Random(0), [], decontamination._items_met
+    prompt = prose(chance, 30)
+    items = [(item_id, f"{prompt} {prose(chance, 12)}") for item_id in range(300)]
+    texts = {doc_id: f"{prose(chance, 20)} {prompt}" for doc_id in range(50)} | {50: items[7][1]}
+
+    def counted(*tables):
+        joined.append(items_met(*tables))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_items_met", counted)
+    benchmark = small_table(spark, [(*item, None) for item in items], ITEMS)
+    found = decontamination.contamination(corpus(spark, texts.items()), benchmark)
+    assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(texts, items)
+    assert joined[0].count() <= len(items) * len(texts) + 3
+
+
 def test_empty_tables(spark):
     benchmark = small_table(spark, [(1, "a b", None)], ITEMS)
     documents = corpus(spark, [(1, "a b")])

@@ -60,6 +60,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     any HTTP header, as bytes. Gzipped files are read by one task each, and their offsets count
     unpacked bytes. A file whose chain of records does not end where the file does raises.
     """
+    records, damaged = salvage_records(spark, path)
+    if broken := damaged.first():
+        raise ValueError(f"{broken.file} is damaged or cut off near byte {broken.reached}.")
+    return records
+
+
+def salvage_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The whole records that each file's chain reaches, and the files where that is not all.
+
+    Records are as in :func:`read_records`. Each damaged ``file`` comes with its ``size``, and the
+    offset that its chain ``reached`` without finding a record.
+    """
     text = _with_fixed_splits(spark).read.option("lineSep", f"\n{_MAGIC.decode()}").text(path)
     text = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
     outline = materialize(text.mapInArrow(_scanner(keep_content=False), _FRAGMENTS))
@@ -80,12 +92,19 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     candidates = outline.where("declared IS NOT NULL")
     candidates = candidates.withColumn("successor", F.col("offset") + F.col("declared"))
     starts = materialize(record_chains.reachable(candidates, max_splits))
-    _require_whole_files(outline, starts)
+    damaged = materialize(_damaged_files(outline, starts))
 
     fragments = placed(text.mapInArrow(_scanner(keep_content=True), _FRAGMENTS))
+    if not damaged.isEmpty():
+        outline, fragments = (_within_reach(rows, damaged) for rows in (outline, fragments))
     records = _parse(_rejoined(fragments, _parts_of_cut_records(outline, starts)))
+    if not damaged.isEmpty():
+        # The last record of a broken chain may itself be cut off, or have a wrong length.
+        sound = records.join(broadcast_if_small(damaged.select("file", "reached")), "file", "left")
+        records = sound.where("reached IS NULL OR closed").drop("reached")
     # A union belongs to the session of its left side.
-    return small_table(spark, [], records.schema.toDDL()).union(records)
+    results = records.drop("closed"), damaged
+    return tuple(small_table(spark, [], rows.schema.toDDL()).union(rows) for rows in results)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -167,13 +186,18 @@ def _declared_length(fragment: bytes) -> int | None:
     return header.end() + int(length[1]) + len(_BLANK_LINE) if length else None
 
 
-def _require_whole_files(outline: DataFrame, starts: DataFrame) -> None:
+def _damaged_files(outline: DataFrame, starts: DataFrame) -> DataFrame:
     # A file's last fragment was given a line end that the file lacks.
-    ends = outline.groupBy("file").agg((F.sum("size") - 1).alias("end"))
-    chains = starts.groupBy("file").agg(F.max("successor").alias("reached"))
-    broken = ends.join(chains, "file", "left").where("NOT reached <=> end").first()
-    if broken:
-        raise ValueError(f"{broken.file} is damaged or cut off near byte {broken.reached or 0}.")
+    sizes = outline.groupBy("file").agg((F.sum("size") - 1).alias("size"))
+    chains = starts.groupBy("file").max("offset", "successor").toDF("file", "last", "end")
+    reached = "if(end <= size, end, nvl(last, 0)) AS reached"
+    files = sizes.join(chains, "file", "left").selectExpr("file", "size", reached)
+    return files.where("reached < size")
+
+
+def _within_reach(fragments: DataFrame, damaged: DataFrame) -> DataFrame:
+    limited = fragments.join(broadcast_if_small(damaged.select("file", "reached")), "file", "left")
+    return limited.where("reached IS NULL OR offset < reached").drop("reached")
 
 
 def _parts_of_cut_records(outline: DataFrame, starts: DataFrame) -> DataFrame:
@@ -215,6 +239,7 @@ def _parse(records: DataFrame) -> DataFrame:
     # A field may repeat, and a map holds only the first.
     first = "(field, i) -> array_position(fields.name, field.name) = i + 1"
     block = "substring(content, octet_length(head) + 5, int(headers['content-length']))"
+    ending = "substring(content, octet_length(head) + octet_length(block) + 5, 4)"
     is_http = F.lower(F.col("headers")["content-type"]).startswith("application/http")
     body = F.substr("block", F.octet_length(up_to_blank_line("block")) + 5)
     return (
@@ -231,5 +256,6 @@ def _parse(records: DataFrame) -> DataFrame:
             F.col("headers")["warc-target-uri"].alias("url"),
             "headers",
             F.when(is_http, body).otherwise(F.col("block")).alias("payload"),
+            (F.expr(ending) == F.lit(_BLANK_LINE.encode())).alias("closed"),
         )
     )

@@ -1,8 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +48,3 @@ def stored(name: str, key: str, value: str, scale: str = "sf0.01") -> dict:
     """One column of a given table, by another."""
     table = pq.read_table(f"{data_dir(scale)}/{name}.parquet")
     return dict(zip(table[key].to_pylist(), table[value].to_pylist()))
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

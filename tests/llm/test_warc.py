@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import queries, warc
 from sunledger.workspace import small_table
-from tests.llm.support import by_id, prose, setting, stored
-from tests.support import data_dir, sorted_rows, write_parquet
+from tests.llm.support import by_id, prose, stored
+from tests.support import data_dir, setting, sorted_rows, write_parquet
 
 PAGES = "page_id long, url string, html string"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -82,6 +82,31 @@ def test_a_damaged_file_raises(spark, tmp_path, content):
         warc.read_records(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("split_bytes", [97, 2**27])
+def test_salvage_keeps_the_whole_records_and_names_the_damaged_files(spark, tmp_path, split_bytes):
+    nested = b"\n" + record(b"inner")
+    files = {
+        "cut": (record(nested) + record(nested)[:-9], [nested], len(record(nested))),
+        "foreign": (b"no archive\n" + record(b"a"), [], 0),
+        "line-end": (record(b"a") + record(nested) + b"\n", [b"a", nested], -1),
+        "long": (record(b"a") + record(b"b", 3) + record(b"c"), [b"a"], 2 * len(record(b"a")) + 2),
+        "sound": (record(nested) + record(b"b"), [nested, b"b"], None),
+    }
+    for name, (content, *_) in files.items():
+        (tmp_path / name).write_bytes(content)
+    with setting(spark, SPLIT_BYTES, split_bytes):
+        results = warc.salvage_records(spark, str(tmp_path))
+    records, damaged = (r.withColumn("file", F.substring_index("file", "/", -1)) for r in results)
+    assert [(row[0], row[2]) for row in sorted_rows(records, "file", "offset", "payload")] == [
+        (name, block) for name, (_, blocks, _) in files.items() for block in blocks
+    ]
+    assert sorted_rows(damaged) == [
+        (name, len(content), reached % len(content))
+        for name, (content, _, reached) in files.items()
+        if reached is not None
+    ]
+
+
 def test_folded_and_repeated_header_fields(spark, tmp_path):
     head = b"WARC/1.1\r\nX-Note: a\r\n\tb: c\r\nx-note: d\r\nContent-Length:1\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(head + b"!\r\n\r\n")

@@ -2,43 +2,54 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and
 ``benchmark``. All but the last give the documents that they keep, with all their columns. Nulls,
-repeated rows and empty tables are treated as ``sunledger.llm.corpus`` says.
+repeated rows and empty tables are treated as ``sunledger.llm.corpus`` says. Every stage takes a
+very long text whole, and needs about ten times its size for that: 300 MB serve for a text of 25 MB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.llm import decontamination, exact_dedup, near_dedup, packing, tokens, toxicity
-from sunledger.llm.corpus import without
+from sunledger.llm.corpus import known_unique, one_row_per_id, use_small_batches, without
 from sunledger.llm.queries import read, toxicity_model
 from sunledger.workspace import fresh_folder
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    """A stage's input, with its ids checked once for all that the stage does."""
+    use_small_batches(docs.sparkSession)
+    return one_row_per_id(docs)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. An empty text stays."""
+    docs = _documents(docs)
     model = toxicity_model(docs, read(spark, sf_dir, "labels"))
     return without(docs, toxicity.score(docs, model).where("score >= 0.5"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of the texts that are equal up to white space, empty ones too."""
+    docs = _documents(docs)
     return without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. A text without words stays."""
+    docs = _documents(docs)
     groups = near_dedup.near_duplicates(docs, shingle_words=5, threshold=0.8)
     return without(docs, groups.where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    docs = _documents(docs)
     found = decontamination.contamination(docs, read(spark, sf_dir, "benchmark"), window=10)
     return without(docs, found.where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a sequence of 2048."""
-    return packing.pack_documents(docs, tokens.tokenizer_path(), max_length=2048)
+    return packing.pack_documents(_documents(docs), tokens.tokenizer_path(), max_length=2048)
 
 
 STAGES = [
@@ -55,6 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, known_unique(docs), sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

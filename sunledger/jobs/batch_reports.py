@@ -3,7 +3,8 @@
 The readings are read once, into totals per territory and month. All reports come from those.
 """
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,12 +44,25 @@ class Report:
             return self.rows
         return reports.crosstab(self.rows, self.crosstab_columns)
 
+    def first_rows(self) -> DataFrame:
+        """The rows to show, fetched now."""
+        table = self.laid_out()
+        first = (table.orderBy(*self.order) if self.order else table).limit(reports.PREVIEW_ROWS)
+        return table.sparkSession.createDataFrame(first.toArrow(), table.schema)
+
+    def save(self, output: str) -> None:
+        write_report(self.laid_out(), f"{output}/{self.name}", self.order)
+
+
+def cohort_of(raw_statistics: DataFrame) -> DataFrame:
+    """The melanoma figures, parsed once for the previews and the reports."""
+    return materialize(outcomes.cohort(outcomes.typed_statistics(raw_statistics)))
+
 
 def build_previews(
-    raw_readings: DataFrame, raw_statistics: DataFrame, sites: DataFrame | None = None
+    raw_readings: DataFrame, cohort: DataFrame, sites: DataFrame | None = None
 ) -> list[Report]:
     """The whole tables that the reports rest on: typed readings, new cases and deaths."""
-    cohort = outcomes.cohort(outcomes.typed_statistics(raw_statistics))
     by_count = (outcomes.largest_count_first(), "territory", "year")
     counts = (
         ("incidence", "New melanoma cases", outcomes.INCIDENCE),
@@ -63,14 +77,11 @@ def build_previews(
     ]
 
 
-def build_reports(
-    raw_readings: DataFrame, raw_statistics: DataFrame, sites: DataFrame | None = None
-) -> list[Report]:
-    monthly = materialize_report(reports.monthly_totals(enrich(raw_readings, sites), "territory"))
+def build_reports(monthly: DataFrame, cohort: DataFrame) -> list[Report]:
+    """The eight reports, from the totals per territory and month."""
     years = tuple(reports.years_to_show(monthly))
     yearly_max = reports.territory_years(monthly, "max_uv")
 
-    cohort = outcomes.cohort(outcomes.typed_statistics(raw_statistics))
     beside = materialize(outcomes.beside_exposure(yearly_max, cohort))
     incidence = outcomes.of_type(beside, outcomes.INCIDENCE)
     mortality = outcomes.of_type(beside, outcomes.MORTALITY)
@@ -136,25 +147,23 @@ def run_batch_reports(
     """
     if FileSystem(spark, output).exists(output):
         raise FileExistsError(f"The output folder {output} already exists")
-    inputs = read_readings(spark, readings_path), read_statistics(spark, statistics_path), sites
-    built = build_reports(*inputs)
-    tables = [(report, report.laid_out()) for report in (*build_previews(*inputs), *built)]
-    # Each report is a small job, so the files are written side by side with the printing.
+    raw = read_readings(spark, readings_path)
+    # Most steps are small jobs, so all that do not need one another run side by side.
     with ThreadPoolExecutor() as pool:
-        saving = [
-            pool.submit(
-                inheritable_thread_target(spark)(write_report),
-                table,
-                f"{output}/{report.name}",
-                report.order,
-            )
-            for report, table in tables
-            if report.saved
-        ]
-        for report, table in tables:
+
+        def start(action: Callable, *arguments) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+        cohort = start(cohort_of, read_statistics(spark, statistics_path))
+        monthly = start(materialize_report, reports.monthly_totals(enrich(raw, sites), "territory"))
+        previews = build_previews(raw, cohort.result(), sites)
+        shown = [start(report.first_rows) for report in previews]
+        built = build_reports(monthly.result(), cohort.result())
+        shown += [start(report.first_rows) for report in built]
+        saving = [start(report.save, output) for report in built if report.saved]
+        for report, rows in zip((*previews, *built), shown):
             print(report.title)
-            ordered = table.orderBy(*report.order) if report.order else table
-            ordered.show(reports.PREVIEW_ROWS, truncate=False)
+            rows.result().show(reports.PREVIEW_ROWS, truncate=False)
         for saved in saving:
             saved.result()
     return built

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs.batch_reports import PREVIEW_COLUMNS, build_previews, run_batch_reports, stacked
+from sunledger.jobs.batch_reports import (
+    PREVIEW_COLUMNS,
+    build_previews,
+    cohort_of,
+    run_batch_reports,
+    stacked,
+)
 from sunledger.jobs.refresh import ReportTables, refresh_reports
 from sunledger.operators import outcomes, readings, reports
 from sunledger.plans.inputs import Inputs
@@ -27,8 +33,8 @@ def batch_job_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Inputs(spark, data_dir)
     deliveries, release = tables.reading_files(), tables.release_files()
     run_batch_reports(spark, deliveries, release, fresh_folder(spark, "reports"), tables.sites())
-    raw = read_readings(spark, deliveries), read_statistics(spark, release)
-    return stacked(build_previews(*raw, tables.sites()), PREVIEW_COLUMNS)
+    raw, cohort = read_readings(spark, deliveries), cohort_of(read_statistics(spark, release))
+    return stacked(build_previews(raw, cohort, tables.sites()), PREVIEW_COLUMNS)
 
 
 def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ RECORD_ID = "record_id"
 # How long a subscriber remembers an id. A stopped producer should be back within this time.
 REPEATS_WITHIN = "1 hour"
 
+_WAITING_FILES = 10_000
+
 
 def topic_folder(address: str, topic: str = DEFAULT_TOPIC) -> str:
     return f"{address.rstrip('/')}/{topic}"
@@ -79,8 +81,12 @@ def subscribe(
     ``repeats_within=None`` lets Kafka's repeats through, and saves the shuffle and the state.
     """
     on_kafka = address.startswith(KAFKA_SCHEME)
-    if max_per_batch is not None:
-        options["maxOffsetsPerTrigger" if on_kafka else "maxFilesPerTrigger"] = max_per_batch
+    if max_per_batch and on_kafka:
+        options["maxOffsetsPerTrigger"] = max_per_batch
+    elif max_per_batch:
+        # A batch ends early where Spark's list of waiting files does, so that holds whole batches.
+        waiting = max_per_batch * (_WAITING_FILES // max_per_batch + 1)
+        options |= {"maxFilesPerTrigger": max_per_batch, "maxCachedFiles": waiting}
     if on_kafka:
         settings = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": True}
         reader = spark.readStream.format(KAFKA_CONNECTOR)

@@ -2,11 +2,13 @@
 
 A logistic model scores each sentence by its words and their beginnings, and noisy-or combines the
 scores. It is trained on the labels of whole documents only, yet then points at the sentences. A
-sentence's score depends on that sentence alone, so no amount of clean text can hide it.
+sentence's score depends on that sentence alone, so no amount of clean text can hide it. One without
+any suspicious word scores exactly 0, so length alone makes no text toxic.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,11 @@ _IS_SPACE = np.isin(np.arange(256), list(arrays.WHITE_SPACE))
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 2**20
-_FIRST_BIAS = -6.0
-_NEVER = -30.0
-# Two things keep length alone from making a text toxic. The fit allows for labels that no sentence
-# explains, and it always sees one clean book of sentences without any feature.
-_UNEXPLAINED, _BOOK_SENTENCES = 0.003, 30_000
+# Evidence counts from these log odds up, so several suspicious words outweigh their sum.
+_BIAS = -5.0
+# The fit allows for this chance of a toxic label that no sentence explains.
+_UNEXPLAINED = 0.02
+_RARE_DOCUMENTS = 20
 # The fit halves its step whenever so many steps have gained under this share of the loss, and has
 # settled once the last of the step sizes gains no more.
 _STEPS_PER_CHECK, _MIN_GAIN = 25, 2e-3
@@ -45,7 +47,6 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
 
 def train(
@@ -53,14 +54,14 @@ def train(
     labels: DataFrame,
     max_documents: int = 4000,
     max_bytes: int = 10 * 2**20,
-    penalty: float = 2.0,
+    penalty: float = 0.025,
 ) -> ToxicityModel:
     """Fit the model to the ``toxic`` labels of documents.
 
     Of each class it takes a random sample of at most ``max_documents`` different texts and
     ``max_bytes``, and both classes weigh the same. A null label is no label, and a document with
-    several is toxic if any says so. Without toxic examples every score is about 0. ``penalty`` is
-    the L1 cost of a unit of weight in nats, divided by the number of documents with the feature.
+    several is toxic if any says so. Without toxic examples every score is 0. ``penalty`` is
+    the L1 cost of a unit of weight, in nats.
     """
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
     return _learn(labelled.sample(texts, labels, "toxic", max_documents, max_bytes).rows, penalty)
@@ -80,18 +81,17 @@ def score(
         finder = _FeatureFinder(model.features)
         for rows in arrays.slices(batches):
             sentences = _Sentences.of(rows["text"])
-            logits, owners = np.full(len(sentences.owners), -np.inf), sentences.owners
+            evidence, owners = np.zeros(len(sentences.owners)), sentences.owners
             for hashes, holders in sentences.features():
-                logits[holders] = np.maximum(logits[holders], model.bias)
                 known, found = finder.find(hashes)
-                np.add.at(logits, holders[known], model.weights[found])
-            hazards = np.logaddexp(0, logits)
+                np.add.at(evidence, holders[known], model.weights[found])
+            hazards = _hazards(evidence)
             scores = -np.expm1(-np.bincount(owners, hazards, len(rows)).astype(float))
 
-            worst = np.full(len(rows), -np.inf)
-            np.maximum.at(worst, owners, logits)
-            bars = np.where(scores >= 0.5, np.minimum(worst, 0), np.inf)
-            shown = np.flatnonzero(logits >= bars[owners])
+            worst = np.zeros(len(rows))
+            np.maximum.at(worst, owners, hazards)
+            bars = np.where(scores >= 0.5, np.minimum(worst, np.log(2)), np.inf)
+            shown = np.flatnonzero(hazards >= bars[owners])
             texts = sentences.texts.take(shown)
             starts, lengths = sentences.starts[shown], pc.binary_length(texts).to_numpy()
             offending = pa.StructArray.from_arrays(
@@ -111,6 +111,11 @@ def score(
     return texts.mapInArrow(run, _SCORES)
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - score)`` of each sentence, which noisy-or adds up."""
+    return np.logaddexp(0, evidence + _BIAS) - np.logaddexp(0, _BIAS)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """Sentences, each with its text's number and its start there. Some may have no words.
@@ -168,26 +173,26 @@ class _FeatureFinder:
 def _learn(sample: pa.Table, penalty: float) -> ToxicityModel:
     toxic = sample["label"].to_numpy()
     if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _NEVER)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
 
     features = _suspicious_features(sample)
     finder, nothing = _FeatureFinder(features), np.zeros(0, int)
     rows, columns, owners, n_rows, n_documents = [nothing], [nothing], [], 0, 0
     for part in arrays.slices(sample.to_batches()):
         sentences = _Sentences.of(part["text"])
-        has_words = np.zeros(len(sentences.owners), bool)
         for hashes, holders in sentences.features():
-            has_words[holders] = True
             known, found = finder.find(hashes)
-            rows.append(n_rows + np.cumsum(has_words)[holders[known]] - 1)
+            rows.append(holders[known] + n_rows)
             columns.append(found)
-        owners.append(sentences.owners[has_words] + n_documents)
-        n_rows, n_documents = n_rows + len(owners[-1]), n_documents + len(part)
+        owners.append(sentences.owners + n_documents)
+        n_rows, n_documents = n_rows + len(sentences.owners), n_documents + len(part)
 
+    # Only sentences with a feature can score.
+    suspects, rows = np.unique(np.concatenate(rows), return_inverse=True)
     importance = np.where(toxic, 1, toxic.sum() / max((~toxic).sum(), 1))
-    bags = _Bags(*map(np.concatenate, (rows, columns, owners)), toxic, importance)
-    weights, bias = _fit(bags, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    bags = _Bags(rows, np.concatenate(columns), np.concatenate(owners)[suspects], toxic, importance)
+    weights = _fit(bags, len(features), penalty)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
 def _suspicious_features(sample: pa.Table) -> np.ndarray:
@@ -220,38 +225,33 @@ class _Bags:
     toxic: np.ndarray
     importance: np.ndarray
 
-    def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        """The labels' log loss and its gradient, for the weights followed by the bias."""
-        weights, bias = parameters[:-1], parameters[-1]
+    def loss(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The labels' log loss, and its gradient."""
         evidence = np.bincount(self.sentences, weights[self.features], len(self.owners))
-        hazards = np.log1p(np.exp(np.minimum(evidence + bias, 50)))
-        totals = np.bincount(self.owners, hazards, len(self.toxic)) + _UNEXPLAINED
+        totals = np.bincount(self.owners, _hazards(evidence), len(self.toxic)) + _UNEXPLAINED
         chances = -np.expm1(-totals)
         loss = self.importance @ np.where(self.toxic, -np.log(chances), totals)
         by_document = self.importance * np.where(self.toxic, 1 - 1 / chances, 1)
-        by_sentence = by_document[self.owners] * -np.expm1(-hazards)
-        by_feature = np.bincount(self.features, by_sentence[self.sentences], len(weights))
-        in_a_book = _BOOK_SENTENCES * np.exp(bias)
-        return loss + in_a_book, np.append(by_feature, by_sentence.sum() + in_a_book)
+        by_sentence = by_document[self.owners] / (1 + np.exp(-evidence - _BIAS))
+        return loss, np.bincount(self.features, by_sentence[self.sentences], len(weights))
 
 
-def _fit(bags: _Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and bias with the best penalised likelihood, by projected Adam steps."""
+def _fit(bags: _Bags, n_features: int, penalty: float) -> np.ndarray:
+    """The weights with the best penalised likelihood, by projected Adam steps."""
     n_documents = len(bags.toxic)
     # A feature of few documents pays more for its weight, as it is likelier there by chance.
     holders = np.unique(bags.features * n_documents + bags.owners[bags.sentences]) // n_documents
     support = np.maximum(np.bincount(holders, minlength=n_features), 1)
-    costs = np.append(penalty / support, 0)
-    parameters = np.append(np.zeros(n_features), _FIRST_BIAS)
-    mean, square, steps = np.zeros_like(parameters), np.zeros_like(parameters), 0
+    costs = penalty * (1 + _RARE_DOCUMENTS / support)
+    (weights, mean, square), steps = np.zeros((3, n_features)), count(1)
     for size in _STEP_SIZES:
-        loss, earlier = bags.loss(parameters)[0] + costs @ parameters, np.inf
+        loss, earlier = bags.loss(weights)[0] + costs @ weights, np.inf
         while earlier - loss > _MIN_GAIN * (loss + 1):
-            for steps in range(steps + 1, steps + 1 + _STEPS_PER_CHECK):
-                gradient = bags.loss(parameters)[1] + costs
+            for step in islice(steps, _STEPS_PER_CHECK):
+                gradient = bags.loss(weights)[1] + costs
                 mean += 0.1 * (gradient - mean)
                 square += 0.05 * (gradient**2 - square)
-                parameters -= size * mean / (np.sqrt(square / (1 - 0.95**steps)) + 0.2)
-                np.maximum(parameters[:-1], 0, out=parameters[:-1])
-            loss, earlier = bags.loss(parameters)[0] + costs @ parameters, loss
-    return parameters[:-1], float(parameters[-1])
+                change = size * mean / (np.sqrt(square / (1 - 0.95**step)) + 0.2)
+                weights = np.maximum(weights - change, 0)
+            loss, earlier = bags.loss(weights)[0] + costs @ weights, loss
+    return weights

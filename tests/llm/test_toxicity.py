@@ -58,9 +58,9 @@ def features_of(word: bytes) -> list[int]:
 def plain_score(text: str, model: toxicity.ToxicityModel) -> float:
     weights, clean = dict(zip(model.features.tolist(), model.weights.tolist())), 1.0
     for sentence in re.split(rb"\n|(?<=[.!?])\s", text.lower().encode()):
-        if words := re.findall(rb"[a-z0-9\x80-\xff]+", sentence):
-            evidence = sum(weights.get(key, 0) for word in words for key in features_of(word))
-            clean /= 1 + math.exp(min(model.bias + evidence, 700))
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", sentence)
+        evidence = sum(weights.get(key, 0) for word in words for key in features_of(word))
+        clean *= (1 + math.exp(-5)) / (1 + math.exp(min(evidence - 5, 700)))
     return 1 - clean
 
 
@@ -81,7 +81,7 @@ def test_clean_padding_never_lowers_a_score_and_is_clean_itself(spark, given_mod
     )
     assert sum(score >= 0.5 for (score,) in plain.values()) >= 5
     assert all(padded[doc_id] >= plain[doc_id] for doc_id in plain)
-    assert padded[len(texts)][0] < 0.5
+    assert padded[len(texts)] == (0,)
 
 
 def test_document_labels_teach_which_sentence_offends(spark, model):

@@ -132,8 +132,7 @@ class IntervalAdvice(LiveSummary):
 
     def _merge_and_show(self, messages: DataFrame, batch_id: int) -> None:
         with cached(self.summarise(messages)) as changes:
-            touched = self.table.slices_of(changes)
-            self.merge(changes, batch_id)
+            touched = self.merge(changes, batch_id) or self.table.slices_of(changes)
             changed = self.table.read(touched).join(changes, self.time_column, "left_semi")
             sinks.show("Advice", self.present(changed).orderBy(F.desc(self.time_column)))
 
@@ -186,7 +185,7 @@ class SlidingUv(AppendedSummary):
         return stored.selectExpr("city", "window_start", _N_MESSAGES, "avg_uv", "max_uv", "band")
 
 
-class _CityBands(LiveSummary):
+class _CityBands(AppendedSummary):
     """Each city's band per window that has a value, late messages included."""
 
     time_column = "window_start"
@@ -260,7 +259,8 @@ class AdviceChanges(LiveTable):
         )
 
     def _read_windows(self, periods: Collection[int]) -> DataFrame:
-        return self._windows.table.read(periods).withColumn("period", self.slice_by())
+        windows = self._windows.table.read(periods, self._windows.combine)
+        return windows.withColumn("period", self.slice_by())
 
     @staticmethod
     def _warnings(windows: DataFrame, links: DataFrame) -> DataFrame:

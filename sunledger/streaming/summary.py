@@ -76,8 +76,13 @@ class LiveSummary(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(self.summarise(batch), batch_id)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.merge(changes, lambda old, new: self.combine(old.unionByName(new)), batch_id)
+    def merge(self, changes: DataFrame, batch_id: int) -> list[int]:
+        """Take in a batch's summary. Gives its slices, or none if the table already has it."""
+
+        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self.combine(stored.unionByName(new))
+
+        return self.table.merge(changes, combined, batch_id)
 
 
 class AppendedSummary(LiveSummary):
@@ -94,13 +99,14 @@ class AppendedSummary(LiveSummary):
     # One that stays in use is folded at so many, which is more than an hour's batches.
     max_pieces = 256
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
+    def merge(self, changes: DataFrame, batch_id: int) -> list[int]:
         if self.table.has_batch(batch_id):
-            return
+            return []
         in_use = self.table.write(changes, batch_id=batch_id)
         finished = set(self.table.fragmented(self.fold_from)).difference(in_use)
         if due := finished.union(self.table.fragmented(self.max_pieces)):
             self.table.write(self.table.read(due, self.combine), replacing=due)
+        return in_use
 
     def read(self) -> DataFrame:
         return self.present(self.table.read(combine=self.combine))

@@ -276,9 +276,9 @@ def test_a_batch_reads_no_hour_before_its_earliest_message(spark, topic, work, m
     busy = [message(f"2024-06-01T{hour:02d}:00:00", 1, "Busy") for hour in range(12)]
     changes.catch_up(topic(message("2024-06-01T00:00:00", 3, "Silent"), *busy))
 
-    def recorded(table, slices=None):
+    def recorded(table, slices=None, combine=None):
         hours_read.update(table.slices() if slices is None else slices)
-        return read(table, slices)
+        return read(table, slices, combine)
 
     senders = ("Busy", "Silent", "New")
     stream = topic(*(message("2024-06-01T10:30:00", 5, city) for city in senders))

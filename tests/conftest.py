@@ -1,3 +1,5 @@
+import sys
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -7,6 +9,9 @@ from tests.support import data_dir
 
 # The tests run thousands of tiny jobs, whose generated code is never worth optimising.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Hadoop starts a process for each local file that it writes.
+    QUICK_JVM += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

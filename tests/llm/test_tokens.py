@@ -158,7 +158,7 @@ def test_deltas_in_any_order_give_the_totals_of_what_is_left(spark, tmp_path):
     }
     for name, order in (("forward", list(batches)), ("backward", list(batches)[::-1])):
         ledger = TokenLedger(spark, str(tmp_path / name))
-        assert ledger.totals().count() == 0
+        assert ledger.totals().count() == ledger.history().count() == 0
         assert all(ledger.commit(batch, **batches[batch]) for batch in order)
         assert sorted_rows(ledger.totals()) == [
             ("book", "de", "v2", 1, 5, 1),

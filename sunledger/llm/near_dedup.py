@@ -44,8 +44,8 @@ _USES_PER_PARCELLING = 2**20
 _SHINGLES_PER_SEAT = 1024
 # A pivot meets a near copy in about so many bands.
 _MEETINGS_PER_COPY = 8
-# A bucket of so many blocks is crowded. Trials go on while each leaves under this share apart.
-_CROWDED_BLOCKS, _STILL_APART = 4, 0.8
+# A bucket of so many blocks is crowded. Trials go on while each links this share of those tried.
+_CROWDED_BLOCKS, _MIN_LINKED = 3, 0.2
 _TRIALS_PER_DOCUMENT = 4
 # A tile is counted in passes of about so many shingles, on matrices of so many cells.
 _SHINGLES_PER_PASS, _MATRIX_CELLS = 2**19, 2**21
@@ -91,10 +91,10 @@ def near_duplicates(
     members = _labelled(members, groups.agg(F.min_by("a", "tile").alias("group")), "group")
     members = materialize(_in_mixed_buckets(materialize(members.drop("pivot"))))
     members = materialize(members.join(_loners(texts, members, rule), "doc_id", "anti"))
-    links = pivot_links
+    links = pivot_links.select("a", "b")
     for more in _links_between_groups(members, texts, rule):
         links = links.union(more)
-    labels = connected_components(links.select("a", "b"))
+    labels = connected_components(links)
 
     labelled = _labelled(originals, labels.toDF("doc_id", "component_id"), "component_id")
     components = labelled.select("digest", "component_id")
@@ -239,20 +239,29 @@ def _pivot_tiles(members: DataFrame, rule: _Rule) -> DataFrame:
 
 
 def _links_between_groups(members: DataFrame, texts: DataFrame, rule: _Rule) -> Iterator[DataFrame]:
-    """The links of each round of trials, and last those among all that are still apart."""
-    apart = float("inf")
+    """The links of each round of trials, and last those among all that are still apart.
+
+    Covering a bucket seats each member once for every open block, so trials begin only where those
+    are many. Once they have paid, they also go on for the last documents beside a large home.
+    """
+    layouts, blocks = materialize(_layouts(members, rule)), F.col("open")
     for trial in count():
-        layouts = materialize(_layouts(members, rule))
-        crowded = layouts.where(F.col("open") + F.col("closed") >= _CROWDED_BLOCKS)
-        apart, before = crowded.selectExpr("nvl(sum(apart), 0)").first()[0], apart
-        if not 0 < apart < _STILL_APART * before:
+        crowded = layouts.where(blocks >= _CROWDED_BLOCKS)
+        if crowded.isEmpty():
             break
-        links = materialize(_verify(_trial_tiles(members, crowded, trial), texts, rule))
+        crowd = members.join(splittable(crowded), "bucket")
+        sizes = F.count("*"), F.approx_count_distinct("doc_id")
+        seats, tried = crowd.where("group <> home").agg(*sizes).first()
+        tiles = _trial_tiles(crowd, trial, share=_TRIALS_PER_DOCUMENT * tried / seats)
+        links = materialize(_verify(tiles, texts, rule).select("a", "b").distinct())
         yield links
-        joined = connected_components(links.select("a", "b")).toDF("group", "joined")
+        if links.count() < _MIN_LINKED * tried:
+            break
+        joined = connected_components(links).toDF("group", "joined")
         members = members.join(splittable(joined), "group", "left")
         members = materialize(members.withColumn("group", F.nvl("joined", "group")).drop("joined"))
-    yield _verify(_covering_tiles(members, layouts), texts, rule)
+        layouts, blocks = materialize(_layouts(members, rule)), F.col("open") + F.col("closed")
+    yield _verify(_covering_tiles(members, layouts), texts, rule).select("a", "b")
 
 
 def _layouts(members: DataFrame, rule: _Rule) -> DataFrame:
@@ -272,16 +281,9 @@ def _layouts(members: DataFrame, rule: _Rule) -> DataFrame:
     return layouts.where("apart > 0")
 
 
-def _trial_tiles(members: DataFrame, layouts: DataFrame, trial: int) -> DataFrame:
-    """Tiles of one random open block and at most one block of its home, in a share of the buckets.
-
-    That share seats a typical document a few times, in however many crowded buckets it is.
-    """
-    members = members.join(splittable(layouts), "bucket")
-    seats, documents = (
-        members.where("group <> home").agg(F.count("*"), F.approx_count_distinct("doc_id")).first()
-    )
-    chosen = f"pmod(xxhash64({trial}, tile), {seats}) < {_TRIALS_PER_DOCUMENT * documents}"
+def _trial_tiles(members: DataFrame, trial: int, share: float) -> DataFrame:
+    """A ``share`` of the tiles that hold one random open block and at most one of its home."""
+    chosen = f"pmod(xxhash64(tile), {2**20}) < {share}D * {2**20}"
     blocks = "if(group = home, greatest(open, closed), open)"
     block = f"pmod(xxhash64({trial}, bucket, doc_id), {blocks})"
     return (

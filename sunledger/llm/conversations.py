@@ -22,7 +22,7 @@ from sunledger.operators.ranks import ranked
 from sunledger.workspace import materialize
 
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
-MAX_SEGMENT_TURNS = 256
+MAX_WHOLE_TURNS = 256
 
 _ORDER = ("conv_id", "turn", "role", "text")
 _SEGMENT = ["conv_id", "segment"]
@@ -51,7 +51,9 @@ _EDITED = f"""transform(filter({_STEPS}, step -> step.edit <> 'D'), (step, i) ->
     if(step.edit = 'I', NULL, turns[step.source].turn) AS source_turn))"""
 
 
-def repair(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 64) -> DataFrame:
+def repair(
+    turns: DataFrame, costs: Costs = Costs(), whole_turns: int = 128, segment_turns: int = 16
+) -> DataFrame:
     """Make each conversation of ``conv_id, turn, role, text`` alternate, at the least cost.
 
     A turn's fault is the first that applies: blank (only ASCII white space), duplicate (its role
@@ -60,17 +62,20 @@ def repair(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 64) ->
     roles' initials match ``(s?(ua)+)?``. Of equally cheap repairs, that with the ASCII-least
     ``audit``, the string of the edits' initials, is taken.
 
-    Gives a row for each ``conv_id`` and ``segment`` of at most ``segment_turns`` input turns, with
-    whether it is the ``whole`` conversation, its ``COUNTS``, ``audit`` and repaired ``turns``.
-    ``gaps`` counts missing turn numbers, and ``illegal`` neighbours whose roles may not follow one
-    another. See :func:`summary` and :func:`repaired_turns`.
+    A conversation of over ``whole_turns`` turns is cut into segments of ``segment_turns``, which
+    never changes its repair. Gives a row for each ``conv_id`` and ``segment``, with whether it is
+    the ``whole`` conversation, its ``COUNTS``, ``audit`` and repaired ``turns``. ``gaps`` counts
+    missing turn numbers, and ``illegal`` neighbours whose roles may not follow one another. See
+    :func:`summary` and :func:`repaired_turns`.
 
     A row without ``conv_id`` is left out. A null role or text is empty. Rows are taken by turn,
     nulls first, then by role and text; a repeated row is a duplicate. Other columns are ignored,
     and a table without rows gives none. A task holds one segment's texts at a time, of any length.
     """
-    if min(astuple(costs)) < 0 or not 2 <= segment_turns <= MAX_SEGMENT_TURNS:
-        raise ValueError(f"Costs cannot be negative, and segment_turns is 2 to {MAX_SEGMENT_TURNS}")
+    if min(astuple(costs)) < 0:
+        raise ValueError("Costs cannot be negative")
+    if not 2 <= segment_turns <= whole_turns <= MAX_WHOLE_TURNS:
+        raise ValueError(f"Expected 2 <= segment_turns <= whole_turns <= {MAX_WHOLE_TURNS}")
     turns = turns.selectExpr(
         "conv_id",
         "bigint(turn) AS turn",
@@ -78,7 +83,7 @@ def repair(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 64) ->
         "nvl(string(text), '') AS text",
     ).where("conv_id IS NOT NULL")
     sizes = turns.groupBy("conv_id").count()
-    long_ids = broadcast_if_small(sizes.where(F.col("count") > segment_turns).select("conv_id"))
+    long_ids = broadcast_if_small(sizes.where(F.col("count") > whole_turns).select("conv_id"))
 
     short = _searched(_as_one_segment(turns.join(long_ids, "conv_id", "anti")), costs)
     repaired = _edited(short.selectExpr("*", "0 AS choice", "0L AS first_turn"))
@@ -87,7 +92,7 @@ def repair(turns: DataFrame, costs: Costs = Costs(), segment_turns: int = 64) ->
     segments, n_segments = _in_segments(turns.join(long_ids, "conv_id", "semi"), segment_turns)
     segments = materialize(_searched(segments, costs))
     parts = segments.selectExpr("conv_id", "segment AS part", "routes")
-    choices = _choices(parts, n_segments, segment_turns).withColumnRenamed("part", "segment")
+    choices = _choices(parts, n_segments, whole_turns).withColumnRenamed("part", "segment")
     return repaired.union(_edited(segments.join(choices, _SEGMENT)))
 
 

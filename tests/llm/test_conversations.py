@@ -82,21 +82,21 @@ def test_each_repaired_turn_says_where_it_came_from(spark):
     assert sorted_rows(conversations.summary(repaired)) == [(7, 2, 0, 1, 0, 3, 18, "KKIKDR")]
 
 
-@pytest.mark.parametrize("costs, segment_turns", [(Costs(), 64), (Costs(), 6), (OTHER_COSTS, 7)])
-def test_odd_rows_and_segments_of_any_size_give_the_plain_result(spark, costs, segment_turns):
-    chance = random.Random(segment_turns)
+@pytest.mark.parametrize("costs, size", [(Costs(), 64), (Costs(), 6), (OTHER_COSTS, 7)])
+def test_odd_rows_and_segments_of_any_size_give_the_plain_result(spark, costs, size):
+    chance = random.Random(size)
     rows = [row for i in range(-5, 60) for row in chat(chance, i, chance.randrange(1, 12))]
     rows += [*chat(chance, 2**62, 60), rows[0], rows[0], (None, 0, "user", "Lost.")]
     rows += [(100, None, None, None), *((101, turn, "user", " ") for turn in range(20))]
     rows += [(102, turn, "system", "Late." if turn == 15 else "") for turn in range(30)]
     rows += [(102, 30, "user", "Why? " * 400_000), (102, 31, "assistant", "So.")]
-    assert_matches_plain_repair(spark, rows, costs, segment_turns=segment_turns)
+    assert_matches_plain_repair(spark, rows, costs, whole_turns=size + 2, segment_turns=size)
 
 
 def test_a_hot_conversation_and_a_crowd_of_equal_rows_are_never_gathered(spark):
     rows = chat(random.Random(0), 1, 300) + [(1, 150, "user", "Again.")] * 700
     repaired = assert_matches_plain_repair(spark, rows)
-    assert repaired.selectExpr("max(length(replace(audit, 'I')))").first()[0] == 64
+    assert repaired.selectExpr("max(length(replace(audit, 'I')))").first()[0] == 16
 
 
 def test_no_rows_give_none_and_bad_settings_are_refused(spark):

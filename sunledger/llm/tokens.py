@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -17,6 +18,10 @@ BUFFER_BYTES = 6 * 2**20
 
 _MAX_KNOWN_WORDS = 2_000_000
 _WORDS_PER_CALL = 1024
+# Letters that stay letters under every normalisation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# ASCII punctuation, but for the marks of contractions and of special tokens.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<|>")
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -29,6 +34,8 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encoder() -> Encoder:
+        # A task has one core, so the library should start no threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A worker keeps a broadcast value between tasks, and so the encoder with what it learnt.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
@@ -46,21 +53,21 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._by_word = bool(suffix)
+        self._by_part = self._ids_of(f"Éa, Aé{_MARKS}") == self._ids_of(f"Éa , aé {_MARKS}")
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([i for token, i in vocabulary.items() if token.endswith(suffix)])
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
         if not self._by_word:
-            encode = self._tokenizer.encode
-            ids = [
-                np.array(encode(text, add_special_tokens=False).ids, "<u4")
-                for text in texts.to_pylist()
-            ]
+            ids = [np.array(self._ids_of(text), "<u4") for text in texts.to_pylist()]
             return np.concatenate(ids), arrays.offsets_of([len(part) for part in ids])
 
         (data, offsets), ids, starts = arrays.flat(texts), bytearray(), 0
@@ -71,35 +78,76 @@ class Encoder:
             starts += found_starts
         return np.frombuffer(ids, "<u4"), starts
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        n_known = len(self._words)
-        places = self._learn(words.dictionary)[words.indices.to_numpy()]
-        starts = self._offsets[places]
-        counts = self._offsets[places + 1] - starts
-        ids = self._ids[arrays.ranges(starts, counts)]
+        parts, n_known = self._two_parts(words.dictionary).dictionary_encode(), len(self._words)
+        places = self._learn(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _gathered(self._ids, self._offsets, places)
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._words, self._offsets = self._words[:n_known], self._offsets[: n_known + 1]
             self._ids = self._ids[: self._offsets[-1]]
-        return ids, arrays.offsets_of(counts)[split.offsets.to_numpy()]
+        ids, offsets = _gathered(ids, offsets[::2], words.indices.to_numpy())
+        return ids, offsets[split.offsets.to_numpy()]
+
+    def _two_parts(self, words: pa.Array) -> pa.Array:
+        """Each plain word in lower case and then its marks, if the tokenizer takes it so anyway.
+
+        So "The", "the" and "the," are learnt as one. Any other word is itself and an empty part.
+        """
+        stems = pc.ascii_rtrim(words, _MARKS)
+        plain = _is_plain(stems) & self._by_part
+        data, offsets = arrays.flat(pc.if_else(plain, pc.ascii_lower(words), words))
+        bounds = offsets.repeat(2)[1:]
+        bounds[1::2][plain] = (offsets[:-1] + pc.binary_length(stems).to_numpy())[plain]
+        return arrays.binary_array(data, bounds).view(pa.string())
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Where the distinct ``words`` stand among the known ones, once new ones are added."""
         found = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        new = np.flatnonzero(places < 0)
+        plain = _is_plain(words.take(new))
+        new, n_plain = np.concatenate((new[plain], new[~plain])), plain.sum()
+        places[new] = len(self._words) + np.arange(len(new))
 
-        ids, counts = [], [np.zeros(0, np.int64)]
+        ids, ends = [self._ids], [self._offsets]
         for start in range(0, len(new), _WORDS_PER_CALL):
-            chunk = new[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(chunk)))
-        ends = self._offsets[-1] + np.cumsum(np.concatenate(counts))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = np.concatenate([self._ids, *ids])
-        self._offsets = np.concatenate((self._offsets, ends))
+            chunk = words.take(new[start : start + _WORDS_PER_CALL]).to_numpy(False).tolist()
+            more, their_ends = self._encode_each(chunk, all_plain=start + len(chunk) <= n_plain)
+            ids.append(more)
+            ends.append(ends[-1][-1] + their_ends)
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(ends)
         return places
+
+    def _encode_each(self, words: list[str], all_plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and where each word's ids end.
+
+        Tracing ids back to words is slow. It is spared if each word has one id that ends a word.
+        """
+        if all_plain:
+            ids = np.array(self._ids_of(" ".join(words)), "<u4")
+            ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return np.array(encoding.ids, "<u4"), np.cumsum(counts)
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _gathered(
+    ids: np.ndarray, offsets: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lists of ids at these places end to end, and where each starts."""
+    starts = offsets[places]
+    counts = offsets[places + 1] - starts
+    return ids[arrays.ranges(starts, counts)], arrays.offsets_of(counts)

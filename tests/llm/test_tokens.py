@@ -25,7 +25,7 @@ from tests.support import data_dir, sorted_rows, write_parquet
 WORDS, BYTES = tokens.tokenizer_path(), tokens.tokenizer_path("byte_bpe_50k.json")
 TOKENIZERS = {path: Tokenizer.from_file(path) for path in (WORDS, BYTES)}
 COUNTS = "source string, lang string, tokenizer string, n_bytes long, n_tokens long"
-TRICKY = [*" \t\n\v\x1c\x85  aJİΣ字😀́̌1.,'", "'s", "<|endoftext|>", "word"]
+TRICKY = [*" \t\n\v\x1c\x85  aJİΣ字😀́̌1.,'", "'s", "<|endoftext|>", "word", "Éß"]
 
 
 def ids_of(text: str, path: str = WORDS) -> list[int]:

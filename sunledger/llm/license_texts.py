@@ -22,6 +22,8 @@ NAMES = {
     ),
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
     "MPL": ("Mozilla Public License", "MPL-2.0"),
+    "ISC": ("ISC License",),
+    "PSF": ("Python Software Foundation License", "PSF-2.0"),
     "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
     "CC-BY-SA": (
         "CC BY-SA 4.0",
@@ -79,6 +81,10 @@ NOTICES = {
         " the [GNU Affero General Public License] as published by the Free Software Foundation",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the [Mozilla Public License]",),
+    "ISC": (
+        "[Permission to use, copy, modify], and/or [distribute this software for any purpose with or"
+        " without fee] is hereby granted",
+    ),
     "public-domain": (
         "This is free and unencumbered software released [into the public domain].",
         "This work is [dedicated to the public domain].",
@@ -121,6 +127,7 @@ MENTIONS = (
     "Critics argue that the {} is hard to understand.",
     "This work is not licensed under the {}.",
     "This license is compatible with the {}.",
+    "You can combine it with other software that is released under the {}.",
     "The agreement consists of the {}, modified to change its scope.",
 )
 

@@ -28,6 +28,7 @@ _FILLERS = frozenset(
 )
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _WORDLESS_LINES = r"\n[^\p{L}\p{N}]*\n"
+_MID_SENTENCE = r"^\P{L}*\p{Ll}"
 _PARAGRAPH = ["doc_id", "paragraph", "line"]
 _FOLDS = 5
 
@@ -100,10 +101,10 @@ def classify_paragraphs(
     """``doc_id, paragraph, line, family, probability, similarity, confirmed`` of each notice.
 
     Lines without a word part the paragraphs, which are numbered from 0. Each is classified line by
-    line, from 0, and if it has several also as a whole, with a null ``line``. What gives no family
+    line, from 0, and if it has several also as a whole, with a null ``line``. A later line that
+    begins in lower case may follow a "not", and counts only within the whole. What gives no family
     ``min_probability`` is unknown and has no row. ``similarity`` is the largest share of the
-    n-grams of one of the family's templates that is there, and 0 without that template's telling
-    words.
+    n-grams of one of the family's templates that is there, and 0 without its telling words.
     """
     spark = documents.sparkSession
     weights = small_table(spark, list(model.weights.items()), "gram string, weights array<double>")
@@ -167,7 +168,7 @@ def scan(documents: DataFrame, model: LicenseModel, **limits) -> DataFrame:
 
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
-    """Every line of every paragraph, and each paragraph of several lines as a whole."""
+    """Each paragraph of several lines as a whole, and each line that can stand alone."""
     # The outer forms keep Spark from splitting a text a second time to see if it has any parts.
     blocks = F.posexplode_outer(F.split("text", _WORDLESS_LINES)).alias("paragraph", "text")
     parts = "concat(array(if(size(lines) > 1, text, NULL)), lines)"
@@ -175,6 +176,7 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
         texts.select("doc_id", blocks)
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr("doc_id", "paragraph", f"posexplode_outer({parts}) AS (place, part)")
+        .where((F.col("place") <= 1) | ~F.col("part").rlike(_MID_SENTENCE))
         .selectExpr("doc_id", "paragraph", "nullif(place, 0) - 1 AS line", "part AS text")
     )
 

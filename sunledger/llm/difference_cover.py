@@ -50,16 +50,13 @@ class SuffixSorter:
         for bucket in range(len(splitters) + 1):
             members = np.flatnonzero(buckets == bucket)
             ranks = self._break_ties(positions[members], self._rank_period(positions[members]))
-            order = np.argsort(ranks * len(members) + np.arange(len(members)))
+            order = _order(ranks)
             yield members[order], ranks[order]
 
     def _rank_period(self, positions: np.ndarray) -> np.ndarray:
         """Ranks by the first ``PERIOD`` bytes."""
-        ranks = _rank(self._eight[positions].astype(np.uint64))
-        for skipped in range(8, PERIOD, 4):
-            following = (self._eight[positions + skipped] >> 32).astype(np.int64)
-            ranks = _rank(ranks << 32 | following)
-        return ranks
+        high, low = (self._eight[positions + skipped].astype(np.uint64) for skipped in (0, 8))
+        return _rank(low, high)
 
     def _rank_sample(self, size: int) -> np.ndarray:
         """Ranks of the sample by prefix doubling. Whole periods ahead lies the sample again."""
@@ -68,7 +65,7 @@ class SuffixSorter:
         while covered < self._sample_depth:
             step = min(covered, self._sample_depth - covered)
             ahead = ranks[step // PERIOD * len(COVER) :]
-            ranks = _rank(ranks << 32 | np.pad(ahead, (0, len(ranks) - len(ahead))))
+            ranks = _rank(ranks * len(ranks) + np.pad(ahead, (0, len(ranks) - len(ahead))))
             covered += step
         by_position = np.zeros(size, np.int32)
         by_position[sample] = ranks
@@ -83,7 +80,9 @@ class SuffixSorter:
         while len(tied):
             groups = ranks[tied]
             pivots[groups] = positions[tied]
-            signs = self._compare(positions[tied], pivots[groups])
+            ours, theirs, signs = positions[tied], pivots[groups], np.zeros(len(tied), np.int32)
+            others = np.flatnonzero(ours != theirs)
+            signs[others] = self._compare(ours[others], theirs[others])
             smaller = np.bincount(groups[signs < 0], minlength=size)[groups]
             equal = np.bincount(groups[signs == 0], minlength=size)[groups]
             ranks[tied] += (signs >= 0) * smaller + (signs > 0) * equal
@@ -101,9 +100,26 @@ class SuffixSorter:
         return signs
 
 
-def _rank(keys: np.ndarray) -> np.ndarray:
+def _order(low: np.ndarray, high: np.ndarray | int = 0) -> np.ndarray:
+    """The stable order of unsigned keys of up to 128 bits, by radix passes from the low end.
+
+    NumPy sorts values several times faster than indexes, so each digit carries its index along.
+    """
+    low, places = low.view(np.uint64), np.arange(len(low), dtype=np.uint64)
+    order, bits = places.view(np.int64), len(low).bit_length()
+    while low.any() or np.any(high):
+        digits = low.take(order) << bits | places
+        digits.sort()
+        order = order.take((digits & (2**bits - 1)).view(np.int64))
+        low, high = low >> (64 - bits) | high << bits, high >> (64 - bits)
+    return order
+
+
+def _rank(low: np.ndarray, high: np.ndarray | int = 0) -> np.ndarray:
     """For each key, the number of smaller keys."""
-    order = np.argsort(keys)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.maximum.accumulate(np.arange(len(keys)) * arrays.opens_run(keys[order]))
+    order, ranks = _order(low, high), np.empty(len(low), np.int64)
+    opens = arrays.opens_run(low.take(order))
+    if np.any(high):
+        opens |= arrays.opens_run(high.take(order))
+    ranks[order] = np.maximum.accumulate(np.arange(len(low)) * opens)
     return ranks

@@ -82,8 +82,8 @@ NOTICES = {
     ),
     "MPL": ("This Source Code Form is subject to the terms of the [Mozilla Public License]",),
     "ISC": (
-        "[Permission to use, copy, modify], and/or [distribute this software for any purpose with or"
-        " without fee] is hereby granted",
+        "[Permission to use, copy, modify], and/or [distribute this software for any purpose with"
+        " or without fee] is hereby granted",
     ),
     "public-domain": (
         "This is free and unencumbered software released [into the public domain].",

@@ -166,8 +166,10 @@ def exposure_rate_correlation(
     lagged = lagged.selectExpr("district", "year + lag_years AS year", "lag_years", "avg_peak")
     both_vary = "min(avg_peak) < max(avg_peak) AND min(rate) < max(rate)"
     pearson = "try_divide(covar_pop(rate, avg_peak), stddev_pop(rate) * stddev_pop(avg_peak))"
+    # Both sides grow with the districts. Statistics compress so well that, going by the size of
+    # their files, Spark would broadcast millions of rates.
     return (
-        lagged.join(rates, ["district", "year"])
+        lagged.join(rates.hint("merge"), ["district", "year"])
         .groupBy(*series, "lag_years")
         .agg(
             F.expr("count(*) AS n_pairs"),

@@ -21,7 +21,7 @@ from sunledger.sources.files import FileSystem
 from sunledger.sources.topics import DEFAULT_TOPIC, subscribe
 from sunledger.streaming import sinks
 from sunledger.streaming.summary import AppendedSummary
-from sunledger.workspace import cached, meanwhile
+from sunledger.workspace import cached, meanwhile, small_table
 
 # How far a message's time may lie ahead of its own arrival.
 MAX_AHEAD_S = 60
@@ -110,12 +110,23 @@ class FeedArchive(AppendedSummary):
         marked = changes.withColumn("changed_in", F.when(differs, batch_id).cast("long"))
         return marked.withColumn("file", F.nvl("file", new_file)).drop("key", "before")
 
+    def _file_by_file(self, slices: Collection[int], names: list[str]) -> DataFrame:
+        """The readings of some files, each file in a task of its own.
+
+        Pieces are combined beforehand, so that task has only its one file's lines to hold.
+        """
+        tasks = small_table(self._spark, list(enumerate(names)), "task int, file string")
+        rows = self.table.read(slices, self.combine).where(F.col("file").isin(names))
+        return rows.join(F.broadcast(tasks), "file").repartitionById(len(names), "task")
+
     def _export(self, slices: Collection[int], batch_id: int) -> None:
         """Write the files that a batch changed. A repeated batch mends an export that broke off."""
+        changed = self.table.read(slices).where(F.col("changed_in") == batch_id)
+        names = [row.file for row in changed.select("file").distinct().collect()]
+        if not names:
+            return
         files, draft = self._archive_files, f"{self.folder}/draft-{uuid.uuid4().hex}"
-        stored = self.table.read(slices)
-        changed = stored.where(F.col("changed_in") == batch_id).select("file").distinct()
-        rows = self.combine(stored.join(changed, "file", "semi").repartition("file"))
+        rows = self._file_by_file(slices, names)
         writer = rows.selectExpr(_LOCAL_TIME, "lat", "lon", "uv_index", "file").write
         writer.partitionBy("file").options(**DIALECT, maxRecordsPerFile=0).csv(draft, header=True)
 

@@ -138,6 +138,21 @@ def test_the_archive_writes_only_new_and_corrected_files(archive, tmp_path, monk
     assert archive.table.read().groupBy().sum("n_messages").first()[0] == len(archive.sent)
 
 
+def test_no_task_of_the_archive_holds_more_than_one_file(archive, tmp_path, monkeypatch):
+    def note_task(files, source, target):
+        tasks.append(Path(source).name.split("-")[1])
+        put(files, source, target)
+
+    put = FileSystem.put
+    monkeypatch.setattr(FileSystem, "put", note_task)
+    monkeypatch.setattr("sunledger.jobs.feed_archive._ROWS_PER_FILE", 25)
+    for uv in (1.0, 2.0):
+        tasks = []
+        archive.send(*(at(f"10:{m:02d}:00", uv, city) for m, city in product(range(58), CITIES)))
+        assert len(set(tasks)) == len(tasks) == len(csv_files(tmp_path)) == 12
+        assert [line.rpartition(",")[2] for line in csv_lines(tmp_path)] == [str(uv)] * 290
+
+
 def test_a_correction_that_stops_midway_hides_no_reading(spark, archive, tmp_path, monkeypatch):
     def put_one_and_stop(*arguments):
         put(*arguments)

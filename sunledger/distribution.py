@@ -1,5 +1,6 @@
 """Helpers that decide where rows go, and never what the result is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+ROWS_PER_TASK = 1_000_000
 
 _COPIES_PER_TASK = 100_000
 
@@ -59,6 +61,18 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Deal rows out by ranges of ``keys``, about ``ROWS_PER_TASK`` to a task or fewer.
+
+    Spark sizes tasks by compressed bytes, and a reading takes only three of those. So use this
+    ahead of a step that holds all of a task's rows. Rows with equal keys meet in one task. The rows
+    are counted, unless ``n_rows`` says how many there are at most.
+    """
+    needed = math.ceil((rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(needed, cores), *keys)
+
+
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Give each row as many times as its column ``count`` says, without that column.
 

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.distribution import in_ranges
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
@@ -30,7 +31,8 @@ def store_enriched(raw: DataFrame, path: str, sites: DataFrame | None = None) ->
     A rerun replaces the table, but writes only the years whose rows differ. It first finishes any
     replacement that was stopped. Replaced years move to ``<path>.superseded``.
     """
-    rows = readings.enrich(raw, sites)
+    # Each task sorts all of its rows by year before it writes them.
+    rows = readings.enrich(in_ranges(raw, READING_FIELDS), sites)
     table = PartitionedTable(raw.sparkSession, path, rows.schema, "year")
     table.replace(rows)
     return table.read()

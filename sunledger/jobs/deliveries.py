@@ -100,14 +100,17 @@ class ReadingStore:
     """
 
     _KEY = [*readings.STATION, "read_at"]
+    # One shuffle by ranges of these brings a key's rows together, and leaves a task few months.
+    _BY_TIME = ["read_at", *readings.STATION]
 
     def __init__(self, spark: SparkSession, path: str):
         day = utc_day("read_at")
-        self.table = StoredTable(spark, path, F.year(day) * 100 + F.month(day), regroup=True)
+        self.table = StoredTable(spark, path, F.year(day) * 100 + F.month(day), order_by=self._KEY)
 
     def load_archive(self, raw: DataFrame) -> None:
         """Store the archive, with the largest value of each key."""
-        archive = readings.timed(raw).groupBy(*self._KEY).agg(F.max("uv_index").alias("uv_index"))
+        timed = in_ranges(readings.timed(raw), self._BY_TIME, raw.count())
+        archive = timed.groupBy(*self._KEY).agg(F.max("uv_index").alias("uv_index"))
         no_line = "struct<delivered_at: timestamp, file_id: bigint, line_no: bigint>"
         self._merge(archive.selectExpr("*", f"cast(NULL AS {no_line}) AS line", "true AS archived"))
 
@@ -116,14 +119,10 @@ class ReadingStore:
 
         A key's latest line wins, even if it has no value.
         """
-        delivered = readings.typed(records(lines, READING_FIELDS))
-        last = F.expr(
-            "max(struct(struct(delivered_at, file_id, line_no) AS line, uv_index)) AS last"
-        )
-        latest = delivered.dropna(subset=self._KEY).groupBy(*self._KEY).agg(last)
-        return self._merge(
-            latest.selectExpr(*self._KEY, "last.uv_index", "last.line", "false AS archived")
-        )
+        delivered = readings.typed(records(lines, READING_FIELDS)).dropna(subset=self._KEY)
+        line = "struct(delivered_at, file_id, line_no) AS line"
+        rows = delivered.selectExpr(*self._KEY, "uv_index", line, "false AS archived")
+        return self._merge(rows) if self.table.exists() else self.table.write(self._winners(rows))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         return self.table.read(months).selectExpr(
@@ -136,17 +135,17 @@ class ReadingStore:
         )
 
     def _merge(self, rows: DataFrame) -> list[int]:
-        def later_line_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # A missing line sorts first, and between two rows of the archive the value decides.
-            winner = "greatest(struct(old.line, old.uv_index), struct(new.line, new.uv_index))"
-            return stored.alias("old").join(new.alias("new"), self._KEY, "full").selectExpr(
-                *self._KEY,
-                f"{winner}.uv_index AS uv_index",
-                f"{winner}.line AS line",
-                "greatest(old.archived, new.archived) AS archived",
-            )
+        return self.table.merge(rows, lambda stored, new: self._winners(stored.unionByName(new)))
 
-        return self.table.merge(rows, later_line_wins)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        # A missing line sorts first, and between two rows of the archive the value decides.
+        last = F.expr("max(struct(line, uv_index)) AS last")
+        return (
+            in_ranges(rows, self._BY_TIME)
+            .groupBy(*self._KEY)
+            .agg(last, F.expr("max(archived) AS archived"))
+            .select(*self._KEY, "last.uv_index", "last.line", "archived")
+        )
 
 
 class StatisticsStore:

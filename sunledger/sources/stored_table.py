@@ -8,7 +8,7 @@ names the current folders in one small commit file. Until that file exists, noth
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,8 @@ class StoredTable:
     """A table at ``path`` with one writer at a time and any number of readers.
 
     ``slice_by`` gives each row's slice as an integer, and must depend on its key only. An update
-    reads and writes just the slices that it touches. If those are many, set ``regroup``: it costs
-    a shuffle, but spares every task from writing a small file for every slice.
+    reads and writes just the slices that it touches. Each task writes a file for every slice that
+    it has rows of, sorted by ``order_by``: files are smaller where similar rows lie together.
 
     The files of the last ``keep`` versions stay for readers that are under way. Of older ones,
     those that this object wrote are removed.
@@ -55,13 +55,13 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         slice_by: Column | None = None,
-        regroup: bool = False,
+        order_by: Sequence[str] = (),
         keep: int = 20,
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._slice_by = F.lit(0) if slice_by is None else slice_by
-        self._regroup = regroup
+        self._order_by = order_by
         self._files = FileSystem(spark, path)
         self._recent: deque[set[str]] = deque(maxlen=keep)
         self._written: set[str] = set()
@@ -119,8 +119,8 @@ class StoredTable:
             raise ValueError(f"{self._path} is sliced by {latest.slicing}, not {self._slice_by}")
         folder = f"data/{uuid.uuid4().hex}"
         sliced = rows.withColumn(_SLICE, self._slice_by)
-        if self._regroup:
-            sliced = sliced.hint("rebalance", _SLICE)
+        if self._order_by:
+            sliced = sliced.sortWithinPartitions(_SLICE, *self._order_by)
         sliced.write.mode("errorifexists").partitionBy(_SLICE).parquet(f"{self._path}/{folder}")
 
         replaced = set(map(str, replacing))

@@ -1,6 +1,7 @@
 """More readings make more tasks, not larger ones. The readings are made up for the tests."""
 
 from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from sunledger import distribution
 from sunledger.jobs import deliveries
 from sunledger.operators import readings
-from tests.support import assert_same_rows, raw_readings
+from sunledger.sources.schemas import TABLES
+from sunledger.workspace import small_table
+from tests.support import assert_same_rows, raw_readings, sorted_rows, utc
 
 PER_TASK = 100
 TIMES = [f"2014-01-01 {h:02d}:{m:02d}:00" for h, m in product(range(20), range(60))]
@@ -27,3 +30,36 @@ def test_the_enriched_table_is_sorted_and_written_in_small_tasks(raw, tmp_path):
     assert_same_rows(stored, readings.enrich(raw))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert max(sizes) <= 2 * PER_TASK
+
+
+def corrections(spark):
+    lines = ["head", f"{TIMES[0]},0,2,7", f"{TIMES[0]},0,2,5", f"{TIMES[0]},3,2,5"]
+    rows = [(1, number, utc("2018-01-01"), line) for number, line in enumerate(lines)]
+    return small_table(spark, rows, TABLES["reading_lines"])
+
+
+def assert_small_sorted_files(folder: Path) -> None:
+    files = [pq.read_table(path).to_pydict() for path in folder.rglob("*.parquet")]
+    assert files
+    for columns in files:
+        keys = list(zip(columns["lat"], columns["lon"], columns["read_at"]))
+        assert keys == sorted(keys) and len(keys) <= 2 * PER_TASK
+
+
+def test_loading_and_merging_each_shuffle_the_readings_once(spark, raw, tmp_path, capsys):
+    def explain_and_write(rows, *arguments, **options):
+        rows.explain()
+        plans.append(capsys.readouterr().out.partition("InMemoryRelation")[0])
+        return write(rows, *arguments, **options)
+
+    store, plans = deliveries.ReadingStore(spark, str(tmp_path)), []
+    write, store.table.write = store.table.write, explain_and_write
+    store.load_archive(raw)
+    assert store.merge_deliveries(corrections(spark)) == [201401]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert_small_sorted_files(tmp_path)
+    assert sorted_rows(store.read().groupBy("origin", "uv_index").count()) == [
+        ("archive", 5.0, 2399),
+        ("inserted", 5.0, 1),
+        ("replaced", 5.0, 1),
+    ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.distribution import MAX_BROADCAST_BYTES, look_up
+from sunledger.distribution import MAX_BROADCAST_BYTES, in_ranges, look_up
 from sunledger.functions.clock import HOUR_S, seconds_between
 from sunledger.functions.parsing import date_text, number, reading_date
 from sunledger.operators.readings import LOCATED, STATION, STATION_DAY, timed
@@ -31,7 +31,8 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 
 def station_profile(raw: DataFrame) -> DataFrame:
     """Faults and coverage per station. Readings without a position share one row of nulls."""
-    distinct_rows = raw.groupBy(*READING_FIELDS).count()
+    # Nearly all rows are distinct, so a task that looks for repeats holds all that it is given.
+    distinct_rows = in_ranges(raw, READING_FIELDS).groupBy(*READING_FIELDS).count()
     by_text = (
         distinct_rows.withColumn("uv_index", number("uv_index"))
         .groupBy(*STATION, date_text("ts").alias("day"))

@@ -1,5 +1,6 @@
 """More readings make more tasks, not larger ones. The readings are made up for the tests."""
 
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from sunledger import distribution
 from sunledger.jobs import deliveries
-from sunledger.operators import readings
+from sunledger.operators import quality, readings
 from sunledger.sources.schemas import TABLES
 from sunledger.workspace import small_table
 from tests.support import assert_same_rows, raw_readings, sorted_rows, utc
@@ -63,3 +64,14 @@ def test_loading_and_merging_each_shuffle_the_readings_once(spark, raw, tmp_path
         ("inserted", 5.0, 1),
         ("replaced", 5.0, 1),
     ]
+
+
+def test_the_profile_deals_readings_out_before_it_looks_for_repeats(raw, capsys):
+    profile, day = quality.station_profile(raw), date(2014, 1, 1)
+    profile.explain()
+    first_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "rangepartitioning" in first_shuffle and "Aggregate" not in first_shuffle
+    assert sorted_rows(profile) == [
+        (0.0, 2.0, 1204, 0, 0, 0, 3, 1, day, day),
+        (1.0, 2.0, 1203, 0, 0, 0, 3, 1, day, day),
+    ]

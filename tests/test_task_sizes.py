@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger import distribution
-from sunledger.jobs import deliveries
+from sunledger.jobs import deliveries, refresh
 from sunledger.operators import quality, readings
-from sunledger.sources.schemas import TABLES
+from sunledger.sources.schemas import STATISTICS, TABLES
 from sunledger.workspace import small_table
 from tests.support import assert_same_rows, raw_readings, sorted_rows, utc
 
@@ -75,3 +75,16 @@ def test_the_profile_deals_readings_out_before_it_looks_for_repeats(raw, capsys)
         (0.0, 2.0, 1204, 0, 0, 0, 3, 1, day, day),
         (1.0, 2.0, 1203, 0, 0, 0, 3, 1, day, day),
     ]
+
+
+def test_an_update_keeps_the_stored_readings_in_small_sorted_files(spark, raw, tmp_path):
+    tables, output = refresh.ReportTables(spark, str(tmp_path)), str(tmp_path / "update")
+    tables.load(raw, small_table(spark, [], STATISTICS))
+    release = small_table(spark, [], TABLES["cancer_lines"])
+    refresh.refresh_reports(tables, corrections(spark), release, output)
+    assert_small_sorted_files(tmp_path / "readings")
+    changes = refresh.read_changes(spark, output)
+    assert sorted_rows(changes, "measure", "old_value", "new_value") == [
+        ("avg_uv", pytest.approx(5 + 4 / 2400), 5.0),
+        ("max_uv", 9.0, 5.0),
+    ]

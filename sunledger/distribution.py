@@ -61,16 +61,21 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def in_ranges(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Deal rows out by ranges of ``keys``, about ``ROWS_PER_TASK`` to a task or fewer.
+def tasks_for(rows: DataFrame) -> int:
+    """Count rows, and give enough tasks to use all cores and hold ``ROWS_PER_TASK`` each at most.
 
-    Spark sizes tasks by compressed bytes, and a reading takes only three of those. So use this
-    ahead of a step that holds all of a task's rows. Rows with equal keys meet in one task. The rows
-    are counted, unless ``n_rows`` says how many there are at most.
+    Spark sizes tasks by compressed bytes, and a reading takes only about three of those.
     """
-    needed = math.ceil((rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(max(needed, cores), *keys)
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Deal rows out by even ranges of ``keys``, ahead of a step that holds all of a task's rows.
+
+    Rows with equal keys meet in one task. Pass ``tasks`` where the rows are costly to count.
+    """
+    return rows.repartitionByRange(tasks or tasks_for(rows), *keys)
 
 
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:

@@ -71,7 +71,8 @@ def clock_time(column: str) -> Column:
     Fractions and zone offsets are ignored. A time stamp without seconds gives null.
     """
     text = rf"regexp_extract({column}, r'^\s*({_DATE}[ T]\d\d:\d\d:\d\d)')"
-    return F.expr(f"try_cast({text} || 'Z' AS timestamp_ltz)")
+    # A time without a zone counts its seconds as UTC does, which spares looking one up per row.
+    return F.expr(f"timestamp_seconds(unix_timestamp(try_cast({text} AS timestamp_ntz)))")
 
 
 def feed_time(column: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.distribution import in_ranges
+from sunledger.distribution import in_ranges, tasks_for
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
@@ -109,7 +109,7 @@ class ReadingStore:
 
     def load_archive(self, raw: DataFrame) -> None:
         """Store the archive, with the largest value of each key."""
-        timed = in_ranges(readings.timed(raw), self._BY_TIME, raw.count())
+        timed = in_ranges(readings.timed(raw), self._BY_TIME, tasks_for(raw))
         archive = timed.groupBy(*self._KEY).agg(F.max("uv_index").alias("uv_index"))
         no_line = "struct<delivered_at: timestamp, file_id: bigint, line_no: bigint>"
         self._merge(archive.selectExpr("*", f"cast(NULL AS {no_line}) AS line", "true AS archived"))

@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.distribution import MAX_BROADCAST_BYTES, in_ranges, look_up
-from sunledger.functions.clock import HOUR_S, seconds_between
+from sunledger.functions.clock import HOUR_S, seconds_between, utc_day
 from sunledger.functions.parsing import date_text, number, reading_date
 from sunledger.operators.readings import LOCATED, STATION, STATION_DAY, timed
-from sunledger.operators.series import through_the_day, with_neighbours, with_previous
+from sunledger.operators.series import (
+    only_in_reach,
+    through_the_day,
+    with_adjacent,
+    with_neighbours,
+    with_previous,
+)
 from sunledger.sources.schemas import READING_FIELDS
 from sunledger.workspace import materialize
 
@@ -112,19 +118,30 @@ def spikes(points: DataFrame, jump: float = SPIKE_JUMP, max_gap_s: int = HOUR_S)
     )
 
 
-def _with_runs(points: DataFrame) -> DataFrame:
-    """Add the extent of each point's run of equal values within its day, with no new shuffle."""
-    order = through_the_day()
-    run = Window.partitionBy(*STATION_DAY, "run")
-    return (
-        points.withColumn("changed", ~F.col("uv_index").eqNullSafe(F.lag("uv_index").over(order)))
-        .withColumn("run", F.count_if("changed").over(order))
-        .select(
-            *points.columns,
-            F.min("read_at").over(run).alias("started_at"),
-            F.max("read_at").over(run).alias("ended_at"),
-            F.count("*").over(run).alias("n_points"),
-        )
+def _with_runs(adjacent: DataFrame) -> DataFrame:
+    """Add the extent of each point's run of equal values within its day.
+
+    Adjacent points show where runs open and close, so one more pass in the same order is enough.
+    """
+
+    def is_edge(side: str) -> Column:
+        same = (F.col(f"{side}_uv") == F.col("uv_index")) & (utc_day(f"{side}_at") == F.col("day"))
+        return ~same.eqNullSafe(True)
+
+    def at_start(name: str) -> Column:
+        so_far = through_the_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.max(F.when(is_edge("before"), F.col(name))).over(so_far)
+
+    def at_end(name: str) -> Column:
+        ahead = F.expr(f"lead(closing_{name}) IGNORE NULLS").over(through_the_day())
+        return F.coalesce(f"closing_{name}", ahead)
+
+    ends = {f"closing_{n}": F.when(is_edge("after"), F.col(n)) for n in ("read_at", "place")}
+    return adjacent.withColumns(ends).select(
+        *adjacent.columns,
+        at_start("read_at").alias("started_at"),
+        at_end("read_at").alias("ended_at"),
+        (at_end("place") - at_start("place") + 1).cast("long").alias("n_points"),
     )
 
 
@@ -138,7 +155,7 @@ def stuck_runs(
 ) -> DataFrame:
     """Periods within a day in which a sensor kept giving the same value above 0."""
     return (
-        _with_runs(points)
+        _with_runs(with_adjacent(points))
         .where(_is_stuck(min_points, min_length_s) & (F.col("read_at") == F.col("started_at")))
         .select(*STATION, "started_at", "ended_at", "n_points", "uv_index")
     )
@@ -146,6 +163,6 @@ def stuck_runs(
 
 def with_faults(points: DataFrame) -> DataFrame:
     """Add each point's neighbours, and its ``fault``: ``spike``, ``stuck`` or null."""
-    beside = with_neighbours(points, HOUR_S)
+    beside = only_in_reach(_with_runs(with_adjacent(points, HOUR_S)), HOUR_S)
     fault = F.when(_is_spike(SPIKE_JUMP), "spike").when(_is_stuck(STUCK_POINTS, STUCK_S), "stuck")
-    return _with_runs(beside).select(*beside.columns, fault.alias("fault"))
+    return beside.withColumn("fault", fault).drop("place", "started_at", "ended_at", "n_points")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.distribution import tasks_for
 from sunledger.functions.clock import calendar_parts, utc_day
 from sunledger.functions.parsing import (
     clock_time,
@@ -138,20 +139,23 @@ def timed(raw: DataFrame) -> DataFrame:
     )
 
 
-def moments(raw: DataFrame) -> DataFrame:
+def moments(raw: DataFrame, by_day: bool = False) -> DataFrame:
     """One row per station and clock time, with its ``day`` and its largest usable value or null.
 
     Copies of a reading fold together before the shuffle. Afterwards a station's day has at most
     86,400 rows, so windows over station and day stay small however busy one station is.
+
+    With ``by_day``, copies fold after the shuffle, which moves each station's day in one piece.
+    Unless most readings are copies, that makes it and later shuffles and sorts cheaper.
     """
-    return (
-        timed(raw)
-        .groupBy(*STATION, "read_at")
-        .agg(F.expr("max(if(uv_index >= 0, uv_index, NULL)) AS uv_index"))
-        .withColumn("day", utc_day("read_at"))
-    )
+    rows, key = timed(raw), [*STATION, "read_at"]
+    largest = F.expr("max(if(uv_index >= 0, uv_index, NULL)) AS uv_index")
+    if not by_day:
+        return rows.groupBy(*key).agg(largest).withColumn("day", utc_day("read_at"))
+    days = rows.withColumn("day", utc_day("read_at")).repartition(tasks_for(raw), *STATION_DAY)
+    return days.groupBy(*key, "day").agg(largest).select(*key, "uv_index", "day")
 
 
-def points(raw: DataFrame) -> DataFrame:
+def points(raw: DataFrame, by_day: bool = False) -> DataFrame:
     """The moments that have a value."""
-    return moments(raw).where("uv_index IS NOT NULL")
+    return moments(raw, by_day).where("uv_index IS NOT NULL")

@@ -25,34 +25,48 @@ def with_previous(points: DataFrame) -> DataFrame:
     ).withColumn("step_s", seconds_between("before_at", "read_at"))
 
 
-def with_neighbours(points: DataFrame, reach_s: int) -> DataFrame:
-    """Add time and value of the points before and after, also across midnight.
+def with_adjacent(points: DataFrame, margin_s: int = 0) -> DataFrame:
+    """Add time and value of the points before and after, and a ``place`` that counts points up.
 
-    A neighbour more than ``reach_s`` seconds away is given as null. Points near midnight are
+    Those are sought in the same date and ``margin_s`` seconds around it. Points near midnight are
     lent to the adjacent day for the duration of the window.
     """
-    first, last = (f"int(floor((unix_seconds(read_at) {op} {reach_s}) / {DAY_S}))" for op in "-+")
+    first, last = (f"int(floor((unix_seconds(read_at) {op} {margin_s}) / {DAY_S}))" for op in "-+")
     lent = points.selectExpr(
         *STATION, "read_at", "uv_index", f"explode(sequence({first}, {last})) AS day_number"
     ).selectExpr(*STATION, "read_at", "uv_index", "date_from_unix_date(day_number) AS day")
 
     order = through_the_day()
     sides = {"before": F.lag, "after": F.lead}
-    seen = lent.withColumns(
+    looks = {
+        f"{side}_{part}": look(source).over(order)
+        for side, look in sides.items()
+        for part, source in (("at", "read_at"), ("uv", "uv_index"))
+    }
+    seen = lent.withColumns({**looks, "place": F.row_number().over(order)})
+    own = f"unix_date(day) = floor(unix_seconds(read_at) / {DAY_S})"
+    return seen.where(own).select(*STATION_DAY, "read_at", "uv_index", *looks, "place")
+
+
+def only_in_reach(adjacent: DataFrame, reach_s: int) -> DataFrame:
+    """Give an adjacent point that is more than ``reach_s`` seconds away as null."""
+    return adjacent.withColumns(
         {
-            f"{side}_{part}": look(source).over(order)
-            for side, look in sides.items()
-            for part, source in (("at", "read_at"), ("uv", "uv_index"))
+            f"{side}_{part}": F.when(
+                F.abs(seconds_between(f"{side}_at", "read_at")) <= reach_s, F.col(f"{side}_{part}")
+            )
+            for side in ("before", "after")
+            for part in ("at", "uv")
         }
     )
-    in_reach = [
-        f"if(abs(unix_seconds({side}_at) - unix_seconds(read_at)) <= {reach_s},"
-        f" {side}_{part}, NULL) AS {side}_{part}"
-        for side in sides
-        for part in ("at", "uv")
-    ]
-    own = f"unix_date(day) = floor(unix_seconds(read_at) / {DAY_S})"
-    return seen.where(own).selectExpr(*STATION_DAY, "read_at", "uv_index", *in_reach)
+
+
+def with_neighbours(points: DataFrame, reach_s: int) -> DataFrame:
+    """Add time and value of the points before and after, also across midnight.
+
+    A neighbour more than ``reach_s`` seconds away is given as null.
+    """
+    return only_in_reach(with_adjacent(points, reach_s), reach_s).drop("place")
 
 
 def daily_summary(points: DataFrame, sunscreen_above: float = SUNSCREEN_ABOVE) -> DataFrame:

@@ -28,7 +28,8 @@ def repair_cancer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with spikes bridged, stuck values removed and drifted calibration corrected."""
     tables = Inputs(spark, data_dir)
-    return cleaning.clean(tables.points(), detect_drift(tables.peaks(), tables.stations()))
+    drifts = detect_drift(tables.peaks(), tables.stations())
+    return cleaning.clean(tables.points(by_day=True), drifts)
 
 
 def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ class Inputs:
         totals = readings.daily_totals_of_years(self.raw(), outcomes.FIRST_YEAR, outcomes.LAST_YEAR)
         return readings.with_territory(totals, self.sites())
 
-    def points(self) -> DataFrame:
-        return readings.points(self.raw(spread=True))
+    def points(self, by_day: bool = False) -> DataFrame:
+        return readings.points(self.raw(spread=True), by_day)
 
     def peaks(self) -> DataFrame:
         return readings.daily_peaks(self.raw())

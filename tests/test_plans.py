@@ -66,6 +66,12 @@ def test_windows_over_points_share_one_shuffle_by_station_and_day(points, plan_o
     assert "Python" not in plan and "Join" not in plan
 
 
+@pytest.mark.parametrize("analysis", [quality.stuck_runs, quality.with_faults])
+def test_faults_are_found_with_one_sort_and_two_passes(points, plan_of, analysis):
+    plan = plan_of(analysis(points))
+    assert (plan.count("Sort ["), plan.count("Window [")) == (1, 2)
+
+
 @pytest.mark.parametrize("analysis", [series.daily_dose, series.fastest_burn])
 def test_daily_results_are_reduced_before_their_last_shuffle(points, plan_of, analysis):
     (per_day, reducing), (by_day, _), _ = shuffles(plan_of(analysis(points)))

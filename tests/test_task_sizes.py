@@ -88,3 +88,11 @@ def test_an_update_keeps_the_stored_readings_in_small_sorted_files(spark, raw, t
         ("avg_uv", pytest.approx(5 + 4 / 2400), 5.0),
         ("max_uv", 9.0, 5.0),
     ]
+
+
+def test_points_are_the_same_when_days_move_in_one_piece(raw, capsys):
+    by_day = readings.points(raw, by_day=True)
+    by_day.explain()
+    (shuffle,) = (step for step in capsys.readouterr().out.splitlines() if "Exchange" in step)
+    assert "day#" in shuffle and "read_at#" not in shuffle
+    assert_same_rows(by_day, readings.points(raw))

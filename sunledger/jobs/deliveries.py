@@ -1,7 +1,12 @@
 """Jobs that keep the stored readings and statistics: building, validating and merging."""
 
+import sys
 from collections.abc import Collection
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +14,17 @@ from sunledger.distribution import in_ranges, tasks_for
 from sunledger.functions.clock import utc_day
 from sunledger.operators import readings
 from sunledger.operators.outcomes import typed_statistics
+from sunledger.packed_ranges import even_bounds, reduce_in_ranges, sample_of
 from sunledger.sources.line_tables import records, split_fields, without_headers
 from sunledger.sources.partitioned import PartitionedTable
 from sunledger.sources.schemas import READING_FIELDS, STATISTIC_FIELDS
 from sunledger.sources.stored_table import StoredTable
 from sunledger.workspace import cached
 
+# Tasks carry their code with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_READING_KEY = [*readings.STATION, "read_at"]
 _VALIDATED = (
     "file_id",
     "line_no",
@@ -92,6 +102,23 @@ def validate_deliveries(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _latest_per_key(rows: pa.Table) -> pa.Table:
+    """Each key's row of the latest line, in key order, ``archived`` if any of its rows is."""
+    # A missing line comes last, and between two rows of the archive the value decides.
+    precedence = ["delivered", "line.delivered_at", "line.file_id", "line.line_no", "uv_index"]
+    order = pc.sort_indices(
+        rows.flatten().append_column("delivered", rows["line"].is_valid()),
+        [(name, "ascending") for name in _READING_KEY]
+        + [(name, "descending") for name in precedence],
+    ).to_numpy()
+    keys = (rows[name].to_numpy()[order] for name in _READING_KEY)
+    differs = np.any([values[1:] != values[:-1] for values in keys], axis=0)
+    firsts = np.flatnonzero(np.append(True, differs))
+    archived = np.logical_or.reduceat(rows["archived"].to_numpy()[order], firsts)
+    latest = rows.take(order[firsts])
+    return latest.set_column(rows.column_names.index("archived"), "archived", [archived])
+
+
 class ReadingStore:
     """One stored reading per station and clock time, which deliveries add to and correct.
 
@@ -99,34 +126,35 @@ class ReadingStore:
     can be merged in any order and any number of times. A merge rewrites the months it touches.
     """
 
-    _KEY = [*readings.STATION, "read_at"]
-    # One shuffle by ranges of these brings a key's rows together, and leaves a task few months.
-    _BY_TIME = ["read_at", *readings.STATION]
+    # One shuffle by ranges of this brings a key's rows together, and leaves a task few months.
+    # The hash lets tasks share a second at which very many stations log.
+    _BY_TIME = "unix_seconds(read_at) * 4096 + pmod(xxhash64(lat, lon), 4096)"
 
     def __init__(self, spark: SparkSession, path: str):
         day = utc_day("read_at")
-        self.table = StoredTable(spark, path, F.year(day) * 100 + F.month(day), order_by=self._KEY)
+        month = F.year(day) * 100 + F.month(day)
+        self.table = StoredTable(spark, path, month, order_by=_READING_KEY, compression="zstd")
 
     def load_archive(self, raw: DataFrame) -> None:
         """Store the archive, with the largest value of each key."""
-        timed = in_ranges(readings.timed(raw), self._BY_TIME, tasks_for(raw))
-        archive = timed.groupBy(*self._KEY).agg(F.max("uv_index").alias("uv_index"))
-        no_line = "struct<delivered_at: timestamp, file_id: bigint, line_no: bigint>"
-        self._merge(archive.selectExpr("*", f"cast(NULL AS {no_line}) AS line", "true AS archived"))
+        no_line = "cast(NULL AS struct<delivered_at: timestamp, file_id: bigint, line_no: bigint>)"
+        rows = readings.timed(raw).selectExpr("*", f"{no_line} AS line", "true AS archived")
+        # The sample is drawn ahead of the parsing, which would otherwise be done twice.
+        self._merge(self._reduced(rows, readings.timed(sample_of(raw)), tasks_for(raw)))
 
     def merge_deliveries(self, lines: DataFrame) -> list[int]:
         """Merge delivered lines, and give the months touched, as ``yyyymm``.
 
         A key's latest line wins, even if it has no value.
         """
-        delivered = readings.typed(records(lines, READING_FIELDS)).dropna(subset=self._KEY)
+        delivered = readings.typed(records(lines, READING_FIELDS)).dropna(subset=_READING_KEY)
         line = "struct(delivered_at, file_id, line_no) AS line"
-        rows = delivered.selectExpr(*self._KEY, "uv_index", line, "false AS archived")
+        rows = delivered.selectExpr(*_READING_KEY, "uv_index", line, "false AS archived")
         return self._merge(rows) if self.table.exists() else self.table.write(self._winners(rows))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         return self.table.read(months).selectExpr(
-            *self._KEY,
+            *_READING_KEY,
             "uv_index",
             """CASE WHEN line IS NULL THEN 'archive'
                     WHEN archived THEN 'replaced'
@@ -138,14 +166,13 @@ class ReadingStore:
         return self.table.merge(rows, lambda stored, new: self._winners(stored.unionByName(new)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        # A missing line sorts first, and between two rows of the archive the value decides.
-        last = F.expr("max(struct(line, uv_index)) AS last")
-        return (
-            in_ranges(rows, self._BY_TIME)
-            .groupBy(*self._KEY)
-            .agg(last, F.expr("max(archived) AS archived"))
-            .select(*self._KEY, "last.uv_index", "last.line", "archived")
-        )
+        return self._reduced(rows, sample_of(rows), tasks_for(rows))
+
+    def _reduced(self, rows: DataFrame, sample: DataFrame, tasks: int) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, which is the same coordinate.
+        rows = rows.withColumns({name: F.col(name) + 0.0 for name in readings.STATION})
+        by_time = F.expr(self._BY_TIME)
+        return reduce_in_ranges(rows, by_time, even_bounds(sample, by_time, tasks), _latest_per_key)
 
 
 class StatisticsStore:

@@ -45,6 +45,7 @@ class StoredTable:
     ``slice_by`` gives each row's slice as an integer, and must depend on its key only. An update
     reads and writes just the slices that it touches. Each task writes a file for every slice that
     it has rows of, sorted by ``order_by``: files are smaller where similar rows lie together.
+    ``compression`` names their codec, in place of the session's.
 
     The files of the last ``keep`` versions stay for readers that are under way. Of older ones,
     those that this object wrote are removed.
@@ -57,11 +58,13 @@ class StoredTable:
         slice_by: Column | None = None,
         order_by: Sequence[str] = (),
         keep: int = 20,
+        compression: str | None = None,
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._slice_by = F.lit(0) if slice_by is None else slice_by
         self._order_by = order_by
+        self._compression = compression
         self._files = FileSystem(spark, path)
         self._recent: deque[set[str]] = deque(maxlen=keep)
         self._written: set[str] = set()
@@ -121,7 +124,8 @@ class StoredTable:
         sliced = rows.withColumn(_SLICE, self._slice_by)
         if self._order_by:
             sliced = sliced.sortWithinPartitions(_SLICE, *self._order_by)
-        sliced.write.mode("errorifexists").partitionBy(_SLICE).parquet(f"{self._path}/{folder}")
+        writer = sliced.write.mode("errorifexists").partitionBy(_SLICE)
+        writer.parquet(f"{self._path}/{folder}", compression=self._compression)
 
         replaced = set(map(str, replacing))
         before = latest.folders if latest else {}
